@@ -32,14 +32,16 @@ def length_m(edges: str) -> str:
 def ring_area_m2(edges: str) -> str:
     """The absolute signed area of a closed ring of great-circle edges.
 
-    Each edge adds the area between itself and the equator. For a ring that winds around a pole,
-    and so crosses the antimeridian an odd number of times, that is the rest of the hemisphere.
+    Each edge adds the area between itself and a parallel. The ring's own keeps those terms small,
+    and so precise. A ring that winds around a pole, which it does by crossing the antimeridian an
+    odd number of times, is measured from that pole.
     """
-    half_width = "tan(radians(arc.x2 - arc.x1) / 2)"
-    strip = f"2 * atan({half_width} * sin(radians(arc.y1 + arc.y2) / 2) / cos(radians(arc.y2 - arc.y1) / 2))"
-    excess = f"abs(aggregate({edges}, 0D, (total, arc) -> total + {strip}))"
-    around_pole = f"size(filter({edges}, arc -> abs(arc.x2 - arc.x1) > 180)) % 2"
-    return f"({EARTH_RADIUS_M**2}D * abs(2 * pi() * ({around_pole}) - {excess}))"
+    around_pole = f"size(filter({edges}, arc -> abs(arc.x2 - arc.x1) > 180)) % 2 = 1"
+    parallel = f"IF({around_pole}, sign({edges}[0].y1), sin(radians({edges}[0].y1)))"
+    width = "radians(arc.x2 - arc.x1 - 360 * rint((arc.x2 - arc.x1) / 360))"
+    to_equator = f"2 * atan(tan({width} / 2) * sin(radians(arc.y1 + arc.y2) / 2) / cos(radians(arc.y2 - arc.y1) / 2))"
+    excess = f"aggregate({edges}, 0D, (total, arc) -> total + ({to_equator} - {width} * parallel))"
+    return f"({EARTH_RADIUS_M**2}D * abs(transform(array({parallel}), parallel -> {excess})[0]))"
 
 
 def chord_m(arc_m: float) -> float:
