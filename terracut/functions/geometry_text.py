@@ -10,16 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terracut.functions.wkb import (
-    COLLECTION,
-    KIND_NAMES,
-    MARKS,
-    MULTIPOINT,
-    POINT,
-    POLYGON,
-    Geometries,
-    offsets_of,
-)
+from terracut.functions.wkb import COLLECTION, KIND_NAMES, MARKS, MULTIPOINT, POINT, POLYGON, Geometries, offsets_of
 
 
 def _shortest(values: np.ndarray) -> pa.Array:

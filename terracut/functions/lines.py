@@ -7,16 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terracut.functions.shapes import edge_lists
 from terracut.functions.wkb import LINESTRING, MULTILINESTRING, Geometries, encode_lines, offsets_of, steps_within
 
 
-def edge_lists(lists: pa.Array) -> list[np.ndarray]:
-    """Each row's array of edges as a matrix with the columns x1, y1, x2 and y2."""
-    edges = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
-    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-    return [edges[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
 def _chain(edges: np.ndarray) -> list[np.ndarray]:
     breaks = np.flatnonzero((edges[1:, :2] != edges[:-1, 2:]).any(axis=1)) + 1
     return [np.concatenate([run[:1, :2], run[:, 2:]]) for run in np.split(edges, breaks)]

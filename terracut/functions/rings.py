@@ -8,11 +8,13 @@ from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from terracut.functions.lines import edge_lists
+from terracut.functions.shapes import edge_lists
 from terracut.functions.wkb import encode_polygons
 
 Position = tuple[float, float]
@@ -21,7 +23,9 @@ Ring = list[Position]
 # Coordinates times this are whole numbers, on which Python computes without rounding.
 _SCALE = 2**90
 
-_CUT_FIELDS = [(name, pa.float64()) for name in ("t", "x", "y")] + [(name, pa.int32()) for name in ("port", "starboard")]
+_FEW_EDGES = 16
+_REAL, _WHOLE = pa.float64(), pa.int32()
+_CUTS = pa.list_(pa.struct({"number": _WHOLE, "t": _REAL, "x": _REAL, "y": _REAL, "port": _WHOLE, "starboard": _WHOLE}))
 
 
 def _cuts(edge: list[float], others: list[list[float]]) -> list[tuple]:
@@ -59,21 +63,40 @@ def _cuts(edge: list[float], others: list[list[float]]) -> list[tuple]:
     return [*cuts, (1.0, (x + dx) / _SCALE, (y + dy) / _SCALE, 0, 0)]
 
 
-def cuts_along(edge: Column | str, ring_edges: Column | str) -> Column:
-    """The places where a polygon's rings meet an edge of positive length, with the edge's two ends.
+def _abreast(edge: list[float], others: np.ndarray) -> list[list[float]]:
+    """A generous choice of the edges that can meet an edge, or a ray that leaves it sideways."""
+    if len(others) > _FEW_EDGES:
+        step = np.subtract(edge[2:], edge[:2])
+        progress = (others.reshape(-1, 2) - edge[:2]) @ step / (step @ step)
+        behind, ahead = progress < -0.01, progress > 1.01
+        others = others[~(behind[::2] & behind[1::2] | ahead[::2] & ahead[1::2])]
+    return others.tolist()
 
-    Each has its fraction ``t`` of the way, its ``x`` and ``y``, and in ``port`` and ``starboard``
-    1 if the polygon begins to cover the left or right side there, or -1 if it stops. Positions are
-    rounded once from their exact values, so all edges through a point agree on it.
+
+def _cuts_of_pair(edges: np.ndarray, rings: np.ndarray) -> list[tuple]:
+    corners, ends = rings[:, :2], edges.reshape(-1, 2, 2)
+    near = ((ends.max(axis=1) >= corners.min(axis=0)) & (ends.min(axis=1) <= corners.max(axis=0))).all(axis=1)
+    return [
+        (number, *cut)
+        for number, edge in zip(np.flatnonzero(near).tolist(), edges[near].tolist())
+        if edge[:2] != edge[2:]
+        for cut in _cuts(edge, _abreast(edge, rings))
+    ]
+
+
+def cuts_along(edges: Column | str, ring_edges: Column | str) -> Column:
+    """For each of the edges that come near a polygon: its two ends, and where the polygon's rings meet it.
+
+    A cut has the edge's ``number``, its fraction ``t`` of the way, its ``x`` and ``y``, and in
+    ``port`` and ``starboard`` 1 if the polygon begins to cover the left or right side there, or -1
+    if it stops. Positions are rounded once from their exact values, so all edges through a point
+    agree on it.
     """
 
-    def cut(edges: pa.Array, polygons: pa.Array) -> pa.Array:
-        pairs = zip(edge_lists(edges), edge_lists(polygons))
-        cuts = [_cuts(own[0].tolist(), others.tolist()) for own, others in pairs]
-        return pa.array(cuts, pa.list_(pa.struct(_CUT_FIELDS)))
+    def cut(own: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(_cuts_of_pair, edge_lists(own), edge_lists(others)), _CUTS)
 
-    schema = "array<struct<t: double, x: double, y: double, port: int, starboard: int>>"
-    return F.arrow_udf(cut, schema)(F.array(edge), ring_edges)
+    return F.arrow_udf(cut, from_arrow_type(_CUTS))(edges, ring_edges)
 
 
 def _trace(edges: list[list[float]]) -> Iterator[Ring]:
@@ -111,8 +134,8 @@ def _signed_area(ring: Ring) -> float:
 def _encloses(shell: Ring, hole: Ring) -> bool:
     start, end = max(pairwise(hole), key=lambda edge: math.dist(*edge))
     x, y = (start[0] + end[0]) / 2, (start[1] + end[1]) / 2
-    crossed = (x1 + (y - y1) / (y2 - y1) * (x2 - x1) > x for (x1, y1), (x2, y2) in pairwise(shell) if (y1 > y) != (y2 > y))
-    return sum(crossed) % 2 == 1
+    level = ((x1, y1, x2, y2) for (x1, y1), (x2, y2) in pairwise(shell) if (y1 > y) != (y2 > y))
+    return sum(x1 + (y - y1) / (y2 - y1) * (x2 - x1) > x for x1, y1, x2, y2 in level) % 2 == 1
 
 
 def _polygons(edges: list[list[float]]) -> list[list[Ring]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,6 +90,18 @@ def _read_shapes(values: pa.Array) -> pa.Array:
     return _struct({**_summary(batch, xy), "paths": _paths(batch, xy)})
 
 
+def edge_matrix(lists: pa.Array) -> tuple[np.ndarray, list[int]]:
+    """Arrays of edges, back in Arrow, as one matrix of x1, y1, x2 and y2 and the bounds of each array in it."""
+    edges = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
+    return edges, offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
+
+
+def edge_lists(lists: pa.Array) -> list[np.ndarray]:
+    """Like ``edge_matrix``, with a matrix for each array."""
+    edges, bounds = edge_matrix(lists)
+    return [edges[start:end] for start, end in pairwise(bounds)]
+
+
 def with_summary(features: DataFrame) -> DataFrame:
     """Describe ``geometry`` without bringing its positions into the JVM.
 

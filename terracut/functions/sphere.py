@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def chord_m(arc_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
 
 
+def straight_m(a: Sequence[str], b: Sequence[str]) -> str:
+    """The straight-line distance between two points given by ``x``, ``y`` and ``z``."""
+    return "sqrt(" + " + ".join(f"pow({first} - {second}, 2)" for first, second in zip(a, b)) + ")"
+
+
 def with_xyz(points: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` in metres from the globe's centre, where no meridian or pole is special."""
     return points.withColumns(

@@ -6,13 +6,14 @@ import json
 import struct
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terracut.functions.lines import edge_lists
+from terracut.functions.shapes import edge_matrix
 from terracut.functions.wkb import HOLE, LINE, POSITION, SHELL
 
 EXTENT = 4096
@@ -39,10 +40,10 @@ def _field(number: int, content: bytes) -> bytes:
     return _varints((number << 3 | 2, len(content))) + content
 
 
-def _strokes(edges: np.ndarray) -> list[list[tuple[int, int]]]:
-    """Edges as runs of whole tile coordinates, without the steps that rounding leaves no length."""
+def _strokes(edges: list[list[int]]) -> list[list[tuple[int, int]]]:
+    """Edges as runs of positions, without the steps that have no length in whole tile units."""
     strokes = []
-    for x1, y1, x2, y2 in edges.round().astype(int).tolist():
+    for x1, y1, x2, y2 in edges:
         if not strokes or strokes[-1][-1] != (x1, y1):
             strokes.append([(x1, y1)])
         if (x2, y2) != (x1, y1):
@@ -50,7 +51,7 @@ def _strokes(edges: np.ndarray) -> list[list[tuple[int, int]]]:
     return strokes
 
 
-def _drawable(roles: list[int], paths: list[np.ndarray]) -> tuple[int, list]:
+def _drawable(roles: list[int], paths: list[list]) -> tuple[int, list]:
     """A feature's geometry type and strokes. What is too small to be drawn becomes a point."""
     drawn, dots, shell_drawn = [], [], False
     for role, path in zip(roles, paths):
@@ -68,7 +69,7 @@ def _drawable(roles: list[int], paths: list[np.ndarray]) -> tuple[int, list]:
     return POSITION, [dot for dot in dots if 0 <= min(dot[0]) and max(dot[0]) <= EXTENT][:1]
 
 
-def _geometry(roles: list[int], paths: list[np.ndarray]) -> bytes | None:
+def _geometry(roles: list[int], paths: list[list]) -> bytes | None:
     kind, strokes = _drawable(roles, paths)
     commands, pen_x, pen_y = [], 0, 0
     for stroke in strokes:
@@ -82,14 +83,21 @@ def _geometry(roles: list[int], paths: list[np.ndarray]) -> bytes | None:
     return bytes((3 << 3, kind)) + _field(4, _varints(commands)) if commands else None
 
 
-def drawing(roles: Column | str, paths: Column | str) -> Column:
-    """A feature's type and commands, from its paths' roles and edges in tile units; null if none shows."""
+def drawing(roles: str, paths: str, zoom: str, tile_x: str, tile_y: str) -> Column:
+    """A figure's type and commands in a tile; null if nothing of it shows there.
 
-    def draw(role_lists: pa.Array, path_lists: pa.Array) -> pa.Array:
-        edges = iter(edge_lists(path_lists.flatten()))
-        return pa.array([_geometry(row, [next(edges) for _ in row]) for row in role_lists.to_pylist()], pa.binary())
+    ``paths`` has the figure's edges on a map that is one unit wide, and ``roles`` what each path is.
+    """
 
-    return F.arrow_udf(draw, "binary")(roles, paths)
+    def draw(role_lists: pa.Array, figures: pa.Array, zooms: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+        edges, bounds = edge_matrix(figures.flatten())
+        row = np.repeat(figures.value_parent_indices(), np.diff(bounds))
+        in_tile = edges * 2.0 ** zooms.to_numpy()[row, None] - np.column_stack([xs, ys, xs, ys])[row]
+        whole = (in_tile * EXTENT).round().astype(int).tolist()
+        cut = (whole[start:end] for start, end in pairwise(bounds))
+        return pa.array([_geometry(own, [next(cut) for _ in own]) for own in role_lists.to_pylist()], pa.binary())
+
+    return F.arrow_udf(draw, "binary")(roles, paths, zoom, tile_x, tile_y)
 
 
 def _value(value: str | bool | int | float) -> bytes:

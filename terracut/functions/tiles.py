@@ -47,18 +47,18 @@ def _hilbert_steps() -> list[int]:
     return steps
 
 
-def hilbert_key() -> Column:
-    """How far along a Hilbert curve over the globe ``lon`` and ``lat`` lie; null without a position."""
-    bits, cells = _BITS_PER_STEP, 1 << _BITS_PER_STEP * _CURVE_STEPS
-    x, y = (
-        f"(shiftright(int(({axis} + {limit}) / {2 * limit} * {cells - 1}), shift) & {(1 << bits) - 1})"
-        for axis, limit in (("lon", 180), ("lat", 90))
+def with_curve_position(points: DataFrame, name: str) -> DataFrame:
+    """Add how far along a Hilbert curve over the globe ``lon`` and ``lat`` lie; null without a position."""
+    bits, last_cell = _BITS_PER_STEP, (1 << _BITS_PER_STEP * _CURVE_STEPS) - 1
+    walk = points.selectExpr(
+        "*",
+        f"int((lon + 180) / 360 * {last_cell}) AS _east",
+        f"int((lat + 90) / 180 * {last_cell}) AS _north",
+        "0L AS _walk",
     )
     steps = f"from_json('{_hilbert_steps()}', 'array<int>')"
-    return F.expr(f"""
-        aggregate(
-            sequence({bits * (_CURVE_STEPS - 1)}, 0, -{bits}),
-            0L,
-            (walk, shift) -> shiftleft(walk & ~3, {2 * bits})
-                | {steps}[shiftleft(int(walk & 3), {2 * bits}) | shiftleft({x}, {bits}) | {y}],
-            walk -> shiftright(walk, 2))""")
+    for shift in range(bits * (_CURVE_STEPS - 1), -1, -bits):
+        x, y = (f"(shiftright({axis}, {shift}) & {(1 << bits) - 1})" for axis in ("_east", "_north"))
+        step = f"{steps}[shiftleft(int(_walk & 3), {2 * bits}) | shiftleft({x}, {bits}) | {y}]"
+        walk = walk.withColumn("_walk", F.expr(f"shiftleft(_walk & ~3, {2 * bits}) | {step}"))
+    return walk.withColumn(name, F.shiftright("_walk", 2)).drop("_east", "_north", "_walk")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.sources.scratch import materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 
 # A token's own evidence is blended with this many examples' worth of the labels' overall shares.
 SMOOTHING = 10
@@ -18,7 +18,8 @@ def classify(rows: DataFrame, examples: DataFrame) -> tuple[DataFrame, str | Non
     no examples. Each distinct list of tokens is scored once, and only for the labels that its
     tokens were seen with.
     """
-    labels, measured = materialize_and_measure(
+    labels, measured = measuring(
+        materialize,
         examples.groupBy("label").agg(F.count("*").alias("label_count")),
         examples=F.sum("label_count"),
         commonest=F.expr("min(struct(-label_count, label)).label"),
@@ -48,4 +49,5 @@ def classify(rows: DataFrame, examples: DataFrame) -> tuple[DataFrame, str | Non
         .agg(F.expr("min(struct(-score, label)).label AS predicted"))
     )
     fallback = F.lit(measured["commonest"]).cast("string")
-    return rows.join(best, "tokens", "left").withColumn("predicted", F.coalesce("predicted", fallback)), measured["commonest"]
+    predictions = rows.join(best, "tokens", "left").withColumn("predicted", F.coalesce("predicted", fallback))
+    return predictions, measured["commonest"]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.sources.scratch import materialize, materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 
 # The most links that a task holds in memory at once.
 MAX_LINKS_IN_TASK = 250_000
@@ -67,7 +67,7 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
     """
     links, phases = links.toDF("a", "b"), []
     for phase in count():
-        links, measured = materialize_and_measure(_as_stars(links, max_links_in_task), links=F.count("*"))
+        links, measured = measuring(materialize, _as_stars(links, max_links_in_task), links=F.count("*"))
         if measured["links"] <= max_links_in_task:
             break
         seen = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")

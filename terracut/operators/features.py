@@ -24,7 +24,8 @@ def one_per_id(features: DataFrame, *columns: Column | str) -> DataFrame:
 
 def located(places: DataFrame, *columns: Column | str) -> DataFrame:
     """Each place whose geometry is a point on the globe, once: ``id``, ``lon``, ``lat`` and the columns."""
-    return one_per_id(with_point(places).where(ON_GLOBE), "lon", "lat", *columns)
+    points = with_point(places.select("id", "geometry", *columns))
+    return one_per_id(points.where(ON_GLOBE).drop("geometry"))
 
 
 def centres(features: DataFrame, *columns: Column | str) -> DataFrame:

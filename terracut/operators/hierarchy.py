@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.sources.scratch import materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 
 
 def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -24,7 +24,7 @@ def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         further = unfinished.join(paths.where("depth > 0"), "node")
         further = further.selectExpr("start AS node", "ancestor", f"depth + {reach} AS depth")
         shortest = paths.unionByName(further).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
-        paths, measured = materialize_and_measure(shortest, depth=F.max("depth"))
+        paths, measured = measuring(materialize, shortest, depth=F.max("depth"))
         reach *= 2
         if measured["depth"] != reach:
             return paths

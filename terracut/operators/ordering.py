@@ -14,19 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracut.operators.joins import same_keys
 from terracut.sources.scratch import checkpoint
 
 # monotonically_increasing_id has the partition above these bits and the row's number in them.
 _ROW_BITS = 33
 
 
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys, with null as a value of its own."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    matches = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
-    return left.join(renamed, matches, how).drop(*(f"_right_{key}" for key in keys))
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Sort rows and number them from 0 without gaps. Returns them in that order, and their count."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -12,25 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracut.functions import planar
-from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.rings import cuts_along, polygon_within
 
 
 def union_outlines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The valid ``geometry`` that each group of polygons covers. A group without area has no row.
 
-    ``pairs`` has the group's keys and, for each of its polygons ``a`` (a struct of ``id``, box and
+    ``pairs`` has the group's keys and, for each of its polygons ``a`` (a struct of ``id`` and
     ``edges``), one row for each polygon ``b`` of the group that it meets, itself included.
     """
-    edges = pairs.selectExpr(*keys, "a.id AS owner", "posexplode(a.edges) AS (number, edge)", "b")
-    near_b = planar.boxes_meet(planar.edge_box("edge"), [f"b.{side}" for side in BOX_FIELDS])
-    edges = edges.where(f"{planar.has_length('edge')} AND {near_b}")
-    # Only edges abreast of this one can meet it, or be crossed by a ray that leaves it sideways.
-    progress = [planar.progress_along("edge", f"e.x{end}", f"e.y{end}") for end in "12"]
-    abreast = F.expr(f"filter(b.edges, e -> greatest({', '.join(progress)}) > -0.01 AND least({', '.join(progress)}) < 1.01)")
-    cuts = edges.select(*keys, "owner", "number", F.inline(cuts_along("edge", abreast)))
-
+    cuts = pairs.select(*keys, F.col("a.id").alias("owner"), F.inline(cuts_along("a.edges", "b.edges")))
     along = Window.partitionBy("owner", "number").orderBy("t", "x", "y")
     stretches = cuts.select(
         *keys,

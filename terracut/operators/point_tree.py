@@ -1,10 +1,10 @@
-"""Nearest-neighbour and radius searches whose cost doesn't depend on how crowded the points are.
+"""Nearest-neighbour and radius searches that stay cheap however crowded the points are.
 
 The targets are numbered along a Hilbert curve. Every 16 consecutive targets form a node with a
-bounding box, every 16 nodes a larger node, and so on; each level is a table. A search is one
+bounding ball, every 16 nodes a larger node, and so on; each level is a table. A search is one
 equi-join for each level, which opens only the nodes that can still matter. Nodes are equally full
 in a city and in the tundra, so there is no hot cell and no need to cap candidates. The small upper
-levels are broadcast by Spark on the strength of their stored size; large lower ones are shuffled.
+levels are broadcast as far as their measured size allows; large lower ones are shuffled.
 """
 
 from __future__ import annotations
@@ -15,31 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, with_xyz
-from terracut.functions.tiles import hilbert_key
+from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
+from terracut.functions.tiles import with_curve_position
+from terracut.operators.joins import join_side
 from terracut.operators.ordering import first_rows, number_rows
-from terracut.sources.folders import join
-from terracut.sources.scratch import scratch_folder
+from terracut.sources.scratch import checkpoint, measuring
 
 FANOUT_BITS = 4
 
 
-def _closest(box: str) -> str:
-    gaps = (f"greatest({box}_{axis}0 - {axis}, {axis} - {box}_{axis}1, 0D)" for axis in AXES)
-    return "sqrt(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
+def _to_centre(ball: str) -> str:
+    return straight_m(AXES, [f"{ball}_{axis}" for axis in AXES])
 
 
-def _farthest(box: str) -> str:
-    gaps = (f"greatest({axis} - {box}_{axis}0, {box}_{axis}1 - {axis})" for axis in AXES)
-    return "sqrt(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")"
-
-
-def _box(name: str, low: str = "{axis}", high: str = "{axis}") -> list[Column]:
-    return [
-        F.expr(f"{pick}({side.format(axis=axis)}) AS {name}_{axis}{end}")
-        for axis in AXES
-        for end, pick, side in ((0, "min", low), (1, "max", high))
-    ]
+def _ball(name: str, low: str = "min({})", high: str = "max({})") -> list[Column]:
+    """Aggregates for the centre and radius of a ball, given those for the extremes of an axis."""
+    lows, highs = ([extreme.format(axis) for axis in AXES] for extreme in (low, high))
+    centre = [F.expr(f"({least} + {most}) / 2 AS {name}_{axis}") for axis, least, most in zip(AXES, lows, highs)]
+    return [*centre, F.expr(f"{straight_m(lows, highs)} / 2 AS {name}_radius")]
 
 
 def _memberships(targets: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -47,33 +40,30 @@ def _memberships(targets: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, in
 
     At level 0 each target is a node of its own.
     """
-    ranked, count = number_rows(with_xyz(targets).withColumn("curve", hilbert_key()), [*keys, "curve"], "rank")
-    depth = math.ceil(max(count - 1, 1).bit_length() / FANOUT_BITS) if count else 0
-    members = ranked.withColumn("level", F.expr(f"explode(sequence(0, {depth - 1}))"))
+    ranked, count = number_rows(with_curve_position(targets, "curve"), [*keys, "curve"], "rank")
+    depth = math.ceil(max(count - 1, 1).bit_length() / FANOUT_BITS)
+    members = with_xyz(ranked).withColumn("level", F.expr(f"explode(sequence(0, {depth - 1}))"))
     return members.withColumn("node", F.expr(f"shiftright(rank, {FANOUT_BITS} * level)")), depth
 
 
-def _stored_levels(nodes: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each level as a table of its own, from the top down, with their ``parent``."""
-    spark = nodes.sparkSession
-    nodes = nodes.withColumn("parent", F.shiftright("node", FANOUT_BITS))
-    if not depth:
-        return [nodes.drop("level").where("false")]
-    folder = scratch_folder(spark, "tree")
-    nodes.write.partitionBy("level").parquet(folder)
-    reader = spark.read.schema(nodes.drop("level").schema)
-    return [reader.parquet(join(folder, f"level={level}")) for level in reversed(range(depth))]
+def _levels(nodes: DataFrame, depth: int, node_bytes: str) -> list[DataFrame]:
+    """The nodes of each level, from the top down, with their ``parent`` and ready to be joined."""
+    sizes = {f"level_{n}": F.expr(f"sum(IF(level = {n}, {node_bytes}, 0))") for n in range(depth)}
+    stored, measured = measuring(checkpoint, nodes.withColumn("parent", F.shiftright("node", FANOUT_BITS)), **sizes)
+    return [
+        join_side(stored.where(f"level = {n}").drop("level"), measured[f"level_{n}"]) for n in reversed(range(depth))
+    ]
 
 
-def _at_root(points: DataFrame) -> DataFrame:
+def _at_root(points: DataFrame, name: str) -> DataFrame:
     # A plain constant would be folded out of the first join's keys and leave a nested loop.
-    return with_xyz(points).withColumn("parent", F.expr("explode(array(0L))"))
+    return with_xyz(points).withColumn(name, F.expr("explode(array(0L))"))
 
 
 def nearest(
     points: DataFrame, targets: DataFrame, count: int, within_m: float = math.inf, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """For each point, its ``count`` nearest targets with the same ``keys``; ties go to the smaller id.
+    """For each point, its ``count`` nearest targets with the same text ``keys``; ties go to the smaller id.
 
     Both sides have a unique ``id``, ``lon`` and ``lat``. Returns the points' columns with
     ``position`` (from 1), ``target_id`` and ``distance_m``. Points without a target have no row.
@@ -81,37 +71,51 @@ def nearest(
     # Of the targets that share a position, no more than the first few can ever be chosen.
     contenders = first_rows(targets.select(*keys, "id", "lon", "lat"), [*keys, "lon", "lat"], ["id"], count)
     members, depth = _memberships(contenders, keys)
-    # A node's witnesses are ``count`` targets from its middle. Nothing farther than them is needed.
+    # A node's witnesses are ``count`` targets from its middle. Nothing farther away than they are is needed.
     middle = f"shiftleft(2 * node + 1, {FANOUT_BITS} * level) div 2"
-    witness = "IF(is_witness, {axis}, NULL)"
+    at_leaves = [F.expr(f"IF(level = 0, {name}, NULL) AS target_{name}") for name in ("id", "lon", "lat")]
     nodes = (
         members.withColumn("is_witness", F.expr(f"rank >= {middle} AND rank < {middle} + {count}"))
-        .groupBy(*keys, "level", "node")
+        .groupBy(*keys, "level", "node", *at_leaves)
         .agg(
-            *_box("box"),
-            *_box("witness", witness, witness),
+            *_ball("node"),
+            *_ball("witness", "min(IF(is_witness, {}, NULL))", "max(IF(is_witness, {}, NULL))"),
             F.expr(f"count_if(is_witness) = {count} AS witnessed"),
-            *(F.expr(f"first(IF(level = 0, {name}, NULL)) AS target_{name}") for name in ("id", "lon", "lat")),
         )
     )
-    *branches, leaves = _stored_levels(nodes, depth)
+    *branches, leaves = _levels(nodes, depth, f"150 + length(concat_ws('', {', '.join(['target_id', *keys])}))")
 
-    carried = [*points.columns, *AXES]
-    in_reach = f"{_closest('box')} <= reach + {MARGIN_M}D"
-    search = _at_root(points).withColumn("reach", F.lit(chord_m(within_m)))
+    gap = f"{_to_centre('node')} - node_radius - {MARGIN_M}D"
+    proven = F.min(F.expr(f"IF(witnessed, {_to_centre('witness')} + witness_radius, NULL)"))
+    search = _at_root(points, "parent").withColumn("reach", F.lit(chord_m(within_m)))
     for level in branches:
-        opened = search.join(level, [*keys, "parent"]).where(in_reach)
-        proven = F.min(F.expr(f"IF(witnessed, {_farthest('witness')}, NULL)")).over(Window.partitionBy("id"))
+        opened = search.join(level, [*keys, "parent"]).where(f"{gap} <= reach")
         search = opened.select(
-            *carried,
+            *points.columns,
+            *AXES,
             F.col("node").alias("parent"),
-            F.expr(_closest("box")).alias("gap"),
-            F.least("reach", proven).alias("reach"),
-        ).where(f"gap <= reach + {MARGIN_M}D")
-    found = search.join(leaves, [*keys, "parent"]).where(in_reach)
+            F.expr(gap).alias("gap"),
+            F.least("reach", proven.over(Window.partitionBy("id"))).alias("reach"),
+        ).where("gap <= reach")
+    found = search.join(leaves, [*keys, "parent"]).where(f"{gap} <= reach")
     distance = F.expr(distance_m("lon", "lat", "target_lon", "target_lat")).alias("distance_m")
-    found = found.select(*points.columns, "target_id", distance).where(F.col("distance_m") <= within_m)
-    return first_rows(found, ["id"], ["distance_m", "target_id"], count)
+    found = found.select(*points.columns, "target_id", distance)
+    return first_rows(found, ["id"], ["distance_m", "target_id"], count).where(F.col("distance_m") <= within_m)
+
+
+def _descend(search: DataFrame, level: DataFrame, wanted: str, counted: str) -> DataFrame:
+    """Replace each open node by its ``wanted`` children. Those that are ``counted`` aren't opened.
+
+    They ride along under a negative key, which matches nothing and spreads evenly in a shuffle.
+    """
+    return search.join(level, F.expr(f"open = parent AND {wanted}"), "left").selectExpr(
+        "id",
+        "lon",
+        "lat",
+        *AXES,
+        f"IF(node IS NULL OR {counted}, -1 - abs(open), node) AS open",
+        f"IF(node IS NOT NULL AND {counted}, node_tallies, tallies) AS tallies",
+    )
 
 
 def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: str) -> DataFrame:
@@ -121,46 +125,38 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
     the circle is counted from its totals, so only the targets near the circle's rim are visited.
     Labels are numbered and kept as bits, 64 to a word, which makes their union a plain aggregate.
     """
-    labels, _ = number_rows(targets.select(label).dropna().distinct(), [label], "number")
+    labelled_sites = checkpoint(targets.groupBy("lon", "lat", label).count())
+    labels, _ = number_rows(labelled_sites.select(label).dropna().distinct(), [label], "number")
     sites = (
-        targets.groupBy("lon", "lat", label)
-        .count()
-        .join(labels, label, "left")
+        labelled_sites.join(labels, label, "left")
         .groupBy("lon", "lat", F.expr("coalesce(number div 64, 0) AS word"))
         .agg(F.expr("sum(count) AS count"), F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
     )
     members, depth = _memberships(sites, [])
     totals = [F.expr("sum(count) AS count"), F.expr("bit_or(bits) AS bits")]
+    extremes = [F.expr(f"{pick}({axis}) AS {pick}_{axis}") for pick in ("min", "max") for axis in (*AXES, "lon", "lat")]
     nodes = (
         members.groupBy("level", "node", "word")
-        .agg(*_box("box"), *totals, F.min("lon").alias("lon"), F.min("lat").alias("lat"))
+        .agg(*extremes, *totals)
         .groupBy("level", "node")
         .agg(
-            *_box("box", "box_{axis}0", "box_{axis}1"),
+            *_ball("node", "min(min_{})", "max(max_{})"),
             F.expr("collect_list(struct(word, count, bits)) AS node_tallies"),
-            F.min("lon").alias("target_lon"),
-            F.min("lat").alias("target_lat"),
+            F.expr("min(min_lon) AS target_lon"),
+            F.expr("min(min_lat) AS target_lat"),
         )
     )
-    *branches, leaves = _stored_levels(nodes, depth)
+    *branches, leaves = _levels(nodes, depth, "120 + 40 * size(node_tallies)")
 
-    touches = f"{_closest('box')} <= {chord_m(metres) + MARGIN_M}D"
-    enclosed = f"{_farthest('box')} <= {chord_m(metres) - MARGIN_M}D"
+    touched = f"{_to_centre('node')} - node_radius <= {chord_m(metres) + MARGIN_M}D"
+    enclosed = f"{_to_centre('node')} + node_radius <= {chord_m(metres) - MARGIN_M}D"
     in_range = f"{distance_m('lon', 'lat', 'target_lon', 'target_lat')} <= {metres}D"
-    search = _at_root(points.select("id", "lon", "lat")).withColumnRenamed("parent", "open")
-    search = search.withColumn("tallies", F.lit(None).cast(nodes.schema["node_tallies"].dataType))
-    for level, wanted in [*((level, touches) for level in branches), (leaves, f"{touches} AND ({enclosed} OR {in_range})")]:
-        # A counted node rides along under a negative key, which matches nothing and spreads evenly.
-        search = search.join(level, F.expr(f"open = parent AND {wanted}"), "left").selectExpr(
-            "id",
-            "lon",
-            "lat",
-            *AXES,
-            f"IF(node IS NULL OR {enclosed}, -1 - abs(open), node) AS open",
-            f"IF(node IS NOT NULL AND ({level is leaves} OR {enclosed}), node_tallies, tallies) AS tallies",
-        )
+    search = _at_root(points, "open").withColumn("tallies", F.lit(None).cast(nodes.schema["node_tallies"].dataType))
+    for level in branches:
+        search = _descend(search, level, touched, enclosed)
     return (
-        search.select("id", F.inline_outer("tallies"))
+        _descend(search, leaves, f"{touched} AND ({enclosed} OR {in_range})", "true")
+        .select("id", F.inline_outer("tallies"))
         .groupBy("id", "word")
         .agg(*totals)
         .groupBy("id")

@@ -24,6 +24,7 @@ FEED_SCHEMA = """
 """
 CHANGE_TYPES = ("added", "changed", "removed")
 CHANGE_ORDER = ["changed_at", "change_id"]
+PLACE_STATE = ["place_name", "category", "confidence", "geometry", "bbox"]
 
 
 def _fault() -> Column:
@@ -81,7 +82,7 @@ def apply_feed(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame
 def versions(changes: DataFrame) -> DataFrame:
     """Each state that an edited place has had, from ``valid_from`` up to ``valid_to``; null if it still has it."""
     # Of the changes made to a place at one instant, and their copies, only the last was ever in force.
-    state = F.max_by(F.struct("change_id", "change_type", "place_name", "category", "confidence", "geometry", "bbox"), "change_id")
+    state = F.max_by(F.struct("change_id", "change_type", *PLACE_STATE), "change_id")
     instants = counting(changes).groupBy("place_id", F.col("changed_at").alias("valid_from")).agg(state.alias("state"))
     periods = with_adjacent(instants, ["place_id"], ["valid_from"], "valid_from", "valid_to", following=True)
     opened = periods.select("place_id", "valid_from", "valid_to", "state.*").where("change_type != 'removed'")

@@ -40,7 +40,8 @@ def write_geojson(features: DataFrame, properties: Sequence[str], folder: Locati
 def export_geojson(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Export the region's buildings, and return each line with the values that it reads back as."""
     buildings = in_region(read_table(spark, data_dir, "buildings"))
-    lines = write_geojson(buildings, BUILDING_PROPERTIES, scratch_folder(spark, "exports"), f"{BUILDINGS.name}.geojsonl").rows
+    folder = scratch_folder(spark, "exports")
+    lines = write_geojson(buildings, BUILDING_PROPERTIES, folder, f"{BUILDINGS.name}.geojsonl").rows
     properties = buildings.select(*BUILDING_PROPERTIES).schema.simpleString()
     return with_fields(lines, F.from_json("feature", f"id string, geometry string, properties {properties}")).select(
         "id",

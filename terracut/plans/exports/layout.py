@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS, box_sides, extent, in_region, with_centre
-from terracut.functions.tiles import hilbert_key, with_tile
+from terracut.functions.tiles import with_curve_position, with_tile
 from terracut.model import BUILDINGS, Region
 from terracut.sources.folders import Location, join
 from terracut.sources.parquet import write_parquet
@@ -46,9 +46,8 @@ def in_spatial_order(features: DataFrame, files: int) -> DataFrame:
     and large elsewhere. The row's place in the scan breaks ties, which lets a cut fall even among
     the copies of one feature.
     """
-    keyed = with_centre(features).select(
-        *features.columns, hilbert_key().alias("_curve"), F.monotonically_increasing_id().alias("_place")
-    )
+    keyed = with_curve_position(with_centre(features), "_curve")
+    keyed = keyed.select(*features.columns, "_curve", F.monotonically_increasing_id().alias("_place"))
     return keyed.repartitionByRange(files, "_curve", "_place").sortWithinPartitions("_curve").drop("_curve", "_place")
 
 
@@ -61,4 +60,5 @@ def cluster_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Rewrite the buildings as a table of sixteen files of nearby features, and tell which file holds each."""
     clustered = in_spatial_order(read_table(spark, data_dir, "buildings"), DEFAULT_CLUSTER_FILES)
     table = scratch_warehouse(spark).replace(BUILDINGS.name, clustered)
-    return table.select("id", F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).cast("int").alias("file_no"))
+    task_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1)
+    return table.select("id", task_number.cast("int").alias("file_no"))

@@ -46,7 +46,8 @@ def simplify_lines(boundaries: DataFrame, tolerance_deg: float = 0.001) -> DataF
     The ends of every line are kept, so lines that met still do.
     """
     thinned = with_fields(one_per_id(boundaries), simplified("geometry", tolerance_deg))
-    return with_true_box(thinned.where("simplified IS NOT NULL").withColumn("geometry", F.col("simplified")).drop("simplified"))
+    lines = thinned.where("simplified IS NOT NULL").withColumn("geometry", F.col("simplified"))
+    return with_true_box(lines.drop("simplified"))
 
 
 def clip_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -3,29 +3,32 @@
 Spark projects the features, sends each to the tiles it reaches, clips it there and gathers the
 tiles; Python only packs the bytes. No feature is thinned away: one too small to draw at a zoom is
 a point there, and a tile with too many features is stored as several parts, each a valid tile.
+
+The map is one unit wide here, so that the tiles of a zoom are the cells of a grid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions import planar
 from terracut.functions.attributes import plausible_height, primary_category, primary_name
-from terracut.functions.boxes import in_region, region_sides
+from terracut.functions.boxes import BOX_FIELDS, in_region, region_sides
 from terracut.functions.shapes import with_shape
 from terracut.functions.tile_format import EXTENT, drawing, tile_bytes
 from terracut.functions.tiles import mercator_x, mercator_y
 from terracut.functions.wkb import HOLE, LINE
 from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import one_per_id, stack, tagged
-from terracut.operators.grid import along_edge, broadcast_if_small, cell_of, in_cells
+from terracut.operators.grid import along_edge, cell_of, in_cells, point_box
+from terracut.operators.joins import broadcast_if_small
 from terracut.plans.exports.geojson import json_properties
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
-from terracut.sources.scratch import materialize, scratch_folder
+from terracut.sources.scratch import checkpoint, scratch_folder
 from terracut.sources.tables import read_features
 
 DEFAULT_ZOOMS = range(10, 15)
@@ -34,64 +37,85 @@ MAX_FEATURES_IN_PART = 20_000
 # Geometry is kept this many tile units beyond a tile's edge, so that strokes join up across tiles.
 BUFFER = 64
 
+# A polygon wider or taller than this many of the finest tiles, such as a county, is drawn as its outline.
+MAX_FILLED_TILES = 16
+
 _TILE = ["zoom", "cell_x", "cell_y"]
+_FEATURE = ["layer", "properties"]
 _MARGIN = f"cell_width * {BUFFER / EXTENT}D"
-_BUFFERED_TILE = [f"{side}D" for side in (-BUFFER, -BUFFER, EXTENT + BUFFER, EXTENT + BUFFER)]
-
-
-def _mapped(edges: str, x: str, y: str) -> str:
-    """SQL: edges with both ends put through formulas in which ``{}`` stands for the coordinate."""
-    ends = ", ".join(f"{formula.format(f'e.{axis}{end}')} AS {axis}{end}" for end in "12" for axis, formula in (("x", x), ("y", y)))
-    return f"transform({edges}, e -> struct({ends}))"
-
+_BUFFERED_TILE = (
+    f"(cell_x * cell_width - {_MARGIN})",
+    f"(cell_y * cell_width - {_MARGIN})",
+    f"((cell_x + 1) * cell_width + {_MARGIN})",
+    f"((cell_y + 1) * cell_width + {_MARGIN})",
+)
 
-def _in_tile_units(edges: str) -> str:
-    return _mapped(edges, *(f"({{}} / cell_width - cell_{axis}) * {EXTENT}" for axis in "xy"))
 
-
-def _projected(box: list[str]) -> list[str]:
+def _on_map(box: Sequence[str]) -> list[str]:
     west, south, east, north = box
     return [mercator_x(west), mercator_y(north), mercator_x(east), mercator_y(south)]
 
 
-def _parts(layers: Mapping[str, DataFrame], region: Region) -> DataFrame:
-    """Each point, line and polygon of the region's features, on a web map that is one unit wide."""
+def _described(features: DataFrame, layer: str) -> DataFrame:
+    names = [name for name in features.columns if name not in ("geometry", "bbox")]
+    properties = F.to_json(json_properties(features, names)).alias("properties")
+    return tagged(one_per_id(features, "geometry", properties), layer=layer)
+
 
-    def described(features: DataFrame) -> DataFrame:
-        names = [name for name in features.columns if name not in ("geometry", "bbox")]
-        return one_per_id(in_region(features, region), "geometry", F.to_json(json_properties(features, names)).alias("properties"))
+def _figures(features: DataFrame, finest_zoom: int) -> DataFrame:
+    """Each point, line and polygon of the features: its ``roles``, and its ``paths`` on the map."""
+    left, top, right, bottom = _on_map(BOX_FIELDS)
+    too_large = f"greatest({right} - {left}, {bottom} - {top}) > {MAX_FILLED_TILES / 2**finest_zoom}D"
+    as_lines = f"transform(paths, (p, n) -> struct(n AS part, least(p.role, {LINE}) AS role, p.closed, p.edges))"
+    shapes = with_shape(features).where("finite").withColumn("paths", F.expr(f"IF({too_large}, {as_lines}, paths)"))
 
-    shapes = with_shape(stack(tagged(described(features), layer=name) for name, features in layers.items()))
-    parts = shapes.where("finite").withColumn("part", F.expr(f"explode(filter(paths, p -> p.role != {HOLE}).part)"))
-    edges = _mapped("p.edges", mercator_x("{0}"), mercator_y("{0}"))
-    return parts.where("size(paths[part].edges) > 0").selectExpr(
-        "layer",
-        "properties",
-        "part",
-        "filter(paths, p -> p.part = part).role AS roles",
-        f"transform(filter(paths, p -> p.part = part), p -> {edges}) AS paths",
+    ends = ", ".join(f"{mercator_x(f'e.x{n}')} AS x{n}, {mercator_y(f'e.y{n}')} AS y{n}" for n in (1, 2))
+    figures = shapes.withColumn("figure", F.expr(f"explode(filter(paths, p -> p.role != {HOLE}).part)"))
+    return figures.where("size(paths[figure].edges) > 0").selectExpr(
+        *_FEATURE,
+        "figure",
+        "filter(paths, p -> p.part = figure).role AS roles",
+        f"transform(filter(paths, p -> p.part = figure), p -> transform(p.edges, e -> struct({ends}))) AS paths",
     )
 
 
-def _lines_by_tile(lines: DataFrame, frame: list[str]) -> DataFrame:
+def _lines_by_tile(lines: DataFrame, zooms: Column, frame: Sequence[str]) -> DataFrame:
     """Each tile gets only the edges that pass through it, so a long line isn't copied to all its tiles."""
-    edges = lines.selectExpr("*", f"posexplode({planar.clip('paths[0]', frame)}) AS (number, edge)").drop("paths")
-    stretches = along_edge(edges, "edge", _MARGIN).groupBy(*_TILE, "cell_width", "layer", "properties", "part", "roles")
-    stretches = stretches.agg(F.expr("sort_array(collect_list(struct(number, edge))).edge AS edges"))
-    local = stretches.withColumn("edges", F.expr(_in_tile_units("edges")))
-    return local.withColumn("paths", F.array(F.expr(planar.clip("edges", _BUFFERED_TILE))))
+    edges = lines.selectExpr("*", f"posexplode({planar.clip('paths[0]', frame)}) AS (number, edge)")
+    return (
+        along_edge(edges.select("*", zooms), "edge", _MARGIN)
+        .groupBy(*_TILE, "cell_width", *_FEATURE, "figure", "roles")
+        .agg(F.expr("sort_array(collect_list(struct(number, edge))).edge AS edges"))
+        .withColumn("paths", F.array(F.expr(planar.clip("edges", _BUFFERED_TILE))))
+    )
+
 
+def _others_by_tile(figures: DataFrame, zooms: Column) -> DataFrame:
+    """Points and polygons go to each tile that their box reaches, and are cut if they stick out of it."""
+    sides = [f"array_{pick}(flatten(paths).{axis}1)" for pick in ("min", "max") for axis in "xy"]
+    boxed = figures.withColumns(dict(zip(BOX_FIELDS, map(F.expr, sides)))).select("*", zooms)
+    placed = in_cells(boxed, [f"{side} {sign} {_MARGIN}" for side, sign in zip(BOX_FIELDS, "--++")])
+    confined = f"transform(paths, ring -> {planar.confine('ring', _BUFFERED_TILE)})"
+    fits = planar.box_within(BOX_FIELDS, _BUFFERED_TILE)
+    return placed.withColumn("paths", F.expr(f"IF({fits}, paths, {confined})"))
 
-def _areas_by_tile(parts: DataFrame, frame: list[str]) -> DataFrame:
-    """Points and polygons go whole to each tile that their box reaches."""
-    box = [f"array_{pick}(paths[0].{axis}1)" for pick in ("min", "max") for axis in "xy"]
-    reach = [
-        f"{limit}({side} {sign} {_MARGIN}, {edge})"
-        for limit, side, sign, edge in zip(("greatest", "greatest", "least", "least"), box, "--++", frame)
-    ]
-    placed = in_cells(parts.where(f"{reach[0]} <= {reach[2]} AND {reach[1]} <= {reach[3]}"), reach)
-    local = f"transform(paths, ring -> {_in_tile_units('ring')})"
-    return placed.withColumn("paths", F.expr(f"transform({local}, ring -> {planar.confine('ring', _BUFFERED_TILE)})"))
+
+def _gather(drawn: DataFrame, max_features: int) -> DataFrame:
+    """Make tiles of drawn features. A crowded tile's features are dealt out over parts by their hash."""
+    crowded = drawn.groupBy(_TILE).agg(F.ceil(F.count("*") / max_features).alias("parts")).where("parts > 1")
+    return (
+        drawn.join(broadcast_if_small(crowded, row_bytes="50"), _TILE, "left")
+        .groupBy(*_TILE, F.expr("int(pmod(xxhash64(properties), coalesce(parts, 1))) AS part"))
+        .agg(F.collect_list(F.struct(*_FEATURE, "drawing")).alias("features"))
+        .select(
+            "zoom",
+            F.col("cell_x").cast("int").alias("tile_x"),
+            F.col("cell_y").cast("int").alias("tile_y"),
+            "part",
+            F.size("features").alias("feature_count"),
+            tile_bytes("features").alias("tile"),
+        )
+    )
 
 
 def vector_tiles(
@@ -105,32 +129,19 @@ def vector_tiles(
     Each layer has ``id``, ``geometry`` and ``bbox``; its id and other columns become properties.
     """
     west, south, east, north = region_sides(region)
-    frame = _projected(["-180D", south, "180D", north] if region.crosses_antimeridian else [west, south, east, north])
-    levels = ", ".join(f"struct({zoom} AS zoom, {2.0**-zoom!r}D AS cell_width)" for zoom in zooms)
-    parts = materialize(_parts(layers, region)).selectExpr("*", f"inline(array({levels}))")
-
-    in_frame = " AND ".join(
-        f"cell_{axis} >= {cell_of(low)} AND cell_{axis} <= {cell_of(high)} AND cell_{axis} * cell_width < 1"
-        for axis, low, high in (("x", frame[0], frame[2]), ("y", frame[1], frame[3]))
-    )
-    clipped = stack(
-        by_tile(parts.where(f"roles[0] {test} {LINE}"), frame).where(in_frame).select(*_TILE, "layer", "properties", "roles", "paths")
-        for by_tile, test in ((_lines_by_tile, "="), (_areas_by_tile, "!="))
-    )
-    drawn = materialize(clipped.select(*_TILE, "layer", "properties", drawing("roles", "paths").alias("drawing")))
-    drawn = drawn.where("drawing IS NOT NULL")
-
-    crowded = drawn.groupBy(_TILE).agg(F.ceil(F.count("*") / max_features).alias("parts")).where("parts > 1")
-    part = F.expr("int(pmod(xxhash64(properties), coalesce(parts, 1))) AS part")
-    tiles = drawn.join(broadcast_if_small(crowded, row_bytes="50"), _TILE, "left").groupBy(*_TILE, part)
-    return tiles.agg(F.expr("collect_list(struct(layer, properties, drawing)) AS features")).select(
-        "zoom",
-        F.col("cell_x").cast("int").alias("tile_x"),
-        F.col("cell_y").cast("int").alias("tile_y"),
-        "part",
-        F.size("features").alias("feature_count"),
-        tile_bytes("features").alias("tile"),
-    )
+    frame = _on_map(["-180D", south, "180D", north] if region.crosses_antimeridian else [west, south, east, north])
+    grids = ", ".join(f"struct({zoom} AS zoom, {2.0**-zoom!r}D AS cell_width)" for zoom in zooms)
+    each_zoom = F.expr(f"inline(array({grids}))")
+
+    features = stack(_described(in_region(rows, region), layer) for layer, rows in layers.items())
+    figures = checkpoint(_figures(features, max(zooms)))
+    lines, others = (figures.where(f"roles[0] {test} {LINE}") for test in ("=", "!="))
+    by_tile = stack([_lines_by_tile(lines, each_zoom, frame), _others_by_tile(others, each_zoom)])
+
+    in_frame = planar.boxes_meet(point_box("cell_x", "cell_y"), [cell_of(side) for side in frame])
+    framed = by_tile.where(f"{in_frame} AND greatest(cell_x, cell_y) * cell_width < 1")
+    drawn = checkpoint(framed.select(*_TILE, *_FEATURE, drawing("roles", "paths", *_TILE).alias("drawing")))
+    return _gather(drawn.where("drawing IS NOT NULL"), max_features)
 
 
 def export_vector_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from terracut.functions.attributes import plausible_floors, plausible_height
 from terracut.operators.features import one_per_id
-from terracut.operators.grid import broadcast_if_small
-from terracut.operators.ordering import same_keys
+from terracut.operators.joins import broadcast_if_small, same_keys
 from terracut.plans.models.holdout import Fit, fit_classifier, judge, split_of
 from terracut.plans.reports.buildings import with_measures
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 from terracut.sources.tables import read_table
 
 # What is predicted when no building has a height to learn from: two storeys.
@@ -27,9 +26,8 @@ _SEED = 7
 
 def _described(buildings: DataFrame) -> DataFrame:
     """Each building once, with the values that the models go by; null where they can't be believed."""
-    once = one_per_id(
-        buildings, "geometry", "class", "provider", plausible_height().alias("height"), plausible_floors().alias("floors")
-    )
+    believable = [plausible_height().alias("height"), plausible_floors().alias("floors")]
+    once = one_per_id(buildings, "geometry", "class", "provider", *believable)
     area = "IF(area_m2 > 0 AND NOT isnan(area_m2), area_m2, NULL)"
     return with_measures(once).selectExpr(
         "id", "class", "provider", "height", "floors", f"{area} AS area", f"perimeter_m / sqrt({area}) AS elongation"
@@ -43,7 +41,8 @@ def fit_heights(buildings: DataFrame) -> Fit:
     drag it upwards. A class or provider enters as its train rows' mean of that, which works for
     any number of them.
     """
-    rows, measured = materialize_and_measure(
+    rows, measured = measuring(
+        materialize,
         _described(buildings).withColumnRenamed("height", "label").withColumn("split", split_of(F.col("label"))),
         mean=F.expr("avg(IF(split = 'train', ln(label), NULL))"),
         median=F.expr("percentile_approx(IF(split = 'train', label, NULL), 0.5)"),
@@ -69,8 +68,8 @@ def fit_heights(buildings: DataFrame) -> Fit:
 
 def fit_classes(buildings: DataFrame) -> Fit:
     """Predict every class by naive Bayes on bands of area, elongation, height and floors."""
-    bands = {"area": "3 * ln(area)", "elongation": "8 * ln(elongation)", "height": "4 * ln(height)", "floors": "3 * ln(floors)"}
-    tokens = ", ".join(f"concat('{name} ', floor({band}))" for name, band in bands.items())
+    bands_per_log = {"area": 3, "elongation": 8, "height": 4, "floors": 3}
+    tokens = ", ".join(f"concat('{name} ', floor({bands} * ln({name})))" for name, bands in bands_per_log.items())
     rows = _described(buildings).selectExpr("id", "class AS label", f"array_compact(array({tokens})) AS tokens")
     return fit_classifier(rows, "predicted_class")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracut.operators.classifier import classify
-from terracut.sources.scratch import materialize, materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def split_of(label: Column) -> Column:
 def judge(predictions: DataFrame, output: str, metric: str, score: Column, baseline_score: Column) -> Fit:
     """Store rows with a ``predicted`` value, averaging both scores over the test rows on the way."""
     is_test = F.col("split") == "test"
-    stored, measured = materialize_and_measure(
+    stored, measured = measuring(
+        materialize,
         predictions.select("id", "split", "label", "predicted"),
         test_rows=F.count_if(is_test),
         score=F.avg(F.when(is_test, score.cast("double"))),

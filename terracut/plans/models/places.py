@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracut.functions.attributes import primary_name
+from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.boxes import in_region
 from terracut.functions.names import folded_words
 from terracut.operators.features import located, one_per_id
 from terracut.plans.models.holdout import Fit, fit_classifier
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 from terracut.sources.tables import read_table
 
 # Hubs are learned from the centres of grid cells that are this share of the places' spread wide.
@@ -23,8 +23,9 @@ _SEED = 7
 
 def fit_categories(places: DataFrame) -> Fit:
     """Predict every named place's category by naive Bayes on the words of its name."""
-    named = one_per_id(places.where("names.primary IS NOT NULL"), primary_name(), F.col("categories.primary").alias("label"))
-    return fit_classifier(named.select("id", "label", F.array_distinct(folded_words("name")).alias("tokens")), "predicted_category")
+    named = one_per_id(places.where("names.primary IS NOT NULL"), primary_name(), primary_category())
+    words = F.array_distinct(folded_words("name")).alias("tokens")
+    return fit_classifier(named.select("id", F.col("category").alias("label"), words), "predicted_category")
 
 
 def assign_hubs(places: DataFrame, hubs: int = 20) -> DataFrame:
@@ -32,7 +33,7 @@ def assign_hubs(places: DataFrame, hubs: int = 20) -> DataFrame:
 
     The iterations run on weighted grid cells, whose number hardly grows with the places.
     """
-    points, measured = materialize_and_measure(located(places), spread=F.expr("sqrt(var_pop(lon) + var_pop(lat))"))
+    points, measured = measuring(materialize, located(places), spread=F.expr("sqrt(var_pop(lon) + var_pop(lat))"))
     if not measured["spread"]:
         return points.selectExpr("id", "0 AS hub", "lon AS hub_lon", "lat AS hub_lat")
     cells = points.groupBy(*(F.floor(F.col(axis) / (measured["spread"] * _CELL_SHARE)) for axis in ("lon", "lat"))).agg(
@@ -40,7 +41,8 @@ def assign_hubs(places: DataFrame, hubs: int = 20) -> DataFrame:
     )
     model = KMeans(k=hubs, weightCol="weight", seed=_SEED).fit(cells)
     choices = ", ".join(
-        f"struct(pow(lon - {x!r}D, 2) + pow(lat - {y!r}D, 2) AS squared, {hub} AS hub, {x!r}D AS hub_lon, {y!r}D AS hub_lat)"
+        f"struct(pow(lon - {x!r}D, 2) + pow(lat - {y!r}D, 2) AS squared, "
+        f"{hub} AS hub, {x!r}D AS hub_lon, {y!r}D AS hub_lat)"
         for hub, (x, y) in enumerate(centre.tolist() for centre in model.clusterCenters())
     )
     return points.selectExpr("id", f"array_min(array({choices})) AS nearest").select("id", "nearest.*").drop("squared")

@@ -10,7 +10,8 @@ from pyspark.sql.types import NumericType
 
 from terracut.functions.attributes import plausible_height
 from terracut.operators.features import one_per_id, stack, tagged
-from terracut.operators.ordering import middle_values, same_keys
+from terracut.operators.joins import same_keys
+from terracut.operators.ordering import middle_values
 from terracut.sources.folders import Location
 from terracut.sources.scratch import materialize
 from terracut.sources.tables import read_table

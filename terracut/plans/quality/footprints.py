@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions import planar
-from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.geometry_text import as_wkt
 from terracut.functions.shapes import IS_POLYGONAL, with_shape
 from terracut.functions.wkb import HOLE
@@ -42,7 +41,8 @@ def ring_faults(buildings: DataFrame) -> DataFrame:
         f"exists(paths, hole -> hole.role = {HOLE} AND NOT {within_shell}) AS stray_hole",
     )
     west, _, east, _ = planar.edge_box("e")
-    in_strip = f"{east} >= xmin + strip * (xmax - xmin) / strips AND {west} <= xmin + (strip + 1) * (xmax - xmin) / strips"
+    width = "((xmax - xmin) / strips)"
+    in_strip = f"{east} >= xmin + strip * {width} AND {west} <= xmin + (strip + 1) * {width}"
     pairs = (
         flagged.withColumn("strip", F.expr("explode(sequence(0, strips - 1))"))
         .withColumn("edges", F.expr(f"IF(strips = 1, edges, filter(edges, e -> {in_strip}))"))
@@ -63,7 +63,7 @@ def with_valid_footprints(buildings: DataFrame) -> DataFrame:
     'unchanged'.
     """
     faulty = materialize(ring_faults(buildings).select("id", "geometry"))
-    polygon = F.struct("id", *BOX_FIELDS, "edges")
+    polygon = F.struct("id", "edges")
     rebuilt = union_outlines(outlines(faulty).select("id", polygon.alias("a"), polygon.alias("b")), ["id"])
     repairs = faulty.select("id").join(rebuilt, "id", "left").select("id", F.struct("geometry").alias("_new"))
     return (

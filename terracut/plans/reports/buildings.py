@@ -14,7 +14,8 @@ from terracut.functions.planar import is_degenerate
 from terracut.functions.shapes import IS_POLYGONAL, with_shape
 from terracut.functions.wkb import SHELL
 from terracut.operators.features import one_per_id
-from terracut.operators.ordering import middle_values, number_rows, same_keys, with_total_before
+from terracut.operators.joins import same_keys
+from terracut.operators.ordering import middle_values, number_rows, with_total_before
 from terracut.sources.folders import Location
 from terracut.sources.scratch import materialize
 from terracut.sources.tables import read_table
@@ -76,7 +77,8 @@ def height_quantiles(buildings: DataFrame, percents: Sequence[int] = (10, 50, 90
         F.percentile_approx("height", fractions, QUANTILE_ACCURACY).alias("height"),
     )
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "height"))
-    return providers.select("provider", "measured_count", quantiles).select("provider", "pct", "measured_count", "height")
+    listed = providers.select("provider", "measured_count", quantiles)
+    return listed.select("provider", "pct", "measured_count", "height")
 
 
 def with_measures(buildings: DataFrame) -> DataFrame:

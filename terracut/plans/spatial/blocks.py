@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.geometry_text import as_wkt
 from terracut.functions.shapes import IS_POLYGONAL, with_summary
-from terracut.functions.tiles import hilbert_key
+from terracut.functions.tiles import with_curve_position
 from terracut.operators.components import connected_components
 from terracut.operators.features import one_per_id, stack
 from terracut.operators.ordering import with_total_before
@@ -17,7 +16,7 @@ from terracut.operators.overlaps import meeting_pairs
 from terracut.operators.overlay import union_outlines
 from terracut.plans.quality.footprints import ring_faults
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize, materialize_and_measure
+from terracut.sources.scratch import checkpoint, materialize, measuring
 from terracut.sources.tables import read_table
 
 # An outline is one value in one row, so a larger block is given as several adjoining parts.
@@ -36,11 +35,12 @@ def double_tracings(buildings: DataFrame) -> DataFrame:
 def _in_parts(members: DataFrame, limit: int) -> DataFrame:
     """Add ``part``: 0, unless a block is so large that it is cut along a space-filling curve."""
     sizes = members.groupBy("block_id").count().where(f"count > {limit}")
-    large, measured = materialize_and_measure(sizes, blocks=F.count("*"))
+    large, measured = measuring(materialize, sizes, blocks=F.count("*"))
     if not measured["blocks"]:
         return members.withColumn("part", F.lit(0))
-    crowded = members.join(large, "block_id", "semi").selectExpr("*", "shape.xmin AS lon", "shape.ymin AS lat", "1 AS one")
-    placed = with_total_before(crowded.withColumn("curve", hilbert_key()), ["block_id"], ["curve", "id"], "one", "before")
+    crowded = members.join(large, "block_id", "semi").selectExpr("*", "shape.xmin AS lon", "shape.ymin AS lat")
+    crowded = with_curve_position(crowded, "curve").withColumn("one", F.lit(1))
+    placed = with_total_before(crowded, ["block_id"], ["curve", "id"], "one", "before")
     return stack(
         [
             members.join(large, "block_id", "anti").withColumn("part", F.lit(0)),
@@ -59,7 +59,7 @@ def fuse_blocks(buildings: DataFrame, max_footprints: int = MAX_FOOTPRINTS_IN_OU
     # Equal footprints under several ids are fused first, so that they don't form all their pairs.
     distinct = one_per_id(buildings, "geometry").groupBy("geometry")
     distinct = with_summary(distinct.agg(F.min("id").alias("id"), F.count("*").alias("building_count")))
-    footprints = materialize(distinct.where(f"{IS_POLYGONAL} AND finite").select("id", "building_count", "geometry"))
+    footprints = checkpoint(distinct.where(f"{IS_POLYGONAL} AND finite").select("id", "building_count", "geometry"))
     links = materialize(meeting_pairs(footprints.select("id", "geometry")).selectExpr("a.id", "b.id AS other"))
 
     involved = stack(
@@ -69,9 +69,10 @@ def fuse_blocks(buildings: DataFrame, max_footprints: int = MAX_FOOTPRINTS_IN_OU
         ]
     )
     involved = involved.groupBy("id").agg(F.min("block_id").alias("block_id"))
-    shape = F.struct("id", *BOX_FIELDS, "edges").alias("shape")
-    members = materialize(outlines(footprints.join(involved, "id")).select("id", "block_id", "building_count", shape))
-    alone = footprints.join(members, "id", "anti").selectExpr("id AS block_id", "0 AS part", "building_count", "geometry")
+    shape = F.struct("id", "xmin", "ymin", "edges").alias("shape")
+    members = checkpoint(outlines(footprints.join(involved, "id")).select("id", "block_id", "building_count", shape))
+    alone = footprints.join(members, "id", "anti")
+    alone = alone.selectExpr("id AS block_id", "0 AS part", "building_count", "geometry")
 
     members, outline = _in_parts(members, max_footprints), ["block_id", "part"]
     meetings = stack([links, links.selectExpr("other AS id", "id AS other"), members.selectExpr("id", "id AS other")])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.attributes import plausible_confidence, primary_name
-from terracut.functions.columns import with_fields
-from terracut.functions.names import name_key
+from terracut.functions.names import with_name_key
 from terracut.functions.shapes import IS_LINEAR, with_shape
 from terracut.operators.components import with_component
 from terracut.operators.features import centres, located, one_per_id, stack
@@ -20,7 +19,7 @@ from terracut.sources.tables import read_table
 def group_listings(places: DataFrame, metres: float = 50) -> DataFrame:
     """The places that are chained to a namesake nearby, in groups, with the most trusted one of each marked."""
     trust = F.coalesce(plausible_confidence(), F.lit(-1.0)).alias("trust")
-    keyed = with_fields(located(places, primary_name(), trust), F.struct(name_key("name").alias("name_key")))
+    keyed = with_name_key(located(places, primary_name(), trust))
     listings = materialize(keyed.where("name_key != ''").drop("name"))
 
     near = Proximity(listings, metres, ["name_key"])

@@ -10,15 +10,15 @@ from terracut.operators.features import centres, located, one_per_id, stack
 from terracut.operators.hierarchy import ancestry
 from terracut.operators.outlines import join_covering
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize
+from terracut.sources.scratch import checkpoint
 from terracut.sources.tables import read_table
 
 
 def link_to_buildings(places: DataFrame, buildings: DataFrame) -> DataFrame:
     """Each located place with each building whose footprint covers it, or once with none."""
-    points = materialize(located(places, primary_category()).withColumnRenamed("id", "place_id"))
+    points = checkpoint(located(places, primary_category()).withColumnRenamed("id", "place_id"))
     footprints = one_per_id(buildings, "class", "geometry").withColumnRenamed("id", "building_id")
-    links = join_covering(points.drop("category"), footprints).drop("lon", "lat")
+    links = join_covering(points.drop("category"), footprints)
     return points.join(links, "place_id", "left").select("place_id", "building_id", "category", "class")
 
 

@@ -13,7 +13,7 @@ from terracut.operators.grid import CellIndex, along_edge, at_level, level_for,
 from terracut.operators.ordering import first_rows
 from terracut.operators.point_tree import nearest, tally_within
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize, materialize_and_measure
+from terracut.sources.scratch import materialize, measuring
 from terracut.sources.tables import read_table
 
 # A boundary's edge is entered at a level where it passes through about this many cells at most.
@@ -32,7 +32,7 @@ def nearest_service(buildings: DataFrame, places: DataFrame, category: str) -> D
     """For each building's centre, the nearest place of a category, however far away; null if there is none."""
     points = centres(buildings)
     services = located(places.where(F.col("categories.primary") == category))
-    services, measured = materialize_and_measure(services, count=F.count("*"))
+    services, measured = measuring(materialize, services, count=F.count("*"))
     if not measured["count"]:
         return points.selectExpr("id AS building_id", "string(NULL) AS place_id", "double(NULL) AS distance_m")
     return nearest(points, services, 1).selectExpr("id AS building_id", "target_id AS place_id", "distance_m")
@@ -40,8 +40,7 @@ def nearest_service(buildings: DataFrame, places: DataFrame, category: str) -> D
 
 def score_surroundings(buildings: DataFrame, places: DataFrame, metres: float = 250) -> DataFrame:
     """For each building's centre, the number of places within a distance and of their categories."""
-    targets = materialize(located(places, primary_category()).drop("id"))
-    scores = tally_within(centres(buildings), targets, metres, "category")
+    scores = tally_within(centres(buildings), located(places, primary_category()), metres, "category")
     return scores.selectExpr("id AS building_id", "target_count AS place_count", "label_count AS category_count")
 
 

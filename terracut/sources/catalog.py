@@ -57,10 +57,12 @@ class Database:
         self, table: str, location: Location, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create a table over Parquet files where they lie."""
-        partitioning = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+        if partition_by:
+            layout = f"OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY ({', '.join(map(quote, partition_by))})"
+        else:
+            layout = "OPTIONS (pathGlobFilter '*.parquet', recursiveFileLookup true)"
         self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({schema.toDDL()}) USING parquet "
-            f"OPTIONS (pathGlobFilter '*.parquet') {partitioning} "
+            f"CREATE TABLE {self.identifier(table)} ({schema.toDDL()}) USING parquet {layout} "
             f"LOCATION {_text_literal(qualified(self.spark, location))}"
         )
 

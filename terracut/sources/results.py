@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from terracut.sources.catalog import quote
 from terracut.sources.folders import Location, join, unique_name
 from terracut.sources.parquet import Output
 
@@ -20,20 +22,35 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
+def _as_text(field: StructField) -> tuple[Column, Column] | None:
+    """A column that CSV can't hold as text, and that text as the column again: hex for bytes, else JSON."""
+    column = F.col(quote(field.name))
+    if isinstance(field.dataType, BinaryType):
+        return F.hex(column), F.unhex(column)
+    if isinstance(field.dataType, (StructType, ArrayType, MapType)):
+        times = {"timestampFormat": CSV_DIALECT["timestampFormat"]}
+        return F.to_json(column, times), F.from_json(column, field.dataType, times)
+    return None
+
+
 def write_result(result: DataFrame, results_location: Location, label: str = "query") -> Output:
     """Store a result in a new folder under ``query-results/``; earlier results are kept."""
     name = unique_name(label)
     location = join(results_location, RESULTS_FOLDER, name)
-    result.write.options(**CSV_DIALECT).csv(location)
+    encoded = {field.name: codec[0] for field in result.schema if (codec := _as_text(field))}
+    result.withColumns(encoded).write.options(**CSV_DIALECT).csv(location)
     return Output(name, location, read_result(result.sparkSession, location, result.schema))
 
 
-def read_result(spark: SparkSession, location: Location, schema: StructType | str) -> DataFrame:
+def read_result(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
     """Read a stored result."""
+    decoded = {field.name: codec[1] for field in schema if (codec := _as_text(field))}
+    stored = StructType([StructField(field.name, StringType()) if field.name in decoded else field for field in schema])
     # The reader makes null of empty fields and of any text equal to nullValue, which by default
     # includes "". A marker that no file contains leaves only the empty fields.
-    marker = uuid.uuid4().hex
-    return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=marker).csv(str(location), schema)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.csv(str(location), stored).withColumns(decoded)

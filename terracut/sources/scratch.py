@@ -1,8 +1,14 @@
-"""Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of an executor.
+
+``checkpoint`` is the cheaper way to compute rows once, and keeps their partitions and order.
+``materialize`` writes a table instead, whose real size the optimizer then knows; that suits the
+small sides of joins, and loops, in which size estimates would grow without bound.
+"""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,25 +34,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), "terracut", unique_name(label))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back: lineage is cut, and the optimizer knows their real size."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also taking some small aggregates of the rows in the same pass."""
+def measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows by ``checkpoint`` or ``materialize``, taking some small aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    return store(rows.observe(observation, *named)), observation.get

@@ -37,7 +37,8 @@ class LivePlaces:
     def load(self, places: DataFrame) -> None:
         """Start the table afresh from a release's places, forgetting earlier edits."""
         no_edits = as_places(small_table(self._warehouse.spark, [], FEED_SCHEMA))
-        release = self._parts.replace(self._release, stamped(stack([one_per_id(in_region(places, self._region)), no_edits])))
+        untouched = stack([one_per_id(in_region(places, self._region)), no_edits])
+        release = self._parts.replace(self._release, stamped(untouched))
         self._parts.replace(self._edits, release.limit(0))
         release, edits = map(self._parts.database.identifier, (self._release, self._edits))
         self._warehouse.database.ensure().define_view(

@@ -108,7 +108,8 @@ BROKEN = [
     wkb("GEOMETRYCOLLECTION", []),
 ]
 NAMES = [
-    *(None, "", " ", "NULL", "Cafeteria", "Caf\u00e9 Nord", "CAFE\u0301  NORD ", "caf\u00e9\u00a0nord", "l'\u00c9cole-caf\u00e9"),
+    *(None, "", " ", "NULL", "Cafeteria"),
+    *("Café Nord", "CAFÉ  NORD ", "café nord", "l'École-café"),
     *('a "quoted", name\\', "two\nlines\r\n", "\tBank", "bank", "\u041a\u0430\u0444\u0435 2", "cafe2", "\U0001f332"),
 ]
 CATEGORIES = [None, "", "cafe", "cafe", "cafe ", "pharmacy", "Pharmacy", "bank"]
@@ -274,7 +275,8 @@ class Inventor(random.Random):
             box, shift = row["bbox"] or {}, STEP * self.choice([0, 0, 0.25, 1])
             sides = {f"{end}{axis}": box.get(f"{axis}{end}") for axis in "xy" for end in ("min", "max")}
             row["bbox"] = {**sides, "maxx": sides["maxx"] + shift} if box else None
-            rows.append({**row, "num_floors": self.choice([None, 2, 2**31 - 1, 2**32 - 1]), "height": self.choice(HEIGHTS)})
+            floors = self.choice([None, 2, 2**31 - 1, 2**32 - 1])
+            rows.append({**row, "num_floors": floors, "height": self.choice(HEIGHTS)})
         return rows + rows[:5]
 
     def changes(self, places: list[dict]) -> list[dict]:
@@ -286,7 +288,7 @@ class Inventor(random.Random):
             row = self.feature(self.choice([None, *(wkb("POINT", town) for town in TOWNS)]), change_id=change_id)
             row.update(
                 place_id=self.choice(ids),
-                change_type=self.choice([None, "merged", "REMOVED", "added", "removed", "changed", "changed", "changed"]),
+                change_type=self.choice([None, "merged", "REMOVED", "added", "removed", *["changed"] * 3]),
                 changed_at=made if self.random() < 0.95 else None,
                 received_at=made + delay,
                 place_name=self.choice(NAMES),

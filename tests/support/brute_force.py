@@ -74,7 +74,8 @@ def shaped(table: list[dict], kind: str) -> list[tuple[dict, geo.Shape]]:
 
 def within(points: np.ndarray, box, margin: float = 0) -> np.ndarray:
     x, y = points.T
-    return np.flatnonzero((x >= box[0] - margin) & (x <= box[2] + margin) & (y >= box[1] - margin) & (y <= box[3] + margin))
+    west, south, east, north = np.add(box, [-margin, -margin, margin, margin])
+    return np.flatnonzero((x >= west) & (x <= east) & (y >= south) & (y <= north))
 
 
 def covering(points: np.ndarray, polygons: list[dict]) -> dict[int, list[dict]]:
@@ -174,7 +175,8 @@ def measure_footprints(folder):
         if not shape or not shape.positions:
             yield row["id"], None, None, None
             continue
-        area = sum((-1 if hole else 1) * geo.ring_area_m2(ring) for rings in shape.polygons for hole, ring in enumerate(rings))
+        ring_areas = [list(map(geo.ring_area_m2, rings)) for rings in shape.polygons]
+        area = sum(sum(areas[:1]) - sum(areas[1:]) for areas in ring_areas)
         floor_area = area * row["num_floors"] if 1 <= (row["num_floors"] or 0) <= 200 else None
         yield row["id"], area, geo.length_m(geo.ring_edges(shape.rings)), floor_area
 

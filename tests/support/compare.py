@@ -35,6 +35,8 @@ def _same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
+    if isinstance(actual, dict) and isinstance(expected, dict):
+        return actual.keys() == expected.keys() and all(_same(actual[key], expected[key], tolerance) for key in actual)
     return actual == expected
 
 
