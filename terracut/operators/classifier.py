@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terracut.operators.joins import lookup_table
 from terracut.sources.scratch import materialize, measuring
 
 # A token's own evidence is blended with this many examples' worth of the labels' overall shares.
@@ -49,5 +50,5 @@ def classify(rows: DataFrame, examples: DataFrame) -> tuple[DataFrame, str | Non
         .agg(F.expr("min(struct(-score, label)).label AS predicted"))
     )
     fallback = F.lit(measured["commonest"]).cast("string")
-    predictions = rows.join(best, "tokens", "left").withColumn("predicted", F.coalesce("predicted", fallback))
-    return predictions, measured["commonest"]
+    predictions = rows.join(lookup_table(best), "tokens", "left")
+    return predictions.withColumn("predicted", F.coalesce("predicted", fallback)), measured["commonest"]

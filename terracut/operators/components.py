@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terracut.operators.joins import lookup_table
 from terracut.sources.scratch import materialize, measuring
 
 # The most links that a task holds in memory at once.
@@ -77,13 +78,13 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
         links = _renamed(_renamed(links, "a", names), "b", names)
         links = links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b").distinct()
 
-    stars = materialize(_as_stars(links.coalesce(1), max_links_in_task))
-    labels = stars.union(stars.select("b", "b").distinct()).toDF("node", "component")
+    stars = _as_stars(links.coalesce(1), max_links_in_task)
+    labels = stars.selectExpr("explode(array(a, b)) AS node", "b AS component").distinct()
     if not phases:
         return labels
     for names in reversed(phases):
         labels = materialize(_renamed(names, "component", labels))
-    least = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    least = lookup_table(labels.groupBy("component").agg(F.min("node")).toDF("node", "component"))
     return _renamed(labels, "component", least).select("node", "component")
 
 

@@ -3,29 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from terracut.sources.catalog import quote
 from terracut.sources.scratch import checkpoint, measuring
 
 MAX_BROADCAST_SETTING = "spark.terracut.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_ROW_BYTES, _FIELD_BYTES, _ELEMENT_BYTES = 32, 8, 16
+
+
+def _variable_bytes(value: str, data_type: DataType) -> list[str]:
+    """SQL terms for the memory that a value takes beyond its slot in the row."""
+    match data_type:
+        case StringType() | BinaryType():
+            return [f"coalesce(octet_length({value}), 0)"]
+        case StructType():
+            inner = (_variable_bytes(f"{value}.{quote(field.name)}", field.dataType) for field in data_type)
+            return [str(_FIELD_BYTES * len(data_type)), *chain.from_iterable(inner)]
+        case ArrayType():
+            terms = [str(_ELEMENT_BYTES), *_variable_bytes("element", data_type.elementType)]
+            if all(term.isdigit() for term in terms):
+                return [f"{sum(map(int, terms))}L * coalesce(array_size({value}), 0)"]
+            return [f"coalesce(aggregate({value}, 0L, (total, element) -> total + {' + '.join(terms)}), 0)"]
+    return []
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes in a broadcast table."""
+    terms = chain.from_iterable(_variable_bytes(quote(field.name), field.dataType) for field in rows.schema)
+    return F.expr(" + ".join([f"{_ROW_BYTES + _FIELD_BYTES * len(rows.schema)}L", *terms]))
+
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def join_side(rows: DataFrame, size_in_bytes: int | None) -> DataFrame:
-    """Mark rows for broadcast if they are small, and else for a shuffle, whose hot keys Spark splits."""
+    """Mark stored rows for broadcast if they are small, and else for a shuffle."""
     small = (size_in_bytes or 0) <= max_broadcast_bytes(rows.sparkSession)
     return F.broadcast(rows) if small else rows.hint("merge")
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
-    """Store and measure rows for ``join_side``. ``row_bytes`` is SQL for a row's size in memory."""
-    stored, measured = measuring(checkpoint, rows, size=F.expr(f"sum({row_bytes})"))
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store and measure rows that will be looked up by keys of which some may be very hot.
+
+    A small table is broadcast. A large one is shuffled, and adaptive execution splits the other
+    side's hot keys over many tasks. It can only do that if both sides come straight from a
+    shuffle, which an aggregate on the join key doesn't unless it has been stored first.
+    """
+    stored, measured = measuring(checkpoint, rows, size=F.sum(row_bytes(rows)))
     return join_side(stored, measured["size"])
 
 

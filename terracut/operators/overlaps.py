@@ -26,7 +26,7 @@ def meeting_pairs(polygons: DataFrame) -> DataFrame:
     starts = F.expr("array_compact(transform(paths, path -> get(path.edges, 0)))").alias("starts")
     shapes = outlines(polygons).select(F.struct(*carried, *BOX_FIELDS, "edges", starts).alias("b"))
     box_a, box_b = ([f"{name}.{side}" for side in BOX_FIELDS] for name in "ab")
-    index = CellIndex(in_cells(at_level(shapes, box_level(box_b)), box_b), "300 + 48 * size(b.edges)")
+    index = CellIndex(in_cells(at_level(shapes, box_level(box_b)), box_b))
 
     once = index.entries.where(f"cell_x = {cell_of('b.xmin')} AND cell_y = {cell_of('b.ymin')}")
     pairs = index.join(once.selectExpr("b AS a", "level AS own_level"), box_a, levels="level >= own_level")

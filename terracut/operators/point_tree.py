@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
 from terracut.functions.tiles import with_curve_position
-from terracut.operators.joins import join_side
+from terracut.operators.joins import join_side, lookup_table, row_bytes
 from terracut.operators.ordering import first_rows, number_rows
 from terracut.sources.scratch import checkpoint, measuring
 
@@ -46,9 +46,10 @@ def _memberships(targets: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, in
     return members.withColumn("node", F.expr(f"shiftright(rank, {FANOUT_BITS} * level)")), depth
 
 
-def _levels(nodes: DataFrame, depth: int, node_bytes: str) -> list[DataFrame]:
+def _levels(nodes: DataFrame, depth: int) -> list[DataFrame]:
     """The nodes of each level, from the top down, with their ``parent`` and ready to be joined."""
-    sizes = {f"level_{n}": F.expr(f"sum(IF(level = {n}, {node_bytes}, 0))") for n in range(depth)}
+    node_bytes = row_bytes(nodes)
+    sizes = {f"level_{n}": F.sum(F.when(F.col("level") == n, node_bytes)) for n in range(depth)}
     stored, measured = measuring(checkpoint, nodes.withColumn("parent", F.shiftright("node", FANOUT_BITS)), **sizes)
     return [
         join_side(stored.where(f"level = {n}").drop("level"), measured[f"level_{n}"]) for n in reversed(range(depth))
@@ -83,7 +84,7 @@ def nearest(
             F.expr(f"count_if(is_witness) = {count} AS witnessed"),
         )
     )
-    *branches, leaves = _levels(nodes, depth, f"150 + length(concat_ws('', {', '.join(['target_id', *keys])}))")
+    *branches, leaves = _levels(nodes, depth)
 
     gap = f"{_to_centre('node')} - node_radius - {MARGIN_M}D"
     proven = F.min(F.expr(f"IF(witnessed, {_to_centre('witness')} + witness_radius, NULL)"))
@@ -128,7 +129,7 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
     labelled_sites = checkpoint(targets.groupBy("lon", "lat", label).count())
     labels, _ = number_rows(labelled_sites.select(label).dropna().distinct(), [label], "number")
     sites = (
-        labelled_sites.join(labels, label, "left")
+        labelled_sites.join(lookup_table(labels), label, "left")
         .groupBy("lon", "lat", F.expr("coalesce(number div 64, 0) AS word"))
         .agg(F.expr("sum(count) AS count"), F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
     )
@@ -146,7 +147,7 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
             F.expr("min(min_lat) AS target_lat"),
         )
     )
-    *branches, leaves = _levels(nodes, depth, "120 + 40 * size(node_tallies)")
+    *branches, leaves = _levels(nodes, depth)
 
     touched = f"{_to_centre('node')} - node_radius <= {chord_m(metres) + MARGIN_M}D"
     enclosed = f"{_to_centre('node')} + node_radius <= {chord_m(metres) - MARGIN_M}D"

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, with_xyz
 from terracut.operators.components import with_component
+from terracut.operators.joins import lookup_table
 from terracut.operators.point_tree import nearest
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import checkpoint, measuring
 
 # A clique with more sites than this is searched through a tree instead of being compared directly.
 MAX_SITES_COMPARED = 64
@@ -50,15 +51,13 @@ class Proximity:
 
         sites = with_xyz(points.groupBy(self.site_keys).agg(F.min("id").alias("id"), F.count("*").alias("weight")))
         cubes = {f"cube_{axis}": F.expr(f"floor({axis} / {cube}D)") for axis in AXES}
-        sites = measuring(materialize, sites.withColumns(cubes), sites=F.count("*"))[0]
+        sites = checkpoint(sites.withColumns(cubes))
         cliques = sites.groupBy(*keys, *cubes).agg(
             F.min("id").alias("clique"), F.sum("weight").alias("clique_weight"), F.count("*").alias("clique_sites")
         )
         self._crowded = f"clique_sites > {max_sites_compared}"
-        self.sites, measured = measuring(
-            materialize,
-            sites.join(cliques, [*keys, *cubes]).drop(*cubes), crowded=F.expr(f"count_if({self._crowded})")
-        )
+        sites = sites.join(lookup_table(cliques), [*keys, *cubes]).drop(*cubes)
+        self.sites, measured = measuring(checkpoint, sites, crowded=F.expr(f"count_if({self._crowded})"))
         self._any_crowded = measured["crowded"] > 0
 
     def _around(self, probes: DataFrame, others: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from terracut.functions.wkb import HOLE, LINE
 from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import one_per_id, stack, tagged
 from terracut.operators.grid import along_edge, cell_of, in_cells, point_box
-from terracut.operators.joins import broadcast_if_small
+from terracut.operators.joins import lookup_table
 from terracut.plans.exports.geojson import json_properties
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
@@ -104,7 +104,7 @@ def _gather(drawn: DataFrame, max_features: int) -> DataFrame:
     """Make tiles of drawn features. A crowded tile's features are dealt out over parts by their hash."""
     crowded = drawn.groupBy(_TILE).agg(F.ceil(F.count("*") / max_features).alias("parts")).where("parts > 1")
     return (
-        drawn.join(broadcast_if_small(crowded, row_bytes="50"), _TILE, "left")
+        drawn.join(lookup_table(crowded), _TILE, "left")
         .groupBy(*_TILE, F.expr("int(pmod(xxhash64(properties), coalesce(parts, 1))) AS part"))
         .agg(F.collect_list(F.struct(*_FEATURE, "drawing")).alias("features"))
         .select(

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from terracut.functions.attributes import plausible_floors, plausible_height
 from terracut.operators.features import one_per_id
-from terracut.operators.joins import broadcast_if_small, same_keys
+from terracut.operators.joins import lookup_table, same_keys
 from terracut.plans.models.holdout import Fit, fit_classifier, judge, split_of
 from terracut.plans.reports.buildings import with_measures
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import checkpoint, measuring
 from terracut.sources.tables import read_table
 
 # What is predicted when no building has a height to learn from: two storeys.
@@ -42,7 +42,7 @@ def fit_heights(buildings: DataFrame) -> Fit:
     any number of them.
     """
     rows, measured = measuring(
-        materialize,
+        checkpoint,
         _described(buildings).withColumnRenamed("height", "label").withColumn("split", split_of(F.col("label"))),
         mean=F.expr("avg(IF(split = 'train', ln(label), NULL))"),
         median=F.expr("percentile_approx(IF(split = 'train', label, NULL), 0.5)"),
@@ -54,7 +54,7 @@ def fit_heights(buildings: DataFrame) -> Fit:
         for group in ("class", "provider"):
             lift = (F.sum("target") / (F.count("*") + _SHRINKAGE)).alias(f"{group}_lift")
             lifts = rows.where("split = 'train'").groupBy(group).agg(lift)
-            inputs = same_keys(inputs, broadcast_if_small(lifts, f"50 + length({group})"), [group], "left")
+            inputs = same_keys(inputs, lookup_table(lifts), [group], "left")
         missing = {"floors": 0, "area": 0.0, "elongation": 0.0, "class_lift": 0.0, "provider_lift": 0.0}
         inputs = VectorAssembler(inputCols=list(missing), outputCol="features").transform(inputs.fillna(missing))
         forest = RandomForestRegressor(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracut.operators.classifier import classify
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import checkpoint, measuring
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def judge(predictions: DataFrame, output: str, metric: str, score: Column, basel
     """Store rows with a ``predicted`` value, averaging both scores over the test rows on the way."""
     is_test = F.col("split") == "test"
     stored, measured = measuring(
-        materialize,
+        checkpoint,
         predictions.select("id", "split", "label", "predicted"),
         test_rows=F.count_if(is_test),
         score=F.avg(F.when(is_test, score.cast("double"))),
@@ -52,7 +52,7 @@ def judge(predictions: DataFrame, output: str, metric: str, score: Column, basel
 def fit_classifier(rows: DataFrame, output: str) -> Fit:
     """Learn the text ``label`` from the ``tokens`` of the train rows. An empty label counts as none."""
     labelled = rows.withColumn("label", F.nullif("label", F.lit("")))
-    stored = materialize(labelled.withColumn("split", split_of(F.col("label"))))
+    stored = checkpoint(labelled.withColumn("split", split_of(F.col("label"))))
     predictions, commonest = classify(stored, stored.where("split = 'train'"))
     label = F.col("label")
     return judge(predictions, output, "accuracy", label == F.col("predicted"), label == F.lit(commonest))

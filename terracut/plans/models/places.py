@@ -13,7 +13,7 @@ from terracut.functions.names import folded_words
 from terracut.operators.features import located, one_per_id
 from terracut.plans.models.holdout import Fit, fit_classifier
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import checkpoint, measuring
 from terracut.sources.tables import read_table
 
 # Hubs are learned from the centres of grid cells that are this share of the places' spread wide.
@@ -33,7 +33,7 @@ def assign_hubs(places: DataFrame, hubs: int = 20) -> DataFrame:
 
     The iterations run on weighted grid cells, whose number hardly grows with the places.
     """
-    points, measured = measuring(materialize, located(places), spread=F.expr("sqrt(var_pop(lon) + var_pop(lat))"))
+    points, measured = measuring(checkpoint, located(places), spread=F.expr("sqrt(var_pop(lon) + var_pop(lat))"))
     if not measured["spread"]:
         return points.selectExpr("id", "0 AS hub", "lon AS hub_lon", "lat AS hub_lat")
     cells = points.groupBy(*(F.floor(F.col(axis) / (measured["spread"] * _CELL_SHARE)) for axis in ("lon", "lat"))).agg(

@@ -10,10 +10,10 @@ from pyspark.sql.types import NumericType
 
 from terracut.functions.attributes import plausible_height
 from terracut.operators.features import one_per_id, stack, tagged
-from terracut.operators.joins import same_keys
+from terracut.operators.joins import lookup_table, same_keys
 from terracut.operators.ordering import middle_values
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize
+from terracut.sources.scratch import checkpoint
 from terracut.sources.tables import read_table
 
 # The attributes that the previews show.
@@ -44,8 +44,8 @@ def profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def odd_heights(buildings: DataFrame, factor: float = 4) -> DataFrame:
     """The buildings whose height is impossible, or a factor away from the lower median of their class."""
-    stated = materialize(one_per_id(buildings.where("height IS NOT NULL"), "class", "height"))
-    counts = materialize(stated.where(plausible_height().isNotNull()).groupBy("class", "height").count())
+    stated = checkpoint(one_per_id(buildings.where("height IS NOT NULL"), "class", "height"))
+    counts = checkpoint(stated.where(plausible_height().isNotNull()).groupBy("class", "height").count())
     medians = middle_values(counts, ["class"], "height", "count").selectExpr("class", "lower_median AS median_height")
     height, median = F.col("height"), F.col("median_height")
     reason = (
@@ -53,7 +53,7 @@ def odd_heights(buildings: DataFrame, factor: float = 4) -> DataFrame:
         .when(height > median * factor, "high")
         .when(height < median / factor, "low")
     )
-    judged = same_keys(stated, medians, ["class"], "left").withColumn("reason", reason)
+    judged = same_keys(stated, lookup_table(medians), ["class"], "left").withColumn("reason", reason)
     return judged.where("reason IS NOT NULL")
 
 

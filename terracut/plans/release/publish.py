@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, Datasets, Region, naming_failures
 from terracut.plans.release.extract import extract_all
 from terracut.sources.folders import Location, join, list_names, size_in_bytes
-from terracut.sources.parquet import Output, in_target_files, write_parquet
+from terracut.sources.parquet import Output, in_target_files, write_concurrently, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,16 @@ def publish_datasets(
     """
     if names is None:
         names = (name for name in list_names(spark, staging) if name.endswith(".parquet"))
-    published = []
-    for name in sorted(names):
+
+    def publish(name: str) -> Output:
         with naming_failures("publish", name):
             staged = join(staging, name)
             rows = in_target_files(spark.read.parquet(staged, mergeSchema=True), size_in_bytes(spark, staged))
-            published.append(write_parquet(rows, join(destination, prefix), name))
-        log.info("published %s", published[-1].location)
-    return published
+            published = write_parquet(rows, join(destination, prefix), name)
+        log.info("published %s", published.location)
+        return published
+
+    return list(write_concurrently(spark, publish, sorted(names)).values())
 
 
 def extract_and_publish(

@@ -14,10 +14,10 @@ from terracut.functions.planar import is_degenerate
 from terracut.functions.shapes import IS_POLYGONAL, with_shape
 from terracut.functions.wkb import SHELL
 from terracut.operators.features import one_per_id
-from terracut.operators.joins import same_keys
+from terracut.operators.joins import lookup_table, same_keys
 from terracut.operators.ordering import middle_values, number_rows, with_total_before
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize
+from terracut.sources.scratch import checkpoint
 from terracut.sources.tables import read_table
 
 # A quantile's rank is off by at most one part in this many.
@@ -31,7 +31,7 @@ def _measured(buildings: DataFrame, *columns: str) -> DataFrame:
 def summarize_classes(buildings: DataFrame) -> DataFrame:
     """For each class, null included: its buildings, and their plausible heights and floor counts."""
     once = one_per_id(buildings, "class", plausible_height().alias("height"), plausible_floors().alias("floors"))
-    by_height = materialize(
+    by_height = checkpoint(
         once.groupBy("class", "height").agg(
             F.count("*").alias("buildings"), F.sum("floors").alias("floors"), F.count("floors").alias("with_floors")
         )
@@ -61,9 +61,9 @@ def rank_by_height(buildings: DataFrame) -> DataFrame:
 
     Buildings of one class and height share a rank, so ranks come from the counts of such groups.
     """
-    measured = materialize(_measured(buildings, "class"))
+    measured = checkpoint(_measured(buildings, "class"))
     groups = measured.groupBy("class", "height").count()
-    ranks = with_total_before(groups, ["class"], [F.desc("height")], "count", "taller").drop("count")
+    ranks = lookup_table(with_total_before(groups, ["class"], [F.desc("height")], "count", "taller").drop("count"))
     ranked, _ = number_rows(same_keys(measured, ranks, ["class", "height"]), [F.desc("height"), "id"], "before")
     return ranked.selectExpr("id", "class", "height", "before + 1 AS position", "taller + 1 AS class_rank")
 

@@ -10,9 +10,10 @@ from terracut.functions.names import with_name_key
 from terracut.functions.shapes import IS_LINEAR, with_shape
 from terracut.operators.components import with_component
 from terracut.operators.features import centres, located, one_per_id, stack
+from terracut.operators.joins import lookup_table
 from terracut.operators.proximity import Proximity
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize
+from terracut.sources.scratch import checkpoint, materialize
 from terracut.sources.tables import read_table
 
 
@@ -20,15 +21,15 @@ def group_listings(places: DataFrame, metres: float = 50) -> DataFrame:
     """The places that are chained to a namesake nearby, in groups, with the most trusted one of each marked."""
     trust = F.coalesce(plausible_confidence(), F.lit(-1.0)).alias("trust")
     keyed = with_name_key(located(places, primary_name(), trust))
-    listings = materialize(keyed.where("name_key != ''").drop("name"))
+    listings = checkpoint(keyed.where("name_key != ''").drop("name"))
 
     near = Proximity(listings, metres, ["name_key"])
-    members = listings.join(near.chained(near.sites).select(*near.site_keys, "component"), near.site_keys)
-    members = materialize(members.selectExpr("id", "trust", "component AS group_id"))
+    chains = lookup_table(near.chained(near.sites).selectExpr(*near.site_keys, "component AS group_id"))
+    members = checkpoint(listings.join(chains, near.site_keys).select("id", "trust", "group_id"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.expr("min(struct(-trust, id)).id AS survivor")
     )
-    grouped = members.join(groups.where("group_size > 1"), "group_id")
+    grouped = members.join(lookup_table(groups.where("group_size > 1")), "group_id")
     return grouped.selectExpr("id", "group_id", "group_size", "id = survivor AS is_survivor")
 
 
@@ -38,22 +39,23 @@ def density_clusters(places: DataFrame, metres: float = 100, min_neighbours: int
     A cluster is named after its smallest core id, and a border place takes the smallest cluster in
     reach. A clique that holds enough places makes them all core without counting any neighbour.
     """
-    points = materialize(located(places))
+    points = checkpoint(located(places))
     near = Proximity(points, metres)
     sparse = near.sites.where(f"clique_weight < {min_neighbours}")
     counted = near.close_pairs(sparse, near.sites).groupBy(sparse.columns)
-    counted = materialize(counted.agg((F.sum("other.weight") >= min_neighbours).alias("is_core")))
+    counted = checkpoint(counted.agg((F.sum("other.weight") >= min_neighbours).alias("is_core")))
     core = stack([near.sites.where(f"clique_weight >= {min_neighbours}"), counted.where("is_core").drop("is_core")])
 
-    core = materialize(near.chained(core))
-    core = core.join(core.groupBy("component").agg(F.min("id").alias("cluster_id")), "component")
+    core = checkpoint(near.chained(core))
+    core = core.join(lookup_table(core.groupBy("component").agg(F.min("id").alias("cluster_id"))), "component")
     border = near.close_pairs(counted.where("NOT is_core"), core).groupBy("lon", "lat")
     border = border.agg(F.min("other.cluster_id").alias("cluster_id"))
     roles = stack(
         sites.select("lon", "lat", F.lit(role).alias("role"), "cluster_id")
         for role, sites in (("core", core), ("border", border))
     )
-    return points.join(roles, ["lon", "lat"], "left").selectExpr("id", "coalesce(role, 'noise') AS role", "cluster_id")
+    placed = points.join(lookup_table(roles), ["lon", "lat"], "left")
+    return placed.selectExpr("id", "coalesce(role, 'noise') AS role", "cluster_id")
 
 
 def settlements(buildings: DataFrame, cells_per_degree: int = 1000, min_buildings: int = 3) -> DataFrame:
@@ -62,7 +64,7 @@ def settlements(buildings: DataFrame, cells_per_degree: int = 1000, min_building
     # Numbering cells column by column makes a settlement's least number its first cell.
     column = 200 * cells_per_degree
     built = centres(buildings).groupBy(*cell).count().where(f"count >= {min_buildings}")
-    built = materialize(built.withColumn("cell", F.expr(f"{column}L * x + y")))
+    built = checkpoint(built.withColumn("cell", F.expr(f"{column}L * x + y")))
     onward = f"explode(array(cell + 1, cell + {column - 1}, cell + {column}, cell + {column + 1})) AS cell"
     links = built.selectExpr("cell AS start", onward).join(built, "cell", "semi")
     return (
@@ -83,7 +85,7 @@ def stitch_lines(boundaries: DataFrame) -> DataFrame:
     lines = with_shape(one_per_id(boundaries, "geometry")).where(IS_LINEAR)
     lines = lines.selectExpr("id", "posexplode(filter(paths.edges, line -> size(line) > 0)) AS (number, line)")
     first, last = "line[0]", "element_at(line, -1)"
-    ends = materialize(
+    ends = checkpoint(
         lines.selectExpr(
             "id", f"stack(2, {first}.x1, {first}.y1, number = 0, {last}.x2, {last}.y2, false) AS (x, y, is_first)"
         )

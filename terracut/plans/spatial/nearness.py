@@ -13,7 +13,7 @@ from terracut.operators.grid import CellIndex, along_edge, at_level, level_for,
 from terracut.operators.ordering import first_rows
 from terracut.operators.point_tree import nearest, tally_within
 from terracut.sources.folders import Location
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import checkpoint, measuring
 from terracut.sources.tables import read_table
 
 # A boundary's edge is entered at a level where it passes through about this many cells at most.
@@ -22,7 +22,7 @@ MAX_CELLS_ALONG_EDGE = 64
 
 def nearest_competitors(places: DataFrame, count: int = 3, within_m: float = 2000) -> DataFrame:
     """Each located place's nearest others of the same category; ties go to the smaller id."""
-    points = materialize(located(places.where("categories.primary IS NOT NULL"), primary_category()))
+    points = checkpoint(located(places.where("categories.primary IS NOT NULL"), primary_category()))
     others = nearest(points, points, count + 1, within_m, ["category"]).where("target_id != id")
     ranked = first_rows(others, ["id"], ["distance_m", "target_id"], count)
     return ranked.selectExpr("id", "position", "target_id AS neighbour_id", "distance_m")
@@ -32,7 +32,7 @@ def nearest_service(buildings: DataFrame, places: DataFrame, category: str) -> D
     """For each building's centre, the nearest place of a category, however far away; null if there is none."""
     points = centres(buildings)
     services = located(places.where(F.col("categories.primary") == category))
-    services, measured = measuring(materialize, services, count=F.count("*"))
+    services, measured = measuring(checkpoint, services, count=F.count("*"))
     if not measured["count"]:
         return points.selectExpr("id AS building_id", "string(NULL) AS place_id", "double(NULL) AS distance_m")
     return nearest(points, services, 1).selectExpr("id AS building_id", "target_id AS place_id", "distance_m")
@@ -50,7 +50,7 @@ def near_lines(places: DataFrame, boundaries: DataFrame, degrees: float = 0.001)
     edges = lines.selectExpr("id AS boundary_id", "admin_level", "explode(flatten(paths.edges)) AS edge")
     span = "greatest(abs(edge.x2 - edge.x1), abs(edge.y2 - edge.y1))"
     edges = at_level(edges, level_for(f"greatest({span} / {MAX_CELLS_ALONG_EDGE}, {2 * degrees}D)"))
-    index = CellIndex(along_edge(edges, "edge", f"{degrees}D"), row_bytes="130 + length(boundary_id)")
+    index = CellIndex(along_edge(edges, "edge", f"{degrees}D"))
 
     pairs = index.join(located(places), point_box("lon", "lat"))
     pairs = pairs.withColumn("distance", F.expr(planar.distance_to_edge("edge", "lon", "lat")))

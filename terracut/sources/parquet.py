@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from terracut.model import Dataset
-from terracut.session import concurrently, session_settings
+from terracut.session import Item, Result, concurrently, session_settings
 from terracut.sources.folders import Location, any_within, child, exists
 
 # The codec and the target size of stored data files.
@@ -40,6 +40,14 @@ def write_parquet(rows: DataFrame, folder: Location, name: str, partition_by: Se
     return Output(name, location, spark.read.schema(rows.schema).parquet(location))
 
 
+def write_concurrently(
+    spark: SparkSession, write: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run writes side by side. The session's settings are held for all, so that none undoes them for another."""
+    with session_settings(spark, STANDARD_TIMESTAMPS):
+        return concurrently(spark, write, items)
+
+
 def write_datasets(
     datasets: Mapping[Dataset, DataFrame], folder: Location, partition_by: Sequence[str] = ()
 ) -> dict[Dataset, DataFrame]:
@@ -49,8 +57,7 @@ def write_datasets(
     def write(dataset: Dataset) -> DataFrame:
         return write_parquet(datasets[dataset], folder, dataset.file_name, partition_by).rows
 
-    with session_settings(spark, STANDARD_TIMESTAMPS):
-        return concurrently(spark, write, datasets)
+    return write_concurrently(spark, write, datasets)
 
 
 def in_target_files(rows: DataFrame, stored_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

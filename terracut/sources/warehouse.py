@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.model import Dataset
-from terracut.session import concurrently, session_settings
+from terracut.session import session_settings
 from terracut.sources.catalog import Database
 from terracut.sources.folders import Location, NewFolder, join, qualified, unique_name
-from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS, TARGET_FILE_BYTES
+from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS, TARGET_FILE_BYTES, write_concurrently
 from terracut.sources.scratch import scratch_folder
 
 INGESTED_AT = "_ingested_at"
 
+# A job that replaces a table again and again leaves this many versions for queries under way.
+KEPT_VERSIONS = 10
+
 
 def stamped(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Set ``_ingested_at`` in every row to one value: the given time, or that of the write."""
@@ -60,10 +63,9 @@ class Warehouse:
 
     def replace_datasets(self, datasets: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
         """Replace the tables of several datasets side by side, each all at once."""
-        with session_settings(self.spark, STANDARD_TIMESTAMPS):
-            return concurrently(self.spark, lambda dataset: self.replace(dataset.name, datasets[dataset]), datasets)
+        return write_concurrently(self.spark, lambda dataset: self.replace(dataset.name, datasets[dataset]), datasets)
 
-    def retire_versions(self, name: str, keep: int) -> None:
+    def retire_versions(self, name: str, keep: int = KEPT_VERSIONS) -> None:
         """Remove all but the newest ``keep`` versions that this object wrote; others are left alone."""
         written = self._written[name]
         while len(written) > max(keep, 1):

@@ -2,42 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from terracut.operators.features import stack, tagged
 from terracut.plans.changes.feed import FEED_SCHEMA
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
-from terracut.streaming.upserts import KEPT_VERSIONS
 
 LATE_AFTER_S = 3600
+LAST_BATCH = "_last_batch"
 
+_GROUP = ["hour_start", "change_type"]
 
-def _rounded_down(micros: str, seconds: int) -> str:
+
+def _floored(micros: str, seconds: int) -> str:
     return f"({micros} - pmod({micros}, {seconds * 1_000_000}L))"
 
 
-def hourly_counts(changes: DataFrame) -> DataFrame:
-    """For each UTC hour and change type: the changes, the late ones and the greatest delay.
+def first_arrivals(changes: DataFrame) -> DataFrame:
+    """A stream, for update mode, that has each timed change only in the batch that first brings it.
 
-    Works on a table or a stream. A stream has no watermark, since no change is ever too late to be
-    counted or to be recognized as a repeat; the state store keeps one number for each change.
+    Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle. There
+    is no watermark, since a repeat is never too late to be recognized.
     """
-    delay = _rounded_down("(unix_micros(received_at) - unix_micros(changed_at))", 1)
+    delay = _floored("(unix_micros(received_at) - unix_micros(changed_at))", 1)
     timed = changes.where("changed_at IS NOT NULL").selectExpr(
         "change_id",
         "change_type",
-        f"timestamp_micros({_rounded_down('unix_micros(changed_at)', 3600)}) AS hour_start",
+        f"timestamp_micros({_floored('unix_micros(changed_at)', 3600)}) AS hour_start",
         f"{delay} div 1000000 AS delay_s",
     )
+    # In a stream this is the time of the batch, which the checkpoint keeps for a replay.
+    stamped_by_batch = timed.withColumn("batch_time", F.current_timestamp())
+    seen = stamped_by_batch.groupBy(timed.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def hourly_counts(arrivals: DataFrame) -> DataFrame:
+    """For each UTC hour and change type: the changes, the late ones and the greatest delay."""
+    return arrivals.groupBy(_GROUP).agg(
+        F.count("*").alias("change_count"),
+        F.count_if(F.col("delay_s") > LATE_AFTER_S).alias("late_count"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+
+
+def _added(stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's counts to the stored ones, except to those that already include the batch."""
+    included = F.expr(f"bool_or(is_stored AND {LAST_BATCH} = {batch_id})").over(Window.partitionBy(_GROUP))
+    both = stack([tagged(stored, is_stored=True), tagged(increments, is_stored=False)])
     return (
-        timed.dropDuplicates(["change_id"])
-        .groupBy("hour_start", "change_type")
+        both.withColumn("included", included)
+        .where("is_stored OR NOT included")
+        .groupBy(_GROUP)
         .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(F.col("delay_s") > LATE_AFTER_S).alias("late_count"),
-            F.max("delay_s").alias("max_delay_s"),
+            *(F.sum(name).alias(name) for name in ("change_count", "late_count")),
+            *(F.max(name).alias(name) for name in ("max_delay_s", LAST_BATCH)),
         )
     )
 
@@ -45,9 +67,12 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
 def start_change_counts(warehouse: Warehouse, arrivals: Arrivals, name: str = "change_counts") -> StreamingQuery:
     """Keep a table of ``hourly_counts`` current. It is small, and each batch replaces it atomically."""
 
-    def store(counts: DataFrame, _batch_id: int) -> None:
+    def store(new_changes: DataFrame, batch_id: int) -> None:
+        counts = hourly_counts(new_changes).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
+        if warehouse.database.has_table(name):
+            counts = _added(new_changes.sparkSession.table(warehouse.database.identifier(name)), counts, batch_id)
         warehouse.replace(name, counts)
-        warehouse.retire_versions(name, KEPT_VERSIONS)
+        warehouse.retire_versions(name)
 
-    counts = hourly_counts(arrivals.read(warehouse.spark, FEED_SCHEMA))
-    return arrivals.writer(counts).outputMode("complete").foreachBatch(store).start()
+    new_changes = first_arrivals(arrivals.read(warehouse.spark, FEED_SCHEMA))
+    return arrivals.writer(new_changes).outputMode("update").foreachBatch(store).start()

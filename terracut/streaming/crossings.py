@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from terracut.functions.boxes import in_region, overlaps_region
 from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import one_per_id, stack
+from terracut.operators.joins import lookup_table
 from terracut.operators.ordering import with_adjacent
 from terracut.plans.changes.feed import CHANGE_ORDER, FEED_SCHEMA, counting
 from terracut.sources.folders import join
 from terracut.sources.parquet import write_parquet
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
-from terracut.streaming.upserts import KEPT_VERSIONS
 
 
 def whereabouts(changes: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
@@ -54,13 +54,13 @@ class RegionCrossings:
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark, moves = self._warehouse.spark, whereabouts(changes, self._region)
         arrived = write_parquet(moves, self._log, f"batch={batch_id}").location
-        touched = spark.read.schema(moves.schema).parquet(arrived).select("place_id").distinct()
+        touched = lookup_table(spark.read.schema(moves.schema).parquet(arrived).select("place_id").distinct())
         logged = spark.read.schema(moves.schema).parquet(self._log, recursiveFileLookup=True)
         current = [crossings(logged.join(touched, "place_id", "semi"), self._parts.table(self._initial))]
         if self._warehouse.database.has_table(self._name):
             current.append(self._warehouse.table(self._name).join(touched, "place_id", "anti"))
         self._warehouse.replace(self._name, stack(current))
-        self._warehouse.retire_versions(self._name, KEPT_VERSIONS)
+        self._warehouse.retire_versions(self._name)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)

@@ -16,8 +16,6 @@ from terracut.sources.parquet import write_parquet
 from terracut.sources.warehouse import Warehouse, stamped
 from terracut.streaming.arrivals import Arrivals
 
-KEPT_VERSIONS = 3
-
 
 class LivePlaces:
     """A table of the region's places that follows the feed.
@@ -56,7 +54,7 @@ class LivePlaces:
         edits = stamped(as_places(counting(changes)))
         edits = edits.withColumn("removed", F.col("removed") | ~overlaps_region(edits, self._region))
         self._parts.replace(self._edits, last_edits(self._parts.table(self._edits), edits))
-        self._parts.retire_versions(self._edits, KEPT_VERSIONS)
+        self._parts.retire_versions(self._edits)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)

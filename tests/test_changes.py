@@ -141,13 +141,13 @@ def test_counts_ignore_repeats_across_batches_and_restarts(warehouse, deliveries
 
     deliveries.land([change(1, "a", 0, delay_s=-0.5), change(1, "a", 0, delay_s=-0.5)])
     deliveries.run(start)
-    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 1, 0, -1)]
+    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 1, 0, -1, 0)]
 
     repeat = change(1, "a", 0, delay_s=-0.5)
     deliveries.land([repeat, change(2, "a", 59, delay_s=3601), change(3, "a", 1, delay_s=3600.9)])
     deliveries.run(start)
     deliveries.replay(start)
-    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 3, 1, 3601)]
+    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 3, 1, 3601, 1)]
 
 
 def test_late_changes_correct_the_crossings(warehouse, deliveries, places):
