@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from terracut.model import DEFAULT_RELEASE, Dataset, DatasetError, Datasets, Region, dataset_list
@@ -150,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, _ = COMMANDS[command]
     try:
         outcome = job(create_session(), **given)
-    except (DatasetError, ValueError) as error:
+    except (AnalysisException, DatasetError, ValueError) as error:
         log.error("%s", f"{error}: {error.__cause__}" if error.__cause__ else error)
         return 1
     _report(write_result(outcome, results) if results else outcome)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from terracut.functions.attributes import primary_category, primary_name
 from terracut.model import PLACES
-from terracut.operators.features import one_per_id, stack
+from terracut.operators.features import stack
 from terracut.operators.ordering import with_adjacent
 from terracut.sources.folders import Location
-from terracut.sources.tables import read_table
+from terracut.sources.tables import read_table, table_location
 from terracut.sources.warehouse import Warehouse, scratch_warehouse, stamped
 
 FEED_SCHEMA = """
@@ -69,7 +69,7 @@ def last_edits(stored: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def apply_feed(warehouse: Warehouse, name: str, changes: DataFrame) -> DataFrame:
-    """Upsert and delete in a stored places table, all or nothing, and return it.
+    """Upsert and delete in a stored places table, all or nothing, and return it with one row for each id.
 
     ``changes`` is the feed since the table's release; applying it again changes nothing. Changes
     that don't count go to the table ``<name>_quarantine``.
@@ -95,9 +95,9 @@ def as_of(history: DataFrame, moment: Column) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Load the places and bring them up to date from the feed."""
+    """Bring the places table up to date from the feed, and list it."""
     warehouse = scratch_warehouse(spark)
-    warehouse.replace(PLACES.name, stamped(one_per_id(read_table(spark, data_dir, "places"))))
+    warehouse.adopt(PLACES.name, table_location(data_dir, "places"))
     table = apply_feed(warehouse, PLACES.name, read_table(spark, data_dir, "place_changes"))
     geometry = F.hex("geometry").alias("geometry_hex")
     return table.select("id", primary_name(), primary_category(), "confidence", geometry, "change_id")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS, box_sides, has_centre
-from terracut.operators.features import one_per_id, stack
+from terracut.operators.features import one_per_id
 from terracut.operators.grid import CELL, at_level, in_cells, level_for, point_box
+from terracut.operators.joins import lookup_table
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table
 
@@ -36,26 +37,30 @@ def best_box_match(legacy: DataFrame, buildings: DataFrame) -> DataFrame:
     """For each old id, the building whose box has the greatest intersection over union, if at least half.
 
     Boxes that agree that well hold each other's centres and differ in size by at most a factor of
-    two. So an old building looks into one cell, at one or two levels of the grid.
+    two. So an old box looks into one cell, at one or two levels of the grid. Buildings with the very
+    same box are matched as one.
     """
-    # Of buildings with the very same box, only the smallest id can win.
     present = buildings.groupBy(_box(buildings).alias("new")).agg(F.min("id").alias("building_id"))
     present = at_level(present.where("new IS NOT NULL"), level_for(f"2 * {_span('new')}"))
     widened = [f"new.{side} {sign} {_SLACK}D * {_span('new')}" for side, sign in zip(BOX_FIELDS, "--++")]
 
-    old = one_per_id(legacy, _box(legacy).alias("old")).where("old IS NOT NULL")
+    old = legacy.select("id", _box(legacy).alias("old"))
     finest, coarsest = (level_for(f"{factor}D * {_span('old')}") for factor in (1 - _SLACK, 4 + _SLACK))
-    looking = at_level(old, f"explode(sequence({finest}, {coarsest}))")
+    looking = at_level(old.select("old").dropna().distinct(), f"explode(sequence({finest}, {coarsest}))")
     looking = in_cells(looking, point_box("(old.xmin + old.xmax) / 2", "(old.ymin + old.ymax) / 2"))
 
     shared = " * ".join(
         f"greatest(least(old.{axis}max, new.{axis}max) - greatest(old.{axis}min, new.{axis}min), 0D)" for axis in "xy"
     )
-    overlap = f"try_divide({shared}, {_area('old')} + {_area('new')} - {shared}) AS overlap"
-    pairs = looking.join(in_cells(present, widened), CELL).selectExpr("id", "building_id", overlap)
-    candidates = stack([pairs.where(f"overlap >= {MIN_OVERLAP}"), legacy.select("id")])
-    best = F.expr("min(IF(overlap IS NULL, NULL, struct(-overlap AS rank, building_id, overlap))) AS best")
-    return candidates.groupBy("id").agg(best).selectExpr("id AS legacy_id", "best.building_id", "best.overlap")
+    matches = (
+        looking.join(in_cells(present, widened).hint("merge"), CELL)
+        .withColumn("overlap", F.expr(f"try_divide({shared}, {_area('old')} + {_area('new')} - {shared})"))
+        .where(F.col("overlap") >= MIN_OVERLAP)
+        .groupBy("old")
+        .agg(F.expr("min(struct(-overlap, building_id, overlap)) AS best"))
+    )
+    matched = one_per_id(old).join(lookup_table(matches), "old", "left")
+    return matched.selectExpr("id AS legacy_id", "best.building_id", "best.overlap")
 
 
 def match_legacy_buildings(spark: SparkSession, data_dir: Location) -> DataFrame:

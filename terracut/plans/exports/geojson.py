@@ -34,14 +34,14 @@ def write_geojson(features: DataFrame, properties: Sequence[str], folder: Locati
     line = F.concat(F.lit('{"geometry":'), F.coalesce(as_geojson("geometry"), F.lit("null")), F.lit(","), without_brace)
     location = child(folder, name)
     features.select(line).write.mode("overwrite").text(location)
-    return Output(name, location, features.sparkSession.read.text(location).toDF("feature"))
+    return Output(name, location, lambda: features.sparkSession.read.text(location).toDF("feature"))
 
 
 def export_geojson(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Export the region's buildings, and return each line with the values that it reads back as."""
     buildings = in_region(read_table(spark, data_dir, "buildings"))
     folder = scratch_folder(spark, "exports")
-    lines = write_geojson(buildings, BUILDING_PROPERTIES, folder, f"{BUILDINGS.name}.geojsonl").rows
+    lines = write_geojson(buildings, BUILDING_PROPERTIES, folder, f"{BUILDINGS.name}.geojsonl").read()
     properties = buildings.select(*BUILDING_PROPERTIES).schema.simpleString()
     return with_fields(lines, F.from_json("feature", f"id string, geometry string, properties {properties}")).select(
         "id",

@@ -11,8 +11,8 @@ from terracut.model import BUILDINGS, Region
 from terracut.sources.folders import Location, join
 from terracut.sources.parquet import write_parquet
 from terracut.sources.scratch import scratch_folder
-from terracut.sources.tables import read_table
-from terracut.sources.warehouse import scratch_warehouse
+from terracut.sources.tables import read_table, table_location
+from terracut.sources.warehouse import Warehouse, scratch_warehouse
 
 TILE = ["tile_x", "tile_y"]
 TILES_FOLDER, INDEX_FOLDER = "tiles", "index"
@@ -27,9 +27,9 @@ def write_tiles(features: DataFrame, output: Location, zoom: int = 5) -> DataFra
     metropolis over many tasks and gives a quiet tile a single file.
     """
     tiled = with_tile(with_centre(features), zoom).select(*features.columns, *TILE)
-    stored = write_parquet(tiled.hint("rebalance", *TILE), output, TILES_FOLDER, TILE).rows
+    stored = write_parquet(tiled.hint("rebalance", *TILE), output, TILES_FOLDER, TILE).read()
     index = stored.groupBy(TILE).agg(F.count("*").alias("row_count"), *extent(box_sides(features)))
-    return write_parquet(index, output, INDEX_FOLDER).rows
+    return write_parquet(index, output, INDEX_FOLDER).read()
 
 
 def read_tiles(spark: SparkSession, output: Location, region: Region) -> DataFrame:
@@ -39,16 +39,17 @@ def read_tiles(spark: SparkSession, output: Location, region: Region) -> DataFra
     return in_region(tiles, region).join(in_region(index, region), TILE, "semi").drop(*TILE)
 
 
-def in_spatial_order(features: DataFrame, files: int) -> DataFrame:
-    """The rows of a stored table in even partitions of nearby features, with one shuffle.
+def recluster(warehouse: Warehouse, name: str, files: int) -> DataFrame:
+    """Rewrite a table as even files of nearby features, with one shuffle. It stays readable meanwhile.
 
-    Partitions are ranges of a Hilbert curve, cut where a sample says, so they are small in cities
-    and large elsewhere. The row's place in the scan breaks ties, which lets a cut fall even among
-    the copies of one feature.
+    A file is a range of a Hilbert curve, cut where a sample says, so it covers little ground in a
+    city and much elsewhere. A row's place in the scan, which is the same when a task is retried,
+    breaks ties and lets a cut fall even among the copies of one feature.
     """
-    keyed = with_curve_position(with_centre(features), "_curve")
-    keyed = keyed.select(*features.columns, "_curve", F.monotonically_increasing_id().alias("_place"))
-    return keyed.repartitionByRange(files, "_curve", "_place").sortWithinPartitions("_curve").drop("_curve", "_place")
+    table = warehouse.table(name)
+    keyed = with_curve_position(with_centre(table), "_curve").withColumn("_place", F.monotonically_increasing_id())
+    in_order = keyed.repartitionByRange(files, "_curve", "_place").sortWithinPartitions("_curve")
+    return warehouse.replace(name, in_order.select(table.columns))
 
 
 def write_tiled_extract(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -58,7 +59,8 @@ def write_tiled_extract(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def cluster_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Rewrite the buildings as a table of sixteen files of nearby features, and tell which file holds each."""
-    clustered = in_spatial_order(read_table(spark, data_dir, "buildings"), DEFAULT_CLUSTER_FILES)
-    table = scratch_warehouse(spark).replace(BUILDINGS.name, clustered)
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(BUILDINGS.name, table_location(data_dir, "buildings"))
+    table = recluster(warehouse, BUILDINGS.name, DEFAULT_CLUSTER_FILES)
     task_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1)
     return table.select("id", task_number.cast("int").alias("file_no"))

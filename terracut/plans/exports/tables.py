@@ -33,11 +33,11 @@ def flat_places(places: DataFrame, language: str = "fr") -> DataFrame:
 def flatten_places(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write the places as a flat table with French names, and return it."""
     flat = flat_places(read_table(spark, data_dir, "places"))
-    return write_parquet(flat, scratch_folder(spark, "exports"), "places_flat.parquet").rows
+    return write_parquet(flat, scratch_folder(spark, "exports"), "places_flat.parquet").read()
 
 
 def union_features(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Write the region's features as one table with the columns of all themes, and list them."""
     features = stack_by_theme(read_features(spark, data_dir), in_region)
-    table = write_parquet(features, scratch_folder(spark, "exports"), "features.parquet").rows
+    table = write_parquet(features, scratch_folder(spark, "exports"), "features.parquet").read()
     return table.select("theme", "id", geometry_bytes(), primary_name(), "height", "admin_level")

@@ -153,4 +153,4 @@ def export_vector_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:
         "buildings": buildings.select(*shared, "class", plausible_height().alias("height")),
         "boundaries": boundaries.select(*shared, "admin_level", "maritime"),
     }
-    return write_parquet(vector_tiles(layers), scratch_folder(spark, "exports"), "vector_tiles.parquet").rows
+    return write_parquet(vector_tiles(layers), scratch_folder(spark, "exports"), "vector_tiles.parquet").read()

@@ -48,7 +48,7 @@ def ring_faults(buildings: DataFrame) -> DataFrame:
         .withColumn("edges", F.expr(f"IF(strips = 1, edges, filter(edges, e -> {in_strip}))"))
         .selectExpr("*", "posexplode_outer(edges) AS (i, a)")
         .selectExpr("*", "posexplode_outer(edges) AS (j, b)")
-        .withColumn("crossing", F.expr(f"coalesce(i + 1 < j AND {planar.edges_cross('a', 'b')}, false)"))
+        .withColumn("crossing", F.expr(f"coalesce(i < j AND {planar.edges_cross('a', 'b')}, false)"))
     )
     faulty = pairs.where("crossing OR (unclosed OR degenerate OR stray_hole) AND coalesce(i + j, 0) = 0")
     return faulty.groupBy("id", "geometry").agg(*(F.bool_or(fault).alias(fault) for fault in FAULTS))

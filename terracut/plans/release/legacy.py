@@ -42,4 +42,4 @@ def extract_legacy_release(spark: SparkSession, data_dir: Location) -> DataFrame
     """The region's buildings from an early release, as written in the present schema."""
     buildings = read_table(spark, data_dir, "buildings_legacy")
     extract = extract_in_present_schema(buildings, scratch_folder(spark, "extracts"), BUILDINGS)
-    return extract.rows.select("id", "bbox.*", "height", "num_floors", "class", "update_time")
+    return extract.read().select("id", "bbox.*", "height", "num_floors", "class", "update_time")

@@ -113,4 +113,4 @@ def render_geometry(spark: SparkSession, data_dir: Location) -> DataFrame:
 def save_result(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Store every place's name, category and confidence as CSV, and return them as they read back."""
     result = read_table(spark, data_dir, "places").select("id", primary_name(), primary_category(), "confidence")
-    return write_result(result, scratch_folder(spark, "results"), "places").rows
+    return write_result(result, scratch_folder(spark, "results"), "places").read()

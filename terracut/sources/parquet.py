@@ -22,11 +22,11 @@ STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 
 @dataclass(frozen=True)
 class Output:
-    """Something that a job wrote: its name, where it is, and its rows as they read back."""
+    """Something that a job wrote."""
 
     name: str
     location: str
-    rows: DataFrame = field(repr=False, compare=False)
+    read: Callable[[], DataFrame] = field(repr=False, compare=False)
 
 
 def write_parquet(rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()) -> Output:
@@ -37,7 +37,7 @@ def write_parquet(rows: DataFrame, folder: Location, name: str, partition_by: Se
     writer = rows.write.options(compression=COMPRESSION, partitionOverwriteMode="static")
     with session_settings(spark, STANDARD_TIMESTAMPS):
         writer.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
-    return Output(name, location, spark.read.schema(rows.schema).parquet(location))
+    return Output(name, location, lambda: spark.read.schema(rows.schema).parquet(location))
 
 
 def write_concurrently(
@@ -55,7 +55,7 @@ def write_datasets(
     spark = next(iter(datasets.values())).sparkSession
 
     def write(dataset: Dataset) -> DataFrame:
-        return write_parquet(datasets[dataset], folder, dataset.file_name, partition_by).rows
+        return write_parquet(datasets[dataset], folder, dataset.file_name, partition_by).read()
 
     return write_concurrently(spark, write, datasets)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from terracut.sources.catalog import quote
 from terracut.sources.folders import Location, join, unique_name
 from terracut.sources.parquet import Output
 
+log = logging.getLogger(__name__)
+
 RESULTS_FOLDER = "query-results"
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and the empty string is "".
@@ -43,7 +46,8 @@ def write_result(result: DataFrame, results_location: Location, label: str = "qu
     location = join(results_location, RESULTS_FOLDER, name)
     encoded = {field.name: codec[0] for field in result.schema if (codec := _as_text(field))}
     result.withColumns(encoded).write.options(**CSV_DIALECT).csv(location)
-    return Output(name, location, read_result(result.sparkSession, location, result.schema))
+    log.info("stored the result in %s", location)
+    return Output(name, location, lambda: read_result(result.sparkSession, location, result.schema))
 
 
 def read_result(spark: SparkSession, location: Location, schema: StructType) -> DataFrame:

@@ -8,11 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from terracut.model import Dataset
 from terracut.session import session_settings
 from terracut.sources.catalog import Database
-from terracut.sources.folders import Location, NewFolder, join, qualified, unique_name
+from terracut.sources.folders import Location, NewFolder, child, join, qualified, unique_name
 from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS, TARGET_FILE_BYTES, write_concurrently
 from terracut.sources.scratch import scratch_folder
 
@@ -49,17 +50,33 @@ class Warehouse:
         """A warehouse for the helper tables of a job."""
         return type(self)(self.database.companion(purpose), self.location)
 
+    def folder(self, name: str) -> str:
+        """Where the files of a table belong."""
+        return child(join(self.location, self.database.name), name)
+
+    def _switch(self, name: str, version: str) -> DataFrame:
+        self.database.ensure().define_view(name, f"SELECT * FROM {self._versions.identifier(version)}")
+        return self.table(name)
+
+    def clear(self, name: str, schema: StructType) -> None:
+        """Create the table without rows, or make it so. Nothing is written or removed."""
+        no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
+        self.database.ensure().define_view(name, f"{no_rows} LIMIT 0")
+
+    def adopt(self, name: str, location: Location) -> DataFrame:
+        """Make Parquet files that lie elsewhere the table's current version, without copying them."""
+        version = unique_name(name)
+        self._versions.ensure().register(version, location, self.spark.read.parquet(str(location)).schema)
+        return self._switch(name, version)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and schema. A failure leaves it as it was."""
-        self.database.ensure()
-        self._versions.ensure()
-        version = NewFolder(self.spark, join(self.location, self.database.name, name), name)
-        backing_table = self._versions.identifier(version.name)
+        version = NewFolder(self.spark, self.folder(name), name)
+        backing_table = self._versions.ensure().identifier(version.name)
         with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
             rows.write.saveAsTable(backing_table, "parquet", path=version.location, compression=COMPRESSION)
-        self.database.define_view(name, f"SELECT * FROM {backing_table}")
         self._written[name].append(version)
-        return self.table(name)
+        return self._switch(name, version.name)
 
     def replace_datasets(self, datasets: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
         """Replace the tables of several datasets side by side, each all at once."""
@@ -81,7 +98,7 @@ class IcebergWarehouse(Warehouse):
         writer = rows.writeTo(self.database.ensure().identifier(name)).using("iceberg")
         # Iceberg's names for a table's location, file format, file size and codec.
         properties = {
-            "location": join(self.location, self.database.name, name),
+            "location": self.folder(name),
             "write.format.default": "parquet",
             "write.target-file-size-bytes": str(TARGET_FILE_BYTES),
             "write.parquet.compression-codec": COMPRESSION,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from terracut.operators.features import stack, tagged
 from terracut.plans.changes.feed import FEED_SCHEMA
@@ -13,6 +14,10 @@ from terracut.streaming.arrivals import Arrivals
 
 LATE_AFTER_S = 3600
 LAST_BATCH = "_last_batch"
+COUNTS_SCHEMA = f"""
+    hour_start timestamp, change_type string, change_count bigint, late_count bigint, max_delay_s bigint,
+    {LAST_BATCH} bigint
+"""
 
 _GROUP = ["hour_start", "change_type"]
 
@@ -52,7 +57,7 @@ def hourly_counts(arrivals: DataFrame) -> DataFrame:
 def _added(stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's counts to the stored ones, except to those that already include the batch."""
     included = F.expr(f"bool_or(is_stored AND {LAST_BATCH} = {batch_id})").over(Window.partitionBy(_GROUP))
-    both = stack([tagged(stored, is_stored=True), tagged(increments, is_stored=False)])
+    both = stack([tagged(increments, is_stored=False, **{LAST_BATCH: batch_id}), tagged(stored, is_stored=True)])
     return (
         both.withColumn("included", included)
         .where("is_stored OR NOT included")
@@ -65,14 +70,16 @@ def _added(stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame
 
 
 def start_change_counts(warehouse: Warehouse, arrivals: Arrivals, name: str = "change_counts") -> StreamingQuery:
-    """Keep a table of ``hourly_counts`` current. It is small, and each batch replaces it atomically."""
+    """Keep a table of ``hourly_counts`` current. It is small, and each batch replaces it atomically.
+
+    The table belongs to the checkpoint: to count from the beginning again, take a new name for both.
+    """
 
     def store(new_changes: DataFrame, batch_id: int) -> None:
-        counts = hourly_counts(new_changes).withColumn(LAST_BATCH, F.lit(batch_id).cast("bigint"))
-        if warehouse.database.has_table(name):
-            counts = _added(new_changes.sparkSession.table(warehouse.database.identifier(name)), counts, batch_id)
-        warehouse.replace(name, counts)
+        warehouse.replace(name, _added(warehouse.table(name), hourly_counts(new_changes), batch_id))
         warehouse.retire_versions(name)
 
+    if not warehouse.database.has_table(name):
+        warehouse.clear(name, StructType.fromDDL(COUNTS_SCHEMA))
     new_changes = first_arrivals(arrivals.read(warehouse.spark, FEED_SCHEMA))
     return arrivals.writer(new_changes).outputMode("update").foreachBatch(store).start()

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from terracut.functions.boxes import in_region, overlaps_region
 from terracut.model import DEFAULT_REGION, Region
-from terracut.operators.features import one_per_id, stack
+from terracut.operators.features import stack
 from terracut.operators.joins import lookup_table
 from terracut.operators.ordering import with_adjacent
 from terracut.plans.changes.feed import CHANGE_ORDER, FEED_SCHEMA, counting
-from terracut.sources.folders import join
 from terracut.sources.parquet import write_parquet
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
 
+CROSSINGS_SCHEMA = "change_id bigint, place_id string, changed_at timestamp, direction string"
+
 
 def whereabouts(changes: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
     """Whether each change that counts leaves its place ``inside`` the region."""
@@ -24,18 +26,18 @@ def whereabouts(changes: DataFrame, region: Region = DEFAULT_REGION) -> DataFram
     return counting(changes).select("change_id", "place_id", "changed_at", inside.alias("inside"))
 
 
-def crossings(moves: DataFrame, initially_inside: DataFrame) -> DataFrame:
-    """The ``whereabouts`` that differ from the place's previous ones, with their ``direction``."""
+def crossings(moves: DataFrame) -> DataFrame:
+    """The ``whereabouts`` that differ from their place's previous ones, with their ``direction``.
+
+    A row without a change tells where its place starts. A place without such a row starts outside.
+    """
     steps = with_adjacent(moves.distinct(), ["place_id"], CHANGE_ORDER, "inside", "was_inside")
-    # Only a place's first change looks up the release, so a busy place is no hot join key.
-    first = steps.where("was_inside IS NULL").drop("was_inside")
-    first = first.join(initially_inside.selectExpr("id AS place_id", "true AS was_inside"), "place_id", "left")
-    crossed = stack([first.where("inside != coalesce(was_inside, false)"), steps.where("inside != was_inside")])
+    crossed = steps.where("change_id IS NOT NULL AND inside != coalesce(was_inside, false)")
     return crossed.selectExpr("change_id", "place_id", "changed_at", "IF(inside, 'enter', 'leave') AS direction")
 
 
 class RegionCrossings:
-    """A table of crossings that follows the feed.
+    """A table of crossings that follows the feed of one release; the next release takes a new name.
 
     A late change can make or unmake the crossing after it, so every change's whereabouts are
     logged, one folder for each batch. A batch works out the crossings of the places that it touches
@@ -44,22 +46,22 @@ class RegionCrossings:
 
     def __init__(self, warehouse: Warehouse, name: str = "region_crossings", region: Region = DEFAULT_REGION):
         self._warehouse, self._name, self._region = warehouse, name, region
-        self._parts, self._initial = warehouse.companion("parts"), f"{name}_initial"
-        self._log = join(self._parts.location, self._parts.database.name, f"{name}_log")
+        self._log = warehouse.folder(f"{name}_log")
 
     def load(self, places: DataFrame) -> None:
-        """Note which places of the release are inside before any change."""
-        self._parts.replace(self._initial, one_per_id(in_region(places, self._region).select("id")))
+        """Start without crossings, noting which places of the release are inside before any change."""
+        inside = in_region(places, self._region).selectExpr("id AS place_id", "true AS inside")
+        write_parquet(inside, self._log, "release")
+        self._warehouse.clear(self._name, StructType.fromDDL(CROSSINGS_SCHEMA))
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        spark, moves = self._warehouse.spark, whereabouts(changes, self._region)
-        arrived = write_parquet(moves, self._log, f"batch={batch_id}").location
-        touched = lookup_table(spark.read.schema(moves.schema).parquet(arrived).select("place_id").distinct())
-        logged = spark.read.schema(moves.schema).parquet(self._log, recursiveFileLookup=True)
-        current = [crossings(logged.join(touched, "place_id", "semi"), self._parts.table(self._initial))]
-        if self._warehouse.database.has_table(self._name):
-            current.append(self._warehouse.table(self._name).join(touched, "place_id", "anti"))
-        self._warehouse.replace(self._name, stack(current))
+        moves = whereabouts(changes, self._region)
+        reader = self._warehouse.spark.read.schema(moves.schema).option("recursiveFileLookup", True)
+        arrived = reader.parquet(write_parquet(moves, self._log, f"batch_{batch_id}").location)
+        touched = lookup_table(arrived.select("place_id").distinct())
+        corrected = crossings(reader.parquet(self._log).join(touched, "place_id", "semi"))
+        untouched = self._warehouse.table(self._name).join(touched, "place_id", "anti")
+        self._warehouse.replace(self._name, stack([corrected, untouched]))
         self._warehouse.retire_versions(self._name)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from terracut.functions.boxes import in_region
 from terracut.model import DEFAULT_REGION, Dataset, Region
 from terracut.session import session_settings
-from terracut.sources.folders import join
 from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS
 from terracut.sources.release import with_dataset
 from terracut.sources.warehouse import Warehouse, stamped
@@ -29,8 +28,7 @@ def start_extract(
     """
     spark, database = warehouse.spark, warehouse.database.ensure()
     rows = stamped(with_dataset(in_region(arrivals.read(spark, schema), region), dataset))
-    location = join(warehouse.location, database.name, dataset.name)
     with session_settings(spark, STANDARD_TIMESTAMPS):
         return arrivals.writer(rows).toTable(
-            database.identifier(dataset.name), "parquet", path=location, compression=COMPRESSION
+            database.identifier(dataset.name), "parquet", path=warehouse.folder(dataset.name), compression=COMPRESSION
         )

@@ -11,7 +11,6 @@ from terracut.model import DEFAULT_REGION, PLACES, Region
 from terracut.operators.features import one_per_id, stack
 from terracut.plans.changes.feed import FEED_SCHEMA, as_places, counting, last_edits, rejected
 from terracut.session import small_table
-from terracut.sources.folders import join
 from terracut.sources.parquet import write_parquet
 from terracut.sources.warehouse import Warehouse, stamped
 from terracut.streaming.arrivals import Arrivals
@@ -30,14 +29,14 @@ class LivePlaces:
         self._warehouse, self._name, self._region = warehouse, name, region
         self._parts = warehouse.companion("parts")
         self._release, self._edits = f"{name}_release", f"{name}_edits"
-        self.quarantine = join(warehouse.location, warehouse.database.name, f"{name}_quarantine")
+        self.quarantine = warehouse.folder(f"{name}_quarantine")
 
     def load(self, places: DataFrame) -> None:
         """Start the table afresh from a release's places, forgetting earlier edits."""
         no_edits = as_places(small_table(self._warehouse.spark, [], FEED_SCHEMA))
         untouched = stack([one_per_id(in_region(places, self._region)), no_edits])
         release = self._parts.replace(self._release, stamped(untouched))
-        self._parts.replace(self._edits, release.limit(0))
+        self._parts.clear(self._edits, release.schema)
         release, edits = map(self._parts.database.identifier, (self._release, self._edits))
         self._warehouse.database.ensure().define_view(
             self._name,

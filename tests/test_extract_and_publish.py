@@ -40,7 +40,7 @@ def test_an_extract_keeps_every_value_and_type(spark, awkward_dir, source, tmp_p
 
 
 def test_a_rerun_replaces_the_extract_and_an_empty_one_keeps_its_schema(spark, source, tmp_path):
-    schema = extract_dataset(spark, source, tmp_path / "out", BUILDINGS).rows.schema
+    schema = extract_dataset(spark, source, tmp_path / "out", BUILDINGS).read().schema
     location = extract_dataset(spark, source, tmp_path / "out", BUILDINGS, region=Region(20, -80, 21, -79)).location
     written = spark.read.parquet(location)
     assert (written.count(), written.schema) == (0, schema)
@@ -68,7 +68,7 @@ def test_publishing_takes_the_top_level_datasets_and_leaves_the_staging_folder(s
 
     assert [output.name for output in published] == ["a.parquet", "b.parquet"]
     assert names_in(tmp_path / "bucket/region/raw") == ["a.parquet", "b.parquet"]
-    assert published[1].rows.count() == len(brute_force.rows(awkward_dir, "places"))
+    assert published[1].read().count() == len(brute_force.rows(awkward_dir, "places"))
     assert snapshot(staging) == before
 
 

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from terracut.plans.quality.footprints import with_valid_footprints
+from terracut.plans.quality.footprints import ring_faults, with_valid_footprints
 from terracut.plans.spatial.blocks import fuse_blocks
 from terracut.session import small_table
 from terracut.sources.tables import read_table
@@ -33,6 +33,11 @@ def assert_valid_union(outlines, sources):
         assert any(area.covers(point) for area in before) == any(area.covers(point) for area in after)
 
 
+def test_the_last_edge_of_one_ring_may_cross_the_first_of_the_next(spark):
+    poking_out = footprints(spark, a=[rectangle(0, 0, 4, 4), [(1, 1), (-1, 2), (0, 3), (1, 1)]])
+    assert ring_faults(poking_out).drop("geometry").collect() == [("a", False, False, True, True)]
+
+
 def test_each_kind_of_fault_is_mended(spark):
     square = rectangle(0, 0, 4, 4)
     faulty = footprints(

@@ -110,6 +110,6 @@ def test_results_read_back_exactly_and_earlier_ones_are_kept(spark, tmp_path):
 
     earlier, later = write_result(result, tmp_path), write_result(result.limit(0), tmp_path)
 
-    assert_same_rows(earlier.rows, rows)
-    assert later.rows.count() == 0
+    assert_same_rows(earlier.read(), rows)
+    assert later.read().count() == 0
     assert names_in(tmp_path / "query-results") == sorted([earlier.name, later.name])
