@@ -1 +1,5 @@
-"""Row-level building blocks: column expressions, and small Arrow helpers where Spark has no built-in."""
+"""Row-level building blocks: column expressions, and small Arrow helpers where Spark has no built-in.
+
+Formulas of many terms are composed as SQL text. Spark parses that in one call, whereas every
+operator on a Python ``Column`` is a call into the JVM, which adds up to seconds for one plan.
+"""

@@ -1,4 +1,4 @@
-"""Geometry as ordinary columns, so that measuring, joining and grouping it is plain Spark SQL."""
+"""Geometry as ordinary columns, so that testing, joining and grouping it is plain Spark SQL."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.columns import with_fields
+from terracut.functions.sphere import EARTH_RADIUS_M
 from terracut.functions.wkb import (
     KIND_NAMES,
     LINESTRING,
@@ -27,8 +28,8 @@ from terracut.functions.wkb import (
 EDGE_FIELDS = ("x1", "y1", "x2", "y2")
 EDGE_TYPE = "struct<x1: double, y1: double, x2: double, y2: double>"
 
-IS_LINEAR = f"kind IN ({LINESTRING}, {MULTILINESTRING})"
-IS_POLYGONAL = f"kind IN ({POLYGON}, {MULTIPOLYGON})"
+_LINEAR, _POLYGONAL = (LINESTRING, MULTILINESTRING), (POLYGON, MULTIPOLYGON)
+IS_LINEAR, IS_POLYGONAL = f"kind IN {_LINEAR}", f"kind IN {_POLYGONAL}"
 
 # Beyond this, products of coordinates could overflow.
 MAX_COORDINATE = 1e100
@@ -56,7 +57,8 @@ def _summary(batch: Geometries, xy: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def _paths(batch: Geometries, xy: np.ndarray) -> pa.Array:
+def _edges(batch: Geometries, xy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each path whether it is stored closed and its number of edges; for each edge its two positions' indexes."""
     size, first = batch.size, offsets_of(batch.size)[:-1]
     filled = size > 0
     closed = ~filled
@@ -64,8 +66,12 @@ def _paths(batch: Geometries, xy: np.ndarray) -> pa.Array:
     wraps = (size == 1) | ((batch.role >= SHELL) & ~closed)
     edge_count = size - filled + wraps
     origin, step = np.repeat(first, edge_count), steps_within(edge_count)
-    start, end = xy[origin + step], xy[origin + (step + 1) % np.repeat(size, edge_count)]
-    edges = pa.StructArray.from_arrays([*start.T, *end.T], EDGE_FIELDS)
+    return closed, edge_count, origin + step, origin + (step + 1) % np.repeat(size, edge_count)
+
+
+def _paths(batch: Geometries, xy: np.ndarray) -> pa.Array:
+    closed, edge_count, start, end = _edges(batch, xy)
+    edges = pa.StructArray.from_arrays([*xy[start].T, *xy[end].T], EDGE_FIELDS)
     fields = {
         "part": pa.array(batch.part, pa.int32()),
         "role": pa.array(batch.role, pa.int32()),
@@ -90,6 +96,30 @@ def _read_shapes(values: pa.Array) -> pa.Array:
     return _struct({**_summary(batch, xy), "paths": _paths(batch, xy)})
 
 
+def _read_measures(values: pa.Array) -> pa.Array:
+    batch = Geometries(values)
+    xy = batch.positions()
+    _, edge_count, start, end = _edges(batch, xy)
+    # Unit vectors as seen from each path's first position, which keeps small shapes precise.
+    origin = xy[np.repeat(offsets_of(batch.size)[:-1], batch.size)]
+    (turn, rise), lat, origin_lat = np.radians(xy - origin).T, np.radians(xy[:, 1]), np.radians(origin[:, 1])
+    sag = 2 * np.cos(lat) * np.sin(turn / 2) ** 2
+    east, north = np.cos(lat) * np.sin(turn), np.sin(rise) + sag * np.sin(origin_lat)
+    unit = np.array([east, north, np.cos(rise) - sag * np.cos(origin_lat)])
+    a, b = unit[:, start], unit[:, end]
+    triangles = 2 * np.arctan2(a[0] * b[1] - a[1] * b[0], 1 + a[2] + b[2] + (a * b).sum(axis=0))
+    arcs = 2 * np.arctan2(np.linalg.norm(a - b, axis=0), np.linalg.norm(a + b, axis=0))
+
+    path = np.repeat(np.arange(len(edge_count)), edge_count)
+    rings = np.abs(np.bincount(path, triangles, len(edge_count))) * np.where(batch.role == SHELL, 1, -1)
+    area = np.bincount(batch.row, rings, len(values)) * EARTH_RADIUS_M**2
+    length = np.bincount(batch.row[path], arcs, len(values)) * EARTH_RADIUS_M
+    filled = np.bincount(batch.row, batch.size, len(values)) > 0
+    polygon, line = (filled & np.isin(batch.kind, kinds) for kinds in (_POLYGONAL, _LINEAR))
+    measures = {"area_m2": (area, polygon), "perimeter_m": (length, polygon), "length_m": (length, line)}
+    return _struct({name: pa.array(metres, mask=~applies) for name, (metres, applies) in measures.items()})
+
+
 def edge_matrix(lists: pa.Array) -> tuple[np.ndarray, list[int]]:
     """Arrays of edges, back in Arrow, as one matrix of x1, y1, x2 and y2 and the bounds of each array in it."""
     edges = np.column_stack([field.to_numpy() for field in lists.flatten().flatten()])
@@ -123,6 +153,17 @@ def with_shape(features: DataFrame) -> DataFrame:
     return with_fields(features, decode("geometry"))
 
 
+def with_measures(features: DataFrame) -> DataFrame:
+    """Add a polygon's ``area_m2`` and ``perimeter_m``, or a line's ``length_m``; null for other or empty geometry.
+
+    Edges are great circles and rings are taken as closed. Holes are subtracted, and the lobes of a
+    ring that crosses itself offset each other. The sums are taken while the batch is decoded, which
+    is several times cheaper than handing every edge to the JVM for them.
+    """
+    measure = F.arrow_udf(_read_measures, "area_m2 double, perimeter_m double, length_m double")
+    return with_fields(features, measure("geometry"))
+
+
 def with_true_box(features: DataFrame) -> DataFrame:
     """Replace ``bbox`` by the extent of the geometry, in double precision; null if it has no position."""
     summarized = with_summary(features.select(F.struct("*").alias("feature"), "geometry"))

@@ -1,4 +1,4 @@
-"""Distances and areas on the globe. Like the plane formulas, they take and return SQL text."""
+"""Distances on the globe. Like the plane formulas, they take and return SQL text."""
 
 from __future__ import annotations
 
@@ -25,26 +25,6 @@ def distance_m(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     return f"({2 * EARTH_RADIUS_M}D * asin(sqrt(least(1D, greatest(0D, {haversine})))))"
 
 
-def length_m(edges: str) -> str:
-    step = distance_m("arc.x1", "arc.y1", "arc.x2", "arc.y2")
-    return f"aggregate({edges}, 0D, (total, arc) -> total + {step})"
-
-
-def ring_area_m2(edges: str) -> str:
-    """The absolute signed area of a closed ring of great-circle edges.
-
-    Each edge adds the area between itself and a parallel. The ring's own keeps those terms small,
-    and so precise. A ring that winds around a pole, which it does by crossing the antimeridian an
-    odd number of times, is measured from that pole.
-    """
-    around_pole = f"size(filter({edges}, arc -> abs(arc.x2 - arc.x1) > 180)) % 2 = 1"
-    parallel = f"IF({around_pole}, sign({edges}[0].y1), sin(radians({edges}[0].y1)))"
-    width = "radians(arc.x2 - arc.x1 - 360 * rint((arc.x2 - arc.x1) / 360))"
-    to_equator = f"2 * atan(tan({width} / 2) * sin(radians(arc.y1 + arc.y2) / 2) / cos(radians(arc.y2 - arc.y1) / 2))"
-    excess = f"aggregate({edges}, 0D, (total, arc) -> total + ({to_equator} - {width} * parallel))"
-    return f"({EARTH_RADIUS_M**2}D * abs(transform(array({parallel}), parallel -> {excess})[0]))"
-
-
 def chord_m(arc_m: float) -> float:
     """The straight-line distance through the globe that corresponds to a great-circle distance."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)

@@ -21,6 +21,12 @@ EXTENT = 4096
 # The specification's drawing commands. Its geometry types equal the roles POSITION, LINE and SHELL.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
+# The specification's field numbers for a tile, a layer, a feature and a value.
+_LAYERS = 3
+_NAME, _FEATURES, _KEYS, _VALUES, _EXTENT, _VERSION = 1, 2, 3, 4, 5, 15
+_TAGS, _TYPE, _GEOMETRY = 2, 3, 4
+_STRING, _DOUBLE, _SINT, _BOOL = 1, 3, 6, 7
+
 
 def _varints(numbers: Iterable[int]) -> bytes:
     packed = bytearray()
@@ -36,8 +42,12 @@ def _zigzag(number: int) -> int:
     return 2 * number if number >= 0 else -2 * number - 1
 
 
-def _field(number: int, content: bytes) -> bytes:
-    return _varints((number << 3 | 2, len(content))) + content
+def _field(number: int, content: bytes | int | float) -> bytes:
+    if isinstance(content, bytes):
+        return _varints((number << 3 | 2, len(content))) + content
+    if isinstance(content, float):
+        return struct.pack("<Bd", number << 3 | 1, content)
+    return _varints((number << 3, content))
 
 
 def _strokes(edges: list[list[int]]) -> list[list[tuple[int, int]]]:
@@ -80,7 +90,7 @@ def _geometry(roles: list[int], paths: list[list]) -> bytes | None:
             pen_x, pen_y = x, y
         if kind == SHELL:
             commands.append(1 << 3 | _CLOSE_PATH)
-    return bytes((3 << 3, kind)) + _field(4, _varints(commands)) if commands else None
+    return _field(_TYPE, kind) + _field(_GEOMETRY, _varints(commands)) if commands else None
 
 
 def drawing(roles: str, paths: str, zoom: str, tile_x: str, tile_y: str) -> Column:
@@ -100,26 +110,28 @@ def drawing(roles: str, paths: str, zoom: str, tile_x: str, tile_y: str) -> Colu
     return F.arrow_udf(draw, "binary")(roles, paths, zoom, tile_x, tile_y)
 
 
-def _value(value: str | bool | int | float) -> bytes:
+def _value(value: object) -> bytes:
     match value:
         case str():
-            return _field(1, value.encode())
+            return _field(_STRING, value.encode())
         case bool():
-            return bytes((7 << 3, value))
+            return _field(_BOOL, value)
         case int():
-            return _varints((6 << 3, _zigzag(value)))
-    return struct.pack("<Bd", 3 << 3 | 1, value)
+            return _field(_SINT, _zigzag(value))
+        case float():
+            return _field(_DOUBLE, value)
+    return _value(json.dumps(value))
 
 
 def _layer(name: str, features: list[tuple[str, bytes]]) -> bytes:
-    keys, values, fields = {}, {}, [_varints((15 << 3, 2)), _field(1, name.encode())]
+    keys, values, fields = {}, {}, [_field(_VERSION, 2), _field(_NAME, name.encode()), _field(_EXTENT, EXTENT)]
     for properties, geometry in features:
         tags = []
         for key, value in json.loads(properties).items():
-            tags += keys.setdefault(key, len(keys)), values.setdefault((type(value), value), len(values))
-        fields.append(_field(2, _field(2, _varints(tags)) + geometry))
-    fields += [_field(3, key.encode()) for key in keys] + [_field(4, _value(value)) for _, value in values]
-    return _field(3, b"".join(fields) + _varints((5 << 3, EXTENT)))
+            tags += keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))
+        fields.append(_field(_FEATURES, _field(_TAGS, _varints(tags)) + geometry))
+    fields += [_field(_KEYS, key.encode()) for key in keys] + [_field(_VALUES, value) for value in values]
+    return _field(_LAYERS, b"".join(fields))
 
 
 def tile_bytes(features: Column | str) -> Column:

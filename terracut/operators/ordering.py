@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from terracut.operators.joins import same_keys
+from terracut.operators.joins import lookup_table, same_keys
 from terracut.sources.scratch import checkpoint
 
 # monotonically_increasing_id has the partition above these bits and the row's number in them.
@@ -32,57 +32,44 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return stored.withColumn(name, F.expr(f"{start} + ({name} & {2**_ROW_BITS - 1})")), total
 
 
-def _with_earlier(
+def _looking_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    name: str,
-    summary: Column,
-    look_back: Callable[[str, Window], Column],
-    combine: Callable[[Column, Column], Column],
     value: str,
+    summary: Column,
+    look_back: Callable[[str, WindowSpec], Column],
 ) -> DataFrame:
-    """Combine what ``look_back`` finds earlier in a row's slice with what it finds in earlier slices."""
+    """Add what ``look_back`` finds ``_within`` a row's slice, and ``_carried`` from earlier slices' summaries."""
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     summaries = sliced.groupBy(*keys, "_slice").agg(summary.alias("_summary"))
     carry = look_back("_summary", Window.partitionBy(*keys).orderBy("_slice"))
     # Only a key that spans a cut carries anything, so this has at most one row for each slice.
     carried = summaries.select(*keys, "_slice", carry.alias("_carried")).where("_carried IS NOT NULL")
     within = look_back(value, Window.partitionBy(*keys, "_slice").orderBy(*order))
-    joined = same_keys(sliced.withColumn(name, within), F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_slice", "_carried")
+    return same_keys(sliced.withColumn("_within", within), F.broadcast(carried), [*keys, "_slice"], "left")
 
 
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's earlier rows, 0 for its first."""
-    return _with_earlier(
-        rows,
-        keys,
-        order,
-        name,
-        summary=F.sum(value),
-        look_back=lambda column, window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        combine=lambda within, carried: F.zeroifnull(within) + F.zeroifnull(carried),
-        value=value,
-    )
+
+    def sum_before(column: str, window: WindowSpec) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    found = _looking_back(rows, keys, order, value, F.sum(value), sum_before)
+    return found.select(*rows.columns, (F.zeroifnull("_within") + F.zeroifnull("_carried")).alias(name))
 
 
 def with_adjacent(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, following: bool = False
 ) -> DataFrame:
     """Add ``value``, which is never null, of the key's preceding or following row; null if there is none."""
-    return _with_earlier(
-        rows,
-        keys,
-        [F.desc(column) for column in order] if following else order,
-        name,
-        summary=(F.min_by if following else F.max_by)(value, F.struct(*order)),
-        look_back=lambda column, window: F.lag(column).over(window),
-        combine=F.coalesce,
-        value=value,
-    )
+    last = (F.min_by if following else F.max_by)(value, F.struct(*order))
+    direction = [(F.desc if following else F.asc)(column) for column in order]
+    found = _looking_back(rows, keys, direction, value, last, lambda column, window: F.lag(column).over(window))
+    return found.select(*rows.columns, F.coalesce("_within", "_carried").alias(name))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -104,7 +91,7 @@ def middle_values(counts: DataFrame, keys: Sequence[str], value: str, weight: st
         return F.expr(f"max(IF(_before < {place} AND {place} <= _before + {weight}, {value}, NULL))")
 
     return (
-        same_keys(placed, totals, keys)
+        same_keys(placed, lookup_table(totals), keys)
         .groupBy(*keys)
         .agg(at("(_total + 1) div 2").alias("lower_median"), at("_total div 2 + 1").alias("upper_median"))
     )

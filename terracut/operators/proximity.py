@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, with_xyz
+from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
 from terracut.operators.components import with_component
 from terracut.operators.joins import lookup_table
 from terracut.operators.point_tree import nearest
@@ -25,6 +25,7 @@ MAX_SITES_COMPARED = 64
 
 _CLIQUES_PER_BLOCK = 6
 _BLOCK = [f"block_{axis}" for axis in AXES]
+_OTHER_AXES = [f"other.{axis}" for axis in AXES]
 
 
 class Proximity:
@@ -74,25 +75,32 @@ class Proximity:
         The work is linear as long as ``sparse`` has only a few sites in each clique: any site is
         then in reach of a bounded number of them, however crowded its own clique is.
         """
-        squared = " + ".join(f"({axis} - other.{axis}) * ({axis} - other.{axis})" for axis in AXES)
+        straight = straight_m(AXES, _OTHER_AXES)
         exact = f"{distance_m('lon', 'lat', 'other.lon', 'other.lat')} <= {self._metres}D"
-        surely = f"{squared} <= {(self._reach - 2 * MARGIN_M) ** 2}D"
-        return self._around(sparse, others).where(f"{squared} <= {self._reach**2}D AND ({surely} OR {exact})")
+        surely = f"{straight} <= {self._reach - 2 * MARGIN_M}D"
+        return self._around(sparse, others).where(f"{straight} <= {self._reach}D AND ({surely} OR {exact})")
 
-    def _crowded_links(self, crowded: DataFrame) -> DataFrame:
-        """Links between crowded cliques: each site asks each such neighbour for its nearest site only."""
+    def _missed_links(self, crowded: DataFrame) -> DataFrame:
+        """Links between the ``group``s of crowded cliques: a site asks each nearby one for its nearest site only."""
         blocks = [F.expr(f"floor({axis} / {self._block}D)") for axis in AXES]
-        cliques = crowded.groupBy(*self._keys, "clique", *blocks).agg(*(F.min(axis).alias(axis) for axis in AXES))
-        asking = self._around(crowded, cliques.select(*self._keys, "clique", *AXES)).where("clique < other.clique")
+        corners = crowded.groupBy(*self._keys, "clique", "group", *blocks).agg(*(F.min(a).alias(a) for a in AXES))
+        asking = self._around(crowded, corners.select(*self._keys, "clique", "group", *AXES))
+        asking = asking.where(f"group < other.group AND {straight_m(AXES, _OTHER_AXES)} <= {2 * self._reach}D")
         asking = asking.selectExpr(
-            "struct(id, other.clique) AS id", "lon", "lat", "clique AS own_clique", "other.clique AS clique"
-        ).distinct()
-        return nearest(asking, crowded, 1, self._metres, ["clique"]).select("own_clique", "clique")
+            "struct(id, other.clique) AS id", "lon", "lat", "other.clique", "group", "other.group AS other_group"
+        )
+        return nearest(asking.distinct(), crowded, 1, self._metres, ["clique"]).select("group", "other_group")
 
     def chained(self, sites: DataFrame) -> DataFrame:
-        """Add a ``component`` that the given sites share if a chain of short steps among them joins them."""
-        links = self.close_pairs(sites.where(f"NOT {self._crowded}"), sites)
-        links = links.where(f"clique < other.clique OR other.{self._crowded}").select("clique", "other.clique")
-        if self._any_crowded:
-            links = links.union(self._crowded_links(sites.where(self._crowded)))
-        return with_component(sites, "clique", links.toDF("a", "b").distinct())
+        """Add a ``component`` that the given sites share if a chain of short steps among them joins them.
+
+        One site speaks for a crowded clique at first. That joins nearly all of a crowd, and only
+        the cliques that it leaves apart are searched in full.
+        """
+        pairs = self.close_pairs(sites.where(f"NOT {self._crowded} OR id = clique"), sites)
+        links = pairs.selectExpr("least(clique, other.clique) AS a", "greatest(clique, other.clique) AS b")
+        joined = with_component(sites, "clique", links.where("a != b").distinct())
+        if not self._any_crowded:
+            return joined
+        grouped = checkpoint(joined.withColumnRenamed("component", "group"))
+        return with_component(grouped, "group", self._missed_links(grouped.where(self._crowded))).drop("group")

@@ -12,6 +12,7 @@ from terracut.functions.lines import line_through, simplified
 from terracut.functions.shapes import IS_LINEAR, with_shape, with_true_box
 from terracut.model import BOUNDARIES, DEFAULT_REGION, Region
 from terracut.operators.features import one_per_id
+from terracut.sources.catalog import quote
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
 from terracut.sources.scratch import scratch_folder
@@ -26,18 +27,13 @@ def clip_lines(boundaries: DataFrame, region: Region = DEFAULT_REGION) -> DataFr
     if region.crosses_antimeridian:
         raise ValueError("clip each side of the antimeridian as a region of its own")
     box = region_sides(region)
-    lines = with_shape(one_per_id(boundaries)).where(f"{IS_LINEAR} AND {planar.boxes_meet(BOX_FIELDS, box)}")
-    kept = f"filter({planar.clip('flatten(paths.edges)', box)}, edge -> {planar.has_length('edge')})"
-    cut = with_fields(lines, F.expr(f"struct({kept} AS kept)"))
-    return with_true_box(
-        cut.where("size(kept) > 0")
-        .withColumn("geometry", line_through("kept"))
-        .select(
-            *boundaries.columns,
-            F.expr(planar.length("flatten(paths.edges)")).alias("length_deg"),
-            F.expr(planar.length("kept")).alias("kept_deg"),
-        )
-    )
+    edges = "flatten(paths.edges)"
+    lines = with_shape(boundaries).where(f"{IS_LINEAR} AND {planar.boxes_meet(BOX_FIELDS, box)}")
+    kept = f"filter({planar.clip(edges, box)}, edge -> {planar.has_length('edge')})"
+    cut = with_fields(lines, F.expr(f"struct({kept} AS kept)")).where("size(kept) > 0")
+    lengths = [f"{planar.length(edges)} AS length_deg", f"{planar.length('kept')} AS kept_deg"]
+    clipped = cut.withColumn("geometry", line_through("kept")).selectExpr(*map(quote, boundaries.columns), *lengths)
+    return with_true_box(one_per_id(clipped))
 
 
 def simplify_lines(boundaries: DataFrame, tolerance_deg: float = 0.001) -> DataFrame:
@@ -45,9 +41,8 @@ def simplify_lines(boundaries: DataFrame, tolerance_deg: float = 0.001) -> DataF
 
     The ends of every line are kept, so lines that met still do.
     """
-    thinned = with_fields(one_per_id(boundaries), simplified("geometry", tolerance_deg))
-    lines = thinned.where("simplified IS NOT NULL").withColumn("geometry", F.col("simplified"))
-    return with_true_box(lines.drop("simplified"))
+    lines = with_fields(boundaries, simplified("geometry", tolerance_deg)).where("simplified IS NOT NULL")
+    return with_true_box(one_per_id(lines.withColumn("geometry", F.col("simplified")).drop("simplified")))
 
 
 def clip_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.attributes import plausible_floors, plausible_height
+from terracut.functions.shapes import with_measures
 from terracut.operators.features import one_per_id
 from terracut.operators.joins import lookup_table, same_keys
 from terracut.plans.models.holdout import Fit, fit_classifier, judge, split_of
-from terracut.plans.reports.buildings import with_measures
 from terracut.sources.folders import Location
 from terracut.sources.scratch import checkpoint, measuring
 from terracut.sources.tables import read_table
@@ -26,11 +26,15 @@ _SEED = 7
 
 def _described(buildings: DataFrame) -> DataFrame:
     """Each building once, with the values that the models go by; null where they can't be believed."""
-    believable = [plausible_height().alias("height"), plausible_floors().alias("floors")]
-    once = one_per_id(buildings, "geometry", "class", "provider", *believable)
-    area = "IF(area_m2 > 0 AND NOT isnan(area_m2), area_m2, NULL)"
-    return with_measures(once).selectExpr(
-        "id", "class", "provider", "height", "floors", f"{area} AS area", f"perimeter_m / sqrt({area}) AS elongation"
+    area = F.expr("IF(area_m2 > 0 AND NOT isnan(area_m2), area_m2, NULL)")
+    return one_per_id(
+        with_measures(buildings),
+        "class",
+        "provider",
+        plausible_height().alias("height"),
+        plausible_floors().alias("floors"),
+        area.alias("area"),
+        (F.col("perimeter_m") / F.sqrt(area)).alias("elongation"),
     )
 
 

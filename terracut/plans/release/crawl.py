@@ -11,8 +11,6 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,7 +18,7 @@ from terracut.model import naming_failures
 from terracut.session import concurrently, small_table
 from terracut.sources.catalog import Database
 from terracut.sources.folders import Location, any_within, exists, join, list_names
-from terracut.sources.schemas import SchemaMerge, distinct_schemas
+from terracut.sources.schemas import SchemaMerge, partition_columns, schemas_at
 
 log = logging.getLogger(__name__)
 
@@ -56,19 +54,8 @@ def raw_table_name(entry: str) -> str:
 
 def _inspect(spark: SparkSession, location: str) -> _Files | None:
     """The schemas and partition columns of the Parquet files at a location, if there are any."""
-    only_parquet = {"pathGlobFilter": "*.parquet"}
-    listing = spark.read.options(**only_parquet).schema(StructType()).parquet(location)
-    try:
-        schemas = [spark.read.parquet(location, **only_parquet, mergeSchema=True, recursiveFileLookup=True).schema]
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        schemas = distinct_schemas(spark, location)
-    return _Files(location, schemas, listing.columns)
+    schemas = schemas_at(spark, location)
+    return _Files(location, schemas, partition_columns(spark, location)) if schemas else None
 
 
 def _without(schema: StructType, names: Iterable[str]) -> StructType:
@@ -87,11 +74,17 @@ def _create(database: Database, table: str, files: _Files) -> Finding:
     return Finding(table, "created", len(schema))
 
 
+def _is_within(database: Database, table: str, folder: Location) -> bool:
+    return any_within(database.spark, [database.describe(table).get("location", "")], folder)
+
+
 def _update(database: Database, table: str, files: _Files) -> Finding:
+    if not _is_within(database, table, files.location):
+        raise ValueError(f"the table {table} already exists over other data")
     known = database.schema(table)
     partition_by = database.describe(table).get("partition_columns", [])
     merge = SchemaMerge(known).include(_without(schema, partition_by) for schema in files.schemas)
-    if conflicts := merge.conflicts | set(partition_by) ^ set(files.partition_by):
+    if conflicts := merge.conflicts | (set(partition_by) ^ set(files.partition_by)):
         return Finding(table, "conflict", len(known), tuple(sorted(conflicts)))
     if not merge.added:
         return Finding(table, "unchanged", len(known))
@@ -99,18 +92,13 @@ def _update(database: Database, table: str, files: _Files) -> Finding:
     return Finding(table, "updated", len(merge.schema), tuple(sorted(merge.added)))
 
 
-def _crawl_entry(database: Database, prefix: Location, entry: str, files: _Files) -> Finding:
-    spark, table = database.spark, raw_table_name(entry)
-    if not database.has_table(table):
-        finding = _create(database, table, files)
-    elif any_within(spark, [database.describe(table).get("location", "")], join(prefix, entry)):
-        finding = _update(database, table, files)
-    else:
-        raise ValueError(f"the table {table} already exists over other data")
+def _register(database: Database, table: str, files: _Files) -> Finding:
+    finding = (_update if database.has_table(table) else _create)(database, table, files)
     if finding.status != "conflict":
+        catalog = database.spark.catalog
         if files.partition_by:
-            spark.catalog.recoverPartitions(database.identifier(table))
-        spark.catalog.refreshTable(database.identifier(table))
+            catalog.recoverPartitions(database.identifier(table))
+        catalog.refreshTable(database.identifier(table))
     return finding
 
 
@@ -122,11 +110,10 @@ def crawl(spark: SparkSession, prefix: Location, database_name: str) -> list[Fin
     for entry, files in concurrently(spark, lambda name: _inspect(spark, join(prefix, name)), entries).items():
         if files:
             with naming_failures("crawl", entry):
-                findings[raw_table_name(entry)] = _crawl_entry(database, prefix, entry, files)
+                findings[raw_table_name(entry)] = _register(database, raw_table_name(entry), files)
 
     for (table,) in database.tables().collect():
-        unseen = table.startswith(RAW_PREFIX) and table not in findings
-        if unseen and any_within(spark, [database.describe(table).get("location", "")], prefix):
+        if table.startswith(RAW_PREFIX) and table not in findings and _is_within(database, table, prefix):
             findings[table] = Finding(table, "vanished", len(database.schema(table)))
     for finding in findings.values():
         log.log(logging.WARNING if finding.status in ("vanished", "conflict") else logging.INFO, "%s", finding)

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracut.functions import sphere
 from terracut.functions.attributes import plausible_floors, plausible_height
 from terracut.functions.boxes import in_region
-from terracut.functions.planar import is_degenerate
-from terracut.functions.shapes import IS_POLYGONAL, with_shape
-from terracut.functions.wkb import SHELL
+from terracut.functions.shapes import with_measures
 from terracut.operators.features import one_per_id
 from terracut.operators.joins import lookup_table, same_keys
 from terracut.operators.ordering import middle_values, number_rows, with_total_before
@@ -81,16 +78,10 @@ def height_quantiles(buildings: DataFrame, percents: Sequence[int] = (10, 50, 90
     return listed.select("provider", "pct", "measured_count", "height")
 
 
-def with_measures(buildings: DataFrame) -> DataFrame:
-    """Add each footprint's ``area_m2`` and ``perimeter_m`` on the globe; null unless it is a polygon."""
-    ring_area = f"IF({is_degenerate('ring.edges')}, 0D, {sphere.ring_area_m2('ring.edges')})"
-    area = f"aggregate(paths, 0D, (area, ring) -> area + IF(ring.role = {SHELL}, 1, -1) * {ring_area})"
-    measurable = f"{IS_POLYGONAL} AND positions > 0"
-    return with_shape(buildings).select(
-        *buildings.columns,
-        F.expr(f"IF({measurable}, {area}, NULL) AS area_m2"),
-        F.expr(f"IF({measurable}, {sphere.length_m('flatten(paths.edges)')}, NULL) AS perimeter_m"),
-    )
+def footprint_sizes(buildings: DataFrame) -> DataFrame:
+    """Each building's ground area, perimeter and floor area. Only these numbers are shuffled, not the geometry."""
+    floor_area = (F.col("area_m2") * plausible_floors()).alias("floor_area_m2")
+    return one_per_id(with_measures(buildings), "area_m2", "perimeter_m", floor_area)
 
 
 def buildings_by_class(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -110,6 +101,4 @@ def approx_height_quantiles(spark: SparkSession, data_dir: Location) -> DataFram
 
 def measure_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every building's ground area, perimeter and estimated floor area."""
-    measured = with_measures(one_per_id(read_table(spark, data_dir, "buildings"), "geometry", "num_floors"))
-    floor_area = (F.col("area_m2") * plausible_floors()).alias("floor_area_m2")
-    return measured.select("id", "area_m2", "perimeter_m", floor_area)
+    return footprint_sizes(read_table(spark, data_dir, "buildings"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracut.functions import sphere
 from terracut.functions.boxes import in_region
-from terracut.functions.shapes import IS_LINEAR, with_shape
+from terracut.functions.shapes import with_measures
 from terracut.functions.tiles import with_tile
 from terracut.model import BUILDINGS, PLACES
 from terracut.operators.features import centres, one_per_id, stack, stack_by_theme
@@ -17,10 +16,9 @@ from terracut.sources.tables import read_table
 
 def total_lengths(boundaries: DataFrame) -> DataFrame:
     """The number and great-circle length of boundaries by level, on land and at sea."""
-    shapes = with_shape(one_per_id(boundaries, "geometry", "admin_level", "maritime"))
-    metres = F.expr(f"IF({IS_LINEAR}, {sphere.length_m('flatten(paths.edges)')}, 0D)")
-    return shapes.groupBy("admin_level", "maritime").agg(
-        F.count("*").alias("boundary_count"), (F.sum(metres) / 1000).alias("length_km")
+    measured = one_per_id(with_measures(boundaries), "admin_level", "maritime", "length_m")
+    return measured.groupBy("admin_level", "maritime").agg(
+        F.count("*").alias("boundary_count"), (F.zeroifnull(F.sum("length_m")) / 1000).alias("length_km")
     )
 
 

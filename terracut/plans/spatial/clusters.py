@@ -9,7 +9,7 @@ from terracut.functions.attributes import plausible_confidence, primary_name
 from terracut.functions.names import with_name_key
 from terracut.functions.shapes import IS_LINEAR, with_shape
 from terracut.operators.components import with_component
-from terracut.operators.features import centres, located, one_per_id, stack
+from terracut.operators.features import centres, located, stack
 from terracut.operators.joins import lookup_table
 from terracut.operators.proximity import Proximity
 from terracut.sources.folders import Location
@@ -82,18 +82,15 @@ def settlements(buildings: DataFrame, cells_per_degree: int = 1000, min_building
 
 def stitch_lines(boundaries: DataFrame) -> DataFrame:
     """The networks of boundaries that share end positions, with the ends that meet no other."""
-    lines = with_shape(one_per_id(boundaries, "geometry")).where(IS_LINEAR)
+    lines = with_shape(boundaries.select("id", "geometry")).where(IS_LINEAR)
     lines = lines.selectExpr("id", "posexplode(filter(paths.edges, line -> size(line) > 0)) AS (number, line)")
     first, last = "line[0]", "element_at(line, -1)"
-    ends = checkpoint(
-        lines.selectExpr(
-            "id", f"stack(2, {first}.x1, {first}.y1, number = 0, {last}.x2, {last}.y2, false) AS (x, y, is_first)"
-        )
-    )
+    both_ends = f"stack(2, 2 * number, {first}.x1, {first}.y1, 2 * number + 1, {last}.x2, {last}.y2) AS (end, x, y)"
+    ends = checkpoint(lines.selectExpr("id", both_ends).distinct())
     # Each end links to the least id at its junction, so a busy junction adds a star and not all pairs.
     junctions = materialize(
         ends.groupBy("x", "y").agg(
-            F.min("id").alias("hub"), F.count("*").alias("ends"), F.count_if("is_first").alias("boundaries")
+            F.min("id").alias("hub"), F.count("*").alias("ends"), F.expr("count_if(end = 0) AS boundaries")
         )
     )
     links = ends.join(junctions.where("ends > 1"), ["x", "y"]).select("id", "hub")

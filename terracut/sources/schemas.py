@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
+_ALL_PARQUET_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+
 
 @dataclass
 class SchemaMerge:
@@ -54,23 +52,39 @@ class SchemaMerge:
         return StructType(list(merged.values()))
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        uris = (re.sub(r"^s3[an]:", "s3:", path) for path in batch["path"].to_pylist())
-        opened = (FileSystem.from_uri(uri) for uri in uris)
-        schemas = (pq.read_schema(path, filesystem=file_system) for file_system, path in opened)
-        footers = [schema.remove_metadata().serialize().to_pybytes() for schema in schemas]
-        yield batch.append_column("footer", pa.array(footers, pa.binary()))
+def _merged(spark: SparkSession, *paths: str) -> StructType | None:
+    """The one schema of Parquet files, whose footers executors read; None if their types conflict."""
+    try:
+        return spark.read.parquet(*paths, mergeSchema=True, **_ALL_PARQUET_FILES).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def _by_halves(spark: SparkSession, paths: Sequence[str]) -> Iterator[StructType]:
+    for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+        schema = _merged(spark, *half)
+        yield from _by_halves(spark, half) if schema is None else [schema]
 
 
-def distinct_schemas(spark: SparkSession, location: str) -> list[StructType]:
-    """The different schemas among the Parquet files below a location, the oldest first.
+def schemas_at(spark: SparkSession, location: str) -> list[StructType]:
+    """The schemas of the Parquet files below a location: none, one, or if they conflict several, oldest first.
 
-    Executors read the footers, and only one file name for each schema comes back.
+    Types change at some point in time. So halving the files by age finds the runs that agree in a
+    few steps, without asking for each file's schema.
     """
-    files = spark.read.load(location, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    files = files.selectExpr("_metadata.file_path AS path", "unix_micros(modificationTime) AS modified")
-    footers = files.mapInArrow(_read_footers, "path string, modified bigint, footer binary")
-    oldest = footers.groupBy("footer").agg(F.min(F.struct("modified", "path")).alias("file"))
-    examples = sorted(row.file for row in oldest.select("file").collect())
-    return [spark.read.parquet(unquote(example.path)).schema for example in examples]
+    try:
+        if (schema := _merged(spark, location)) is not None:
+            return [schema]
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+    listing = spark.read.load(location, "binaryFile", **_ALL_PARQUET_FILES).select("modificationTime", "path")
+    return list(_by_halves(spark, [file.path for file in sorted(listing.collect())]))
+
+
+def partition_columns(spark: SparkSession, location: str) -> list[str]:
+    """The columns that the ``name=value`` folders below a location stand for."""
+    return spark.read.schema(StructType()).parquet(location, pathGlobFilter="*.parquet").columns

@@ -66,7 +66,9 @@ def test_new_columns_and_nested_fields_are_added_in_place(spark, prefix, put, fi
 def test_a_conflict_is_reported_and_leaves_the_table_alone(put, findings, warehouse):
     put("t/old.parquet", a=pa.array([1], pa.int32()), n=[{"p": 1}])
     findings()
-    put("t/new.parquet", a=[1], n=[{"p": "text"}], extra=[1])
+    put("t/new.parquet", a=[1], extra=[1])
+    put("t/newer.parquet", a=[2])
+    put("t/newest.parquet", n=[{"p": "text"}])
 
     assert findings() == {"raw_t": ("conflict", "a", "n.p")}
     assert warehouse.table("raw_t").dtypes == [("a", "int"), ("n", "struct<p:bigint>")]
