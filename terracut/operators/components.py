@@ -42,7 +42,7 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
 
 
 def _as_stars(links: DataFrame, limit: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -52,7 +52,7 @@ def _as_stars(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return links.where("a != b").mapInArrow(contract, links.schema.toNullable())
+    return links.where("a != b").mapInArrow(to_stars, links.schema.toNullable())
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from terracut.functions.boxes import has_centre, with_centre
 from terracut.functions.points import ON_GLOBE, with_point
 from terracut.model import Dataset
 
+POSITION_COLUMNS = ["lon", "lat"]
+
 
 def one_per_id(features: DataFrame, *columns: Column | str) -> DataFrame:
     """Each feature once, with its ``id`` and the given columns, or with all if none are given.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
 from terracut.operators.components import with_component
+from terracut.operators.features import POSITION_COLUMNS
 from terracut.operators.joins import lookup_table
 from terracut.operators.point_tree import nearest
 from terracut.sources.scratch import checkpoint, measuring
@@ -48,7 +49,7 @@ class Proximity:
         self._reach = chord_m(metres) + MARGIN_M
         cube = (chord_m(metres) - MARGIN_M) / math.sqrt(3)
         self._block = cube * _CLIQUES_PER_BLOCK
-        self.site_keys = [*keys, "lon", "lat"]
+        self.site_keys = [*keys, *POSITION_COLUMNS]
 
         sites = with_xyz(points.groupBy(self.site_keys).agg(F.min("id").alias("id"), F.count("*").alias("weight")))
         cubes = {f"cube_{axis}": F.expr(f"floor({axis} / {cube}D)") for axis in AXES}

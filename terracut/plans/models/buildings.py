@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +14,17 @@ from terracut.sources.folders import Location
 from terracut.sources.scratch import checkpoint, measuring
 from terracut.sources.tables import read_table
 
-# What is predicted when no building has a height to learn from: two storeys.
+# The height that the model starts from, and keeps if there is nothing to learn from: two storeys.
 DEFAULT_HEIGHT_M = 6.0
 
-# A group's mean is pulled towards the overall one as if it had this many more buildings.
-_SHRINKAGE = 10
-_SEED = 7
+# Each stage of the height model corrects what the earlier ones leave, for each group of these columns.
+HEIGHT_STAGES = (["floors"], ["has_floors", "class"], ["has_floors", "class", "area_band"], ["provider"])
+
+# A group's correction is damped as if the group had this many more buildings that need none.
+_DAMPING = 2
+
+# Logarithms are kept as whole millionths, which add up the same however the rows are partitioned.
+_UNIT = 1_000_000
 
 
 def _described(buildings: DataFrame) -> DataFrame:
@@ -39,33 +42,26 @@ def _described(buildings: DataFrame) -> DataFrame:
 
 
 def fit_heights(buildings: DataFrame) -> Fit:
-    """Predict every height with a random forest on floors, footprint, class and provider.
+    """Predict every height as a product of factors for its floors, class, footprint and provider.
 
-    The forest learns the logarithm of the height, so that towers and heights given in feet don't
-    drag it upwards. A class or provider enters as its train rows' mean of that, which works for
-    any number of them.
+    The factors are fitted in stages to the logarithm of the height, so that towers don't drag them
+    upwards. A stage is one aggregation and one lookup, for any number of classes and providers.
     """
-    rows, measured = measuring(
-        checkpoint,
-        _described(buildings).withColumnRenamed("height", "label").withColumn("split", split_of(F.col("label"))),
-        mean=F.expr("avg(IF(split = 'train', ln(label), NULL))"),
-        median=F.expr("percentile_approx(IF(split = 'train', label, NULL), 0.5)"),
+    described = _described(buildings).selectExpr(
+        "*", "height AS label", "floors IS NOT NULL AS has_floors", "floor(2 * ln(area)) AS area_band"
     )
-    if measured["mean"] is None:
-        predictions = rows.withColumn("predicted", F.lit(DEFAULT_HEIGHT_M))
-    else:
-        rows = inputs = rows.withColumn("target", F.ln("label") - measured["mean"])
-        for group in ("class", "provider"):
-            lift = (F.sum("target") / (F.count("*") + _SHRINKAGE)).alias(f"{group}_lift")
-            lifts = rows.where("split = 'train'").groupBy(group).agg(lift)
-            inputs = same_keys(inputs, lookup_table(lifts), [group], "left")
-        missing = {"floors": 0, "area": 0.0, "elongation": 0.0, "class_lift": 0.0, "provider_lift": 0.0}
-        inputs = VectorAssembler(inputCols=list(missing), outputCol="features").transform(inputs.fillna(missing))
-        forest = RandomForestRegressor(
-            labelCol="target", numTrees=8, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="all", seed=_SEED
-        )
-        predictions = forest.fit(inputs.where("split = 'train'")).transform(inputs)
-        predictions = predictions.withColumn("predicted", F.exp(F.col("prediction") + measured["mean"]))
+    median = F.expr("percentile_approx(IF(split = 'train', label, NULL), 0.5)")
+    rows, measured = measuring(checkpoint, described.withColumn("split", split_of(F.col("label"))), median=median)
+
+    rows = rows.withColumn("fitted", F.lit(0))
+    residual = f"bigint({_UNIT} * ln(label / {DEFAULT_HEIGHT_M}D)) - fitted"
+    for keys in HEIGHT_STAGES:
+        groups = rows.where("split = 'train'").groupBy(keys)
+        corrections = groups.agg(F.expr(f"sum({residual}) div (count(*) + {_DAMPING}) AS correction"))
+        rows = same_keys(rows, lookup_table(corrections), keys, "left")
+        rows = rows.withColumn("fitted", F.col("fitted") + F.zeroifnull("correction")).drop("correction")
+
+    predictions = rows.withColumn("predicted", DEFAULT_HEIGHT_M * F.exp(F.col("fitted") / _UNIT))
     errors = (F.abs(F.col("label") - guess) for guess in (F.col("predicted"), measured["median"] or DEFAULT_HEIGHT_M))
     return judge(predictions, "predicted_height", "mean absolute error", *errors)
 

@@ -46,7 +46,7 @@ def load_tables(
     is all the recovery it takes. With ``iceberg_catalog``, the tables are made in that catalog.
     """
     listed = dataset_list(datasets)
-    database = Database(spark, database_name, iceberg_catalog).ensure()
+    database = Database(spark, database_name, iceberg_catalog).ensure(warehouse_location)
     warehouse = (IcebergWarehouse if iceberg_catalog else Warehouse)(database, warehouse_location)
     for dataset in listed:
         with naming_failures("load", dataset.name):

@@ -11,6 +11,7 @@ from terracut.plans.release.crawl import crawl, raw_table_name
 from terracut.plans.release.load import load_tables
 from terracut.plans.release.publish import DEFAULT_PREFIX, extract_and_publish
 from terracut.plans.release.saved_queries import largest_first
+from terracut.sources.catalog import Database
 from terracut.sources.folders import Location, join
 from terracut.sources.release import read_release
 
@@ -34,8 +35,9 @@ def refresh_region(
     """
     listed, published = dataset_list(datasets), join(destination, prefix)
     extract_and_publish(spark, source, staging, destination, prefix, listed, release, region)
+    database = Database(spark, database_name).ensure(warehouse_location)
     crawl(spark, published, database_name)
-    database = load_tables(spark, published, warehouse_location, database_name, listed)
+    load_tables(spark, published, warehouse_location, database_name, listed)
 
     stages = {
         "source_rows": lambda dataset: read_release(spark, source, release, dataset),

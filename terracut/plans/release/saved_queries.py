@@ -14,10 +14,11 @@ from terracut.model import BUILDINGS, DEFAULT_DATASETS, PLACES, Dataset, Dataset
 from terracut.operators.features import stack, stack_by_theme, tagged
 from terracut.session import concurrently
 from terracut.sources.catalog import Database
-from terracut.sources.folders import Location, unique_name
+from terracut.sources.folders import Location
 from terracut.sources.results import write_result
 from terracut.sources.scratch import scratch_folder
 from terracut.sources.tables import FEATURE_TABLES, read_features, read_table, table_location
+from terracut.sources.warehouse import scratch_database
 
 PREVIEW_ROWS = 100
 
@@ -80,7 +81,7 @@ def table_columns(database: Database, tables: Iterable[str]) -> DataFrame:
 
 def attach(spark: SparkSession, data_dir: Location, datasets: Iterable[Dataset] = DEFAULT_DATASETS) -> Database:
     """A new database whose ``<theme>_<type>`` tables are a data folder's files, where they lie."""
-    database = Database(spark, unique_name("terracut")).ensure()
+    database = scratch_database(spark)
 
     def register(dataset: Dataset) -> None:
         name = FEATURE_TABLES[dataset]

@@ -22,6 +22,8 @@ from terracut.sources.tables import read_table
 # An outline is one value in one row, so a larger block is given as several adjoining parts.
 MAX_FOOTPRINTS_IN_OUTLINE = 5000
 
+_OUTLINE = ["block_id", "part"]
+
 
 def double_tracings(buildings: DataFrame) -> DataFrame:
     """Each pair of buildings whose footprints cover a common point, and whether they share a provider."""
@@ -32,10 +34,33 @@ def double_tracings(buildings: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_footprints(buildings: DataFrame) -> DataFrame:
+    """Equal polygons as one, so that they don't form all their pairs: the least ``id`` and a ``building_count``."""
+    equal = one_per_id(buildings, "geometry").groupBy("geometry")
+    distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("building_count"))
+    return with_summary(distinct).where(f"{IS_POLYGONAL} AND finite").select(distinct.columns)
+
+
+def _needing_overlay(footprints: DataFrame, links: DataFrame) -> DataFrame:
+    """The footprints that meet another or are faulty, with their ``block_id`` and decoded ``shape``."""
+    linked = connected_components(links).toDF("id", "block_id")
+    faulty = ring_faults(footprints).selectExpr("id", "id AS block_id")
+    blocks = linked.union(faulty).groupBy("id").agg(F.min("block_id").alias("block_id"))
+    shape = F.struct("id", "xmin", "ymin", "edges").alias("shape")
+    return outlines(footprints.join(blocks, "id")).select("id", "block_id", "building_count", shape)
+
+
+def _meetings(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member's shape ``a`` with its own and that of each member of its outline that it meets, as ``b``."""
+    ids = stack([links, links.selectExpr("other AS id", "id AS other"), members.selectExpr("id", "id AS other")])
+    others = members.selectExpr(*_OUTLINE, "id AS other", "shape AS b")
+    return ids.join(members.withColumnRenamed("shape", "a"), "id").join(others, [*_OUTLINE, "other"])
+
+
 def _in_parts(members: DataFrame, limit: int) -> DataFrame:
     """Add ``part``: 0, unless a block is so large that it is cut along a space-filling curve."""
     sizes = members.groupBy("block_id").count().where(f"count > {limit}")
-    large, measured = measuring(materialize, sizes, blocks=F.count("*"))
+    large, measured = measuring(checkpoint, sizes, blocks=F.count("*"))
     if not measured["blocks"]:
         return members.withColumn("part", F.lit(0))
     crowded = members.join(large, "block_id", "semi").selectExpr("*", "shape.xmin AS lon", "shape.ymin AS lat")
@@ -56,30 +81,14 @@ def fuse_blocks(buildings: DataFrame, max_footprints: int = MAX_FOOTPRINTS_IN_OU
     which is null if the block has no area. Buildings without a polygon are left out. Most buildings
     stand alone and keep their footprint; only the others go through the overlay.
     """
-    # Equal footprints under several ids are fused first, so that they don't form all their pairs.
-    distinct = one_per_id(buildings, "geometry").groupBy("geometry")
-    distinct = with_summary(distinct.agg(F.min("id").alias("id"), F.count("*").alias("building_count")))
-    footprints = checkpoint(distinct.where(f"{IS_POLYGONAL} AND finite").select("id", "building_count", "geometry"))
+    footprints = checkpoint(_distinct_footprints(buildings))
     links = materialize(meeting_pairs(footprints.select("id", "geometry")).selectExpr("a.id", "b.id AS other"))
+    members = _in_parts(checkpoint(_needing_overlay(footprints, links)), max_footprints)
 
-    involved = stack(
-        [
-            connected_components(links).toDF("id", "block_id"),
-            ring_faults(footprints).selectExpr("id", "id AS block_id"),
-        ]
-    )
-    involved = involved.groupBy("id").agg(F.min("block_id").alias("block_id"))
-    shape = F.struct("id", "xmin", "ymin", "edges").alias("shape")
-    members = checkpoint(outlines(footprints.join(involved, "id")).select("id", "block_id", "building_count", shape))
+    counts = members.groupBy(_OUTLINE).agg(F.sum("building_count").alias("building_count"))
+    fused = counts.join(union_outlines(_meetings(members, links), _OUTLINE), _OUTLINE, "left")
     alone = footprints.join(members, "id", "anti")
-    alone = alone.selectExpr("id AS block_id", "0 AS part", "building_count", "geometry")
-
-    members, outline = _in_parts(members, max_footprints), ["block_id", "part"]
-    meetings = stack([links, links.selectExpr("other AS id", "id AS other"), members.selectExpr("id", "id AS other")])
-    pairs = meetings.join(members.withColumnRenamed("shape", "a"), "id")
-    pairs = pairs.join(members.selectExpr(*outline, "id AS other", "shape AS b"), [*outline, "other"])
-    counts = members.groupBy(outline).agg(F.sum("building_count").alias("building_count"))
-    return stack([alone, counts.join(union_outlines(pairs, outline), outline, "left")])
+    return stack([fused, alone.selectExpr("id AS block_id", "0 AS part", "building_count", "geometry")])
 
 
 def overlapping_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -9,7 +9,7 @@ from terracut.functions.attributes import plausible_confidence, primary_name
 from terracut.functions.names import with_name_key
 from terracut.functions.shapes import IS_LINEAR, with_shape
 from terracut.operators.components import with_component
-from terracut.operators.features import centres, located, stack
+from terracut.operators.features import POSITION_COLUMNS, centres, located, stack, tagged
 from terracut.operators.joins import lookup_table
 from terracut.operators.proximity import Proximity
 from terracut.sources.folders import Location
@@ -33,28 +33,30 @@ def group_listings(places: DataFrame, metres: float = 50) -> DataFrame:
     return grouped.selectExpr("id", "group_id", "group_size", "id = survivor AS is_survivor")
 
 
+def _split_by_density(near: Proximity, min_neighbours: int) -> tuple[DataFrame, DataFrame]:
+    """The core sites and the others. A clique that holds enough places is core without any counting."""
+    full, sparse = (near.sites.where(f"clique_weight {test} {min_neighbours}") for test in (">=", "<"))
+    is_core = (F.sum("other.weight") >= min_neighbours).alias("is_core")
+    counted = checkpoint(near.close_pairs(sparse, near.sites).groupBy(sparse.columns).agg(is_core))
+    return stack([full, counted.where("is_core").drop("is_core")]), counted.where("NOT is_core")
+
+
 def density_clusters(places: DataFrame, metres: float = 100, min_neighbours: int = 5) -> DataFrame:
     """Exact DBSCAN: each located place's ``role`` (core, border or noise) and ``cluster_id``.
 
-    A cluster is named after its smallest core id, and a border place takes the smallest cluster in
-    reach. A clique that holds enough places makes them all core without counting any neighbour.
+    A cluster is named after its smallest core id, and a border place takes the smallest one in reach.
     """
     points = checkpoint(located(places))
     near = Proximity(points, metres)
-    sparse = near.sites.where(f"clique_weight < {min_neighbours}")
-    counted = near.close_pairs(sparse, near.sites).groupBy(sparse.columns)
-    counted = checkpoint(counted.agg((F.sum("other.weight") >= min_neighbours).alias("is_core")))
-    core = stack([near.sites.where(f"clique_weight >= {min_neighbours}"), counted.where("is_core").drop("is_core")])
-
-    core = checkpoint(near.chained(core))
-    core = core.join(lookup_table(core.groupBy("component").agg(F.min("id").alias("cluster_id"))), "component")
-    border = near.close_pairs(counted.where("NOT is_core"), core).groupBy("lon", "lat")
-    border = border.agg(F.min("other.cluster_id").alias("cluster_id"))
-    roles = stack(
-        sites.select("lon", "lat", F.lit(role).alias("role"), "cluster_id")
-        for role, sites in (("core", core), ("border", border))
-    )
-    placed = points.join(lookup_table(roles), ["lon", "lat"], "left")
+    core, others = _split_by_density(near, min_neighbours)
+
+    chained = checkpoint(near.chained(core))
+    names = chained.groupBy("component").agg(F.min("id").alias("cluster_id"))
+    clustered = chained.join(lookup_table(names), "component")
+    in_reach = near.close_pairs(others, clustered).groupBy(POSITION_COLUMNS)
+    border = in_reach.agg(F.min("other.cluster_id").alias("cluster_id"))
+    roles = stack([tagged(clustered.select(border.columns), role="core"), tagged(border, role="border")])
+    placed = points.join(lookup_table(roles), POSITION_COLUMNS, "left")
     return placed.selectExpr("id", "coalesce(role, 'noise') AS role", "cluster_id")
 
 

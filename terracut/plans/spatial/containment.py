@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.attributes import plausible_height, primary_category
-from terracut.operators.features import centres, located, one_per_id, stack
+from terracut.operators.features import POSITION_COLUMNS, centres, located, one_per_id, stack
 from terracut.operators.hierarchy import ancestry
+from terracut.operators.joins import lookup_table
 from terracut.operators.outlines import join_covering
 from terracut.sources.folders import Location
 from terracut.sources.scratch import checkpoint
@@ -15,11 +16,14 @@ from terracut.sources.tables import read_table
 
 
 def link_to_buildings(places: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Each located place with each building whose footprint covers it, or once with none."""
+    """Each located place with each building whose footprint covers it, or once with none.
+
+    A position is looked up once, however many places share it.
+    """
     points = checkpoint(located(places, primary_category()).withColumnRenamed("id", "place_id"))
     footprints = one_per_id(buildings, "class", "geometry").withColumnRenamed("id", "building_id")
-    links = join_covering(points.drop("category"), footprints)
-    return points.join(links, "place_id", "left").select("place_id", "building_id", "category", "class")
+    links = lookup_table(join_covering(points.select(POSITION_COLUMNS).distinct(), footprints))
+    return points.join(links, POSITION_COLUMNS, "left").select("place_id", "building_id", "category", "class")
 
 
 def assign_areas(places: DataFrame, areas: DataFrame) -> DataFrame:

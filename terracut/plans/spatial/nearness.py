@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from terracut.functions import planar
 from terracut.functions.attributes import primary_category
 from terracut.functions.shapes import IS_LINEAR, with_shape
-from terracut.operators.features import centres, located, one_per_id
+from terracut.operators.features import POSITION_COLUMNS, centres, located, one_per_id
 from terracut.operators.grid import CellIndex, along_edge, at_level, level_for, point_box
+from terracut.operators.joins import lookup_table
 from terracut.operators.ordering import first_rows
 from terracut.operators.point_tree import nearest, tally_within
 from terracut.sources.folders import Location
@@ -52,13 +53,16 @@ def near_lines(places: DataFrame, boundaries: DataFrame, degrees: float = 0.001)
     edges = at_level(edges, level_for(f"greatest({span} / {MAX_CELLS_ALONG_EDGE}, {2 * degrees}D)"))
     index = CellIndex(along_edge(edges, "edge", f"{degrees}D"))
 
-    pairs = index.join(located(places), point_box("lon", "lat"))
-    pairs = pairs.withColumn("distance", F.expr(planar.distance_to_edge("edge", "lon", "lat")))
-    return (
-        pairs.where(F.col("distance") <= degrees)
-        .groupBy(F.col("id").alias("place_id"), "boundary_id", "admin_level")
+    points = checkpoint(located(places))
+    close = (
+        index.join(points.select(POSITION_COLUMNS).distinct(), point_box("lon", "lat"))
+        .withColumn("distance", F.expr(planar.distance_to_edge("edge", "lon", "lat")))
+        .where(F.col("distance") <= degrees)
+        .groupBy(*POSITION_COLUMNS, "boundary_id", "admin_level")
         .agg(F.expr("IF(min(distance) < 1e-9, 0D, min(distance)) AS distance_deg"))
     )
+    pairs = points.join(lookup_table(close), POSITION_COLUMNS)
+    return pairs.selectExpr("id AS place_id", "boundary_id", "admin_level", "distance_deg")
 
 
 def nearest_places(spark: SparkSession, data_dir: Location) -> DataFrame:

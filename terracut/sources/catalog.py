@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terracut.sources.folders import Location, qualified
+from terracut.sources.folders import Location, child, qualified
 
 
 def quote(*names: str) -> str:
@@ -17,8 +17,8 @@ def quote(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(spark: SparkSession, location: Location) -> str:
+    return "LOCATION '" + qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Database:
@@ -37,9 +37,10 @@ class Database:
         """A database for helper tables, which would otherwise clutter this one's listing."""
         return Database(self.spark, f"{self.name}__{purpose}", self.catalog)
 
-    def ensure(self) -> Database:
-        """Create the database if it is missing."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.identifier()}")
+    def ensure(self, parent: Location | None = None) -> Database:
+        """Create the database if it is missing, with its folder in ``parent`` or where the catalog puts it."""
+        folder = _location_clause(self.spark, child(parent, self.name)) if parent else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.identifier()} {folder}")
         return self
 
     def tables(self) -> DataFrame:
@@ -61,10 +62,8 @@ class Database:
             layout = f"OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY ({', '.join(map(quote, partition_by))})"
         else:
             layout = "OPTIONS (pathGlobFilter '*.parquet', recursiveFileLookup true)"
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({schema.toDDL()}) USING parquet {layout} "
-            f"LOCATION {_text_literal(qualified(self.spark, location))}"
-        )
+        folder = _location_clause(self.spark, location)
+        self.spark.sql(f"CREATE TABLE {self.identifier(table)} ({schema.toDDL()}) USING parquet {layout} {folder}")
 
     def describe(self, table: str) -> dict:
         """The catalog's entry for a table, with keys such as ``location`` and ``partition_columns``."""

@@ -55,24 +55,24 @@ class Warehouse:
         return child(join(self.location, self.database.name), name)
 
     def _switch(self, name: str, version: str) -> DataFrame:
-        self.database.ensure().define_view(name, f"SELECT * FROM {self._versions.identifier(version)}")
+        self.database.ensure(self.location).define_view(name, f"SELECT * FROM {self._versions.identifier(version)}")
         return self.table(name)
 
     def clear(self, name: str, schema: StructType) -> None:
         """Create the table without rows, or make it so. Nothing is written or removed."""
         no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
-        self.database.ensure().define_view(name, f"{no_rows} LIMIT 0")
+        self.database.ensure(self.location).define_view(name, f"{no_rows} LIMIT 0")
 
     def adopt(self, name: str, location: Location) -> DataFrame:
         """Make Parquet files that lie elsewhere the table's current version, without copying them."""
         version = unique_name(name)
-        self._versions.ensure().register(version, location, self.spark.read.parquet(str(location)).schema)
+        self._versions.ensure(self.location).register(version, location, self.spark.read.parquet(str(location)).schema)
         return self._switch(name, version)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows and schema. A failure leaves it as it was."""
         version = NewFolder(self.spark, self.folder(name), name)
-        backing_table = self._versions.ensure().identifier(version.name)
+        backing_table = self._versions.ensure(self.location).identifier(version.name)
         with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
             rows.write.saveAsTable(backing_table, "parquet", path=version.location, compression=COMPRESSION)
         self._written[name].append(version)
@@ -95,7 +95,7 @@ class IcebergWarehouse(Warehouse):
     """A warehouse in an Iceberg catalog, which replaces tables atomically by itself."""
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        writer = rows.writeTo(self.database.ensure().identifier(name)).using("iceberg")
+        writer = rows.writeTo(self.database.ensure(self.location).identifier(name)).using("iceberg")
         # Iceberg's names for a table's location, file format, file size and codec.
         properties = {
             "location": self.folder(name),
@@ -109,6 +109,11 @@ class IcebergWarehouse(Warehouse):
         return self.table(name)
 
 
+def scratch_database(spark: SparkSession) -> Database:
+    """A new database whose folder is in the shared folder."""
+    return Database(spark, unique_name("terracut")).ensure(scratch_folder(spark, "database"))
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse with a new database, stored in the shared folder."""
     return Warehouse(Database(spark, unique_name("terracut")), scratch_folder(spark, "warehouse"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from terracut.operators.features import stack, tagged
 from terracut.plans.changes.feed import FEED_SCHEMA
+from terracut.session import session_settings
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
 
@@ -82,4 +83,7 @@ def start_change_counts(warehouse: Warehouse, arrivals: Arrivals, name: str = "c
     if not warehouse.database.has_table(name):
         warehouse.clear(name, StructType.fromDDL(COUNTS_SCHEMA))
     new_changes = first_arrivals(arrivals.read(warehouse.spark, FEED_SCHEMA))
-    return arrivals.writer(new_changes).outputMode("update").foreachBatch(store).start()
+    # The first start fixes the number of state stores for good, and each costs files in every batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
+    with session_settings(warehouse.spark, one_per_core):
+        return arrivals.writer(new_changes).outputMode("update").foreachBatch(store).start()

@@ -26,7 +26,7 @@ def start_extract(
     There is no state and no shuffle. The sink's own log of finished batches hides the files of a
     batch that was cut short. A session that has read the table must refresh it to see new rows.
     """
-    spark, database = warehouse.spark, warehouse.database.ensure()
+    spark, database = warehouse.spark, warehouse.database.ensure(warehouse.location)
     rows = stamped(with_dataset(in_region(arrivals.read(spark, schema), region), dataset))
     with session_settings(spark, STANDARD_TIMESTAMPS):
         return arrivals.writer(rows).toTable(

@@ -38,7 +38,7 @@ class LivePlaces:
         release = self._parts.replace(self._release, stamped(untouched))
         self._parts.clear(self._edits, release.schema)
         release, edits = map(self._parts.database.identifier, (self._release, self._edits))
-        self._warehouse.database.ensure().define_view(
+        self._warehouse.database.ensure(self._warehouse.location).define_view(
             self._name,
             f"""
             SELECT * EXCEPT (removed) FROM {release} LEFT ANTI JOIN {edits} USING (id)

@@ -109,7 +109,7 @@ BROKEN = [
 ]
 NAMES = [
     *(None, "", " ", "NULL", "Cafeteria"),
-    *("Café Nord", "CAFÉ  NORD ", "café nord", "l'École-café"),
+    *("Café Nord", "CAFE\N{COMBINING ACUTE ACCENT}  NORD ", "café\N{NO-BREAK SPACE}nord", "l'École-café"),
     *('a "quoted", name\\', "two\nlines\r\n", "\tBank", "bank", "\u041a\u0430\u0444\u0435 2", "cafe2", "\U0001f332"),
 ]
 CATEGORIES = [None, "", "cafe", "cafe", "cafe ", "pharmacy", "Pharmacy", "bank"]

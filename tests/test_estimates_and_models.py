@@ -99,10 +99,11 @@ def test_categories_beat_the_commonest(spark, data_dir):
 
 
 @pytest.mark.parametrize("fit, label, other", [(fit_heights, "height", 500.0), (fit_classes, "class", "shed")])
-def test_held_out_labels_have_no_bearing(spark, awkward_dir, fit, label, other):
+def test_held_out_labels_and_partitioning_have_no_bearing(spark, awkward_dir, fit, label, other):
     buildings = read_table(spark, awkward_dir, "buildings")
     altered = buildings.withColumn(label, F.when(F.col("id").rlike("[012]$"), other).otherwise(F.col(label)))
-    assert_same_rows(fit(altered).predictions.drop("split"), tuples(fit(buildings).predictions.drop("split")))
+    expected = tuples(fit(buildings).predictions.drop("split"))
+    assert_same_rows(fit(altered.repartition(5)).predictions.drop("split"), expected)
 
 
 def test_models_cope_without_train_rows(spark, tmp_path):

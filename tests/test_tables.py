@@ -15,6 +15,7 @@ from terracut.session import small_table
 from terracut.sources.catalog import Database
 from terracut.sources.folders import unique_name
 from terracut.sources.results import write_result
+from terracut.sources.tables import read_table
 from terracut.sources.warehouse import IcebergWarehouse, Warehouse, stamped
 from tests.support import brute_force
 from tests.support.awkward_data import NAMES, NAN
@@ -101,7 +102,7 @@ def test_an_iceberg_table_is_replaced_by_its_catalog(warehouse):
 def test_results_read_back_exactly_and_earlier_ones_are_kept(spark, tmp_path):
     # Made-up text that is deliberately full of what trips CSV readers.
     chance = random.Random(5)
-    tricky = " \t\r\n\",\\#'﻿ aN"
+    tricky = " \t\r\n\",\\#'\N{BOM}\N{LINE SEPARATOR}\x00\x1a\x85aN"
     texts = NAMES + ["".join(chance.choices(tricky, k=chance.randint(1, 5))) for _ in range(2000)]
     moment = datetime(2025, 1, 22, 1, 2, 3, 456789, timezone.utc)
     numbers, blobs = [None, NAN, 0.1, -1e300], [None, b"", b"\xff\n"]
@@ -113,3 +114,8 @@ def test_results_read_back_exactly_and_earlier_ones_are_kept(spark, tmp_path):
     assert_same_rows(earlier.read(), rows)
     assert later.read().count() == 0
     assert names_in(tmp_path / "query-results") == sorted([earlier.name, later.name])
+
+
+def test_nested_results_are_stored_as_json(spark, awkward_dir, tmp_path):
+    places = read_table(spark, awkward_dir, "places")
+    assert_same_rows(write_result(places, tmp_path).read(), tuples(places))
