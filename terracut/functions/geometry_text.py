@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terracut.functions.wkb import COLLECTION, KIND_NAMES, MARKS, MULTIPOINT, POINT, POLYGON, Geometries, offsets_of
+from terracut.functions.runs import join_runs
+from terracut.functions.wkb import COLLECTION, KIND_NAMES, MARKS, MULTIPOINT, POINT, POLYGON, Geometries
 
 
 def _shortest(values: np.ndarray) -> pa.Array:
@@ -21,10 +22,6 @@ def _shortest(values: np.ndarray) -> pa.Array:
     return pc.replace_with_mask(pa.array(values).cast(pa.string()), unusual, respelled)
 
 
-def _join_runs(texts: pa.Array, sizes: np.ndarray, separator: str) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), texts), separator)
-
-
 def _spell_rows(batch: Geometries, path_texts: pa.Array, spell: Callable, wanted: np.ndarray) -> pa.Array:
     paths, bounds = path_texts.to_numpy(zero_copy_only=False).tolist(), batch.first_path.tolist()
     texts = [
@@ -87,8 +84,8 @@ def as_wkt(geometry: Column | str, null_if_unreadable: bool = False) -> Column:
         if not null_if_unreadable and len(unreadable := values.filter(~readable).drop_null()):
             raise ValueError(f"unreadable geometry, beginning {unreadable[0].as_py()[:32].hex()!r}")
         numbers = _shortest(batch.ordinates(batch.width))
-        positions = _join_runs(numbers, np.repeat(batch.width, batch.size), " ")
-        return _spell_rows(batch, _join_runs(positions, batch.size, ", "), _wkt, readable)
+        positions = join_runs(numbers, np.repeat(batch.width, batch.size), " ")
+        return _spell_rows(batch, join_runs(positions, batch.size, ", "), _wkt, readable)
 
     return F.arrow_udf(render_wkt, "string")(geometry)
 
@@ -105,7 +102,7 @@ def as_geojson(geometry: Column | str) -> Column:
         ordinates, row = batch.ordinates(kept), np.repeat(batch.row, batch.size * kept)
         wanted = np.bincount(row, minlength=len(values)) > 0
         wanted[row[~np.isfinite(ordinates)]] = False
-        positions = _join_runs(_shortest(ordinates), np.repeat(kept, batch.size), ",")
-        return _spell_rows(batch, _join_runs(positions, batch.size, "],["), _geojson, wanted)
+        positions = join_runs(_shortest(ordinates), np.repeat(kept, batch.size), ",")
+        return _spell_rows(batch, join_runs(positions, batch.size, "],["), _geojson, wanted)
 
     return F.arrow_udf(render_geojson, "string")(geometry)

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terracut.functions.runs import offsets_of, steps_within
 from terracut.functions.shapes import edge_lists
-from terracut.functions.wkb import LINESTRING, MULTILINESTRING, Geometries, encode_lines, offsets_of, steps_within
+from terracut.functions.wkb import LINESTRING, MULTILINESTRING, Geometries, encode_lines
 
 
 def _chain(edges: np.ndarray) -> list[np.ndarray]:

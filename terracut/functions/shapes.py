@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.columns import with_fields
+from terracut.functions.runs import offsets_of, run_numbers, steps_within
 from terracut.functions.sphere import EARTH_RADIUS_M
 from terracut.functions.wkb import (
     KIND_NAMES,
@@ -21,8 +22,6 @@ from terracut.functions.wkb import (
     POLYGON,
     SHELL,
     Geometries,
-    offsets_of,
-    steps_within,
 )
 
 EDGE_FIELDS = ("x1", "y1", "x2", "y2")
@@ -110,7 +109,7 @@ def _read_measures(values: pa.Array) -> pa.Array:
     triangles = 2 * np.arctan2(a[0] * b[1] - a[1] * b[0], 1 + a[2] + b[2] + (a * b).sum(axis=0))
     arcs = 2 * np.arctan2(np.linalg.norm(a - b, axis=0), np.linalg.norm(a + b, axis=0))
 
-    path = np.repeat(np.arange(len(edge_count)), edge_count)
+    path = run_numbers(edge_count)
     rings = np.abs(np.bincount(path, triangles, len(edge_count))) * np.where(batch.role == SHELL, 1, -1)
     area = np.bincount(batch.row, rings, len(values)) * EARTH_RADIUS_M**2
     length = np.bincount(batch.row[path], arcs, len(values)) * EARTH_RADIUS_M

@@ -1,150 +1,156 @@
-"""The byte layout of a vector tile (Mapbox Vector Tile specification 2.1, a protocol buffer)."""
+"""The bytes of vector tiles (Mapbox Vector Tile specification 2.1), packed a whole column at a time."""
 
 from __future__ import annotations
 
-import json
-import struct
-from collections import defaultdict
-from collections.abc import Iterable
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terracut.functions.runs import join_runs, offsets_of, run_numbers, steps_within
 from terracut.functions.shapes import edge_matrix
-from terracut.functions.wkb import HOLE, LINE, POSITION, SHELL
+from terracut.functions.wkb import LINE, POSITION, SHELL
 
 EXTENT = 4096
 
 # The specification's drawing commands. Its geometry types equal the roles POSITION, LINE and SHELL.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
-# The specification's field numbers for a tile, a layer, a feature and a value.
+# The specification's protocol buffer field numbers for a tile, a layer, a feature and a value.
 _LAYERS = 3
 _NAME, _FEATURES, _KEYS, _VALUES, _EXTENT, _VERSION = 1, 2, 3, 4, 5, 15
 _TAGS, _TYPE, _GEOMETRY = 2, 3, 4
 _STRING, _DOUBLE, _SINT, _BOOL = 1, 3, 6, 7
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    packed = bytearray()
-    for number in numbers:
-        while number > 127:
-            packed.append(number & 127 | 128)
-            number >>= 7
-        packed.append(number)
-    return bytes(packed)
-
-
-def _zigzag(number: int) -> int:
-    return 2 * number if number >= 0 else -2 * number - 1
-
-
-def _field(number: int, content: bytes | int | float) -> bytes:
-    if isinstance(content, bytes):
-        return _varints((number << 3 | 2, len(content))) + content
-    if isinstance(content, float):
-        return struct.pack("<Bd", number << 3 | 1, content)
-    return _varints((number << 3, content))
-
-
-def _strokes(edges: list[list[int]]) -> list[list[tuple[int, int]]]:
-    """Edges as runs of positions, without the steps that have no length in whole tile units."""
-    strokes = []
-    for x1, y1, x2, y2 in edges:
-        if not strokes or strokes[-1][-1] != (x1, y1):
-            strokes.append([(x1, y1)])
-        if (x2, y2) != (x1, y1):
-            strokes[-1].append((x2, y2))
-    return strokes
-
-
-def _drawable(roles: list[int], paths: list[list]) -> tuple[int, list]:
-    """A feature's geometry type and strokes. What is too small to be drawn becomes a point."""
-    drawn, dots, shell_drawn = [], [], False
-    for role, path in zip(roles, paths):
-        for stroke in _strokes(path):
-            dots.append(stroke[:1])
-            if role == LINE and len(stroke) > 1:
-                drawn.append(stroke)
-            elif role >= SHELL:
-                area = sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(stroke, stroke[1:]))
-                shell_drawn = shell_drawn if role == HOLE else area != 0
-                if area and shell_drawn:
-                    drawn.append(stroke[:-1] if (area > 0) == (role == SHELL) else stroke[:0:-1])
-    if drawn:
-        return min(roles[0], SHELL), drawn
-    return POSITION, [dot for dot in dots if 0 <= min(dot[0]) and max(dot[0]) <= EXTENT][:1]
-
-
-def _geometry(roles: list[int], paths: list[list]) -> bytes | None:
-    kind, strokes = _drawable(roles, paths)
-    commands, pen_x, pen_y = [], 0, 0
-    for stroke in strokes:
-        for step, (x, y) in enumerate(stroke):
-            if step < 2:
-                commands.append((len(stroke) - 1) << 3 | _LINE_TO if step else 1 << 3 | _MOVE_TO)
-            commands += _zigzag(x - pen_x), _zigzag(y - pen_y)
-            pen_x, pen_y = x, y
-        if kind == SHELL:
-            commands.append(1 << 3 | _CLOSE_PATH)
-    return _field(_TYPE, kind) + _field(_GEOMETRY, _varints(commands)) if commands else None
+def _varints(numbers: np.ndarray) -> pa.Array:
+    numbers = np.asarray(numbers).astype(np.uint64)
+    sizes = np.searchsorted(np.array([128**n for n in range(1, 10)], np.uint64), numbers, "right") + 1
+    rest = np.repeat(numbers, sizes) >> (7 * steps_within(sizes)).astype(np.uint64)
+    packed = np.where(rest > 127, rest | 128, rest).astype(np.uint8)
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+
 
+def _zigzag(numbers: np.ndarray) -> np.ndarray:
+    return numbers << 1 ^ numbers >> 63
 
-def drawing(roles: str, paths: str, zoom: str, tile_x: str, tile_y: str) -> Column:
-    """A figure's type and commands in a tile; null if nothing of it shows there.
 
-    ``paths`` has the figure's edges on a map that is one unit wide, and ``roles`` what each path is.
-    """
+def _joined(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _by_owner(parts: pa.Array, owner: np.ndarray, owners: int) -> pa.Array:
+    """The parts of each owner, joined. ``owner`` is ascending."""
+    return join_runs(parts, np.bincount(owner, minlength=owners), b"")
+
+
+def _number_field(field: int, numbers: np.ndarray) -> pa.Array:
+    return _joined(bytes([field << 3]), _varints(numbers))
+
+
+def _bytes_field(field: int, contents: pa.Array) -> pa.Array:
+    return _joined(bytes([field << 3 | 2]), _varints(pc.binary_length(contents)), contents.cast(pa.binary()))
+
+
+def _encode_values(values: pa.Array) -> pa.Array:
+    given = values.drop_null()
+    if pa.types.is_floating(values.type):
+        encoded = _joined(bytes([_DOUBLE << 3 | 1]), given.cast(pa.float64()).view(pa.binary(8)).cast(pa.binary()))
+    elif pa.types.is_integer(values.type):
+        encoded = _number_field(_SINT, _zigzag(np.asarray(given, np.int64)))
+    elif pa.types.is_boolean(values.type):
+        encoded = _number_field(_BOOL, given)
+    else:
+        encoded = _bytes_field(_STRING, given.cast(pa.string()))
+    return pc.replace_with_mask(pa.nulls(len(values), pa.binary()), values.is_valid(), encoded)
+
 
-    def draw(role_lists: pa.Array, figures: pa.Array, zooms: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
-        edges, bounds = edge_matrix(figures.flatten())
-        row = np.repeat(figures.value_parent_indices(), np.diff(bounds))
-        in_tile = edges * 2.0 ** zooms.to_numpy()[row, None] - np.column_stack([xs, ys, xs, ys])[row]
-        whole = (in_tile * EXTENT).round().astype(int).tolist()
-        cut = (whole[start:end] for start, end in pairwise(bounds))
-        return pa.array([_geometry(own, [next(cut) for _ in own]) for own in role_lists.to_pylist()], pa.binary())
+def _drawn_edges(edges: np.ndarray, path: np.ndarray, role: np.ndarray, first_path: np.ndarray) -> tuple:
+    """The edges that show and their paths. Shells are turned clockwise on the screen, and holes against that."""
+    x1, y1, x2, y2 = edges.T
+    area = np.bincount(path, x1 * y2 - x2 * y1, len(role))
+    visible = (role == LINE) | ((area != 0) & (area[first_path] != 0))
+    backwards = ((role >= SHELL) & ((area > 0) != (role == SHELL)))[path]
+    order = np.lexsort([np.where(backwards, -1, 1) * np.arange(len(path)), path])
+    order = order[(visible[path] & ((x1 != x2) | (y1 != y2)))[order]]
+    return np.where(backwards[:, None], edges[:, [2, 3, 0, 1]], edges)[order], path[order]
 
-    return F.arrow_udf(draw, "binary")(roles, paths, zoom, tile_x, tile_y)
 
+def _commands(edges: np.ndarray, path: np.ndarray, figure: np.ndarray, ring: np.ndarray, figures: int) -> pa.Array:
+    """Each figure's packed commands. An edge has seven slots: a move, a line and a close, used as needed."""
+    start, end = edges[:, :2], edges[:, 2:]
+    opens = (np.diff(path, prepend=-1) != 0) | (start != np.roll(end, 1, axis=0)).any(axis=1)
+    closes = ring & np.roll(opens, -1)
+    stroke = np.cumsum(opens) - 1
+    pen = np.roll(np.where(closes[:, None], start, end), 1, axis=0) * (np.diff(figure, prepend=-1) == 0)[:, None]
+    once, lines = np.full(len(path), 1 << 3), (np.bincount(stroke)[stroke] - ring) << 3
+    slots = [once | _MOVE_TO, _zigzag(start - pen), lines | _LINE_TO, _zigzag(end - start), once | _CLOSE_PATH]
+    used = np.column_stack([opens, opens, opens, opens, ~closes, ~closes, closes])
+    return _by_owner(_varints(np.column_stack(slots)[used]), np.repeat(figure, used.sum(axis=1)), figures)
 
-def _value(value: object) -> bytes:
-    match value:
-        case str():
-            return _field(_STRING, value.encode())
-        case bool():
-            return _field(_BOOL, value)
-        case int():
-            return _field(_SINT, _zigzag(value))
-        case float():
-            return _field(_DOUBLE, value)
-    return _value(json.dumps(value))
 
+def _draw(roles: pa.Array, figures: pa.Array, zooms: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+    edges, bounds = edge_matrix(figures.flatten())
+    role, owner = roles.flatten().to_numpy(), run_numbers(roles.value_lengths())
+    path, first_path = run_numbers(np.diff(bounds)), offsets_of(roles.value_lengths())[:-1]
+    in_tile = edges * 2.0 ** zooms.to_numpy()[owner[path], None] - np.column_stack([xs, ys, xs, ys])[owner[path]]
+    edges = np.rint(in_tile * EXTENT).astype(np.int64)
 
-def _layer(name: str, features: list[tuple[str, bytes]]) -> bytes:
-    keys, values, fields = {}, {}, [_field(_VERSION, 2), _field(_NAME, name.encode()), _field(_EXTENT, EXTENT)]
-    for properties, geometry in features:
-        tags = []
-        for key, value in json.loads(properties).items():
-            tags += keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))
-        fields.append(_field(_FEATURES, _field(_TAGS, _varints(tags)) + geometry))
-    fields += [_field(_KEYS, key.encode()) for key in keys] + [_field(_VALUES, value) for value in values]
-    return _field(_LAYERS, b"".join(fields))
+    # What has no edge left to draw becomes a point at one of its positions, if that is in the tile.
+    dots = np.full((len(roles), 2), -1)
+    dots[owner[path]] = edges[:, :2]
+    as_point = _joined(bytes([1 << 3 | _MOVE_TO]), *map(_varints, _zigzag(dots).T))
+    edges, path = _drawn_edges(edges, path, role, first_path[owner])
+    drawn = np.bincount(owner[path], minlength=len(roles)) > 0
+    commands = pc.if_else(drawn, _commands(edges, path, owner[path], role[path] >= SHELL, len(roles)), as_point)
+    kind = _number_field(_TYPE, np.where(drawn, role[first_path], POSITION))
+    shows = drawn | ((dots >= 0) & (dots <= EXTENT)).all(axis=1)
+    return pc.if_else(shows, _joined(kind, _bytes_field(_GEOMETRY, commands)), None)
+
+
+def _layer(name: str, keys: Sequence[str], features: pa.Array, tile: np.ndarray, tiles: int) -> pa.Array:
+    """The layer as each tile has it, with every value stored once; nothing for a tile without its features."""
+    values = features.field("properties").flatten().dictionary_encode()
+    feature, key = np.divmod(np.flatnonzero(values.is_valid()), len(keys))
+    known = len(values.dictionary)
+    stored, place = np.unique(tile[feature] * known + values.indices.drop_null().to_numpy(), return_inverse=True)
+    place -= np.searchsorted(stored // known, tile[feature])
+
+    tags = _bytes_field(_TAGS, _by_owner(_joined(_varints(key), _varints(place)), feature, len(features)))
+    header = [_number_field(_VERSION, [2]), _number_field(_EXTENT, [EXTENT])]
+    header += [_bytes_field(_NAME, pa.array([name])), _bytes_field(_KEYS, pa.array(keys))]
+    content = _joined(
+        b"".join(pa.concat_arrays(header).to_pylist()),
+        _by_owner(_bytes_field(_FEATURES, _joined(tags, features.field("drawing"))), tile, tiles),
+        _by_owner(_bytes_field(_VALUES, values.dictionary.take(stored % known)), stored // known, tiles),
+    )
+    return pc.if_else(np.bincount(tile, minlength=tiles) > 0, _bytes_field(_LAYERS, content), b"")
+
+
+def property_value(column: Column | str) -> Column:
+    """A number, flag or text as a tile stores it; null stays null."""
+    return F.arrow_udf(_encode_values, "binary")(column)
+
+
+def drawing(roles: str, paths: str, zoom: str, tile_x: str, tile_y: str) -> Column:
+    """A figure's type and commands in a tile; null if nothing of it shows there.
+
+    ``paths`` has the figure's edges on a map that is one unit wide, and ``roles`` what each path is.
+    """
+    return F.arrow_udf(_draw, "binary")(roles, paths, zoom, tile_x, tile_y)
 
 
-def tile_bytes(features: Column | str) -> Column:
-    """A tile from an array of structs of ``layer``, ``properties`` (a JSON object) and ``drawing``."""
+def tile_bytes(features: Column | str, keys: Mapping[str, Sequence[str]]) -> Column:
+    """A tile from structs of ``layer``, ``drawing`` and ``properties``, the values for that layer's ``keys``."""
 
     def encode(tiles: pa.Array) -> pa.Array:
-        rows = zip(*(field.to_numpy(zero_copy_only=False) for field in tiles.flatten().flatten()))
-        encoded = []
-        for size in tiles.value_lengths().to_pylist():
-            layers = defaultdict(list)
-            for layer, *feature in sorted(next(rows) for _ in range(size)):
-                layers[layer].append(feature)
-            encoded.append(b"".join(_layer(name, members) for name, members in layers.items()))
-        return pa.array(encoded, pa.binary())
+        members, tile = tiles.flatten(), run_numbers(tiles.value_lengths())
+        chosen = {name: np.asarray(pc.equal(members.field("layer"), name)) for name in keys}
+        layers = (_layer(name, keys[name], members.filter(own), tile[own], len(tiles)) for name, own in chosen.items())
+        return _joined(*layers)
 
     return F.arrow_udf(encode, "binary")(features)

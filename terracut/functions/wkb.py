@@ -12,6 +12,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+from terracut.functions.runs import offsets_of, run_numbers, steps_within
+
 # A type code is 1000 * mark + kind. The tuples below are indexed by kind and by mark.
 POINT, LINESTRING, POLYGON, MULTIPOINT, MULTILINESTRING, MULTIPOLYGON, COLLECTION = range(1, 8)
 KIND_NAMES = (
@@ -31,17 +33,6 @@ ORDINATES = (2, 3, 3, 4)
 POSITION, LINE, SHELL, HOLE = range(1, 5)
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these sizes start, followed by their total."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def steps_within(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of consecutive runs of these sizes."""
-    offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-
-
 def _walk(value: bytes, at: int, paths: list) -> tuple[tuple, int]:
     """Append the paths of the geometry at ``at``; return its tree and where it ends."""
     little_endian = value[at]
@@ -135,7 +126,7 @@ class Geometries:
 
     def ordinates(self, kept: np.ndarray) -> np.ndarray:
         """The ordinates of all positions in a row, taking the first ``kept[path]`` of each."""
-        path = np.repeat(np.arange(len(self.size)), self.size)
+        path = run_numbers(self.size)
         position_at = self._start[path] + 8 * self.width[path] * steps_within(self.size)
         at = np.repeat(position_at, kept[path]) + 8 * steps_within(kept[path])
         return self._read("f8", at, np.repeat(self._little, self.size * kept))

@@ -19,7 +19,7 @@ from terracut.sources.tables import read_table
 BUILDING_PROPERTIES = ("height", "num_floors", "class")
 
 
-def json_properties(features: DataFrame, names: Sequence[str]) -> Column:
+def _json_properties(features: DataFrame, names: Sequence[str]) -> Column:
     """A struct of columns, with null for NaN and the infinities, which JSON has no numbers for."""
     fractional = {name for name, data_type in features.dtypes if data_type in ("float", "double")}
     return F.struct(
@@ -29,7 +29,7 @@ def json_properties(features: DataFrame, names: Sequence[str]) -> Column:
 
 def write_geojson(features: DataFrame, properties: Sequence[str], folder: Location, name: str) -> Output:
     """Write ``<folder>/<name>``. Geometry that is missing, empty or unreadable is written as null."""
-    members = F.struct(F.lit("Feature").alias("type"), "id", json_properties(features, properties).alias("properties"))
+    members = F.struct(F.lit("Feature").alias("type"), "id", _json_properties(features, properties).alias("properties"))
     without_brace = F.substr(F.to_json(members, {"ignoreNullFields": "false"}), F.lit(2))
     line = F.concat(F.lit('{"geometry":'), F.coalesce(as_geojson("geometry"), F.lit("null")), F.lit(","), without_brace)
     location = child(folder, name)

@@ -11,21 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions import planar
 from terracut.functions.attributes import plausible_height, primary_category, primary_name
 from terracut.functions.boxes import BOX_FIELDS, in_region, region_sides
 from terracut.functions.shapes import with_shape
-from terracut.functions.tile_format import EXTENT, drawing, tile_bytes
+from terracut.functions.tile_format import EXTENT, drawing, property_value, tile_bytes
 from terracut.functions.tiles import mercator_x, mercator_y
 from terracut.functions.wkb import HOLE, LINE
 from terracut.model import DEFAULT_REGION, Region
-from terracut.operators.features import one_per_id, stack, tagged
+from terracut.operators.features import stack, tagged
 from terracut.operators.grid import along_edge, cell_of, in_cells, point_box
 from terracut.operators.joins import lookup_table
-from terracut.plans.exports.geojson import json_properties
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
 from terracut.sources.scratch import checkpoint, scratch_folder
@@ -56,14 +55,13 @@ def _on_map(box: Sequence[str]) -> list[str]:
     return [mercator_x(west), mercator_y(north), mercator_x(east), mercator_y(south)]
 
 
-def _described(features: DataFrame, layer: str) -> DataFrame:
-    names = [name for name in features.columns if name not in ("geometry", "bbox")]
-    properties = F.to_json(json_properties(features, names)).alias("properties")
-    return tagged(one_per_id(features, "geometry", properties), layer=layer)
+def _described(features: DataFrame, layer: str, keys: Sequence[str]) -> DataFrame:
+    properties = F.array([property_value(key) for key in keys]).alias("properties")
+    return tagged(features.select("id", "geometry", properties), layer=layer)
 
 
 def _figures(features: DataFrame, finest_zoom: int) -> DataFrame:
-    """Each point, line and polygon of the features: its ``roles``, and its ``paths`` on the map."""
+    """Each point, line and polygon of the features: its ``roles``, and its ``paths`` and box on the map."""
     left, top, right, bottom = _on_map(BOX_FIELDS)
     too_large = f"greatest({right} - {left}, {bottom} - {top}) > {MAX_FILLED_TILES / 2**finest_zoom}D"
     as_lines = f"transform(paths, (p, n) -> struct(n AS part, least(p.role, {LINE}) AS role, p.closed, p.edges))"
@@ -71,36 +69,36 @@ def _figures(features: DataFrame, finest_zoom: int) -> DataFrame:
 
     ends = ", ".join(f"{mercator_x(f'e.x{n}')} AS x{n}, {mercator_y(f'e.y{n}')} AS y{n}" for n in (1, 2))
     figures = shapes.withColumn("figure", F.expr(f"explode(filter(paths, p -> p.role != {HOLE}).part)"))
-    return figures.where("size(paths[figure].edges) > 0").selectExpr(
+    projected = figures.where("size(paths[figure].edges) > 0").selectExpr(
         *_FEATURE,
         "figure",
         "filter(paths, p -> p.part = figure).role AS roles",
         f"transform(filter(paths, p -> p.part = figure), p -> transform(p.edges, e -> struct({ends}))) AS paths",
     )
+    sides = (f"array_{side[1:]}(flatten(paths).{side[0]}1 || flatten(paths).{side[0]}2)" for side in BOX_FIELDS)
+    return projected.withColumns(dict(zip(BOX_FIELDS, map(F.expr, sides))))
 
 
-def _lines_by_tile(lines: DataFrame, zooms: Column, frame: Sequence[str]) -> DataFrame:
+def _by_edges(lines: DataFrame, frame: Sequence[str]) -> DataFrame:
     """Each tile gets only the edges that pass through it, so a long line isn't copied to all its tiles."""
     edges = lines.selectExpr("*", f"posexplode({planar.clip('paths[0]', frame)}) AS (number, edge)")
     return (
-        along_edge(edges.select("*", zooms), "edge", _MARGIN)
+        along_edge(edges.drop("paths"), "edge", _MARGIN)
         .groupBy(*_TILE, "cell_width", *_FEATURE, "figure", "roles")
         .agg(F.expr("sort_array(collect_list(struct(number, edge))).edge AS edges"))
         .withColumn("paths", F.array(F.expr(planar.clip("edges", _BUFFERED_TILE))))
     )
 
 
-def _others_by_tile(figures: DataFrame, zooms: Column) -> DataFrame:
-    """Points and polygons go to each tile that their box reaches, and are cut if they stick out of it."""
-    sides = [f"array_{pick}(flatten(paths).{axis}1)" for pick in ("min", "max") for axis in "xy"]
-    boxed = figures.withColumns(dict(zip(BOX_FIELDS, map(F.expr, sides)))).select("*", zooms)
-    placed = in_cells(boxed, [f"{side} {sign} {_MARGIN}" for side, sign in zip(BOX_FIELDS, "--++")])
-    confined = f"transform(paths, ring -> {planar.confine('ring', _BUFFERED_TILE)})"
+def _by_box(figures: DataFrame) -> DataFrame:
+    """A figure goes to each tile that its box reaches, and is cut if it sticks out of it."""
+    placed = in_cells(figures, [f"{side} {sign} {_MARGIN}" for side, sign in zip(BOX_FIELDS, "--++")])
+    cut = f"IF(roles[0] = {LINE}, {planar.clip('path', _BUFFERED_TILE)}, {planar.confine('path', _BUFFERED_TILE)})"
     fits = planar.box_within(BOX_FIELDS, _BUFFERED_TILE)
-    return placed.withColumn("paths", F.expr(f"IF({fits}, paths, {confined})"))
+    return placed.withColumn("paths", F.expr(f"IF({fits}, paths, transform(paths, path -> {cut}))"))
 
 
-def _gather(drawn: DataFrame, max_features: int) -> DataFrame:
+def _gather(drawn: DataFrame, keys: Mapping[str, Sequence[str]], max_features: int) -> DataFrame:
     """Make tiles of drawn features. A crowded tile's features are dealt out over parts by their hash."""
     crowded = drawn.groupBy(_TILE).agg(F.ceil(F.count("*") / max_features).alias("parts")).where("parts > 1")
     return (
@@ -113,7 +111,7 @@ def _gather(drawn: DataFrame, max_features: int) -> DataFrame:
             F.col("cell_y").cast("int").alias("tile_y"),
             "part",
             F.size("features").alias("feature_count"),
-            tile_bytes("features").alias("tile"),
+            tile_bytes(F.sort_array("features"), keys).alias("tile"),
         )
     )
 
@@ -131,17 +129,18 @@ def vector_tiles(
     west, south, east, north = region_sides(region)
     frame = _on_map(["-180D", south, "180D", north] if region.crosses_antimeridian else [west, south, east, north])
     grids = ", ".join(f"struct({zoom} AS zoom, {2.0**-zoom!r}D AS cell_width)" for zoom in zooms)
-    each_zoom = F.expr(f"inline(array({grids}))")
 
-    features = stack(_described(in_region(rows, region), layer) for layer, rows in layers.items())
-    figures = checkpoint(_figures(features, max(zooms)))
-    lines, others = (figures.where(f"roles[0] {test} {LINE}") for test in ("=", "!="))
-    by_tile = stack([_lines_by_tile(lines, each_zoom, frame), _others_by_tile(others, each_zoom)])
+    keys = {layer: rows.drop("geometry", "bbox").columns for layer, rows in layers.items()}
+    features = stack(_described(in_region(rows, region), layer, keys[layer]) for layer, rows in layers.items())
+    figures = checkpoint(_figures(features.dropDuplicates(["layer", "id"]), max(zooms)))
+    zoomed = figures.selectExpr("*", f"inline(array({grids}))")
+    long_line = F.expr(f"roles[0] = {LINE} AND greatest(xmax - xmin, ymax - ymin) > cell_width")
+    by_tile = stack([_by_edges(zoomed.where(long_line), frame), _by_box(zoomed.where(~long_line))])
 
     in_frame = planar.boxes_meet(point_box("cell_x", "cell_y"), [cell_of(side) for side in frame])
     framed = by_tile.where(f"{in_frame} AND greatest(cell_x, cell_y) * cell_width < 1")
     drawn = checkpoint(framed.select(*_TILE, *_FEATURE, drawing("roles", "paths", *_TILE).alias("drawing")))
-    return _gather(drawn.where("drawing IS NOT NULL"), max_features)
+    return _gather(drawn.where("drawing IS NOT NULL"), keys, max_features)
 
 
 def export_vector_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:

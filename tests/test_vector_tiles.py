@@ -4,6 +4,7 @@ import math
 import struct
 from collections import defaultdict
 from io import BytesIO
+from itertools import pairwise
 
 from terracut.model import Region
 from terracut.plans.exports.vector_tiles import export_vector_tiles, vector_tiles
@@ -14,6 +15,7 @@ from tests.support.geometry import parse, planar_area, rectangle, wkb
 
 WORLD = Region(-180, -90, 180, 90)
 POINT, LINE, POLYGON = 1, 2, 3
+MOVE, DRAW, CLOSE = 1, 2, 7
 
 
 def varint(stream):
@@ -39,13 +41,18 @@ def signed(number):
     return (number >> 1) ^ -(number & 1)
 
 
-def strokes(content):
-    numbers, drawn, x, y = packed(content), [], 0, 0
+def strokes(kind, content):
+    """The positions of each stroke, after checking the commands against the grammar of the geometry type."""
+    numbers, commands, drawn, x, y = packed(content), [], [], 0, 0
     for repeats, command in (divmod(number, 8) for number in numbers):
-        drawn += [[]] if command == 1 else []
-        for _ in range(0 if command == 7 else repeats):
+        commands.append(command)
+        drawn += [[]] if command == MOVE else []
+        for _ in range(0 if command == CLOSE else repeats):
             x, y = x + signed(next(numbers)), y + signed(next(numbers))
             drawn[-1].append((x, y))
+    assert commands == [MOVE, DRAW, CLOSE][:kind] * len(drawn)
+    assert all(len(stroke) >= kind and all(a != b for a, b in pairwise(stroke)) for stroke in drawn)
+    assert kind != POLYGON or planar_area(drawn[0]) > 0
     return drawn
 
 
@@ -58,7 +65,7 @@ def features(tile):
         for member in map(message, layer[2]):
             tags = list(packed(member[2][0]))
             properties = {layer[3][key].decode(): values[value] for key, value in zip(tags[::2], tags[1::2])}
-            yield layer[1][0].decode(), properties, member[3][0], strokes(member[4][0])
+            yield layer[1][0].decode(), properties, member[3][0], strokes(member[3][0], member[4][0])
 
 
 def tiles_of(spark, tmp_path, buildings, zoom, **options):
