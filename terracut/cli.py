@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terracut.model import DEFAULT_RELEASE, Dataset, DatasetError, Datasets, Region, dataset_list
 from terracut.operators.features import stack
-from terracut.plans.named import named_queries
+from terracut.plans.named import NamedQuery, named_queries
 from terracut.plans.release.crawl import crawl
 from terracut.plans.release.extract import count_in_region, extract_all
 from terracut.plans.release.load import load_tables
@@ -46,9 +46,20 @@ def run_saved_query(spark: SparkSession, saved: str, database_name: str, iceberg
     return SAVED_QUERIES[saved](Database(spark, database_name, iceberg_catalog))
 
 
-def run_named_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+def run_named_query(spark: SparkSession, query: str, data_dir: str, **options) -> DataFrame:
     """Run a named query on a data folder."""
-    return named_queries()[query](spark, data_dir)
+    function = named_queries()[query]
+    if unknown := sorted(options.keys() - set(_options_of(function))):
+        raise ValueError(f"{query} takes no {', '.join(map(_flag, unknown))}")
+    return function(spark, data_dir, **options)
+
+
+def _options_of(query: NamedQuery) -> list[str]:
+    return list(inspect.signature(query).parameters)[2:]
+
+
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
 
 
 def _explained(parse: Callable[[str], object]) -> Callable[[str], object]:
@@ -91,6 +102,10 @@ ARGUMENTS = {
     "--prefix": {"help": f"the folder below the destination; default: {DEFAULT_PREFIX}"},
     "--drop-repeats": {"action": "store_true", "help": "keep one row for each id"},
     "--iceberg-catalog": {"help": "use the tables of this Iceberg catalog"},
+    "--output": {"help": "the folder for what the query writes; default: scratch space"},
+    "--word": {"help": "the word to search for"},
+    "--category": {"help": "the category of place to look for"},
+    "--country-code": {"help": "the country to extract"},
     "--results": {"help": f"store the whole result as CSV below this folder instead of showing {SHOWN_ROWS} rows"},
 }
 SELECTION = "--release --region --dataset"
@@ -103,12 +118,12 @@ COMMANDS = {
     "load": (load_tables, "source warehouse_location database_name --dataset --drop-repeats --iceberg-catalog"),
     "refresh": (refresh_region, f"source staging destination warehouse_location database_name --prefix {SELECTION}"),
     "saved": (run_saved_query, "saved database_name --iceberg-catalog --results"),
-    "query": (run_named_query, "query data_dir --results"),
+    "query": (run_named_query, "query data_dir --region --output --word --category --country-code --results"),
 }
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def build_parser() -> ArgumentParser:
@@ -143,7 +158,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = {name: value for name, value in vars(build_parser().parse_args(argv)).items() if value is not None}
     command, results = given.pop("command"), given.pop("results", None)
     if command == "queries":
-        _report([f"{name}: {_summary(query)}" for name, query in sorted(named_queries().items())])
+        for name, query in sorted(named_queries().items()):
+            print(f"{name}: {_summary(query)}", *(f"[{_flag(option)}]" for option in _options_of(query)))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,6 +1,7 @@
 """The jobs and reports.
 
 Each module has functions on DataFrames or locations, to be composed in other jobs, and *named
-queries* of ``(spark, data_dir)`` that run them on a data folder with the default settings. A
+queries* of ``(spark, data_dir)`` that run them on a data folder. Some take a ``region`` or other
+keywords, and those that write take an ``output`` folder, without which they use scratch space. A
 ``.sql`` file beside a module states a query's result independently, in DuckDB's dialect.
 """

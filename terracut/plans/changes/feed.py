@@ -15,7 +15,7 @@ from terracut.operators.features import stack
 from terracut.operators.ordering import with_adjacent
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table, table_location
-from terracut.sources.warehouse import Warehouse, scratch_warehouse, stamped
+from terracut.sources.warehouse import Warehouse, new_warehouse, stamped
 
 FEED_SCHEMA = """
     change_id bigint, place_id string, change_type string, changed_at timestamp, received_at timestamp,
@@ -94,17 +94,17 @@ def as_of(history: DataFrame, moment: Column) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & ~F.coalesce(F.col("valid_to") <= moment, F.lit(False)))
 
 
-def apply_changes(spark: SparkSession, data_dir: Location) -> DataFrame:
+def apply_changes(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Bring the places table up to date from the feed, and list it."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     warehouse.adopt(PLACES.name, table_location(data_dir, "places"))
     table = apply_feed(warehouse, PLACES.name, read_table(spark, data_dir, "place_changes"))
     geometry = F.hex("geometry").alias("geometry_hex")
     return table.select("id", primary_name(), primary_category(), "confidence", geometry, "change_id")
 
 
-def place_history(spark: SparkSession, data_dir: Location) -> DataFrame:
+def place_history(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Store the history of the edited places, so that their state can be looked up as of any time."""
     changes = read_table(spark, data_dir, "place_changes")
-    history = scratch_warehouse(spark).replace(f"{PLACES.name}_history", versions(changes))
+    history = new_warehouse(spark, output).replace(f"{PLACES.name}_history", versions(changes))
     return history.select("change_id", "place_id", "valid_from", "valid_to", "place_name", "category", "confidence")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.boxes import in_region
-from terracut.model import DEFAULT_RELEASE, PLACES, PRIOR_RELEASE, release_time
+from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, PLACES, PRIOR_RELEASE, Region, release_time
 from terracut.operators.features import centres, one_per_id, stack, tagged
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table
-from terracut.sources.warehouse import INGESTED_AT, Warehouse, scratch_warehouse, stamped
+from terracut.sources.warehouse import INGESTED_AT, Warehouse, new_warehouse, stamped
 
 # The values whose change makes a place count as changed.
 PLACE_VALUES = {
@@ -83,10 +83,12 @@ def release_coverage_change(spark: SparkSession, data_dir: Location) -> DataFram
     return coverage_change(read_table(spark, data_dir, "places_prior"), read_table(spark, data_dir, "places"))
 
 
-def merge_release(spark: SparkSession, data_dir: Location) -> DataFrame:
+def merge_release(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Load the region's places from the prior release, then merge the new release in."""
-    warehouse = scratch_warehouse(spark)
-    prior, current = (in_region(read_table(spark, data_dir, name)) for name in ("places_prior", "places"))
+    warehouse = new_warehouse(spark, output)
+    prior, current = (in_region(read_table(spark, data_dir, name), region) for name in ("places_prior", "places"))
     warehouse.replace(PLACES.name, stamped(one_per_id(prior), release_time(PRIOR_RELEASE)))
     table = merge_into(warehouse, PLACES.name, current, release_time(DEFAULT_RELEASE))
     return table.select("id", primary_name(), primary_category(), "confidence", F.col(INGESTED_AT).alias("ingested_at"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terracut.functions.boxes import in_region
 from terracut.functions.columns import with_fields
 from terracut.functions.geometry_text import as_geojson
-from terracut.model import BUILDINGS
+from terracut.model import BUILDINGS, DEFAULT_REGION, Region
 from terracut.sources.folders import Location, child
 from terracut.sources.parquet import Output
 from terracut.sources.scratch import scratch_folder
@@ -37,10 +37,12 @@ def write_geojson(features: DataFrame, properties: Sequence[str], folder: Locati
     return Output(name, location, lambda: features.sparkSession.read.text(location).toDF("feature"))
 
 
-def export_geojson(spark: SparkSession, data_dir: Location) -> DataFrame:
+def export_geojson(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Export the region's buildings, and return each line with the values that it reads back as."""
-    buildings = in_region(read_table(spark, data_dir, "buildings"))
-    folder = scratch_folder(spark, "exports")
+    buildings = in_region(read_table(spark, data_dir, "buildings"), region)
+    folder = output or scratch_folder(spark, "exports")
     lines = write_geojson(buildings, BUILDING_PROPERTIES, folder, f"{BUILDINGS.name}.geojsonl").read()
     properties = buildings.select(*BUILDING_PROPERTIES).schema.simpleString()
     return with_fields(lines, F.from_json("feature", f"id string, geometry string, properties {properties}")).select(

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS, box_sides, extent, in_region, with_centre
 from terracut.functions.tiles import with_curve_position, with_tile
-from terracut.model import BUILDINGS, Region
+from terracut.model import BUILDINGS, DEFAULT_REGION, Region
 from terracut.sources.folders import Location, join
 from terracut.sources.parquet import write_parquet
 from terracut.sources.scratch import scratch_folder
 from terracut.sources.tables import read_table, table_location
-from terracut.sources.warehouse import Warehouse, scratch_warehouse
+from terracut.sources.warehouse import Warehouse, new_warehouse
 
 TILE = ["tile_x", "tile_y"]
 TILES_FOLDER, INDEX_FOLDER = "tiles", "index"
@@ -52,14 +52,17 @@ def recluster(warehouse: Warehouse, name: str, files: int) -> DataFrame:
     return warehouse.replace(name, in_order.select(table.columns))
 
 
-def write_tiled_extract(spark: SparkSession, data_dir: Location) -> DataFrame:
+def write_tiled_extract(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Write the region's buildings by map tile, and return the index of the tiles."""
-    return write_tiles(in_region(read_table(spark, data_dir, "buildings")), scratch_folder(spark, "tiled"))
+    buildings = in_region(read_table(spark, data_dir, "buildings"), region)
+    return write_tiles(buildings, output or scratch_folder(spark, "tiled"))
 
 
-def cluster_table(spark: SparkSession, data_dir: Location) -> DataFrame:
+def cluster_table(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Rewrite the buildings as a table of sixteen files of nearby features, and tell which file holds each."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     warehouse.adopt(BUILDINGS.name, table_location(data_dir, "buildings"))
     table = recluster(warehouse, BUILDINGS.name, DEFAULT_CLUSTER_FILES)
     task_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1)

@@ -45,16 +45,18 @@ def simplify_lines(boundaries: DataFrame, tolerance_deg: float = 0.001) -> DataF
     return with_true_box(one_per_id(lines.withColumn("geometry", F.col("simplified")).drop("simplified")))
 
 
-def clip_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
+def clip_boundaries(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Write the boundaries cut at the region's edges, and report what each keeps."""
-    clipped = clip_lines(read_table(spark, data_dir, "boundaries"))
-    stored = write_parquet(clipped, scratch_folder(spark, "clipped"), BOUNDARIES.file_name).read()
+    clipped = clip_lines(read_table(spark, data_dir, "boundaries"), region)
+    stored = write_parquet(clipped, output or scratch_folder(spark, "clipped"), BOUNDARIES.file_name).read()
     return stored.select("id", "length_deg", "kept_deg", "bbox.*")
 
 
-def simplify_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
+def simplify_boundaries(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Write the boundaries thinned out for small-scale maps, and report what each keeps."""
     thinned = simplify_lines(read_table(spark, data_dir, "boundaries"))
-    stored = write_parquet(thinned, scratch_folder(spark, "simplified"), BOUNDARIES.file_name).read()
+    stored = write_parquet(thinned, output or scratch_folder(spark, "simplified"), BOUNDARIES.file_name).read()
     length = f"{planar.length('flatten(paths.edges)')} AS length_deg"
     return with_shape(stored).selectExpr("id", "positions_before", "positions AS positions_after", length)

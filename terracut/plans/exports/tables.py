@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.boxes import in_region
 from terracut.functions.points import with_point
+from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import geometry_bytes, stack_by_theme
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
@@ -30,14 +31,16 @@ def flat_places(places: DataFrame, language: str = "fr") -> DataFrame:
     )
 
 
-def flatten_places(spark: SparkSession, data_dir: Location) -> DataFrame:
+def flatten_places(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Write the places as a flat table with French names, and return it."""
     flat = flat_places(read_table(spark, data_dir, "places"))
-    return write_parquet(flat, scratch_folder(spark, "exports"), "places_flat.parquet").read()
+    return write_parquet(flat, output or scratch_folder(spark, "exports"), "places_flat.parquet").read()
 
 
-def union_features(spark: SparkSession, data_dir: Location) -> DataFrame:
+def union_features(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Write the region's features as one table with the columns of all themes, and list them."""
-    features = stack_by_theme(read_features(spark, data_dir), in_region)
-    table = write_parquet(features, scratch_folder(spark, "exports"), "features.parquet").read()
+    features = stack_by_theme(read_features(spark, data_dir), lambda rows: in_region(rows, region))
+    table = write_parquet(features, output or scratch_folder(spark, "exports"), "features.parquet").read()
     return table.select("theme", "id", geometry_bytes(), primary_name(), "height", "admin_level")

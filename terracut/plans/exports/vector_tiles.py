@@ -143,7 +143,9 @@ def vector_tiles(
     return _gather(drawn.where("drawing IS NOT NULL"), keys, max_features)
 
 
-def export_vector_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:
+def export_vector_tiles(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """Write the region's places, buildings and boundaries as a table of tiles for zooms 10 to 14."""
     places, buildings, boundaries = read_features(spark, data_dir).values()
     shared = ["id", "geometry", "bbox"]
@@ -152,4 +154,5 @@ def export_vector_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:
         "buildings": buildings.select(*shared, "class", plausible_height().alias("height")),
         "boundaries": boundaries.select(*shared, "admin_level", "maritime"),
     }
-    return write_parquet(vector_tiles(layers), scratch_folder(spark, "exports"), "vector_tiles.parquet").read()
+    tiles = vector_tiles(layers, region=region)
+    return write_parquet(tiles, output or scratch_folder(spark, "exports"), "vector_tiles.parquet").read()

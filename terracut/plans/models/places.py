@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.boxes import in_region
 from terracut.functions.names import folded_words
+from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import located, one_per_id
 from terracut.plans.models.holdout import Fit, fit_classifier
 from terracut.sources.folders import Location
@@ -53,6 +54,6 @@ def predict_place_category(spark: SparkSession, data_dir: Location) -> DataFrame
     return fit_categories(read_table(spark, data_dir, "places")).predictions
 
 
-def place_hubs(spark: SparkSession, data_dir: Location) -> DataFrame:
+def place_hubs(spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION) -> DataFrame:
     """The region's places divided among twenty hubs, as service territories."""
-    return assign_hubs(in_region(read_table(spark, data_dir, "places")))
+    return assign_hubs(in_region(read_table(spark, data_dir, "places"), region))

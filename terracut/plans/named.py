@@ -7,12 +7,11 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from terracut import plans
-from terracut.sources.folders import Location
 
-NamedQuery = Callable[[SparkSession, Location], DataFrame]
+NamedQuery = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, NamedQuery]:
@@ -23,5 +22,5 @@ def named_queries() -> dict[str, NamedQuery]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -16,7 +16,7 @@ from terracut.operators.overlay import union_outlines
 from terracut.sources.folders import Location
 from terracut.sources.scratch import materialize
 from terracut.sources.tables import read_table
-from terracut.sources.warehouse import scratch_warehouse, stamped
+from terracut.sources.warehouse import new_warehouse, stamped
 
 FAULTS = ("unclosed", "degenerate", "crossing", "stray_hole")
 
@@ -84,8 +84,8 @@ def check_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:
     return ring_faults(read_table(spark, data_dir, "buildings")).drop("geometry")
 
 
-def repair_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:
+def repair_footprints(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Reload the buildings with valid footprints, and list them with what was done to each."""
     repaired = with_valid_footprints(read_table(spark, data_dir, "buildings"))
-    table = scratch_warehouse(spark).replace(BUILDINGS.name, stamped(repaired))
+    table = new_warehouse(spark, output).replace(BUILDINGS.name, stamped(repaired))
     return table.select("id", "repair", as_wkt("geometry", null_if_unreadable=True).alias("wkt_geom"))

@@ -62,7 +62,7 @@ def count_in_region(
     return tagged(features.agg(F.count("*").alias("cnt")), theme=dataset.theme, type=dataset.type)
 
 
-def estimate_region_count(spark: SparkSession, data_dir: Location) -> DataFrame:
+def estimate_region_count(spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION) -> DataFrame:
     """How large each theme's extract will be, for planning before it is run.
 
     Only the four box columns of the row groups that reach the region are read. A sample of rows
@@ -70,5 +70,5 @@ def estimate_region_count(spark: SparkSession, data_dir: Location) -> DataFrame:
     cheapest trustworthy estimate is the count itself.
     """
     return stack_by_theme(
-        read_features(spark, data_dir), lambda features: in_region(features).agg(F.count("*").alias("estimate"))
+        read_features(spark, data_dir), lambda rows: in_region(rows, region).agg(F.count("*").alias("estimate"))
     )

@@ -38,8 +38,10 @@ def extract_in_present_schema(
     return write_parquet(with_dataset(converted, dataset), output, dataset.file_name)
 
 
-def extract_legacy_release(spark: SparkSession, data_dir: Location) -> DataFrame:
+def extract_legacy_release(
+    spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION, output: Location | None = None
+) -> DataFrame:
     """The region's buildings from an early release, as written in the present schema."""
     buildings = read_table(spark, data_dir, "buildings_legacy")
-    extract = extract_in_present_schema(buildings, scratch_folder(spark, "extracts"), BUILDINGS)
+    extract = extract_in_present_schema(buildings, output or scratch_folder(spark, "extracts"), BUILDINGS, region)
     return extract.read().select("id", "bbox.*", "height", "num_floors", "class", "update_time")

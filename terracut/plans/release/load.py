@@ -15,7 +15,7 @@ from terracut.sources.folders import Location, join, size_in_bytes
 from terracut.sources.parquet import in_target_files
 from terracut.sources.release import read_extract
 from terracut.sources.tables import read_features
-from terracut.sources.warehouse import IcebergWarehouse, Warehouse, scratch_warehouse, stamped
+from terracut.sources.warehouse import IcebergWarehouse, Warehouse, new_warehouse, stamped
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,10 @@ def load_tables(
     return database
 
 
-def load_without_repeats(spark: SparkSession, data_dir: Location) -> DataFrame:
+def load_without_repeats(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Load each feature once, and list the loaded features with the number of times each was delivered."""
     tables = {dataset: stamped(without_repeats(rows)) for dataset, rows in read_features(spark, data_dir).items()}
     return stack_by_theme(
-        scratch_warehouse(spark).replace_datasets(tables),
+        new_warehouse(spark, output).replace_datasets(tables),
         lambda table: table.select("id", F.col(COPIES).alias("copies"), geometry_bytes()),
     )

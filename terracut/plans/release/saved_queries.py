@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.columns import with_fields
 from terracut.functions.geometry_text import as_wkt
-from terracut.model import BUILDINGS, DEFAULT_DATASETS, PLACES, Dataset, Datasets, dataset_list
+from terracut.model import BUILDINGS, PLACES, Datasets, dataset_list
 from terracut.operators.features import stack, stack_by_theme, tagged
-from terracut.session import concurrently
 from terracut.sources.catalog import Database
 from terracut.sources.folders import Location
 from terracut.sources.results import write_result
 from terracut.sources.scratch import scratch_folder
-from terracut.sources.tables import FEATURE_TABLES, read_features, read_table, table_location
-from terracut.sources.warehouse import scratch_database
+from terracut.sources.tables import attach, read_features, read_table
 
 PREVIEW_ROWS = 100
 
@@ -79,18 +77,6 @@ def table_columns(database: Database, tables: Iterable[str]) -> DataFrame:
     return stack(map(describe, tables))
 
 
-def attach(spark: SparkSession, data_dir: Location, datasets: Iterable[Dataset] = DEFAULT_DATASETS) -> Database:
-    """A new database whose ``<theme>_<type>`` tables are a data folder's files, where they lie."""
-    database = scratch_database(spark)
-
-    def register(dataset: Dataset) -> None:
-        name = FEATURE_TABLES[dataset]
-        database.register(dataset.name, table_location(data_dir, name), read_table(spark, data_dir, name).schema)
-
-    concurrently(spark, register, datasets)
-    return database
-
-
 def preview_places(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The first hundred places by id, with geometry as text."""
     return places_preview(attach(spark, data_dir, [PLACES]))
@@ -111,7 +97,7 @@ def render_geometry(spark: SparkSession, data_dir: Location) -> DataFrame:
     return stack_by_theme(read_features(spark, data_dir), lambda features: features.select("id", wkt_geom()))
 
 
-def save_result(spark: SparkSession, data_dir: Location) -> DataFrame:
+def save_result(spark: SparkSession, data_dir: Location, *, output: Location | None = None) -> DataFrame:
     """Store every place's name, category and confidence as CSV, and return them as they read back."""
     result = read_table(spark, data_dir, "places").select("id", primary_name(), primary_category(), "confidence")
-    return write_result(result, scratch_folder(spark, "results"), "places").read()
+    return write_result(result, output or scratch_folder(spark, "results"), "places").read()

@@ -9,12 +9,12 @@ from terracut.functions.attributes import primary_category, primary_name
 from terracut.functions.boxes import in_region
 from terracut.model import BOUNDARIES, BUILDINGS, DEFAULT_RELEASE, release_time
 from terracut.operators.features import geometry_bytes, stack_by_theme, tagged
-from terracut.plans.release.saved_queries import PREVIEW_ROWS, attach, row_count, theme_counts
+from terracut.plans.release.saved_queries import PREVIEW_ROWS, row_count, theme_counts
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
 from terracut.sources.release import read_extract, with_dataset
 from terracut.sources.scratch import scratch_folder
-from terracut.sources.tables import read_features, read_table
+from terracut.sources.tables import attach, read_features, read_table
 from terracut.sources.warehouse import INGESTED_AT, stamped
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from terracut.functions.attributes import plausible_floors, plausible_height
 from terracut.functions.boxes import in_region
 from terracut.functions.shapes import with_measures
+from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import one_per_id
 from terracut.operators.joins import lookup_table, same_keys
 from terracut.operators.ordering import middle_values, number_rows, with_total_before
@@ -84,9 +85,9 @@ def footprint_sizes(buildings: DataFrame) -> DataFrame:
     return one_per_id(with_measures(buildings), "area_m2", "perimeter_m", floor_area)
 
 
-def buildings_by_class(spark: SparkSession, data_dir: Location) -> DataFrame:
+def buildings_by_class(spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION) -> DataFrame:
     """The region's building stock by class."""
-    return summarize_classes(in_region(read_table(spark, data_dir, "buildings")))
+    return summarize_classes(in_region(read_table(spark, data_dir, "buildings"), region))
 
 
 def rank_buildings_by_height(spark: SparkSession, data_dir: Location) -> DataFrame:

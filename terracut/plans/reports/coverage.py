@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terracut.functions.boxes import in_region
 from terracut.functions.shapes import with_measures
 from terracut.functions.tiles import with_tile
-from terracut.model import BUILDINGS, PLACES
+from terracut.model import BUILDINGS, DEFAULT_REGION, PLACES, Region
 from terracut.operators.features import centres, one_per_id, stack, stack_by_theme
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table
@@ -54,9 +54,9 @@ def count_per_tile(layers: dict[str, DataFrame], max_zoom: int = 14) -> DataFram
     return pyramid.groupBy("zoom", *tile).agg(*totals)
 
 
-def boundary_length_by_level(spark: SparkSession, data_dir: Location) -> DataFrame:
+def boundary_length_by_level(spark: SparkSession, data_dir: Location, *, region: Region = DEFAULT_REGION) -> DataFrame:
     """The length of the region's boundaries by administrative level."""
-    return total_lengths(in_region(read_table(spark, data_dir, "boundaries")))
+    return total_lengths(in_region(read_table(spark, data_dir, "boundaries"), region))
 
 
 def source_attribution(spark: SparkSession, data_dir: Location) -> DataFrame:

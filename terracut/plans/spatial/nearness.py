@@ -70,9 +70,9 @@ def nearest_places(spark: SparkSession, data_dir: Location) -> DataFrame:
     return nearest_competitors(read_table(spark, data_dir, "places"))
 
 
-def nearest_pharmacy(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The nearest pharmacy to every building, as a measure of access to the service."""
-    return nearest_service(read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "places"), "pharmacy")
+def nearest_pharmacy(spark: SparkSession, data_dir: Location, *, category: str = "pharmacy") -> DataFrame:
+    """The nearest pharmacy, or place of another category, to every building: a measure of access."""
+    return nearest_service(read_table(spark, data_dir, "buildings"), read_table(spark, data_dir, "places"), category)
 
 
 def places_around_buildings(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from terracut.model import BOUNDARIES, BUILDINGS, PLACES, Dataset
+from terracut.model import BOUNDARIES, BUILDINGS, DEFAULT_DATASETS, PLACES, Dataset
 from terracut.session import concurrently
+from terracut.sources.catalog import Database
 from terracut.sources.folders import Location, join
+from terracut.sources.warehouse import scratch_database
 
 FEATURE_TABLES = {PLACES: "places", BUILDINGS: "buildings", BOUNDARIES: "boundaries"}
 
@@ -24,3 +28,15 @@ def read_features(spark: SparkSession, data_dir: Location) -> dict[Dataset, Data
     return concurrently(
         spark, lambda dataset: read_table(spark, data_dir, FEATURE_TABLES[dataset]), FEATURE_TABLES
     )
+
+
+def attach(spark: SparkSession, data_dir: Location, datasets: Iterable[Dataset] = DEFAULT_DATASETS) -> Database:
+    """A new database whose ``<theme>_<type>`` tables are a data folder's files, where they lie."""
+    database = scratch_database(spark)
+
+    def register(dataset: Dataset) -> None:
+        name = FEATURE_TABLES[dataset]
+        database.register(dataset.name, table_location(data_dir, name), read_table(spark, data_dir, name).schema)
+
+    concurrently(spark, register, datasets)
+    return database

@@ -114,6 +114,6 @@ def scratch_database(spark: SparkSession) -> Database:
     return Database(spark, unique_name("terracut")).ensure(scratch_folder(spark, "database"))
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse with a new database, stored in the shared folder."""
-    return Warehouse(Database(spark, unique_name("terracut")), scratch_folder(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, location: Location | None = None) -> Warehouse:
+    """A warehouse with a new database, stored at a location or else in the shared folder."""
+    return Warehouse(Database(spark, unique_name("terracut")), location or scratch_folder(spark, "warehouse"))

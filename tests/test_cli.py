@@ -34,6 +34,15 @@ def test_a_named_query_can_be_found_and_its_result_stored(run, awkward_dir, tmp_
     assert location == f"{tmp_path}/query-results/{names_in(tmp_path / 'query-results')[0]}\n"
 
 
+def test_a_named_query_takes_only_its_own_options(run, awkward_dir, tmp_path, caplog):
+    assert "Bank" in run("query", "search_places", awkward_dir, "--word", "BANK", "--region=-80,46,-79,47")
+    run("query", "flatten_places", awkward_dir, "--output", tmp_path)
+    assert names_in(tmp_path) == ["places_flat.parquet"]
+
+    run("query", "flatten_places", awkward_dir, "--country-code", "XB", status=1)
+    assert "flatten_places takes no --country-code" in caplog.text
+
+
 def test_a_failure_names_the_dataset_and_sets_the_exit_status(run, tmp_path, caplog):
     run("extract", tmp_path, tmp_path / "out", status=1)
     assert "could not extract places_place" in caplog.text
