@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -23,65 +23,77 @@ Ring = list[Position]
 # Coordinates times this are whole numbers, on which Python computes without rounding.
 _SCALE = 2**90
 
-_FEW_EDGES = 16
+_FEW_EDGES = 32
 _REAL, _WHOLE = pa.float64(), pa.int32()
 _CUTS = pa.list_(pa.struct({"number": _WHOLE, "t": _REAL, "x": _REAL, "y": _REAL, "port": _WHOLE, "starboard": _WHOLE}))
 
 
-def _cuts(edge: list[float], others: list[list[float]]) -> list[tuple]:
-    """Where other edges meet an edge, and how that changes whether their polygon is on either side."""
-    x, y, dx, dy = (int(value * _SCALE) for value in edge)
-    dx, dy = dx - x, dy - y
+def _whole(edges: np.ndarray) -> list[list[int]]:
+    return [list(map(int, edge)) for edge in (edges * float(_SCALE)).tolist()]
+
+
+def _seen_from(edge: list[int], others: Iterable[list[int]]) -> Iterator[tuple[int, ...]]:
+    """The edges abreast of an edge, as ``u1, v1, u2, v2`` with ``u1 <= u2``.
+
+    ``u`` runs along the edge from 0 to its squared length, and ``v`` is positive to its left.
+    """
+    x, y, dx, dy = edge[0], edge[1], edge[2] - edge[0], edge[3] - edge[1]
     length = dx * dx + dy * dy
+    for x1, y1, x2, y2 in others:
+        u1, u2 = dx * (x1 - x) + dy * (y1 - y), dx * (x2 - x) + dy * (y2 - y)
+        if (u1 > 0 or u2 > 0) and (u1 < length or u2 < length):
+            v1, v2 = dx * (y1 - y) - dy * (x1 - x), dx * (y2 - y) - dy * (x2 - x)
+            yield (u1, v1, u2, v2) if u1 <= u2 else (u2, v2, u1, v1)
 
-    def seen_from_edge(px: float, py: float) -> tuple[int, int]:
-        east, north = int(px * _SCALE) - x, int(py * _SCALE) - y
-        return dx * east + dy * north, dx * north - dy * east
 
-    # In this frame u runs along the edge from 0 to ``length``, and v is positive to its left.
-    spans = [sorted([seen_from_edge(x1, y1), seen_from_edge(x2, y2)]) for x1, y1, x2, y2 in others]
-    spans = [(u1, v1, u2, v2) for (u1, v1), (u2, v2) in spans if u2 > 0 and u1 < length]
+def _cuts(edge: list[int], others: Iterable[list[int]]) -> Iterator[tuple]:
+    """Where other edges meet an edge, and how that changes whether their polygon is on either side."""
+    x, y, dx, dy = edge[0], edge[1], edge[2] - edge[0], edge[3] - edge[1]
+    length, spans = dx * dx + dy * dy, list(_seen_from(edge, others))
     stops = {0, length}
     for u1, v1, u2, v2 in spans:
-        stops.update(u for u, v in ((u1, v1), (u2, v2)) if v == 0)
-        if v1 < 0 < v2 or v2 < 0 < v1:
+        if v1 == 0 or v2 == 0:
+            stops.update((u1 if v1 == 0 else 0, u2 if v2 == 0 else 0))
+        elif (v1 < 0) != (v2 < 0):
             stops.add(Fraction(u2 * v1 - u1 * v2, v1 - v2))
 
-    cuts, was_left, was_right = [], 0, 0
+    was_left = was_right = 0
     for stop, following in pairwise(sorted(stop for stop in stops if 0 <= stop <= length)):
+        # A ray leaves the middle of the stretch to each side; an odd number of crossings means covered.
+        left = right = 0
         top, bottom = (stop + following).as_integer_ratio()
-        heights = [
-            v1 * (2 * u2 * bottom - top) + v2 * (top - 2 * u1 * bottom)
-            for u1, v1, u2, v2 in spans
-            if 2 * u1 * bottom <= top < 2 * u2 * bottom
-        ]
-        left, right = sum(v > 0 for v in heights) % 2, sum(v < 0 for v in heights) % 2
+        for u1, v1, u2, v2 in spans:
+            if (behind := top - 2 * u1 * bottom) >= 0 and (ahead := 2 * u2 * bottom - top) > 0:
+                v = v1 * ahead + v2 * behind
+                left, right = left ^ (v > 0), right ^ (v < 0)
         top, bottom = stop.numerator, stop.denominator * length
-        at = ((start * bottom + step * top) / (bottom * _SCALE) for start, step in ((x, dx), (y, dy)))
-        cuts.append((top / bottom, *at, left - was_left, right - was_right))
+        at_x, at_y = (x * bottom + dx * top) / (bottom * _SCALE), (y * bottom + dy * top) / (bottom * _SCALE)
+        yield top / bottom, at_x, at_y, left - was_left, right - was_right
         was_left, was_right = left, right
-    return [*cuts, (1.0, (x + dx) / _SCALE, (y + dy) / _SCALE, 0, 0)]
+    yield 1.0, edge[2] / _SCALE, edge[3] / _SCALE, 0, 0
 
 
-def _abreast(edge: list[float], others: np.ndarray) -> list[list[float]]:
-    """A generous choice of the edges that can meet an edge, or a ray that leaves it sideways."""
-    if len(others) > _FEW_EDGES:
-        step = np.subtract(edge[2:], edge[:2])
-        progress = (others.reshape(-1, 2) - edge[:2]) @ step / (step @ step)
-        behind, ahead = progress < -0.01, progress > 1.01
-        others = others[~(behind[::2] & behind[1::2] | ahead[::2] & ahead[1::2])]
-    return others.tolist()
+def _maybe_abreast(edge: np.ndarray, others: np.ndarray) -> Iterable[int]:
+    """The indexes of the edges that aren't plainly behind or ahead of an edge."""
+    if len(others) <= _FEW_EDGES:
+        return range(len(others))
+    step = edge[2:] - edge[:2]
+    progress = (others.reshape(-1, 2) - edge[:2]) @ step / (step @ step)
+    behind, ahead = progress < -0.01, progress > 1.01
+    return np.flatnonzero(~(behind[::2] & behind[1::2] | ahead[::2] & ahead[1::2])).tolist()
 
 
 def _cuts_of_pair(edges: np.ndarray, rings: np.ndarray) -> list[tuple]:
-    corners, ends = rings[:, :2], edges.reshape(-1, 2, 2)
-    near = ((ends.max(axis=1) >= corners.min(axis=0)) & (ends.min(axis=1) <= corners.max(axis=0))).all(axis=1)
-    return [
-        (number, *cut)
-        for number, edge in zip(np.flatnonzero(near).tolist(), edges[near].tolist())
-        if edge[:2] != edge[2:]
-        for cut in _cuts(edge, _abreast(edge, rings))
-    ]
+    own, others = _whole(edges), _whole(rings)
+    xs, ys, _, _ = zip(*others)
+    west, south, east, north = min(xs), min(ys), max(xs), max(ys)
+    cuts = []
+    for number, (x1, y1, x2, y2) in enumerate(own):
+        near = max(x1, x2) >= west and min(x1, x2) <= east and max(y1, y2) >= south and min(y1, y2) <= north
+        if near and (x1, y1) != (x2, y2):
+            abreast = (others[index] for index in _maybe_abreast(edges[number], rings))
+            cuts += [(number, *cut) for cut in _cuts(own[number], abreast)]
+    return cuts
 
 
 def cuts_along(edges: Column | str, ring_edges: Column | str) -> Column:

@@ -15,6 +15,8 @@ from terracut.sources.scratch import checkpoint, measuring
 MAX_BROADCAST_SETTING = "spark.terracut.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+SALT_LOT_ROWS = 500
+
 _ROW_BYTES, _FIELD_BYTES, _ELEMENT_BYTES = 32, 8, 16
 
 
@@ -61,6 +63,21 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return join_side(stored, measured["size"])
 
 
+def salted_join(probes: DataFrame, stored: DataFrame, keys: list[str], lot_size: int = SALT_LOT_ROWS) -> DataFrame:
+    """A shuffled inner join that deals a crowded key's stored rows out in lots. Its probes visit every lot.
+
+    Adaptive execution splits a key that has many bytes. It overlooks one whose few bytes make very
+    many pairs, which this is for.
+    """
+    crowded = stored.groupBy(keys).agg(F.ceil(F.count("*") / lot_size).alias("_lots")).where("_lots > 1")
+    crowded = lookup_table(crowded)
+    every_lot = F.expr("explode(sequence(0, coalesce(_lots, 1) - 1))")
+    own_lot = F.when(F.col("_lots").isNull(), 0).otherwise(F.pmod(F.xxhash64(*stored.columns), "_lots"))
+    left = probes.join(crowded, keys, "left").withColumn("_salt", every_lot).drop("_lots")
+    right = stored.join(crowded, keys, "left").withColumn("_salt", own_lot).drop("_lots")
+    return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys, with null as a value of its own."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})

@@ -21,7 +21,10 @@ def union_outlines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``pairs`` has the group's keys and, for each of its polygons ``a`` (a struct of ``id`` and
     ``edges``), one row for each polygon ``b`` of the group that it meets, itself included.
     """
-    cuts = pairs.select(*keys, F.col("a.id").alias("owner"), F.inline(cuts_along("a.edges", "b.edges")))
+    # Exact cutting is much work on few bytes, which Spark would otherwise leave to few tasks.
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    spread = pairs.select(*keys, "a", "b").repartition(cores, "a.id", "b.id")
+    cuts = spread.select(*keys, F.col("a.id").alias("owner"), F.inline(cuts_along("a.edges", "b.edges")))
     along = Window.partitionBy("owner", "number").orderBy("t", "x", "y")
     stretches = cuts.select(
         *keys,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.geometry_text import as_wkt
-from terracut.functions.shapes import IS_POLYGONAL, with_summary
 from terracut.functions.tiles import with_curve_position
 from terracut.operators.components import connected_components
 from terracut.operators.features import one_per_id, stack
@@ -14,6 +13,7 @@ from terracut.operators.ordering import with_total_before
 from terracut.operators.outlines import outlines
 from terracut.operators.overlaps import meeting_pairs
 from terracut.operators.overlay import union_outlines
+from terracut.operators.piles import fuse_piles
 from terracut.plans.quality.footprints import ring_faults
 from terracut.sources.folders import Location
 from terracut.sources.scratch import checkpoint, materialize, measuring
@@ -34,11 +34,10 @@ def double_tracings(buildings: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_footprints(buildings: DataFrame) -> DataFrame:
-    """Equal polygons as one, so that they don't form all their pairs: the least ``id`` and a ``building_count``."""
+def _without_piles(buildings: DataFrame) -> DataFrame:
+    """Footprints with their ``building_count``. Equal and piled ones are fused, lest they form all their pairs."""
     equal = one_per_id(buildings, "geometry").groupBy("geometry")
-    distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("building_count"))
-    return with_summary(distinct).where(f"{IS_POLYGONAL} AND finite").select(distinct.columns)
+    return fuse_piles(equal.agg(F.min("id").alias("id"), F.count("*").alias("building_count")), "building_count")
 
 
 def _needing_overlay(footprints: DataFrame, links: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def fuse_blocks(buildings: DataFrame, max_footprints: int = MAX_FOOTPRINTS_IN_OU
     which is null if the block has no area. Buildings without a polygon are left out. Most buildings
     stand alone and keep their footprint; only the others go through the overlay.
     """
-    footprints = checkpoint(_distinct_footprints(buildings))
+    footprints = _without_piles(buildings)
     links = materialize(meeting_pairs(footprints.select("id", "geometry")).selectExpr("a.id", "b.id AS other"))
     members = _in_parts(checkpoint(_needing_overlay(footprints, links)), max_footprints)
 

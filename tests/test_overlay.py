@@ -3,6 +3,9 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from terracut.operators.piles import fuse_piles
 from terracut.plans.quality.footprints import ring_faults, with_valid_footprints
 from terracut.plans.spatial.blocks import fuse_blocks
 from terracut.session import small_table
@@ -116,3 +119,15 @@ def test_a_very_large_block_comes_in_parts(spark, awkward_dir):
     rows = fuse_blocks(read_table(spark, awkward_dir, "buildings"), max_footprints=4).collect()
     assert max(row.part for row in rows) > 1
     assert_blocks_of(awkward_dir, rows)
+
+
+def test_a_pile_of_tracings_is_fused_before_its_pairs_are_listed(spark):
+    chance = random.Random(4)
+    corners = [(0, 0), (9, 1), (8, 4), (4, 3), (3, 9), (-1, 8)]
+    rings = [[(x + chance.random(), y + chance.random()) for x, y in corners] for _ in range(300)]
+    pile = footprints(spark, **{f"t{number:03}": [ring + ring[:1]] for number, ring in enumerate(rings)})
+
+    assert fuse_piles(pile.withColumn("weight", F.lit(1)), "weight").count() <= 30
+    (block,) = fuse_blocks(pile).collect()
+    assert (block.block_id, block.building_count) == ("t000", 300)
+    assert_valid_union([block.geometry], [parse(row.geometry) for row in pile.collect()])
