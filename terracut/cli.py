@@ -127,6 +127,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand for each job, described by its docstring."""
     parser = ArgumentParser(prog="terracut", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, arguments) in COMMANDS.items():
@@ -155,6 +156,7 @@ def _report(outcome: object) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     given = {name: value for name, value in vars(build_parser().parse_args(argv)).items() if value is not None}
     command, results = given.pop("command"), given.pop("results", None)
     if command == "queries":

@@ -53,6 +53,7 @@ def stack_by_theme(
 
 
 def geometry_bytes() -> Column:
+    """The length of a row's WKB; null for null."""
     return F.length("geometry").alias("geometry_bytes")
 
 

@@ -43,6 +43,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The session's limit on what the library broadcasts."""
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 

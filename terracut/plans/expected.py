@@ -45,6 +45,7 @@ TERMS = {
 
 
 def expand(statement: str) -> str:
+    """A statement with its ``$terms`` filled in."""
     return Template(statement).substitute(TERMS)
 
 

@@ -22,6 +22,7 @@ PREVIEW_ROWS = 100
 
 
 def wkt_geom() -> Column:
+    """Geometry as text for reports, where one bad row must not fail the query."""
     return as_wkt("geometry", null_if_unreadable=True).alias("wkt_geom")
 
 

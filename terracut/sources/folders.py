@@ -61,6 +61,7 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, location: Location) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 

@@ -35,6 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows now, and cut their lineage at a reliable checkpoint."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
@@ -43,6 +44,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows as a Parquet table in the shared folder, and read them back."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
     rows.write.parquet(location)

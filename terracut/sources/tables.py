@@ -20,6 +20,7 @@ def table_location(data_dir: Location, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
+    """One table of a data folder, in its own schema."""
     return spark.read.parquet(table_location(data_dir, name))
 
 

@@ -65,5 +65,6 @@ class RegionCrossings:
         self._warehouse.retire_versions(self._name)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
+        """Follow the feed, once the release has been loaded."""
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)
         return arrivals.writer(changes).foreachBatch(self.apply_batch).start()

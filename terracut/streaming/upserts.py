@@ -56,5 +56,6 @@ class LivePlaces:
         self._parts.retire_versions(self._edits)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
+        """Follow the feed, once the table has been loaded."""
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)
         return arrivals.writer(changes).foreachBatch(self.apply_batch).start()

@@ -40,7 +40,9 @@ def _same(actual, expected, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple], ordered: bool = False, tolerance: float = 1e-12):
+def assert_same_rows(
+    result: DataFrame | pa.Table, expected: Iterable[tuple], ordered: bool = False, tolerance: float = 1e-12
+):
     actual, expected = tuples(result), list(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -49,10 +51,10 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple], ordered: bool
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str):
+def assert_matches_sql(result: pa.Table, folder: str, statement: str):
     """A statement that ends by sorting also fixes the order of the rows."""
     expected = run_sql(folder, statement)
-    assert result.columns == expected.column_names, f"{result.columns} instead of {expected.column_names}"
+    assert result.column_names == expected.column_names, f"{result.column_names} instead of {expected.column_names}"
     assert_same_rows(result, tuples(expected), ordered="\nORDER BY" in statement)
 
 
