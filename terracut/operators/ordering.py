@@ -25,6 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     """Sort rows and number them from 0 without gaps. Returns them in that order, and their count."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = checkpoint(in_order.withColumn(name, F.monotonically_increasing_id()))
+    # One count for each slice is all that leaves the executors.
     slice_sizes = dict(stored.groupBy(F.shiftright(name, _ROW_BITS)).count().collect())
     last_slice = max(slice_sizes, default=0)
     *starts, total = accumulate((slice_sizes.get(index, 0) for index in range(last_slice + 1)), initial=0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
 from terracut.operators.components import with_component
 from terracut.operators.features import POSITION_COLUMNS
-from terracut.operators.joins import lookup_table
+from terracut.operators.joins import lookup_table, salted_join
 from terracut.operators.point_tree import nearest
 from terracut.sources.scratch import checkpoint, measuring
 
@@ -68,7 +68,8 @@ class Proximity:
             low, high = (f"floor(({axis} {sign} {self._reach}D) / {self._block}D)" for sign in "-+")
             probes = probes.withColumn(name, F.expr(f"explode(sequence({low}, {high}))"))
         blocks = (f"floor({axis} / {self._block}D) AS {name}" for axis, name in zip(AXES, _BLOCK))
-        return probes.join(others.selectExpr(*self._keys, *blocks, "struct(*) AS other"), [*self._keys, *_BLOCK])
+        placed, keys = others.selectExpr(*self._keys, *blocks, "struct(*) AS other"), [*self._keys, *_BLOCK]
+        return salted_join(probes, placed, keys) if self._any_crowded else probes.join(placed, keys)
 
     def close_pairs(self, sparse: DataFrame, others: DataFrame) -> DataFrame:
         """Each of the ``sparse`` sites with each ``other`` site within the distance, itself included.

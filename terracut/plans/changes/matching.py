@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terracut.functions.boxes import BOX_FIELDS, box_sides, has_centre
 from terracut.operators.features import one_per_id
-from terracut.operators.grid import CELL, at_level, in_cells, level_for, point_box
+from terracut.operators.grid import CellIndex, at_level, in_cells, level_for, point_box
 from terracut.operators.joins import lookup_table
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table
@@ -43,18 +43,18 @@ def best_box_match(legacy: DataFrame, buildings: DataFrame) -> DataFrame:
     present = buildings.groupBy(_box(buildings).alias("new")).agg(F.min("id").alias("building_id"))
     present = at_level(present.where("new IS NOT NULL"), level_for(f"2 * {_span('new')}"))
     widened = [f"new.{side} {sign} {_SLACK}D * {_span('new')}" for side, sign in zip(BOX_FIELDS, "--++")]
+    index = CellIndex(in_cells(present, widened))
 
     old = legacy.select("id", _box(legacy).alias("old"))
     finest, coarsest = (level_for(f"{factor}D * {_span('old')}") for factor in (1 - _SLACK, 4 + _SLACK))
-    looking = at_level(old.select("old").dropna().distinct(), f"explode(sequence({finest}, {coarsest}))")
-    looking = in_cells(looking, point_box("(old.xmin + old.xmax) / 2", "(old.ymin + old.ymax) / 2"))
+    centre = point_box("(old.xmin + old.xmax) / 2", "(old.ymin + old.ymax) / 2")
+    candidates = index.join(old.select("old").dropna().distinct(), centre, f"level BETWEEN {finest} AND {coarsest}")
 
     shared = " * ".join(
         f"greatest(least(old.{axis}max, new.{axis}max) - greatest(old.{axis}min, new.{axis}min), 0D)" for axis in "xy"
     )
     matches = (
-        looking.join(in_cells(present, widened).hint("merge"), CELL)
-        .withColumn("overlap", F.expr(f"try_divide({shared}, {_area('old')} + {_area('new')} - {shared})"))
+        candidates.withColumn("overlap", F.expr(f"try_divide({shared}, {_area('old')} + {_area('new')} - {shared})"))
         .where(F.col("overlap") >= MIN_OVERLAP)
         .groupBy("old")
         .agg(F.expr("min(struct(-overlap, building_id, overlap)) AS best"))
