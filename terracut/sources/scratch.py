@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows as a Parquet table in the shared folder, and read them back."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "step")
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
