@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracut.llm.chat import rotate_perspectives
+from terracut.llm.cross_polytope import CrossPolytopeIndex
+from terracut.llm.jaccard import jaccard_join
+from terracut.llm.lines import drop_duplicate_lines
 from terracut.llm.mixing import Mix, repeating_weights
 from terracut.llm.packing import pack_documents
+from terracut.llm.pii import replace_personal_data
 from terracut.llm.quality import train_quality_model
+from terracut.llm.threshold_search import top_inner_products
+from terracut.llm.urls import Segmenter, judge_urls, visible_text
+from terracut.session import small_table
 from terracut.sources.folders import Location
 from terracut.sources.tables import read_table
 
@@ -17,17 +25,30 @@ QUALITY_THRESHOLD = 0.3
 # The weights that are dealt to the sources in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The host, path and verdict of each URL rule.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
-def sequence_digests(sequences: DataFrame) -> DataFrame:
-    """Packed sequences with a checksum in place of their ids. Each is one piece, so its ``offset`` is 0."""
+# The setting that holds the key of the surrogates. The fallback is public, and so only fit for trials.
+SURROGATE_KEY_SETTING = "spark.terracut.surrogateSecret"
+TRIAL_SURROGATE_KEY = "for trials only"
+
+
+def with_checksums(sequences: DataFrame) -> DataFrame:
+    """Packed sequences as pieces with a checksum of their ids. Each fills its sequence, so its ``offset`` is 0."""
     return sequences.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "ids"
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every piece of every document, in sequences of up to 1,024 tokens that need no padding."""
-    return sequence_digests(pack_documents(read_table(spark, data_dir, "documents")))
+    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def _held_out() -> Column:
@@ -53,3 +74,48 @@ def source_mix(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many words are ``taken`` of each document when the sources are mixed to their weights."""
     plan = Mix(read_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS)).plan()
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def _queries_and_corpus(spark: SparkSession, data_dir: Location) -> tuple[DataFrame, DataFrame]:
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embeddings.where("vec_id % 50 = 0"), embeddings
+
+
+def nearest_by_cosine(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The five nearest embeddings found for each one whose id is divisible by 50."""
+    queries, corpus = _queries_and_corpus(spark, data_dir)
+    return CrossPolytopeIndex(corpus).search(queries)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The five highest integer inner products of each embedding whose id is divisible by 50."""
+    return top_inner_products(*_queries_and_corpus(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Whether to allow or block each page, by rule or else by the words in its URL."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(pages.select("page_id", "url"), rules, Segmenter(pages, visible_text(F.col("html"))))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each conversation as a training text with its loss mask, once for each of its participants."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each document without the lines that the corpus has had before, exactly or nearly."""
+    return drop_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
