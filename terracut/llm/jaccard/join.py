@@ -68,13 +68,15 @@ def jaccard_join(
     found = materialize(compare_lots(lots, candidate_families(lots, lot_size), percent))
 
     counted = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-    answers = with_component(counted, "set_id", found.select("set_id", "reaches")).selectExpr(
-        "set_id",
+    answers = with_component(counted, "set_id", found.select("set_id", "reaches"))
+    answers = answers.selectExpr("set_id", "size", "component", "coalesce(links, 0) + copies - 1 AS links")
+    # Empty sets link with nothing, not even with their copies.
+    return members.join(lookup_table(answers), "set_id").selectExpr(
+        "doc_id",
         "size AS n_shingles",
-        "component AS component_id",
-        "coalesce(links, 0) + IF(size > 0, copies - 1, 0) AS n_links",
+        "IF(size > 0, component, doc_id) AS component_id",
+        "IF(size > 0, links, 0) AS n_links",
     )
-    return members.join(lookup_table(answers), "set_id").drop("set_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
