@@ -13,7 +13,8 @@ from terracut.functions.wkb import ORDINATES, POINT
 ON_GLOBE = "abs(lon) <= 180 AND abs(lat) <= 90"
 
 
-def _is_point(geometry: str) -> str:
+def is_point(geometry: str) -> str:
+    """SQL: true if WKB is one readable point, and else false or null."""
     lengths = " ".join(
         f"WHEN X'{struct.pack(order + 'BI', flag, 1000 * mark + POINT).hex()}' THEN {5 + 8 * ordinates}"
         for mark, ordinates in enumerate(ORDINATES)
@@ -44,7 +45,7 @@ def _double(bits: str) -> str:
 def with_point(features: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat``, unchecked, where ``geometry`` is a readable point that isn't empty."""
     bits = f"struct({_bits('geometry', 6)} AS _x_bits, {_bits('geometry', 14)} AS _y_bits)"
-    read = with_fields(features, F.expr(f"IF({_is_point('geometry')}, {bits}, NULL)"))
+    read = with_fields(features, F.expr(f"IF({is_point('geometry')}, {bits}, NULL)"))
     read = with_fields(read, F.expr(f"struct({_double('_x_bits')} AS lon, {_double('_y_bits')} AS lat)"))
     return read.drop("_x_bits", "_y_bits").withColumns(
         {axis: F.expr(f"IF(isnan(lon) AND isnan(lat), NULL, {axis})") for axis in ("lon", "lat")}

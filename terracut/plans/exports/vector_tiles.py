@@ -2,7 +2,7 @@
 
 Spark projects the features, sends each to the tiles it reaches, clips it there and gathers the
 tiles; Python only packs the bytes. No feature is thinned away: one too small to draw at a zoom is
-a point there, and a tile with too many features is stored as several parts, each a valid tile.
+a point there, a polygon of any size fills every tile that it covers, and a tile has all its features.
 
 The map is one unit wide here, so that the tiles of a zoom are the cells of a grid.
 """
@@ -10,6 +10,7 @@ The map is one unit wide here, so that the tiles of a zoom are the cells of a gr
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +18,25 @@ from pyspark.sql import functions as F
 from terracut.functions import planar
 from terracut.functions.attributes import plausible_height, primary_category, primary_name
 from terracut.functions.boxes import BOX_FIELDS, in_region, region_sides
-from terracut.functions.shapes import with_shape
+from terracut.functions.points import is_point, with_point
+from terracut.functions.shapes import MAX_COORDINATE, with_shape
 from terracut.functions.tile_format import EXTENT, drawing, property_value, tile_bytes
 from terracut.functions.tiles import mercator_x, mercator_y
-from terracut.functions.wkb import HOLE, LINE
+from terracut.functions.wkb import HOLE, LINE, POSITION, SHELL
 from terracut.model import DEFAULT_REGION, Region
 from terracut.operators.features import stack, tagged
 from terracut.operators.grid import along_edge, cell_of, in_cells, point_box
-from terracut.operators.joins import lookup_table
+from terracut.operators.outlines import cut_into_patches
 from terracut.sources.folders import Location
 from terracut.sources.parquet import write_parquet
 from terracut.sources.scratch import checkpoint, scratch_folder
 from terracut.sources.tables import read_features
 
 DEFAULT_ZOOMS = range(10, 15)
-MAX_FEATURES_IN_PART = 20_000
 
 # Geometry is kept this many tile units beyond a tile's edge, so that strokes join up across tiles.
 BUFFER = 64
 
-# A polygon wider or taller than this many of the finest tiles, such as a county, is drawn as its outline.
-MAX_FILLED_TILES = 16
-
 _TILE = ["zoom", "cell_x", "cell_y"]
 _FEATURE = ["layer", "properties"]
 _MARGIN = f"cell_width * {BUFFER / EXTENT}D"
@@ -60,13 +58,21 @@ def _described(features: DataFrame, layer: str, keys: Sequence[str]) -> DataFram
     return tagged(features.select("id", "geometry", properties), layer=layer)
 
 
-def _figures(features: DataFrame, finest_zoom: int) -> DataFrame:
-    """Each point, line and polygon of the features: its ``roles``, and its ``paths`` and box on the map."""
-    left, top, right, bottom = _on_map(BOX_FIELDS)
-    too_large = f"greatest({right} - {left}, {bottom} - {top}) > {MAX_FILLED_TILES / 2**finest_zoom}D"
-    as_lines = f"transform(paths, (p, n) -> struct(n AS part, least(p.role, {LINE}) AS role, p.closed, p.edges))"
-    shapes = with_shape(features).where("finite").withColumn("paths", F.expr(f"IF({too_large}, {as_lines}, paths)"))
+def _points(features: DataFrame) -> DataFrame:
+    """Like ``_figures``, for features that are one point, which need no decoder."""
+    located = with_point(features).where(f"greatest(abs(lon), abs(lat)) < {MAX_COORDINATE}")
+    return located.selectExpr(*_FEATURE, f"{mercator_x('lon')} AS x", f"{mercator_y('lat')} AS y").selectExpr(
+        *_FEATURE,
+        "0 AS figure",
+        f"array({POSITION}) AS roles",
+        "array(array(struct(x AS x1, y AS y1, x AS x2, y AS y2))) AS paths",
+        *(f"{side[0]} AS {side}" for side in BOX_FIELDS),
+    )
+
 
+def _figures(features: DataFrame) -> DataFrame:
+    """Each point, line and polygon of the features: its ``roles``, and its ``paths`` and box on the map."""
+    shapes = with_shape(features).where("finite")
     ends = ", ".join(f"{mercator_x(f'e.x{n}')} AS x{n}, {mercator_y(f'e.y{n}')} AS y{n}" for n in (1, 2))
     figures = shapes.withColumn("figure", F.expr(f"explode(filter(paths, p -> p.role != {HOLE}).part)"))
     projected = figures.where("size(paths[figure].edges) > 0").selectExpr(
@@ -90,6 +96,22 @@ def _by_edges(lines: DataFrame, frame: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_rim(polygons: DataFrame, frame: Sequence[str]) -> DataFrame:
+    """A wide polygon is cut only in the tiles that its rings reach. Each tile between them gets a full square."""
+    keys = [*_FEATURE, "figure", "zoom"]
+    surroundings = [f"({side} {sign} 2 * cell_width)" for side, sign in zip(frame, "--++")]
+    rings = f"flatten(transform(paths, path -> {planar.confine('path', surroundings)}))"
+    patches = cut_into_patches(polygons.withColumns({"level": F.col("zoom"), "edges": F.expr(rings)}), keys)
+    placed = patches.selectExpr(*keys, "cell_x", "cell_y", "size(edges) > 0 AS is_rim").join(polygons, keys)
+
+    west, north, east, south = _BUFFERED_TILE
+    corners = pairwise([(west, north), (east, north), (east, south), (west, south), (west, north)])
+    square = ", ".join(f"struct({x1} AS x1, {y1} AS y1, {x2} AS x2, {y2} AS y2)" for (x1, y1), (x2, y2) in corners)
+    cut = f"transform(paths, path -> {planar.confine('path', _BUFFERED_TILE)})"
+    shown = {"roles": f"IF(is_rim, roles, array({SHELL}))", "paths": f"IF(is_rim, {cut}, array(array({square})))"}
+    return placed.withColumns({name: F.expr(value) for name, value in shown.items()})
+
+
 def _by_box(figures: DataFrame) -> DataFrame:
     """A figure goes to each tile that its box reaches, and is cut if it sticks out of it."""
     placed = in_cells(figures, [f"{side} {sign} {_MARGIN}" for side, sign in zip(BOX_FIELDS, "--++")])
@@ -98,18 +120,17 @@ def _by_box(figures: DataFrame) -> DataFrame:
     return placed.withColumn("paths", F.expr(f"IF({fits}, paths, transform(paths, path -> {cut}))"))
 
 
-def _gather(drawn: DataFrame, keys: Mapping[str, Sequence[str]], max_features: int) -> DataFrame:
-    """Make tiles of drawn features. A crowded tile's features are dealt out over parts by their hash."""
-    crowded = drawn.groupBy(_TILE).agg(F.ceil(F.count("*") / max_features).alias("parts")).where("parts > 1")
+def _gather(drawn: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Join each tile's features, whose bytes are finished by now, into its one value."""
+    feature = F.when(F.col("drawing").isNotNull(), F.struct(*_FEATURE, "drawing"))
     return (
-        drawn.join(lookup_table(crowded), _TILE, "left")
-        .groupBy(*_TILE, F.expr("int(pmod(xxhash64(properties), coalesce(parts, 1))) AS part"))
-        .agg(F.collect_list(F.struct(*_FEATURE, "drawing")).alias("features"))
+        drawn.groupBy(_TILE)
+        .agg(F.collect_list(feature).alias("features"))
+        .where("size(features) > 0")
         .select(
             "zoom",
             F.col("cell_x").cast("int").alias("tile_x"),
             F.col("cell_y").cast("int").alias("tile_y"),
-            "part",
             F.size("features").alias("feature_count"),
             tile_bytes(F.sort_array("features"), keys).alias("tile"),
         )
@@ -117,12 +138,9 @@ def _gather(drawn: DataFrame, keys: Mapping[str, Sequence[str]], max_features: i
 
 
 def vector_tiles(
-    layers: Mapping[str, DataFrame],
-    zooms: range = DEFAULT_ZOOMS,
-    region: Region = DEFAULT_REGION,
-    max_features: int = MAX_FEATURES_IN_PART,
+    layers: Mapping[str, DataFrame], zooms: range = DEFAULT_ZOOMS, region: Region = DEFAULT_REGION
 ) -> DataFrame:
-    """The region's tiles: ``zoom``, ``tile_x``, ``tile_y``, ``part``, ``feature_count`` and the ``tile``.
+    """The region's tiles: ``zoom``, ``tile_x``, ``tile_y``, ``feature_count`` and the ``tile``.
 
     Each layer has ``id``, ``geometry`` and ``bbox``; its id and other columns become properties.
     """
@@ -132,15 +150,17 @@ def vector_tiles(
 
     keys = {layer: rows.drop("geometry", "bbox").columns for layer, rows in layers.items()}
     features = stack(_described(in_region(rows, region), layer, keys[layer]) for layer, rows in layers.items())
-    figures = checkpoint(_figures(features.dropDuplicates(["layer", "id"]), max(zooms)))
+    features, point = features.dropDuplicates(["layer", "id"]), f"({is_point('geometry')}) IS TRUE"
+    figures = checkpoint(stack([_points(features.where(point)), _figures(features.where(f"NOT {point}"))]))
     zoomed = figures.selectExpr("*", f"inline(array({grids}))")
     long_line = F.expr(f"roles[0] = {LINE} AND greatest(xmax - xmin, ymax - ymin) > cell_width")
-    by_tile = stack([_by_edges(zoomed.where(long_line), frame), _by_box(zoomed.where(~long_line))])
+    wide = F.expr(f"roles[0] = {SHELL} AND least(xmax - xmin, ymax - ymin) > 2 * cell_width")
+    small = _by_box(zoomed.where(~long_line & ~wide))
+    by_tile = stack([small, _by_edges(zoomed.where(long_line), frame), _by_rim(zoomed.where(wide), frame)])
 
     in_frame = planar.boxes_meet(point_box("cell_x", "cell_y"), [cell_of(side) for side in frame])
     framed = by_tile.where(f"{in_frame} AND greatest(cell_x, cell_y) * cell_width < 1")
-    drawn = checkpoint(framed.select(*_TILE, *_FEATURE, drawing("roles", "paths", *_TILE).alias("drawing")))
-    return _gather(drawn.where("drawing IS NOT NULL"), keys, max_features)
+    return _gather(framed.select(*_TILE, *_FEATURE, drawing("roles", "paths", *_TILE).alias("drawing")), keys)
 
 
 def export_vector_tiles(

@@ -4,7 +4,7 @@ import math
 import struct
 from collections import defaultdict
 from io import BytesIO
-from itertools import pairwise
+from itertools import pairwise, product
 
 from terracut.model import Region
 from terracut.plans.exports.vector_tiles import export_vector_tiles, vector_tiles
@@ -68,10 +68,11 @@ def features(tile):
             yield layer[1][0].decode(), properties, member[3][0], strokes(member[3][0], member[4][0])
 
 
-def tiles_of(spark, tmp_path, buildings, zoom, **options):
+def tiles_of(spark, tmp_path, buildings, zoom):
     layer = read_table(spark, write_tables(tmp_path, buildings=buildings), "buildings").drop("update_time")
-    rows = vector_tiles({"things": layer}, range(zoom, zoom + 1), WORLD, **options).collect()
-    return {(row.tile_x, row.tile_y, row.part): {found[1]["id"]: found for found in features(row.tile)} for row in rows}
+    rows = vector_tiles({"things": layer}, range(zoom, zoom + 1), WORLD).collect()
+    assert len({(row.tile_x, row.tile_y) for row in rows}) == len(rows)
+    return {(row.tile_x, row.tile_y): {found[1]["id"]: found for found in features(row.tile)} for row in rows}
 
 
 def test_features_are_projected_clipped_and_wound_as_the_format_asks(spark, tmp_path):
@@ -84,22 +85,45 @@ def test_features_are_projected_clipped_and_wound_as_the_format_asks(spark, tmp_
     ]
     tiles = tiles_of(spark, tmp_path, things, zoom=1)
 
-    north_west = tiles[0, 0, 0]
+    north_west = tiles[0, 0]
     properties = {"id": "dot", "height": 2.5, "num_floors": -3, "provider": "é"}
     assert north_west["dot"] == ("things", properties, POINT, [[(2048, 2048)]])
     assert north_west["line"][2:] == (LINE, [[(2048, 2048), (4160, 2048)]])
-    assert tiles[1, 0, 0]["line"][2:] == (LINE, [[(-64, 2048), (2048, 2048)]])
+    assert tiles[1, 0]["line"][2:] == (LINE, [[(-64, 2048), (2048, 2048)]])
     kind, (shell, hole) = north_west["yard"][2:]
     assert kind == POLYGON and planar_area(shell) == (4160 - 2048) ** 2 and planar_area(hole) < 0
-    assert len(tiles[1, 1, 0]["yard"][3]) == 1
-    assert tiles[1, 1, 0]["speck"][2:] == (POINT, [[(2048, 2048)]])
+    assert len(tiles[1, 1]["yard"][3]) == 1
+    assert tiles[1, 1]["speck"][2:] == (POINT, [[(2048, 2048)]])
 
 
-def test_a_crowded_tile_is_split_and_loses_nothing(spark, tmp_path):
-    crowd = [feature(f"{number:03}", wkb("POINT", (10, 10))) for number in range(200)]
-    parts = tiles_of(spark, tmp_path, crowd, zoom=0, max_features=50)
-    assert sorted(parts) == [(0, 0, part) for part in range(4)]
-    assert sorted(name for part in parts.values() for name in part) == [row["id"] for row in crowd]
+def test_a_crowded_tile_is_one_value_with_all_its_features(spark, tmp_path):
+    crowd = [feature(f"{number:05}", wkb("POINT", (10, 10))) for number in range(25_000)]
+    tiles = tiles_of(spark, tmp_path, crowd, zoom=0)
+    assert {tile: sorted(members) for tile, members in tiles.items()} == {(0, 0): [row["id"] for row in crowd]}
+
+
+def test_large_and_scattered_polygons_fill_every_tile_that_they_cover(spark, tmp_path):
+    def in_tiles(lon, lat):
+        return (lon + 180) / 360 * 2**14, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) * 2**13
+
+    def share_of(tile, box):
+        (left, bottom), (right, top), (x, y) = in_tiles(*box[:2]), in_tiles(*box[2:]), tile
+        return max(min(right, x + 1) - max(left, x), 0) * max(min(bottom, y + 1) - max(top, y), 0)
+
+    shell, lake = (10, 45, 10.3, 45.3), (10.1, 45.1, 10.2, 45.2)
+    things = [
+        feature("county", wkb("POLYGON", [rectangle(*shell), rectangle(*lake)])),
+        feature("apart", wkb("MULTIPOLYGON", [[rectangle(lon, 5, lon + 0.001, 5.001)] for lon in (20, 20.51)])),
+    ]
+    tiles = tiles_of(spark, tmp_path, things, zoom=14)
+
+    assert [members["apart"][2] for members in tiles.values() if "apart" in members] == [POLYGON] * 2
+    left, top = map(int, in_tiles(10, 45.3))
+    for tile in product(range(left - 1, left + 16), range(top - 1, top + 22)):
+        kind, rings = tiles[tile]["county"][2:] if tile in tiles else (POLYGON, [])
+        unbuffered = ([tuple(min(max(value, 0), 4096) for value in corner) for corner in ring] for ring in rings)
+        assert kind == POLYGON
+        assert abs(sum(map(planar_area, unbuffered)) / 4096**2 - share_of(tile, shell) + share_of(tile, lake)) < 0.001
 
 
 def test_every_feature_of_the_region_is_in_its_tile_at_every_zoom(spark, data_dir):
