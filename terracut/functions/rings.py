@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from terracut.functions.shapes import edge_lists
+from terracut.functions.runs import offsets_of, run_numbers, steps_within
+from terracut.functions.shapes import edge_lists, edge_matrix
 from terracut.functions.wkb import encode_polygons
 
 Position = tuple[float, float]
@@ -23,7 +24,12 @@ Ring = list[Position]
 # Coordinates times this are whole numbers, on which Python computes without rounding.
 _SCALE = 2**90
 
-_FEW_EDGES = 32
+# A product in doubles is trusted if it is this far from zero, relative to its terms. Rounding stays far below.
+_MARGIN = 1e-9
+# Below this size, scaling a coordinate to a whole number would round it.
+_TINY = 2.0**-37
+
+_PAIRS_AT_ONCE = 200_000
 _REAL, _WHOLE = pa.float64(), pa.int32()
 _CUTS = pa.list_(pa.struct({"number": _WHOLE, "t": _REAL, "x": _REAL, "y": _REAL, "port": _WHOLE, "starboard": _WHOLE}))
 
@@ -73,27 +79,70 @@ def _cuts(edge: list[int], others: Iterable[list[int]]) -> Iterator[tuple]:
     yield 1.0, edge[2] / _SCALE, edge[3] / _SCALE, 0, 0
 
 
-def _maybe_abreast(edge: np.ndarray, others: np.ndarray) -> Iterable[int]:
-    """The indexes of the edges that aren't plainly behind or ahead of an edge."""
-    if len(others) <= _FEW_EDGES:
-        return range(len(others))
-    step = edge[2:] - edge[:2]
-    progress = (others.reshape(-1, 2) - edge[:2]) @ step / (step @ step)
-    behind, ahead = progress < -0.01, progress > 1.01
-    return np.flatnonzero(~(behind[::2] & behind[1::2] | ahead[::2] & ahead[1::2])).tolist()
-
+def _survey(edges: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What doubles can tell about pairs of an edge and another, with the coordinates of ``_seen_from``.
 
-def _cuts_of_pair(edges: np.ndarray, rings: np.ndarray) -> list[tuple]:
-    own, others = _whole(edges), _whole(rings)
-    xs, ys, _, _ = zip(*others)
-    west, south, east, north = min(xs), min(ys), max(xs), max(ys)
-    cuts = []
-    for number, (x1, y1, x2, y2) in enumerate(own):
-        near = max(x1, x2) >= west and min(x1, x2) <= east and max(y1, y2) >= south and min(y1, y2) <= north
-        if near and (x1, y1) != (x2, y2):
-            abreast = (others[index] for index in _maybe_abreast(edges[number], rings))
-            cuts += [(number, *cut) for cut in _cuts(own[number], abreast)]
-    return cuts
+    Returns whether the other may be abreast, whether it may meet the edge anywhere but at a common
+    end, and if not, whether it crosses the ray to the left and to the right of the edge's middle.
+    """
+    (dx, dy), ends = (edges[:, 2:] - edges[:, :2]).T, others.reshape(-1, 2, 2)
+    (px, py), length = (ends - edges[:, None, :2]).T, dx * dx + dy * dy
+    u, v = dx * px + dy * py, dx * py - dy * px
+    error = _MARGIN * (np.abs(dx) + np.abs(dy)) * (np.abs(px) + np.abs(py)).max(axis=0)
+    abreast = (u.max(axis=0) > -error) & (u.min(axis=0) < length + error)
+
+    at_end = ((ends == edges[:, None, :2]).all(axis=2) | (ends == edges[:, None, 2:]).all(axis=2)).T
+    to_left, to_right = v > error, v < -error
+    one_sided = (to_left | at_end).all(axis=0) | (to_right | at_end).all(axis=0)
+    # Otherwise it crosses the edge's line, and misses the edge if that lies wholly on one side of it.
+    sides = v[0] * u[1] - v[1] * u[0] + np.outer([0, 1], length * (v[1] - v[0]))
+    bound = error * (np.abs(u).sum(axis=0) + np.abs(v).sum(axis=0) + length)
+    misses = (sides > bound).all(axis=0) | (sides < -bound).all(axis=0)
+    side = np.where(one_sided, to_left.any(axis=0) * 1 - to_right.any(axis=0), np.sign(sides[0]) * np.sign(u[1] - u[0]))
+
+    coordinates = np.abs(np.hstack([edges, others]))
+    is_tiny = ((coordinates > 0) & (coordinates < _TINY)).any(axis=1)
+    crosses = (2 * u[0] <= length) != (2 * u[1] <= length)
+    doubtful = abreast & ~one_sided & ~misses | is_tiny
+    return abreast | is_tiny, doubtful, crosses & (side > 0), crosses & (side < 0)
+
+
+def _cut_edges(edges: np.ndarray, rings: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The cuts of edges, each by its own run of ring edges, with the edge's index in front.
+
+    Most edges are met by nothing and are just their two ends. Only the others are cut exactly.
+    """
+    edge, other = run_numbers(counts), np.repeat(first, counts) + steps_within(counts)
+    with np.errstate(over="ignore", invalid="ignore"):
+        abreast, *findings = _survey(edges[edge], rings[other])
+    doubtful, left, right = (np.bincount(edge[found], minlength=len(edges)) for found in findings)
+    index, zero, bounds = np.arange(len(edges)), np.zeros(len(edges)), offsets_of(counts)
+    starts = np.column_stack([index, zero, edges[:, :2], left % 2, right % 2])
+    ends = np.column_stack([index, zero + 1, edges[:, 2:], zero, zero])
+    exact = []
+    for number, whole in zip(np.flatnonzero(doubtful).tolist(), _whole(edges[doubtful > 0])):
+        own = slice(bounds[number], bounds[number + 1])
+        exact += [(number, *cut) for cut in _cuts(whole, _whole(rings[other[own][abreast[own]]]))]
+    return np.vstack([starts[doubtful == 0], ends[doubtful == 0], np.reshape(exact, (-1, 6))])
+
+
+def cut_batch(own: pa.Array, others: pa.Array) -> pa.Array:
+    """``cuts_along`` for two Arrow columns of edge arrays."""
+    (edges, bounds), (rings, ring_bounds) = edge_matrix(own), edge_matrix(others)
+    row, number = run_numbers(np.diff(bounds)), steps_within(np.diff(bounds))
+    first, counts = np.array(ring_bounds[:-1]), np.diff(ring_bounds)
+    low, high = (extreme.reduceat(rings[:, :2], first)[row] for extreme in (np.minimum, np.maximum))
+    starts, ends = edges[:, :2], edges[:, 2:]
+    in_box = ((np.maximum(starts, ends) >= low) & (np.minimum(starts, ends) <= high)).all(axis=1)
+    near = np.flatnonzero(in_box & (starts != ends).any(axis=1))
+
+    lots = np.split(near, np.flatnonzero(np.diff(np.cumsum(counts[row[near]]) // _PAIRS_AT_ONCE)) + 1)
+    found = [_cut_edges(edges[lot], rings, first[row[lot]], counts[row[lot]]) for lot in lots]
+    edge = np.concatenate([lot[cuts[:, 0].astype(int)] for lot, cuts in zip(lots, found)])
+    order = np.argsort(edge, kind="stable")
+    columns = [number[edge[order]], *np.vstack(found)[order, 1:].T]
+    cuts = pa.StructArray.from_arrays(columns, _CUTS.value_type.names).cast(_CUTS.value_type)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(row[edge], minlength=len(own))), cuts)
 
 
 def cuts_along(edges: Column | str, ring_edges: Column | str) -> Column:
@@ -104,11 +153,7 @@ def cuts_along(edges: Column | str, ring_edges: Column | str) -> Column:
     if it stops. Positions are rounded once from their exact values, so all edges through a point
     agree on it.
     """
-
-    def cut(own: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_cuts_of_pair, edge_lists(own), edge_lists(others)), _CUTS)
-
-    return F.arrow_udf(cut, from_arrow_type(_CUTS))(edges, ring_edges)
+    return F.arrow_udf(cut_batch, from_arrow_type(_CUTS))(edges, ring_edges)
 
 
 def _trace(edges: list[list[float]]) -> Iterator[Ring]:

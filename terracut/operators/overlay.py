@@ -7,12 +7,16 @@ outline. A polygon covers its even-odd inside, so the union of one faulty polygo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracut.functions.rings import cuts_along, polygon_within
+from terracut.sources.scratch import checkpoint, measuring
+
+EDGES_PER_TASK = 100_000
 
 
 def union_outlines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,8 +26,9 @@ def union_outlines(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``edges``), one row for each polygon ``b`` of the group that it meets, itself included.
     """
     # Exact cutting is much work on few bytes, which Spark would otherwise leave to few tasks.
+    pairs, measured = measuring(checkpoint, pairs.select(*keys, "a", "b"), edges=F.sum(F.size("a.edges")))
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    spread = pairs.select(*keys, "a", "b").repartition(cores, "a.id", "b.id")
+    spread = pairs.repartition(max(math.ceil((measured["edges"] or 0) / EDGES_PER_TASK), cores), "a.id", "b.id")
     cuts = spread.select(*keys, F.col("a.id").alias("owner"), F.inline(cuts_along("a.edges", "b.edges")))
     along = Window.partitionBy("owner", "number").orderBy("t", "x", "y")
     stretches = cuts.select(

@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracut.functions.geometry_text import as_wkt
-from terracut.functions.tiles import with_curve_position
 from terracut.operators.components import connected_components
 from terracut.operators.features import one_per_id, stack
-from terracut.operators.ordering import with_total_before
 from terracut.operators.outlines import outlines
 from terracut.operators.overlaps import meeting_pairs
 from terracut.operators.overlay import union_outlines
 from terracut.operators.piles import fuse_piles
 from terracut.plans.quality.footprints import ring_faults
 from terracut.sources.folders import Location
-from terracut.sources.scratch import checkpoint, materialize, measuring
+from terracut.sources.scratch import checkpoint, materialize
 from terracut.sources.tables import read_table
 
-# An outline is one value in one row, so a larger block is given as several adjoining parts.
-MAX_FOOTPRINTS_IN_OUTLINE = 5000
-
-_OUTLINE = ["block_id", "part"]
-
 
 def double_tracings(buildings: DataFrame) -> DataFrame:
     """Each pair of buildings whose footprints cover a common point, and whether they share a provider."""
@@ -50,44 +43,27 @@ def _needing_overlay(footprints: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _meetings(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Each member's shape ``a`` with its own and that of each member of its outline that it meets, as ``b``."""
+    """Each member's shape ``a`` with its own and that of each member that it meets, as ``b``."""
     ids = stack([links, links.selectExpr("other AS id", "id AS other"), members.selectExpr("id", "id AS other")])
-    others = members.selectExpr(*_OUTLINE, "id AS other", "shape AS b")
-    return ids.join(members.withColumnRenamed("shape", "a"), "id").join(others, [*_OUTLINE, "other"])
-
-
-def _in_parts(members: DataFrame, limit: int) -> DataFrame:
-    """Add ``part``: 0, unless a block is so large that it is cut along a space-filling curve."""
-    sizes = members.groupBy("block_id").count().where(f"count > {limit}")
-    large, measured = measuring(checkpoint, sizes, blocks=F.count("*"))
-    if not measured["blocks"]:
-        return members.withColumn("part", F.lit(0))
-    crowded = members.join(large, "block_id", "semi").selectExpr("*", "shape.xmin AS lon", "shape.ymin AS lat")
-    crowded = with_curve_position(crowded, "curve").withColumn("one", F.lit(1))
-    placed = with_total_before(crowded, ["block_id"], ["curve", "id"], "one", "before")
-    return stack(
-        [
-            members.join(large, "block_id", "anti").withColumn("part", F.lit(0)),
-            placed.selectExpr(*members.columns, f"int(before div {limit}) AS part"),
-        ]
-    )
+    others = members.selectExpr("id AS other", "shape AS b")
+    return ids.join(members.withColumnRenamed("shape", "a"), "id").join(others, "other")
 
 
-def fuse_blocks(buildings: DataFrame, max_footprints: int = MAX_FOOTPRINTS_IN_OUTLINE) -> DataFrame:
+def fuse_blocks(buildings: DataFrame) -> DataFrame:
     """One outline for each chain of overlapping or touching footprints.
 
-    Returns ``block_id`` (the block's smallest id), ``part``, ``building_count`` and ``geometry``,
+    Returns ``block_id`` (the block's smallest id), ``building_count`` and ``geometry``,
     which is null if the block has no area. Buildings without a polygon are left out. Most buildings
     stand alone and keep their footprint; only the others go through the overlay.
     """
     footprints = _without_piles(buildings)
     links = materialize(meeting_pairs(footprints.select("id", "geometry")).selectExpr("a.id", "b.id AS other"))
-    members = _in_parts(checkpoint(_needing_overlay(footprints, links)), max_footprints)
+    members = checkpoint(_needing_overlay(footprints, links))
 
-    counts = members.groupBy(_OUTLINE).agg(F.sum("building_count").alias("building_count"))
-    fused = counts.join(union_outlines(_meetings(members, links), _OUTLINE), _OUTLINE, "left")
+    counts = members.groupBy("block_id").agg(F.sum("building_count").alias("building_count"))
+    fused = counts.join(union_outlines(_meetings(members, links), ["block_id"]), "block_id", "left")
     alone = footprints.join(members, "id", "anti")
-    return stack([fused, alone.selectExpr("id AS block_id", "0 AS part", "building_count", "geometry")])
+    return stack([fused, alone.selectExpr("id AS block_id", "building_count", "geometry")])
 
 
 def overlapping_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -98,4 +74,4 @@ def overlapping_footprints(spark: SparkSession, data_dir: Location) -> DataFrame
 def dissolve_footprints(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The outline of every block of buildings, as text."""
     blocks = fuse_blocks(read_table(spark, data_dir, "buildings"))
-    return blocks.select("block_id", "part", "building_count", as_wkt("geometry").alias("wkt_geom"))
+    return blocks.select("block_id", "building_count", as_wkt("geometry").alias("wkt_geom"))

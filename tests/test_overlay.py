@@ -2,9 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from terracut.functions.rings import cut_batch
+from terracut.functions.shapes import EDGE_FIELDS
 from terracut.operators.piles import fuse_piles
 from terracut.plans.quality.footprints import ring_faults, with_valid_footprints
 from terracut.plans.spatial.blocks import fuse_blocks
@@ -111,14 +118,34 @@ def assert_blocks_of(folder, rows):
 
 def test_blocks_cover_the_same_ground(spark, data_dir):
     rows = fuse_blocks(read_table(spark, data_dir, "buildings")).collect()
-    assert all(row.part == 0 for row in rows)
+    assert len({row.block_id for row in rows}) == len(rows)
     assert_blocks_of(data_dir, rows)
 
 
-def test_a_very_large_block_comes_in_parts(spark, awkward_dir):
-    rows = fuse_blocks(read_table(spark, awkward_dir, "buildings"), max_footprints=4).collect()
-    assert max(row.part for row in rows) > 1
-    assert_blocks_of(awkward_dir, rows)
+def test_a_block_of_any_size_is_one_outline(spark):
+    chain = footprints(spark, **{f"b{n:04}": [rectangle(n / 64, 0, (n + 1.5) / 64, 1 / 64)] for n in range(5001)})
+    (block,) = fuse_blocks(chain).collect()
+    assert (block.block_id, block.building_count, ring_areas(block.geometry)) == ("b0000", 5001, [[5001.5 / 64**2]])
+
+
+RINGS = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=7)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(RINGS, RINGS), min_size=1, max_size=3), st.sampled_from([(0, 1), (0, 0.1), (-80.3, 1e-5)]))
+def test_cutting_in_doubles_agrees_with_exact_arithmetic(pairs, placement):
+    def edges(ring):
+        corners = [tuple(placement[0] + placement[1] * float(value) for value in corner) for corner in ring]
+        return [(*start, *end) for start, end in zip(corners, corners[1:] + corners[:1])]
+
+    def everything_doubtful(own, _):
+        return (np.ones(len(own), bool),) * 4
+
+    edge_lists = pa.list_(pa.struct(dict.fromkeys(EDGE_FIELDS, pa.float64())))
+    sides = [pa.array(map(edges, side), edge_lists) for side in zip(*pairs, (pairs[0][0],) * 2)]
+    with mock.patch("terracut.functions.rings._survey", everything_doubtful):
+        exact = cut_batch(*sides)
+    assert cut_batch(*sides).to_pylist() == exact.to_pylist()
 
 
 def test_a_pile_of_tracings_is_fused_before_its_pairs_are_listed(spark):
