@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from terracut.functions.runs import join_runs
-from terracut.functions.wkb import COLLECTION, KIND_NAMES, MARKS, MULTIPOINT, POINT, POLYGON, Geometries
+from terracut.functions.wkb import COLLECTION, KIND_NAMES, LINESTRING, MARKS, MULTIPOINT, POINT, POLYGON, Geometries
 
 
 def _shortest(values: np.ndarray) -> pa.Array:
@@ -23,12 +23,26 @@ def _shortest(values: np.ndarray) -> pa.Array:
 
 
 def _spell_rows(batch: Geometries, path_texts: pa.Array, spell: Callable, wanted: np.ndarray) -> pa.Array:
-    paths, bounds = path_texts.to_numpy(zero_copy_only=False).tolist(), batch.first_path.tolist()
-    texts = [
-        spell(batch.trees.get(row) or (kind, mark, (0,)), paths[bounds[row] : bounds[row + 1]]) if kind else None
-        for row, (kind, mark) in enumerate(zip((batch.kind * wanted).tolist(), batch.mark.tolist()))
+    """Points, lines and one-ring polygons are put together by Arrow; only nested and empty rows are spelled in turn."""
+    first_path = batch.first_path[:-1]
+    is_plain = wanted.copy()
+    is_plain[list(batch.trees)] = False
+    is_plain[is_plain] = batch.size[first_path[is_plain]] > 0
+
+    forms = [(kind, mark, (0,)) for kind in (POINT, LINESTRING, POLYGON) for mark in range(len(MARKS))]
+    form = pa.array((batch.kind - POINT) * len(MARKS) + batch.mark, mask=~is_plain)
+    opening, closing = (pa.array(ends).take(form) for ends in zip(*(spell(tree, ["|"]).split("|") for tree in forms)))
+    texts = pc.binary_join_element_wise(opening, path_texts.take(pa.array(first_path, mask=~is_plain)), closing, "")
+
+    is_nested = wanted & ~is_plain
+    nested = [
+        spell(
+            batch.trees.get(row) or (batch.kind[row], batch.mark[row], (0,)),
+            path_texts[batch.first_path[row] : batch.first_path[row + 1]].to_pylist(),
+        )
+        for row in np.flatnonzero(is_nested).tolist()
     ]
-    return pa.array(texts, pa.string())
+    return pc.replace_with_mask(texts, is_nested, pa.array(nested, pa.string()))
 
 
 def _bracketed(text: str) -> str:
