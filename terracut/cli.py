@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from terracut.plans.release.load import load_tables
 from terracut.plans.release.publish import DEFAULT_PREFIX, Publication, extract_and_publish, publish_datasets
 from terracut.plans.release.refresh import refresh_region
 from terracut.plans.release.saved_queries import buildings_preview, places_preview, theme_counts
+from terracut.plans.release.upkeep import maintain, reopen_database, roll_back
 from terracut.session import create_session
 from terracut.sources.catalog import Database
 from terracut.sources.parquet import Output
@@ -41,8 +43,12 @@ def count_datasets(spark: SparkSession, source: str, datasets: Datasets = None,
     return stack(count_in_region(spark, source, dataset, **selection) for dataset in dataset_list(datasets))
 
 
-def run_saved_query(spark: SparkSession, saved: str, database_name: str, iceberg_catalog: str | None = None):
+def run_saved_query(
+    spark: SparkSession, saved: str, database_name: str, warehouse: str | None = None, iceberg_catalog: str | None = None
+) -> DataFrame:
     """Run one of the standing queries on a loaded database."""
+    if warehouse:
+        reopen_database(spark, warehouse, database_name)
     return SAVED_QUERIES[saved](Database(spark, database_name, iceberg_catalog))
 
 
@@ -87,6 +93,8 @@ ARGUMENTS = {
     "prefix": {"help": "the folder to crawl"},
     "warehouse_location": {"help": "the folder for the tables' files"},
     "database_name": {"help": "the catalog database"},
+    "table": {"help": "the table, as in places_place"},
+    "moment": {"type": _explained(datetime.fromisoformat), "help": "as in 2025-01-22T00:00Z"},
     "saved": {"choices": SAVED_QUERIES},
     "query": {"type": _query_name, "help": "a name from 'terracut queries'"},
     "data_dir": {"help": "a folder with one <table>.parquet for each table"},
@@ -101,6 +109,9 @@ ARGUMENTS = {
     },
     "--prefix": {"help": f"the folder below the destination; default: {DEFAULT_PREFIX}"},
     "--drop-repeats": {"action": "store_true", "help": "keep one row for each id"},
+    "--keep-versions": {"type": int, "help": "expire all but this many of a table's newest versions"},
+    "--target-bytes": {"type": int, "help": "the size of a data file; default: 512 MiB"},
+    "--warehouse": {"help": "reopen the database from this folder first"},
     "--iceberg-catalog": {"help": "use the tables of this Iceberg catalog"},
     "--output": {"help": "the folder for what the query writes; default: scratch space"},
     "--word": {"help": "the word to search for"},
@@ -109,15 +120,18 @@ ARGUMENTS = {
     "--results": {"help": f"store the whole result as CSV below this folder instead of showing {SHOWN_ROWS} rows"},
 }
 SELECTION = "--release --region --dataset"
+DATABASE, STORAGE = "warehouse_location database_name", "--keep-versions --iceberg-catalog"
 COMMANDS = {
     "count": (count_datasets, f"source {SELECTION}"),
     "extract": (extract_all, f"source output {SELECTION}"),
     "publish": (publish_datasets, "staging destination --prefix"),
     "extract-and-publish": (extract_and_publish, f"source staging destination --prefix {SELECTION}"),
     "crawl": (crawl, "prefix database_name"),
-    "load": (load_tables, "source warehouse_location database_name --dataset --drop-repeats --iceberg-catalog"),
-    "refresh": (refresh_region, f"source staging destination warehouse_location database_name --prefix {SELECTION}"),
-    "saved": (run_saved_query, "saved database_name --iceberg-catalog --results"),
+    "load": (load_tables, f"source {DATABASE} --dataset --drop-repeats {STORAGE}"),
+    "refresh": (refresh_region, f"source staging destination {DATABASE} --prefix {SELECTION} {STORAGE}"),
+    "maintain": (maintain, f"{DATABASE} table --keep-versions --target-bytes"),
+    "roll-back": (roll_back, f"{DATABASE} table moment"),
+    "saved": (run_saved_query, "saved database_name --warehouse --iceberg-catalog --results"),
     "query": (run_named_query, "query data_dir --region --output --word --category --country-code --results"),
 }
 

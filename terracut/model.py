@@ -110,8 +110,8 @@ def dataset_list(datasets: Datasets) -> list[Dataset]:
 class DatasetError(RuntimeError):
     """A step failed on one dataset. What the job finished before it is kept."""
 
-    def __init__(self, step: str, dataset: str):
-        super().__init__(f"could not {step} {dataset}")
+    def __init__(self, step: str, dataset: str, reason: str = ""):
+        super().__init__(f"could not {step} {dataset}{reason and ': '}{reason}")
         self.step = step
         self.dataset = dataset
 

@@ -49,7 +49,7 @@ def recluster(warehouse: Warehouse, name: str, files: int) -> DataFrame:
     table = warehouse.table(name)
     keyed = with_curve_position(with_centre(table), "_curve").withColumn("_place", F.monotonically_increasing_id())
     in_order = keyed.repartitionByRange(files, "_curve", "_place").sortWithinPartitions("_curve")
-    return warehouse.replace(name, in_order.select(table.columns))
+    return warehouse.replace(name, in_order.select(table.columns), target_bytes=None)
 
 
 def write_tiled_extract(

@@ -94,11 +94,10 @@ def _update(database: Database, table: str, files: _Files) -> Finding:
 
 def _register(database: Database, table: str, files: _Files) -> Finding:
     finding = (_update if database.has_table(table) else _create)(database, table, files)
-    if finding.status != "conflict":
-        catalog = database.spark.catalog
-        if files.partition_by:
-            catalog.recoverPartitions(database.identifier(table))
-        catalog.refreshTable(database.identifier(table))
+    catalog = database.spark.catalog
+    if files.partition_by and finding.status != "conflict":
+        catalog.recoverPartitions(database.identifier(table))
+    catalog.refreshTable(database.identifier(table))
     return finding
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from terracut.model import Datasets, dataset_list, naming_failures
 from terracut.operators.features import geometry_bytes, stack_by_theme
+from terracut.plans.release.upkeep import expire
 from terracut.sources.catalog import Database
-from terracut.sources.folders import Location, join, size_in_bytes
-from terracut.sources.parquet import in_target_files
+from terracut.sources.folders import Location
 from terracut.sources.release import read_extract
 from terracut.sources.tables import read_features
 from terracut.sources.warehouse import IcebergWarehouse, Warehouse, new_warehouse, stamped
@@ -37,23 +37,31 @@ def load_tables(
     *,
     load_time: datetime | None = None,
     drop_repeats: bool = False,
+    keep_versions: int | None = None,
     iceberg_catalog: str | None = None,
 ) -> Database:
     """Create or replace the table ``<theme>_<type>`` from each extract in ``source``.
 
     Tables are replaced one at a time, each all at once. The first failure stops the load and names
     its dataset; finished tables are new, the others are as they were, and running the load again
-    is all the recovery it takes. With ``iceberg_catalog``, the tables are made in that catalog.
+    is all the recovery it takes. ``keep_versions`` expires each table's older versions. With
+    ``iceberg_catalog`` the tables are made in that catalog, which does its own expiring.
     """
+    if iceberg_catalog and keep_versions:
+        raise ValueError("an Iceberg catalog expires its own versions")
     listed = dataset_list(datasets)
     database = Database(spark, database_name, iceberg_catalog).ensure(warehouse_location)
-    warehouse = (IcebergWarehouse if iceberg_catalog else Warehouse)(database, warehouse_location)
+    warehouse = Warehouse(database, warehouse_location)
     for dataset in listed:
         with naming_failures("load", dataset.name):
             rows = read_extract(spark, source, dataset)
-            stored_bytes = size_in_bytes(spark, join(source, dataset.file_name))
-            rows = in_target_files(without_repeats(rows) if drop_repeats else rows, stored_bytes)
-            warehouse.replace(dataset.name, stamped(rows, load_time))
+            rows = stamped(without_repeats(rows) if drop_repeats else rows, load_time)
+            if iceberg_catalog:
+                IcebergWarehouse(database, warehouse_location).replace(dataset.name, rows)
+            else:
+                warehouse.replace(dataset.name, rows, load_time)
+            if keep_versions:
+                expire(warehouse, dataset.name, keep_versions)
         log.info("loaded %s", database.identifier(dataset.name))
     return database
 

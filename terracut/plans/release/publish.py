@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, Datasets, Region, naming_failures
+from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, DatasetError, Datasets, Region, naming_failures
 from terracut.plans.release.extract import extract_all
-from terracut.sources.folders import Location, join, list_names, size_in_bytes
-from terracut.sources.parquet import Output, in_target_files, write_concurrently, write_parquet
+from terracut.sources.folders import Location, join, list_names
+from terracut.sources.parquet import Draft, Output, in_target_files, write_concurrently
+from terracut.sources.schemas import partition_columns, read_whole
 
 log = logging.getLogger(__name__)
 
@@ -35,21 +36,36 @@ def publish_datasets(
 ) -> list[Output]:
     """Publish the named extracts, or all top-level ``*.parquet`` entries of the staging folder.
 
-    Rows and schema are unchanged, and an earlier publication of the same name is replaced. The
-    many small files that a selective extract leaves are merged on the way.
+    Rows, schema and partition folders are unchanged; the many small files that a selective extract
+    leaves are merged on the way. All are copied side by side, out of sight, and then replace their
+    earlier publications in name order. The first that failed stops the job and is named: those
+    before it are new, the others are as they were, and publishing again is all the recovery it takes.
     """
     if names is None:
         names = (name for name in list_names(spark, staging) if name.endswith(".parquet"))
 
-    def publish(name: str) -> Output:
-        with naming_failures("publish", name):
-            staged = join(staging, name)
-            rows = in_target_files(spark.read.parquet(staged, mergeSchema=True), size_in_bytes(spark, staged))
-            published = write_parquet(rows, join(destination, prefix), name)
-        log.info("published %s", published.location)
-        return published
-
-    return list(write_concurrently(spark, publish, sorted(names)).values())
+    def copy(name: str) -> Draft | DatasetError:
+        try:
+            with naming_failures("publish", name):
+                staged = join(staging, name)
+                rows = in_target_files(read_whole(spark, staged))
+                return Draft(rows, join(destination, prefix), name, partition_columns(spark, staged))
+        except DatasetError as error:
+            return error
+
+    published, failure = [], None
+    for name, outcome in write_concurrently(spark, copy, sorted(names)).items():
+        if isinstance(outcome, DatasetError):
+            failure = failure or outcome
+        elif failure:
+            outcome.discard()
+        else:
+            with naming_failures("publish", name):
+                published.append(outcome.swap_in())
+            log.info("published %s", published[-1].location)
+    if failure:
+        raise failure
+    return published
 
 
 def extract_and_publish(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, Datasets, Region, dataset_list
+from terracut.model import DEFAULT_REGION, DEFAULT_RELEASE, DatasetError, Datasets, Region, dataset_list
 from terracut.operators.features import stack, tagged
 from terracut.plans.release.crawl import crawl, raw_table_name
 from terracut.plans.release.load import load_tables
@@ -27,22 +27,31 @@ def refresh_region(
     datasets: Datasets = None,
     release: str = DEFAULT_RELEASE,
     region: Region = DEFAULT_REGION,
+    keep_versions: int | None = None,
+    iceberg_catalog: str | None = None,
 ) -> DataFrame:
     """Extract, publish, crawl and load, stopping at the first stage that fails.
 
+    A field whose type has changed fails the crawl, so the loaded tables stay as they were. The last
+    two options are those of ``load_tables``; crawled tables are always in the session's catalog.
+
     Returns for each ``theme`` its ``source_rows`` in the release, its ``published_rows`` through the
     crawled table and its ``loaded_rows``, with the largest at ``position`` 1.
     """
     listed, published = dataset_list(datasets), join(destination, prefix)
     extract_and_publish(spark, source, staging, destination, prefix, listed, release, region)
     database = Database(spark, database_name).ensure(warehouse_location)
-    crawl(spark, published, database_name)
-    load_tables(spark, published, warehouse_location, database_name, listed)
+    findings = {finding.table_name: finding for finding in crawl(spark, published, database_name)}
+    for dataset in listed:
+        if (finding := findings[raw_table_name(dataset.file_name)]).status == "conflict":
+            raise DatasetError("crawl", dataset.name, f"conflicting types of {', '.join(finding.fields)}")
+    options = {"keep_versions": keep_versions, "iceberg_catalog": iceberg_catalog}
+    loaded = load_tables(spark, published, warehouse_location, database_name, listed, **options)
 
     stages = {
         "source_rows": lambda dataset: read_release(spark, source, release, dataset),
         "published_rows": lambda dataset: database.table(raw_table_name(dataset.file_name)),
-        "loaded_rows": lambda dataset: database.table(dataset.name),
+        "loaded_rows": lambda dataset: loaded.table(dataset.name),
     }
     counts = stack(
         tagged(read(dataset).agg(F.count("*").alias(stage)), theme=dataset.theme)

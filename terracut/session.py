@@ -36,16 +36,20 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of the block, except where the caller has set them."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply runtime settings for the length of the block. The caller's own win, unless ``override`` is set."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    applied = [key for key in settings if override or before[key] is None]
     for key in applied:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in applied:
-            spark.conf.unset(key)
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 def concurrently(

@@ -1,11 +1,13 @@
-"""Locations on any file system that Spark can reach. Only names and sizes are read here, never rows."""
+"""Locations on any file system that Spark can reach. Names, sizes and small notes are read here, never rows."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import datetime, timezone
 from os import PathLike
+from typing import ClassVar
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -66,14 +68,52 @@ def size_in_bytes(spark: SparkSession, location: Location) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-class NewFolder:
-    """A uniquely named folder of this run: the only kind of path that the library ever removes."""
+def read_text(spark: SparkSession, location: Location) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, location: Location, target: Location) -> None:
+    """Give a file or folder a new location, at which there must be nothing yet."""
+    (file_system, old), (_, new) = _resolve(spark, location), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not rename {location} to {target}")
+
+
+class NewPath:
+    """A uniquely named file or folder of this run: the only kind of path that the library ever removes."""
+
+    _made: ClassVar[dict[str, NewPath]] = {}
 
     def __init__(self, spark: SparkSession, parent: Location, label: str):
         self._spark = spark
         self.name = unique_name(label)
-        self.location = join(parent, self.name)
+        self._settle(join(parent, self.name))
+
+    def _settle(self, location: str) -> None:
+        self.location = location
+        self._file_system, self._path = _resolve(self._spark, location)
+        self._made[location] = self
+
+    def write_text(self, text: str) -> None:
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, location: str) -> None:
+        rename(self._spark, self.location, location)
+        del self._made[self.location]
+        self._settle(location)
 
     def remove(self) -> None:
-        file_system, path = _resolve(self._spark, self.location)
-        file_system.delete(path, True)
+        self._file_system.delete(self._path, True)
+        del self._made[self.location]
+
+    @classmethod
+    def remove_if_own(cls, location: str) -> bool:
+        """Remove what is at a location if this run made it, and tell whether it did."""
+        if own := cls._made.get(location):
+            own.remove()
+        return own is not None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terracut.model import Dataset
 from terracut.session import Item, Result, concurrently, session_settings
-from terracut.sources.folders import Location, any_within, child, exists
+from terracut.sources.folders import Location, NewPath, any_within, child, exists, join, rename, unique_name
 
 # The codec and the target size of stored data files.
 COMPRESSION = "zstd"
@@ -19,6 +19,9 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 # Spark's default is the deprecated INT96, which has no statistics and changes the files' schema.
 STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Beside an output, this hidden folder has the ones that it replaced.
+REPLACED_FOLDER = ".replaced"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -29,15 +32,43 @@ class Output:
     read: Callable[[], DataFrame] = field(repr=False, compare=False)
 
 
+def write_files(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a folder that doesn't exist yet."""
+    with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
+        rows.write.parquet(location, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+
+
+class Draft:
+    """Rows for ``<folder>/<name>``, written beside it under a name that readers and crawls pass over."""
+
+    def __init__(self, rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()):
+        spark, location = rows.sparkSession, child(folder, name)
+        if exists(spark, location) and any_within(spark, rows.inputFiles(), location):
+            raise ValueError(f"{location} can't be replaced, because the new rows are read from it")
+        self._spark, self._folder = spark, folder
+        self._output = Output(name, location, lambda: spark.read.schema(rows.schema).parquet(location))
+        self._hidden = NewPath(spark, folder, ".draft")
+        try:
+            write_files(rows, self._hidden.location, partition_by)
+        except Exception:
+            self.discard()
+            raise
+
+    def discard(self) -> None:
+        self._hidden.remove()
+
+    def swap_in(self) -> Output:
+        """Give the rows their name. An earlier output of that name is kept in ``.replaced``."""
+        if exists(self._spark, self._output.location):
+            kept = join(self._folder, REPLACED_FOLDER, unique_name(self._output.name))
+            rename(self._spark, self._output.location, kept)
+        self._hidden.move_to(self._output.location)
+        return self._output
+
+
 def write_parquet(rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()) -> Output:
-    """Write ``<folder>/<name>``, replacing an earlier output of that name and nothing beside it."""
-    spark, location = rows.sparkSession, child(folder, name)
-    if exists(spark, location) and any_within(spark, rows.inputFiles(), location):
-        raise ValueError(f"{location} can't be replaced, because the new rows are read from it")
-    writer = rows.write.options(compression=COMPRESSION, partitionOverwriteMode="static")
-    with session_settings(spark, STANDARD_TIMESTAMPS):
-        writer.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
-    return Output(name, location, lambda: spark.read.schema(rows.schema).parquet(location))
+    """Write ``<folder>/<name>``. An earlier output of that name stays readable until the new one is whole."""
+    return Draft(rows, folder, name, partition_by).swap_in()
 
 
 def write_concurrently(
@@ -60,11 +91,17 @@ def write_datasets(
     return write_concurrently(spark, write, datasets)
 
 
-def in_target_files(rows: DataFrame, stored_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge input splits, without a shuffle, so that each task writes about ``target_bytes``.
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all that rows are read from, as Spark knows it. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+
+
+def in_target_files(rows: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge partitions, without a shuffle, so that each task writes about ``target_bytes``.
 
-    ``stored_bytes`` is the size of the rows as compressed Parquet. Data too small to give every
+    Rows are taken to be as large as the files that they come from. Data too small to give every
     core a full file is written in smaller files rather than by fewer cores.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(math.ceil(stored_bytes / target_bytes), cores))
+    return rows.coalesce(min(max(math.ceil(_source_bytes(rows) / target_bytes), cores), 2**31 - 1))

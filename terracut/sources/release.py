@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terracut.model import Dataset
 from terracut.sources.folders import Location, join
+from terracut.sources.schemas import read_whole
 
 
 def dataset_folder(source: Location, release: str, dataset: Dataset) -> str:
@@ -20,15 +21,15 @@ def with_dataset(features: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def read_release(spark: SparkSession, source: Location, release: str, dataset: Dataset) -> DataFrame:
-    """One dataset of a release in its files' own schema, plus ``theme`` and ``type`` as text.
+    """One dataset of a release with the columns of all its files, plus ``theme`` and ``type`` as text.
 
     Only the dataset's folder is listed. Reading from the top of the release would list every
     dataset and give them all the schema of one.
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    return with_dataset(reader.parquet(dataset_folder(source, release, dataset)), dataset)
+    features = read_whole(spark, dataset_folder(source, release, dataset), pathGlobFilter="*.parquet")
+    return with_dataset(features, dataset)
 
 
 def read_extract(spark: SparkSession, folder: Location, dataset: Dataset) -> DataFrame:
     """A dataset's raw extract in its own schema, whether it is one file or a folder of them."""
-    return spark.read.parquet(join(folder, dataset.file_name))
+    return read_whole(spark, join(folder, dataset.file_name))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _ALL_PARQUET_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 
@@ -52,28 +56,38 @@ class SchemaMerge:
         return StructType(list(merged.values()))
 
 
-def _merged(spark: SparkSession, *paths: str) -> StructType | None:
+def _merged(spark: SparkSession, location: str) -> StructType | None:
     """The one schema of Parquet files, whose footers executors read; None if their types conflict."""
     try:
-        return spark.read.parquet(*paths, mergeSchema=True, **_ALL_PARQUET_FILES).schema
+        return spark.read.parquet(location, mergeSchema=True, **_ALL_PARQUET_FILES).schema
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         return None
 
 
-def _by_halves(spark: SparkSession, paths: Sequence[str]) -> Iterator[StructType]:
-    for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
-        schema = _merged(spark, *half)
-        yield from _by_halves(spark, half) if schema is None else [schema]
+def _footer_columns(file: str | bytes) -> str | None:
+    """What the footer says of a file's columns, given its URI or its content; None if Arrow can't open it."""
+    try:
+        footer = pq.read_metadata(quote(file, safe=":/@") if isinstance(file, str) else pa.BufferReader(file))
+    except (OSError, pa.ArrowException):
+        return None
+    return str([(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema])
 
 
-def schemas_at(spark: SparkSession, location: str) -> list[StructType]:
-    """The schemas of the Parquet files below a location: none, one, or if they conflict several, oldest first.
+def _oldest_file_of_each_schema(spark: SparkSession, location: str) -> list[str]:
+    """Executors read the footers. In a store that only Spark can open, that takes reading the files whole."""
+    files = spark.read.load(location, "binaryFile", **_ALL_PARQUET_FILES)
+    for source in ("path", "content"):
+        by_schema = files.groupBy(F.udf(_footer_columns, useArrow=True)(source).alias("columns"))
+        found = by_schema.agg(F.min(F.struct("modificationTime", "path")).alias("oldest")).collect()
+        if all(row.columns for row in found):
+            break
+    return [file.path for file in sorted(row.oldest for row in found)]
 
-    Types change at some point in time. So halving the files by age finds the runs that agree in a
-    few steps, without asking for each file's schema.
-    """
+
+def schemas_at(spark: SparkSession, location: str) -> list[StructType]:
+    """The schemas of the Parquet files below a location: none, one, or if they conflict several, oldest first."""
     try:
         if (schema := _merged(spark, location)) is not None:
             return [schema]
@@ -81,10 +95,21 @@ def schemas_at(spark: SparkSession, location: str) -> list[StructType]:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return []
-    listing = spark.read.load(location, "binaryFile", **_ALL_PARQUET_FILES).select("modificationTime", "path")
-    return list(_by_halves(spark, [file.path for file in sorted(listing.collect())]))
+    return [spark.read.parquet(path).schema for path in _oldest_file_of_each_schema(spark, location)]
 
 
 def partition_columns(spark: SparkSession, location: str) -> list[str]:
     """The columns that the ``name=value`` folders below a location stand for."""
     return spark.read.schema(StructType()).parquet(location, pathGlobFilter="*.parquet").columns
+
+
+def read_whole(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """Parquet files with the columns of all of them, and with partition values as the text that they are.
+
+    Spark would otherwise take one file's schema, and turn a folder such as ``tag=1.10`` into 1.1.
+    """
+    rows = spark.read.parquet(location, mergeSchema=True, **options)
+    if not (partition_by := partition_columns(spark, location)):
+        return rows
+    columns = [StructField(item.name, StringType()) if item.name in partition_by else item for item in rows.schema]
+    return spark.read.schema(StructType(columns)).parquet(location, **options)

@@ -1,39 +1,62 @@
-"""Stored tables whose rows and schema are replaced all at once."""
+"""Stored tables that change all at once, keep their history, and can be reopened from their files alone."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
-from datetime import datetime
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import datetime, timezone
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terracut.model import Dataset
-from terracut.session import session_settings
 from terracut.sources.catalog import Database
-from terracut.sources.folders import Location, NewFolder, child, join, qualified, unique_name
-from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS, TARGET_FILE_BYTES, write_concurrently
+from terracut.sources.folders import (
+    Location,
+    NewPath,
+    child,
+    exists,
+    join,
+    list_names,
+    qualified,
+    size_in_bytes,
+    unique_name,
+)
+from terracut.sources.history import History, Part, State
+from terracut.sources.parquet import COMPRESSION, TARGET_FILE_BYTES, in_target_files, write_concurrently, write_files
 from terracut.sources.scratch import scratch_folder
 
 INGESTED_AT = "_ingested_at"
 
-# A job that replaces a table again and again leaves this many versions for queries under way.
+# A job that changes a table again and again leaves this many versions for queries under way.
 KEPT_VERSIONS = 10
 
+# Appended parts are merged once this many of the newest are of a similar size.
+PARTS_TO_MERGE = 4
+
 
 def stamped(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Set ``_ingested_at`` in every row to one value: the given time, or that of the write."""
     return rows.withColumn(INGESTED_AT, F.lit(load_time) if load_time else F.current_timestamp())
 
 
+def _due_for_merging(parts: Sequence[Part]) -> int:
+    """How many of the newest parts to merge. A row is rewritten only into a part half as large again."""
+    count, total = 1, parts[-1].size
+    while count < len(parts) and parts[-count - 1].size <= 2 * total:
+        count, total = count + 1, total + parts[-count - 1].size
+    return count if count >= PARTS_TO_MERGE else 0
+
+
 class Warehouse:
-    """The tables of a database, kept as zstd Parquet under ``location``.
+    """The tables of a database, kept as zstd Parquet under ``location``. A table has one writer at a time.
 
-    Overwriting a plain Parquet table loses it if the write fails. So each replacement is written
-    as a new version, and the table's name is a view that is switched once that version is
-    complete. Queries that began on the old version finish on it.
+    Overwriting a plain Parquet table loses it if the write fails. So rows go to new folders, and only
+    an entry in the table's ``History`` makes them current. The table's name in the catalog is a view
+    of that entry. Queries that began on an earlier version finish on it.
     """
 
     def __init__(self, database: Database, location: Location):
@@ -41,64 +64,174 @@ class Warehouse:
         self.database = database
         self.location = qualified(self.spark, location)
         self._versions = database.companion("versions")
-        self._written: dict[str, list[NewFolder]] = defaultdict(list)
 
     def table(self, name: str) -> DataFrame:
         return self.database.table(name)
 
     def companion(self, purpose: str) -> Warehouse:
         """A warehouse for the helper tables of a job."""
-        return type(self)(self.database.companion(purpose), self.location)
+        return Warehouse(self.database.companion(purpose), self.location)
 
     def folder(self, name: str) -> str:
         """Where the files of a table belong."""
         return child(join(self.location, self.database.name), name)
 
-    def _switch(self, name: str, version: str) -> DataFrame:
-        self.database.ensure(self.location).define_view(name, f"SELECT * FROM {self._versions.identifier(version)}")
+    def history(self, name: str) -> History:
+        return History(self.spark, self.folder(name))
+
+    def state(self, name: str) -> State:
+        """The current state of a table, which must exist."""
+        if (state := self.history(name).current()) is None:
+            raise ValueError(f"there is no table at {self.folder(name)}")
+        return state
+
+    def _location(self, name: str, part: Part) -> str:
+        return part.location or join(self.folder(name), part.name)
+
+    def read(self, name: str, state: State) -> DataFrame:
+        """The rows of one of a table's stored states."""
+        return self.spark.read.schema(state.schema).parquet(*(self._location(name, part) for part in state.parts))
+
+    def _register(self, name: str, state: State) -> DataFrame:
+        self._versions.ensure(self.location)
+        for part in state.parts:
+            if not self._versions.has_table(part.name):
+                self._versions.register(part.name, self._location(name, part), state.schema.toNullable())
+        stored = " UNION ALL ".join(f"SELECT * FROM {self._versions.identifier(part.name)}" for part in state.parts)
+        no_rows = f"SELECT inline(CAST(array() AS array<struct<{state.schema.toNullable().toDDL()}>>)) LIMIT 0"
+        self.database.ensure(self.location).define_view(name, state.query or stored or no_rows)
         return self.table(name)
 
+    def _commit(self, name: str, state: State, time: datetime | None = None) -> DataFrame:
+        self.history(name).record(replace(state, time=(time or datetime.now()).astimezone(timezone.utc)))
+        return self._register(name, state)
+
+    def reopen(self) -> Database:
+        """Register every table as of its last finished change, from the stored files alone. Nothing is written."""
+        folders, prefix = list_names(self.spark, self.location), self.database.companion("").name
+        if self.database.name not in folders:
+            raise ValueError(f"there is no database {self.database.name} at {self.location}")
+        for folder in folders:
+            if folder.startswith(prefix):
+                self.companion(folder.removeprefix(prefix)).reopen()
+        for name in list_names(self.spark, join(self.location, self.database.name)):
+            self.reopen_table(name)
+        return self.database.ensure(self.location)
+
+    def reopen_table(self, name: str) -> State | None:
+        """Bring the catalog up to date with one table's history, and return its state if it has one."""
+        if state := self.history(name).current():
+            self._register(name, state)
+        return state
+
     def clear(self, name: str, schema: StructType) -> None:
-        """Create the table without rows, or make it so. Nothing is written or removed."""
-        no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
-        self.database.ensure(self.location).define_view(name, f"{no_rows} LIMIT 0")
+        """Create the table without rows, or make it so."""
+        self._commit(name, State("clear", schema))
+
+    def define(self, name: str, query: str) -> None:
+        """Make the table a view of its companions' tables."""
+        self._commit(name, State("define", self.spark.sql(query).schema, query=query))
 
     def adopt(self, name: str, location: Location) -> DataFrame:
         """Make Parquet files that lie elsewhere the table's current version, without copying them."""
-        version = unique_name(name)
-        self._versions.ensure(self.location).register(version, location, self.spark.read.parquet(str(location)).schema)
-        return self._switch(name, version)
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace its rows and schema. A failure leaves it as it was."""
-        version = NewFolder(self.spark, self.folder(name), name)
-        backing_table = self._versions.ensure(self.location).identifier(version.name)
-        with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
-            rows.write.saveAsTable(backing_table, "parquet", path=version.location, compression=COMPRESSION)
-        self._written[name].append(version)
-        return self._switch(name, version.name)
+        part = Part(unique_name(name), size_in_bytes(self.spark, location), qualified(self.spark, location))
+        return self._commit(name, State("adopt", self.spark.read.parquet(str(location)).schema, (part,)))
+
+    def write_part(self, name: str, rows: DataFrame, target_bytes: int | None = TARGET_FILE_BYTES) -> Part:
+        """Write rows to a new folder of the table, where no reader sees them yet.
+
+        Small partitions are merged into files of about ``target_bytes``; ``None`` keeps them as they are.
+        """
+        folder = NewPath(self.spark, self.folder(name), name)
+        write_files(in_target_files(rows, target_bytes) if target_bytes else rows, folder.location)
+        return Part(folder.name, size_in_bytes(self.spark, folder.location))
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        time: datetime | None = None,
+        target_bytes: int | None = TARGET_FILE_BYTES,
+        batch: int = -1,
+    ) -> DataFrame:
+        """Create the table or replace its rows and schema, as of ``time``. A failure leaves it as it was."""
+        part = self.write_part(name, rows, target_bytes)
+        return self._commit(name, State("load", rows.schema, (part,), batch=batch), time)
 
     def replace_datasets(self, datasets: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
         """Replace the tables of several datasets side by side, each all at once."""
         return write_concurrently(self.spark, lambda dataset: self.replace(dataset.name, datasets[dataset]), datasets)
 
-    def retire_versions(self, name: str, keep: int = KEPT_VERSIONS) -> None:
-        """Remove all but the newest ``keep`` versions that this object wrote; others are left alone."""
-        written = self._written[name]
-        while len(written) > max(keep, 1):
-            version = written.pop(0)
-            self.spark.sql(f"DROP TABLE {self._versions.identifier(version.name)}")
-            version.remove()
+    def append(self, name: str, rows: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Add a stream's batch as a new part, unless the table has it already.
+
+        Now and then the newest parts are rewritten as one, through ``merge``. So there are
+        logarithmically few, and on average the cost of a batch follows its own size.
+        """
+        state = self.state(name)
+        if state.batch >= batch:
+            return
+        parts = (*state.parts, self.write_part(name, rows.to(state.schema.toNullable())))
+        if due := _due_for_merging(parts):
+            parts = (*parts[:-due], self.write_part(name, merge(self.read(name, replace(state, parts=parts[-due:])))))
+        self._commit(name, replace(state, action="append", parts=parts, batch=batch))
+        self.retire_versions(name)
+
+    def state_as_of(self, name: str, moment: datetime) -> State:
+        """The state that the last change at or before a moment left. It is an error if that isn't kept."""
+        state = next((state for state in self.history(name).states() if state.time <= moment.astimezone()), None)
+        if state is None or not all(exists(self.spark, self._location(name, part)) for part in state.parts):
+            raise ValueError(f"{name} has no kept state as of {moment}")
+        return state
+
+    def as_of(self, name: str, moment: datetime) -> DataFrame:
+        """The table as it stood at a moment."""
+        return self.read(name, self.state_as_of(name, moment))
+
+    def roll_back(self, name: str, moment: datetime, time: datetime | None = None) -> DataFrame:
+        """Restore the rows and schema of an earlier moment, without copying. The undone state stays readable."""
+        return self._commit(name, replace(self.state_as_of(name, moment), action="rollback"), time)
+
+    def compact(self, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Rewrite the table's rows, unchanged and in their order, as files of about ``target_bytes``."""
+        state, order = self.state(name), F.struct("_metadata.file_path", "_metadata.row_index")
+        if not state.parts:
+            return self._register(name, state)
+        rows = self.read(name, state).select(F.struct("*").alias("row"), order.alias("place"))
+        files = math.ceil(sum(part.size for part in state.parts) / target_bytes)
+        rows = rows.repartitionByRange(files, "place").sortWithinPartitions("place").select("row.*")
+        return self._commit(name, replace(state, action="compact", parts=(self.write_part(name, rows, None),)))
+
+    def retire_versions(self, name: str, keep: int = KEPT_VERSIONS) -> list[str]:
+        """Free the storage of unfinished loads and of all but the newest ``keep`` versions.
+
+        Only what this run wrote is removed. The folders that other runs left, and that no kept
+        version needs, are returned for their owner to delete.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        history, folder = self.history(name), self.folder(name)
+        needed = {part.name for state in islice(history.states(), keep) for part in state.parts}
+        # The history must have no gap, or a moment within it would be taken for the state before.
+        for version in reversed(history.versions()[keep:]):
+            if not NewPath.remove_if_own(history.location(version)):
+                break
+        unneeded = (join(folder, part) for part in list_names(self.spark, folder) if part not in needed)
+        return [location for location in unneeded if not NewPath.remove_if_own(location)]
+
+
+class IcebergWarehouse:
+    """Tables in an Iceberg catalog, which replaces them atomically and keeps their history by itself."""
 
+    def __init__(self, database: Database, location: Location):
+        self.database = database
+        self.location = qualified(database.spark, location)
 
-class IcebergWarehouse(Warehouse):
-    """A warehouse in an Iceberg catalog, which replaces tables atomically by itself."""
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> None:
         writer = rows.writeTo(self.database.ensure(self.location).identifier(name)).using("iceberg")
         # Iceberg's names for a table's location, file format, file size and codec.
         properties = {
-            "location": self.folder(name),
+            "location": child(join(self.location, self.database.name), name),
             "write.format.default": "parquet",
             "write.target-file-size-bytes": str(TARGET_FILE_BYTES),
             "write.parquet.compression-codec": COMPRESSION,
@@ -106,7 +239,6 @@ class IcebergWarehouse(Warehouse):
         for key, value in properties.items():
             writer = writer.tableProperty(key, value)
         writer.createOrReplace()
-        return self.table(name)
 
 
 def scratch_database(spark: SparkSession) -> Database:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from terracut.sources.folders import Location
+from terracut.sources.folders import Location, exists, join, list_names
+from terracut.sources.history import State
 
 
 @dataclass(frozen=True)
@@ -32,3 +33,15 @@ class Arrivals:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the last batch that the checkpoint has as finished; -1 before the first."""
+        finished = join(self.checkpoint, "commits")
+        return max(map(int, list_names(spark, finished)), default=-1) if exists(spark, finished) else -1
+
+    def require_in_step(self, spark: SparkSession, table: State | None) -> None:
+        """Refuse to go on with a table that lacks finished batches, or has those of another checkpoint."""
+        finished, stored = self.last_batch(spark), table.batch if table else -1
+        was_cut_short = stored == finished + 1 and exists(spark, join(self.checkpoint, "offsets", str(stored)))
+        if stored != finished and not was_cut_short:
+            raise ValueError(f"{self.checkpoint} has finished {finished + 1} batches, but its table has {stored + 1}")

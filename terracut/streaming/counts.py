@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from terracut.operators.features import stack, tagged
+from terracut.operators.features import stack
 from terracut.plans.changes.feed import FEED_SCHEMA
 from terracut.session import session_settings
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
 
 LATE_AFTER_S = 3600
-LAST_BATCH = "_last_batch"
-COUNTS_SCHEMA = f"""
-    hour_start timestamp, change_type string, change_count bigint, late_count bigint, max_delay_s bigint,
-    {LAST_BATCH} bigint
-"""
+COUNTS_SCHEMA = "hour_start timestamp, change_type string, change_count bigint, late_count bigint, max_delay_s bigint"
+
+# Every change id is remembered, so the state lives on disk, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _GROUP = ["hour_start", "change_type"]
 
@@ -55,35 +59,34 @@ def hourly_counts(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _added(stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's counts to the stored ones, except to those that already include the batch."""
-    included = F.expr(f"bool_or(is_stored AND {LAST_BATCH} = {batch_id})").over(Window.partitionBy(_GROUP))
-    both = stack([tagged(increments, is_stored=False, **{LAST_BATCH: batch_id}), tagged(stored, is_stored=True)])
-    return (
-        both.withColumn("included", included)
-        .where("is_stored OR NOT included")
-        .groupBy(_GROUP)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("change_count", "late_count")),
-            *(F.max(name).alias(name) for name in ("max_delay_s", LAST_BATCH)),
-        )
-    )
+def _added(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("change_count", "late_count"))
+    return stack([stored, increments]).groupBy(_GROUP).agg(*sums, F.max("max_delay_s").alias("max_delay_s"))
 
 
-def start_change_counts(warehouse: Warehouse, arrivals: Arrivals, name: str = "change_counts") -> StreamingQuery:
+def start_change_counts(
+    warehouse: Warehouse, arrivals: Arrivals, name: str = "change_counts", state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep a table of ``hourly_counts`` current. It is small, and each batch replaces it atomically.
 
     The table belongs to the checkpoint: to count from the beginning again, take a new name for both.
+    The first start fixes ``state_partitions`` for good; by default there is one for each core.
     """
+    spark = warehouse.spark
 
     def store(new_changes: DataFrame, batch_id: int) -> None:
-        warehouse.replace(name, _added(warehouse.table(name), hourly_counts(new_changes), batch_id))
+        if warehouse.state(name).batch >= batch_id:
+            # A replayed batch is in the table already, but it must still be run to update the state.
+            new_changes.write.format("noop").mode("append").save()
+            return
+        warehouse.replace(name, _added(warehouse.table(name), hourly_counts(new_changes)), batch=batch_id)
         warehouse.retire_versions(name)
 
-    if not warehouse.database.has_table(name):
+    stored = warehouse.reopen_table(name)
+    arrivals.require_in_step(spark, stored)
+    if stored is None:
         warehouse.clear(name, StructType.fromDDL(COUNTS_SCHEMA))
-    new_changes = first_arrivals(arrivals.read(warehouse.spark, FEED_SCHEMA))
-    # The first start fixes the number of state stores for good, and each costs files in every batch.
-    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with session_settings(warehouse.spark, one_per_core):
+    new_changes = first_arrivals(arrivals.read(spark, FEED_SCHEMA))
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, STATE_SETTINGS), session_settings(spark, partitions, override=bool(state_partitions)):
         return arrivals.writer(new_changes).outputMode("update").foreachBatch(store).start()

@@ -9,15 +9,21 @@ from pyspark.sql.types import StructType
 
 from terracut.functions.boxes import in_region, overlaps_region
 from terracut.model import DEFAULT_REGION, Region
-from terracut.operators.features import stack
+from terracut.operators.features import stack, tagged
 from terracut.operators.joins import lookup_table
 from terracut.operators.ordering import with_adjacent
 from terracut.plans.changes.feed import CHANGE_ORDER, FEED_SCHEMA, counting
-from terracut.sources.parquet import write_parquet
+from terracut.sources.scratch import checkpoint
 from terracut.sources.warehouse import Warehouse
 from terracut.streaming.arrivals import Arrivals
 
-CROSSINGS_SCHEMA = "change_id bigint, place_id string, changed_at timestamp, direction string"
+VERDICTS_SCHEMA = "change_id bigint, place_id string, changed_at timestamp, direction string, batch bigint"
+
+# A batch that touches no more places than this names them in the scan, which then skips most of the log.
+MAX_LISTED_PLACES = 200
+
+_CHANGE = ["change_id", "place_id", "changed_at"]
+_LATEST = ["max_by(direction, batch) AS direction", "max(batch) AS batch"]
 
 
 def whereabouts(changes: DataFrame, region: Region = DEFAULT_REGION) -> DataFrame:
@@ -26,45 +32,68 @@ def whereabouts(changes: DataFrame, region: Region = DEFAULT_REGION) -> DataFram
     return counting(changes).select("change_id", "place_id", "changed_at", inside.alias("inside"))
 
 
-def crossings(moves: DataFrame) -> DataFrame:
-    """The ``whereabouts`` that differ from their place's previous ones, with their ``direction``.
+def verdicts(logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``direction`` of each crossing that new ``whereabouts`` make, and null for each that they may unmake.
 
     A row without a change tells where its place starts. A place without such a row starts outside.
     """
-    steps = with_adjacent(moves.distinct(), ["place_id"], CHANGE_ORDER, "inside", "was_inside")
-    crossed = steps.where("change_id IS NOT NULL AND inside != coalesce(was_inside, false)")
-    return crossed.selectExpr("change_id", "place_id", "changed_at", "IF(inside, 'enter', 'leave') AS direction")
+    moves = stack([tagged(logged, is_new=False), tagged(arrived, is_new=True)]).groupBy(*_CHANGE, "inside")
+    moves = moves.agg(F.expr("struct(inside, min(is_new) AS is_new) AS move"))
+    steps = with_adjacent(moves, ["place_id"], CHANGE_ORDER, "move", "before")
+    direction = "IF(inside = coalesce(before.inside, false), NULL, IF(inside, 'enter', 'leave'))"
+    judged = steps.withColumn("direction", F.expr(direction))
+    return judged.where("IF(move.is_new, direction IS NOT NULL, before.is_new)").select(*_CHANGE, "direction")
+
+
+def _of_places(log: DataFrame, places: DataFrame) -> DataFrame:
+    listed = [row.place_id for row in places.take(MAX_LISTED_PLACES + 1)]
+    if len(listed) <= MAX_LISTED_PLACES:
+        return log.where(F.col("place_id").isin(listed))
+    return log.join(lookup_table(places), "place_id", "semi")
+
+
+def _by_place(log: DataFrame) -> DataFrame:
+    return log.orderBy("place_id")
+
+
+def _latest(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(_CHANGE).agg(*map(F.expr, _LATEST))
 
 
 class RegionCrossings:
     """A table of crossings that follows the feed of one release; the next release takes a new name.
 
-    A late change can make or unmake the crossing after it, so every change's whereabouts are
-    logged, one folder for each batch. A batch works out the crossings of the places that it touches
-    anew and swaps them into the table. Both steps can be replayed without effect.
+    A late change can make or unmake the crossing after it, so every change's whereabouts are logged,
+    in order of place. A batch looks up the places that it touches, and appends its own changes to the
+    log and the verdicts that they alter to the result. Both steps can be replayed without effect.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "region_crossings", region: Region = DEFAULT_REGION):
         self._warehouse, self._name, self._region = warehouse, name, region
-        self._log = warehouse.folder(f"{name}_log")
+        self._parts = warehouse.companion("parts")
+        self._log, self._verdicts = f"{name}_log", f"{name}_verdicts"
 
     def load(self, places: DataFrame) -> None:
         """Start without crossings, noting which places of the release are inside before any change."""
-        inside = in_region(places, self._region).selectExpr("id AS place_id", "true AS inside")
-        write_parquet(inside, self._log, "release")
-        self._warehouse.clear(self._name, StructType.fromDDL(CROSSINGS_SCHEMA))
+        start = "bigint(NULL) AS change_id", "id AS place_id", "timestamp(NULL) AS changed_at", "true AS inside"
+        self._parts.replace(self._log, _by_place(in_region(places, self._region).selectExpr(*start)))
+        self._parts.clear(self._verdicts, StructType.fromDDL(VERDICTS_SCHEMA))
+        stored = self._parts.database.identifier(self._verdicts)
+        latest = f"SELECT {', '.join(_CHANGE + _LATEST)} FROM {stored} GROUP BY ALL"
+        self._warehouse.define(self._name, f"SELECT * EXCEPT (batch) FROM ({latest}) WHERE direction IS NOT NULL")
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        moves = whereabouts(changes, self._region)
-        reader = self._warehouse.spark.read.schema(moves.schema).option("recursiveFileLookup", True)
-        arrived = reader.parquet(write_parquet(moves, self._log, f"batch_{batch_id}").location)
-        touched = lookup_table(arrived.select("place_id").distinct())
-        corrected = crossings(reader.parquet(self._log).join(touched, "place_id", "semi"))
-        untouched = self._warehouse.table(self._name).join(touched, "place_id", "anti")
-        self._warehouse.replace(self._name, stack([corrected, untouched]))
-        self._warehouse.retire_versions(self._name)
+        """Correct the crossings by a batch of changes. The log comes last, so that a replay sees them as new."""
+        arrived = checkpoint(whereabouts(changes, self._region).distinct())
+        logged = _of_places(self._parts.table(self._log), arrived.select("place_id").distinct())
+        self._parts.append(self._verdicts, tagged(verdicts(logged, arrived), batch=batch_id), batch_id, merge=_latest)
+        self._parts.append(self._log, arrived.sortWithinPartitions("place_id"), batch_id, merge=_by_place)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
-        """Follow the feed, once the release has been loaded."""
+        """Follow the feed, once the release has been loaded in this session or an earlier one."""
+        arrivals.require_in_step(self._warehouse.spark, self._parts.state(self._log))
+        for part in (self._log, self._verdicts):
+            self._parts.reopen_table(part)
+        self._warehouse.reopen_table(self._name)
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)
         return arrivals.writer(changes).foreachBatch(self.apply_batch).start()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from terracut.functions.boxes import in_region
 from terracut.model import DEFAULT_REGION, Dataset, Region
 from terracut.session import session_settings
+from terracut.sources.folders import exists
 from terracut.sources.parquet import COMPRESSION, STANDARD_TIMESTAMPS
 from terracut.sources.release import with_dataset
 from terracut.sources.warehouse import Warehouse, stamped
@@ -27,6 +28,8 @@ def start_extract(
     batch that was cut short. A session that has read the table must refresh it to see new rows.
     """
     spark, database = warehouse.spark, warehouse.database.ensure(warehouse.location)
+    if arrivals.last_batch(spark) >= 0 and not exists(spark, warehouse.folder(dataset.name)):
+        raise ValueError(f"{arrivals.checkpoint} has finished batches, but there is no table {dataset.name}")
     rows = stamped(with_dataset(in_region(arrivals.read(spark, schema), region), dataset))
     with session_settings(spark, STANDARD_TIMESTAMPS):
         return arrivals.writer(rows).toTable(

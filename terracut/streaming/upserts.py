@@ -9,20 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 from terracut.functions.boxes import in_region, overlaps_region
 from terracut.model import DEFAULT_REGION, PLACES, Region
 from terracut.operators.features import one_per_id, stack
-from terracut.plans.changes.feed import FEED_SCHEMA, as_places, counting, last_edits, rejected
+from terracut.plans.changes.feed import FEED_SCHEMA, as_places, counting, rejected
 from terracut.session import small_table
 from terracut.sources.parquet import write_parquet
-from terracut.sources.warehouse import Warehouse, stamped
+from terracut.sources.warehouse import INGESTED_AT, Warehouse, stamped
 from terracut.streaming.arrivals import Arrivals
 
+# A place's last edit. Of a change and its repeats, the one that was stored first.
+_LAST_EDIT = f"max_by(struct(*), struct(changed_at, change_id, -unix_micros({INGESTED_AT}))) AS edit"
+
+
+def _last_edits(edits: DataFrame) -> DataFrame:
+    return edits.groupBy("id").agg(F.expr(_LAST_EDIT)).select("edit.*")
+
 
 class LivePlaces:
     """A table of the region's places that follows the feed.
 
-    It is stored in two parts: the release, which is written once, and the last edit of each edited
-    place, which overrides it. A batch replaces only the second part, atomically, so its cost
-    doesn't depend on the size of the release. Removals stay there as markers, which is why a late
-    older change can't revive a place and a replayed batch changes nothing.
+    It is stored in two parts: the release, which is written once, and the edits, of which each
+    place's last overrides it. A batch only appends its own edits, atomically. Removals stay as
+    markers, which is why a late older change can't revive a place.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = PLACES.name, region: Region = DEFAULT_REGION):
@@ -38,12 +44,13 @@ class LivePlaces:
         release = self._parts.replace(self._release, stamped(untouched))
         self._parts.clear(self._edits, release.schema)
         release, edits = map(self._parts.database.identifier, (self._release, self._edits))
-        self._warehouse.database.ensure(self._warehouse.location).define_view(
+        self._warehouse.define(
             self._name,
             f"""
             SELECT * EXCEPT (removed) FROM {release} LEFT ANTI JOIN {edits} USING (id)
             UNION ALL
-            SELECT * EXCEPT (removed) FROM {edits} WHERE NOT removed
+            SELECT * EXCEPT (removed) FROM (SELECT edit.* FROM (SELECT {_LAST_EDIT} FROM {edits} GROUP BY id))
+            WHERE NOT removed
             """,
         )
 
@@ -52,10 +59,13 @@ class LivePlaces:
         write_parquet(rejected(changes), self.quarantine, f"batch={batch_id}")
         edits = stamped(as_places(counting(changes)))
         edits = edits.withColumn("removed", F.col("removed") | ~overlaps_region(edits, self._region))
-        self._parts.replace(self._edits, last_edits(self._parts.table(self._edits), edits))
-        self._parts.retire_versions(self._edits)
+        self._parts.append(self._edits, _last_edits(edits), batch_id, merge=_last_edits)
 
     def start(self, arrivals: Arrivals) -> StreamingQuery:
-        """Follow the feed, once the table has been loaded."""
+        """Follow the feed, once the table has been loaded in this session or an earlier one."""
+        arrivals.require_in_step(self._warehouse.spark, self._parts.state(self._edits))
+        for part in (self._release, self._edits):
+            self._parts.reopen_table(part)
+        self._warehouse.reopen_table(self._name)
         changes = arrivals.read(self._warehouse.spark, FEED_SCHEMA)
         return arrivals.writer(changes).foreachBatch(self.apply_batch).start()

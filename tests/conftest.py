@@ -6,10 +6,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from terracut.session import create_session
 from terracut.sources.catalog import Database
-from terracut.sources.folders import unique_name
+from terracut.sources.folders import NewPath, unique_name
 from terracut.sources.warehouse import Warehouse
 from tests.support.awkward_data import write_awkward_tables, write_tables
 
@@ -54,3 +55,15 @@ def data_dir(request, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(Database(spark, unique_name("test")), tmp_path / "warehouse")
+
+
+@pytest.fixture
+def restart(spark, monkeypatch):
+    """Gives a warehouse as a later run sees it: in an empty catalog, and with no memory of what was written."""
+
+    def restarted(earlier: Warehouse) -> Warehouse:
+        monkeypatch.setattr(NewPath, "_made", {})
+        session = spark._jvm.org.apache.spark.sql.classic.SparkSession(spark._jsc.sc(), {})
+        return Warehouse(Database(SparkSession(spark.sparkContext, session), earlier.database.name), earlier.location)
+
+    return restarted

@@ -1,4 +1,4 @@
-"""Keeping tables current: merges and feeds in batch, and the streams through stops and replays."""
+"""Keeping tables current: merges and feeds in batch, and the streams through restarts and replays."""
 
 from datetime import timedelta
 
@@ -93,7 +93,7 @@ def test_history_answers_as_of_any_time(spark, tmp_path):
         assert [row.change_id for row in as_of(history, F.lit(START + timedelta(minutes=minute))).collect()] == in_force
 
 
-def test_a_streamed_extract_takes_each_file_once(spark, awkward_dir, warehouse, deliveries, tmp_path):
+def test_a_streamed_extract_takes_each_file_once(spark, awkward_dir, warehouse, restart, deliveries, tmp_path):
     buildings, files = read_table(spark, awkward_dir, "buildings"), pq.read_table(f"{awkward_dir}/buildings.parquet")
 
     def start(arrivals):
@@ -101,6 +101,7 @@ def test_a_streamed_extract_takes_each_file_once(spark, awkward_dir, warehouse,
 
     deliveries.land(files[:100])
     deliveries.run(start)
+    warehouse = restart(warehouse)
     deliveries.land(files[100:200])
     deliveries.land(files[200:])
     deliveries.run(start)
@@ -112,7 +113,7 @@ def test_a_streamed_extract_takes_each_file_once(spark, awkward_dir, warehouse,
     assert codecs(tmp_path / "warehouse") == {"ZSTD"}
 
 
-def test_live_places_follow_each_batch_and_late_changes_revive_nothing(spark, warehouse, deliveries, places):
+def test_live_places_follow_each_batch_and_late_changes_revive_nothing(spark, warehouse, restart, deliveries, places):
     def current():
         return dict(tuples(warehouse.table("places_place").select("id", "change_id")))
 
@@ -123,6 +124,7 @@ def test_live_places_follow_each_batch_and_late_changes_revive_nothing(spark, wa
     deliveries.run(LivePlaces(warehouse).start)
     assert current() == {"c": None, "far": 3}
 
+    warehouse = restart(warehouse)
     too_old = [change(4, "a", 5), change(0, "b", 10)]
     deliveries.land([*too_old, change(5, "far", 10), change(6, "c", 1, change_type="merged")])
     deliveries.run(LivePlaces(warehouse).start)
@@ -135,22 +137,31 @@ def test_live_places_follow_each_batch_and_late_changes_revive_nothing(spark, wa
     assert tuples(quarantined.select("change_id", "reason")) == [(6, "unknown_type")]
 
 
-def test_counts_ignore_repeats_across_batches_and_restarts(warehouse, deliveries):
+def test_counts_ignore_repeats_across_batches_and_restarts(warehouse, restart, deliveries):
     def start(arrivals):
         return start_change_counts(warehouse, arrivals)
 
     deliveries.land([change(1, "a", 0, delay_s=-0.5), change(1, "a", 0, delay_s=-0.5)])
     deliveries.run(start)
-    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 1, 0, -1, 0)]
+    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 1, 0, -1)]
 
+    warehouse = restart(warehouse)
     repeat = change(1, "a", 0, delay_s=-0.5)
     deliveries.land([repeat, change(2, "a", 59, delay_s=3601), change(3, "a", 1, delay_s=3600.9)])
     deliveries.run(start)
     deliveries.replay(start)
-    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 3, 1, 3601, 1)]
+    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 3, 1, 3601)]
+
+    deliveries.land([change(2, "a", 59, delay_s=3601)])
+    deliveries.run(start)
+    assert tuples(warehouse.table("change_counts")) == [(START, "changed", 3, 1, 3601)]
+    with pytest.raises(ValueError, match="has finished 3 batches, but its table has 0"):
+        start_change_counts(warehouse, deliveries.arrivals, "lost_table")
+    with pytest.raises(ValueError, match="has finished 0 batches, but its table has 3"):
+        start(Arrivals(deliveries.arrivals.landing, deliveries.arrivals.landing / "lost_progress"))
 
 
-def test_late_changes_correct_the_crossings(warehouse, deliveries, places):
+def test_late_changes_correct_the_crossings(warehouse, restart, deliveries, places):
     def current():
         return sorted(tuples(warehouse.table("region_crossings").select("change_id", "direction")))
 
@@ -159,7 +170,24 @@ def test_late_changes_correct_the_crossings(warehouse, deliveries, places):
     deliveries.run(RegionCrossings(warehouse).start)
     assert current() == [(1, "leave"), (3, "enter")]
 
+    warehouse = restart(warehouse)
     deliveries.land([change(4, "a", 5, change_type="removed"), change(5, "b", 5, OUTSIDE), change(2, "b", 10)])
     deliveries.run(RegionCrossings(warehouse).start)
     deliveries.replay(RegionCrossings(warehouse).start)
     assert current() == [(2, "enter"), (3, "enter"), (4, "leave"), (5, "leave")]
+    assert restart(warehouse).reopen().table("region_crossings").count() == 4
+
+
+@pytest.mark.parametrize("job", [LivePlaces, RegionCrossings])
+def test_a_small_batch_after_large_ones_writes_little(warehouse, deliveries, places, tmp_path, job):
+    job(warehouse).load(places)
+    for batch in range(4):
+        numbers = range(600 * batch, 600 * batch + 600)
+        deliveries.land([change(n, "busy" if n % 3 else f"p{n}", n, OUTSIDE if n % 2 else INSIDE) for n in numbers])
+    deliveries.run(job(warehouse).start)
+    before = set((tmp_path / "warehouse").rglob("part-*.parquet"))
+
+    deliveries.land([change(9999, "busy", 100.5, OUTSIDE)])
+    deliveries.run(job(warehouse).start)
+    written = set((tmp_path / "warehouse").rglob("part-*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3

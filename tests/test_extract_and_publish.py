@@ -2,7 +2,9 @@
 
 import shutil
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -118,5 +120,72 @@ def test_releases_of_any_age_are_extracted_in_the_present_types(spark, awkward_d
 
 def test_splits_are_merged_up_to_the_target_file_size(spark):
     files = 2 * spark.sparkContext.defaultParallelism
-    splits = spark.range(1000, numPartitions=4 * files)
-    assert in_target_files(splits, stored_bytes=files * 512 * 2**20).rdd.getNumPartitions() == files
+    eight_byte_rows = spark.range(files * 512 * 2**20 // 8, numPartitions=4 * files)
+    assert in_target_files(eight_byte_rows).rdd.getNumPartitions() == files
+
+
+def test_an_extract_has_the_columns_of_all_files(spark, awkward_dir, source, tmp_path):
+    shutil.copy(f"{awkward_dir}/places_prior.parquet", next(source.rglob("type=place")) / "part-1.parquet")
+    extract = extract_dataset(spark, source, tmp_path, PLACES).read()
+    assert {"website", "sources"} <= set(extract.columns)
+    websites = [row["website"] for row in kept(awkward_dir, "places_prior") if row["website"] is not None]
+    assert extract.where("website IS NOT NULL").count() == len(websites)
+
+
+def test_partition_folders_are_published_as_they_are(spark, tmp_path):
+    folders = {"tag=1.10/zone=007": [1], "tag=1.1/zone=7": [2, 3]}
+    for folder, values in folders.items():
+        (tmp_path / "staging/a.parquet" / folder).mkdir(parents=True)
+        pq.write_table(pa.table({"value": values}), tmp_path / "staging/a.parquet" / folder / "part-0.parquet")
+    publish_datasets(spark, tmp_path / "staging", tmp_path)
+    for folder, values in folders.items():
+        assert pq.read_table(tmp_path / "raw/a.parquet" / folder).to_pydict() == {"value": values}
+
+
+def test_a_failed_republication_stops_there_and_loses_nothing(spark, tmp_path):
+    def stage(value):
+        for name in "abc":
+            (tmp_path / f"staging/{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.table({"value": [value]}), tmp_path / f"staging/{name}.parquet/part-0.parquet")
+
+    def published():
+        return [pq.read_table(tmp_path / "raw" / name)["value"].to_pylist() for name in names_in(tmp_path / "raw")]
+
+    stage("old")
+    publish_datasets(spark, tmp_path / "staging", tmp_path)
+    stage("new")
+    # The first page is deliberately corrupted, so that the copy fails once it is under way.
+    damaged = tmp_path / "staging/b.parquet/part-0.parquet"
+    damaged.write_bytes(b"PAR1" + b"\xff" * 16 + damaged.read_bytes()[20:])
+    with pytest.raises(DatasetError, match="could not publish b.parquet"):
+        publish_datasets(spark, tmp_path / "staging", tmp_path)
+    assert published() == [["new"], ["old"], ["old"]]
+    assert not list((tmp_path / "raw").glob(".draft*"))
+
+    stage("new")
+    publish_datasets(spark, tmp_path / "staging", tmp_path)
+    assert published() == [["new"]] * 3
+
+
+def test_a_refresh_stops_at_a_changed_type_before_it_loads(spark, awkward_dir, source, tmp_path):
+    database = unique_name("test")
+    arguments = (source, tmp_path / "staging", tmp_path / "bucket", tmp_path / "warehouse", database)
+    file = next(source.rglob("type=building")) / "part-0.parquet"
+    shutil.copy(f"{awkward_dir}/buildings_legacy.parquet", file)
+    (report,) = refresh_region(spark, *arguments, datasets=[BUILDINGS]).collect()
+    before = snapshot(tmp_path / "warehouse")
+
+    shutil.copy(f"{awkward_dir}/buildings.parquet", file)
+    with pytest.raises(DatasetError, match="could not crawl buildings_building: .* num_floors, update_time"):
+        refresh_region(spark, *arguments, datasets=[BUILDINGS])
+    assert snapshot(tmp_path / "warehouse") == before
+    assert spark.table(f"{database}.buildings_building").count() == report.loaded_rows
+    assert spark.table(f"{database}.raw_buildings_building").count() == len(kept(awkward_dir, "buildings"))
+
+
+def test_a_refresh_loads_into_the_given_catalog(spark, source, tmp_path):
+    arguments = (source, tmp_path / "staging", tmp_path / "bucket", tmp_path / "warehouse", unique_name("test"))
+    with mock.patch("terracut.plans.release.refresh.load_tables") as load:
+        load.return_value.table.return_value = spark.range(3)
+        report = refresh_region(spark, *arguments, datasets=[PLACES], iceberg_catalog="lake")
+    assert (load.call_args.kwargs["iceberg_catalog"], report.first().loaded_rows) == ("lake", 3)

@@ -3,7 +3,9 @@
 import random
 import shutil
 from datetime import datetime, timezone
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +13,17 @@ from pyspark.sql import functions as F
 from terracut.model import BUILDINGS, PLACES, DatasetError
 from terracut.plans.release.load import load_tables
 from terracut.plans.release.saved_queries import places_preview, theme_counts
+from terracut.plans.release.upkeep import reopen_database
 from terracut.session import small_table
 from terracut.sources.catalog import Database
 from terracut.sources.folders import unique_name
 from terracut.sources.results import write_result
 from terracut.sources.tables import read_table
-from terracut.sources.warehouse import IcebergWarehouse, Warehouse, stamped
+from terracut.sources.warehouse import IcebergWarehouse, stamped
 from tests.support import brute_force
 from tests.support.awkward_data import NAMES, NAN
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.files import codecs, names_in
+from tests.support.files import codecs, names_in, snapshot
 
 
 def test_a_replacement_changes_rows_and_schema_while_old_readers_go_on(spark, warehouse, tmp_path):
@@ -44,14 +47,77 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, warehouse):
     assert_same_rows(warehouse.table("t"), [(0,), (1,), (2,)])
 
 
-def test_only_versions_written_by_the_same_run_are_retired(spark, warehouse, tmp_path):
-    earlier = Warehouse(warehouse.database, warehouse.location).replace("t", spark.range(9))
+def test_only_what_the_same_run_wrote_is_removed_and_the_rest_is_reported(spark, warehouse, restart, tmp_path):
+    earlier = warehouse.replace("t", spark.range(9))
+    left_behind = [warehouse.state("t").parts[0], warehouse.write_part("t", spark.range(8))]
+    later = restart(warehouse)
     for size in (1, 2, 3):
-        warehouse.replace("t", spark.range(size))
+        later.replace("t", spark.range(size))
+    later.write_part("t", spark.range(4))
+
+    assert later.retire_versions("t", keep=1) == sorted(f"{later.folder('t')}/{part.name}" for part in left_behind)
+    assert len(names_in(tmp_path / "warehouse" / warehouse.database.name / "t")) == 3
+    assert (earlier.count(), later.table("t").count()) == (9, 3)
+
+
+def test_loads_keep_the_given_number_of_versions_and_reopen_from_their_folder(
+    spark, awkward_dir, warehouse, restart, tmp_path
+):
+    arguments = (tmp_path, warehouse.location, warehouse.database.name, [PLACES])
+    for table in ("places_prior", "places_prior", "places"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / PLACES.file_name)
+        loaded = load_tables(spark, *arguments, keep_versions=2)
+    assert len(names_in(tmp_path / "warehouse" / loaded.name / PLACES.name)) == 2
+    for name in (PLACES.name, "never_finished"):
+        warehouse.write_part(name, spark.range(1))
+
+    later, before = restart(warehouse).spark, snapshot(tmp_path)
+    for _ in range(2):
+        reopened = reopen_database(later, warehouse.location, loaded.name)
+        assert reopened.tables().collect() == [(PLACES.name,)]
+        assert_same_rows(places_preview(reopened), tuples(places_preview(loaded)))
+    assert snapshot(tmp_path) == before
+    assert load_tables(later, *arguments).table(PLACES.name).count() == loaded.table(PLACES.name).count()
+    with pytest.raises(ValueError, match="no database"):
+        reopen_database(later, warehouse.location, "other")
+
+
+def test_a_rollback_restores_rows_and_schema_and_keeps_the_undone_state(spark, warehouse):
+    day = [datetime(2025, 1, 1 + number, tzinfo=timezone.utc) for number in range(5)]
+    warehouse.replace("t", spark.range(2), day[1])
+    warehouse.replace("t", spark.sql("SELECT 'x' AS other"), day[3])
+    assert_same_rows(warehouse.roll_back("t", day[2], time=day[4]), [(0,), (1,)])
+    assert warehouse.as_of("t", day[3]).collect() == [("x",)]
+
     warehouse.retire_versions("t", keep=1)
+    for unkept in (day[0], day[3]):
+        with pytest.raises(ValueError, match="no kept state"):
+            warehouse.roll_back("t", unkept)
+    assert (warehouse.state("t").version, warehouse.table("t").count()) == (3, 2)
+
+
+def test_writes_merge_small_partitions_and_compaction_reaches_the_target(spark, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(40_000, numPartitions=8 * cores).selectExpr("id", "md5(string(id)) AS noise")
+    assert len(warehouse.replace("t", rows).inputFiles()) == cores
+    assert len(warehouse.replace("t", rows, target_bytes=None).inputFiles()) == 8 * cores
+
+    compacted = warehouse.compact("t", target_bytes=300_000)
+    sizes = [Path(urlsplit(file).path).stat().st_size for file in compacted.inputFiles()]
+    assert 150_000 < min(sizes) <= max(sizes) < 330_000
+    assert_same_rows(compacted, tuples(rows))
+
+
+def test_appended_parts_stay_few_and_a_small_batch_rewrites_nothing(spark, warehouse):
+    warehouse.clear("t", spark.range(0).schema)
+    for batch in range(10):
+        warehouse.append("t", spark.range(5000, numPartitions=1), batch, merge=lambda rows: rows)
+    before = warehouse.state("t").parts
+    for _ in range(2):
+        warehouse.append("t", spark.range(1, numPartitions=1), 10, merge=lambda rows: rows)
 
-    assert len(names_in(tmp_path / "warehouse" / warehouse.database.name / "t")) == 2
-    assert (earlier.count(), warehouse.table("t").count()) == (9, 3)
+    assert len(before) <= 5 and warehouse.state("t").parts[:-1] == before
+    assert warehouse.table("t").count() == 50_001
 
 
 def test_a_listing_has_only_the_databases_own_tables(spark, warehouse):
@@ -90,8 +156,7 @@ def test_an_iceberg_table_is_replaced_by_its_catalog(warehouse):
     rows = mock.Mock()
     writer = rows.writeTo.return_value
     writer.using.return_value = writer.tableProperty.return_value = writer
-    with mock.patch.object(IcebergWarehouse, "table"):
-        IcebergWarehouse(warehouse.database, warehouse.location).replace("t", rows)
+    IcebergWarehouse(warehouse.database, warehouse.location).replace("t", rows)
 
     writer.using.assert_called_once_with("iceberg")
     writer.tableProperty.assert_any_call("write.target-file-size-bytes", "536870912")
