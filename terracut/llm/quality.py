@@ -29,6 +29,9 @@ FEATURE_COUNT = 4 << FEATURE_BITS
 
 EXAMPLES_PER_SHARD = 2_000
 
+# The shards' states are averaged on the executors, in this many parts.
+_STRIPES = 32
+
 # Lower case, upper case, digits and bytes of other scripts are a class each; a symbol stands for itself.
 _SHAPES = np.arange(256, dtype=np.uint64)
 _SHAPES[ord("a") : ord("z") + 1] = ord("a")
@@ -140,12 +143,18 @@ def _epoch(vectors: DataFrame, shards: int, ftrl: Ftrl, state: np.ndarray) -> np
         own, offsets = shared.value.copy(), offsets_of(lengths)
         for start, end, label in zip(offsets, offsets[1:], examples["label"].to_pylist()):
             ftrl.update(own, indices[start:end], values[start:end], label)
-        return pa.table({"shard": examples["shard"][:1], "state": [own.tobytes()]})
+        stripes = binary_column(own.reshape(_STRIPES, -1), np.ones(_STRIPES, np.int64))
+        return pa.table({"shard": pa.repeat(examples["shard"][0], _STRIPES), "stripe": range(_STRIPES), "state": stripes})
+
+    def average(stripes: pa.Table) -> pa.Table:
+        values, _ = read_binary(stripes.sort_by("shard")["state"], np.float32)
+        return pa.table({"stripe": stripes["stripe"][:1], "state": [values.reshape(len(stripes), -1).mean(0).tobytes()]})
 
     dealt = vectors.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    reached = sorted(dealt.groupBy("shard").applyInArrow(learn, "shard long, state binary").collect())
+    reached = dealt.groupBy("shard").applyInArrow(learn, "shard long, stripe long, state binary")
+    mean = sorted(reached.groupBy("stripe").applyInArrow(average, "stripe long, state binary").collect())
     shared.destroy()
-    return sum(np.frombuffer(row.state, state.dtype) for row in reached).reshape(state.shape) / len(reached)
+    return np.concatenate([np.frombuffer(row.state, np.float32) for row in mean]).reshape(state.shape)
 
 
 def train_quality_model(
@@ -161,7 +170,7 @@ def train_quality_model(
     """Learn to predict a label of 0 or 1 from the text of the document with the same id.
 
     At most ``max_examples`` labels are used, chosen by a hash of their id; the model doesn't depend
-    on how rows are partitioned. Every 2,000 examples return one state of 8 MiB in each epoch.
+    on how rows are partitioned. Each epoch collects one state of 8 MiB.
 
     Labels that are neither 0 nor 1, or whose id is null or has no document, are ignored. An id
     with several labels has their mean, and repeated documents count once. A null text is empty.
