@@ -8,28 +8,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from terracut.functions.runs import offsets_of
+
 # The text that a task works on at once. NumPy's temporaries are some twenty times as large.
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive runs starts, and where the last one ends."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    return offsets
-
-
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``start .. start + length``, end to end."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def owners(lengths: np.ndarray) -> np.ndarray:
-    """For each element of some consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -58,16 +58,18 @@ def _loss_spans(rendered: Column) -> Column:
         start = so_far["chars"] + F.length(message["head"])
         end = start + F.length(message["body"])
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("chars"), F.when(message["own"], longer).otherwise(so_far["spans"]).alias("spans"))
+        spans = F.when(message["own"], longer).otherwise(so_far["spans"])
+        return F.struct((end + 1).alias("chars"), spans.alias("spans"))
 
     nothing = F.expr("struct(0 AS chars, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
     return F.aggregate(rendered, nothing, advance)["spans"]
 
 
 def _segments(messages: DataFrame, segment_chars: int) -> DataFrame:
-    """Each ``segment`` of each conversation with its ``messages`` in order, once for each speaker as ``perspective``."""
+    """Each conversation's ``segment`` with its ``messages`` in order, once for each speaker as ``perspective``."""
     in_order = F.sort_array(F.collect_set("message")).alias("messages")
-    long = lookup_table(messages.groupBy("conv_id").agg(F.sum("chars").alias("total")).where(f"total > {segment_chars}"))
+    lengths = messages.groupBy("conv_id").agg(F.sum("chars").alias("total"))
+    long = lookup_table(lengths.where(f"total > {segment_chars}"))
     whole = same_keys(messages, long, ["conv_id"], "anti").groupBy("conv_id").agg(in_order)
     whole = whole.selectExpr("*", "0L AS segment", "explode(array_distinct(messages.speaker)) AS perspective")
     if long.isEmpty():
@@ -107,8 +109,9 @@ def rotate_perspectives(
     chars = F.greatest(F.length(text) + F.zeroifnull(F.length(speaker)), F.lit(_LEAST_MESSAGE_CHARS))
     messages = conversations.select(column(id_column).alias("conv_id"), message.alias("message"), chars.alias("chars"))
 
-    views = _segments(messages, segment_chars).where(F.col("perspective") != template.system)
-    views = views.withColumn("rendered", F.transform("messages", lambda one: template.render(one, F.col("perspective"))))
+    perspective = F.col("perspective")
+    views = _segments(messages, segment_chars).where(perspective != template.system)
+    views = views.withColumn("rendered", F.transform("messages", lambda one: template.render(one, perspective)))
     lines = F.transform("rendered", lambda one: F.concat(one["head"], one["body"], F.lit("\n")))
     return views.select(
         "conv_id",

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.llm.arrays import offsets_of, owners, ranges, run_starts
+from terracut.functions.runs import offsets_of, run_numbers
+from terracut.llm.arrays import ranges, run_starts
 from terracut.llm.jaccard.sets import least_overlap
 from terracut.operators.joins import lookup_table
 
@@ -31,7 +32,7 @@ _LARGEST = 2**32 - 1
 def prefix_entries(tokens: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, percent: int) -> dict[str, np.ndarray]:
     """The index entries of some sets of one family, given as their shared tokens."""
     prefixes = np.maximum(lengths - least_overlap(sizes, percent) + 1, 0)
-    member, position = owners(prefixes), ranges(0, prefixes)
+    member, position = run_numbers(prefixes), ranges(0, prefixes)
     distinct, entry = np.unique(tokens[offsets_of(lengths)[member] + position], return_inverse=True)
     least_size, reach = np.full(len(distinct), _LARGEST), np.zeros(len(distinct), np.int64)
     np.minimum.at(least_size, entry, sizes[member])
@@ -54,7 +55,7 @@ def probe_lists(
     for first in range(0, len(order), _PROBES_AT_ONCE):
         probes = slice(first, first + _PROBES_AT_ONCE)
         visits = np.maximum(blocks_in_reach[probes], 0)
-        probe, visited = first + owners(visits), ranges(block[probes], visits)
+        probe, visited = first + run_numbers(visits), ranges(block[probes], visits)
         skip_from = np.searchsorted(by_position, visited << 32 | _LARGEST - sizes[probe], "right")
         taken = skip_from - block_starts[visited]
         own, other = families[np.repeat(probe, taken)], families[ranges(block_starts[visited], taken)]
@@ -66,7 +67,7 @@ def _probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         lists = batch["entries"]
         fields = (field.to_numpy() for field in lists.flatten().flatten())
-        yield from probe_lists(owners(lists.value_lengths().to_numpy()), *fields)
+        yield from probe_lists(run_numbers(lists.value_lengths().to_numpy()), *fields)
 
 
 def candidate_families(prefixes: DataFrame, segment_size: int) -> DataFrame:

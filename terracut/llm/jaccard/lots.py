@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from terracut.llm.arrays import owners, read_binary
+from terracut.functions.runs import run_numbers
+from terracut.llm.arrays import read_binary
 from terracut.llm.jaccard.index import PREFIX_COLUMNS, prefix_entries
 from terracut.operators.joins import lookup_table
 
@@ -46,7 +47,7 @@ class Lot:
 
     @classmethod
     def of(cls, ids: np.ndarray, copies: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> Lot:
-        member = owners(lengths)
+        member = run_numbers(lengths)
         vocabulary, token, holders = np.unique(tokens.view(np.int64), return_inverse=True, return_counts=True)
         central = np.bincount(member, 2 * holders[token] - len(ids)).argmax()
         pivot = np.sort(token[member == central])

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.llm.arrays import binary_column, distinct_per_run, offsets_of, owners, read_binary
+from terracut.functions.runs import offsets_of, run_numbers
+from terracut.llm.arrays import binary_column, distinct_per_run, read_binary
 from terracut.llm.words import Words, ngram_hashes
 
 SHARD_BYTES = 4 * 1024 * 1024
@@ -84,7 +85,7 @@ def _rank(shard: pa.Table, replies: pa.Table, width: int, banks: int, percent: i
     hashes, sizes = shingle_sets(shard["text"], width)
     _, counter = np.unique(_counters(hashes, banks), return_inverse=True)
     commonness = read_binary(replies.sort_by("bank")["commonness"], np.uint8)[0][counter]
-    owner, is_shared = owners(sizes), commonness > 0
+    owner, is_shared = run_numbers(sizes), commonness > 0
     shared = np.bincount(owner[is_shared], minlength=len(sizes))
     may_link = shared >= np.maximum(least_overlap(sizes, percent), 1)
     kept = is_shared & may_link[owner]

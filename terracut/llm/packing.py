@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.llm.arrays import binary_column, offsets_of, ranges, slices
+from terracut.functions.runs import offsets_of
+from terracut.llm.arrays import binary_column, ranges, slices
 from terracut.llm.rows import column
 from terracut.llm.tokens import TextEncoder, default_tokenizer_path
 from terracut.operators.joins import lookup_table

@@ -87,11 +87,10 @@ class Detector:
 
         def parsed(form: Form) -> Column:
             whole = rf"\A{form.pattern(capturing=True)}\z"
-            parts = (
-                F.struct(F.lit(name).cast("string").alias("type"), F.regexp_extract(mention, whole, group).alias("value"))
-                for group, (name, _) in enumerate(form.parts, start=1)
-            )
-            return F.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), F.array(*parts).alias("parts")))
+            types = F.array(*(F.lit(name).cast("string") for name, _ in form.parts))
+            values = F.array(*(F.regexp_extract(mention, whole, group + 1) for group in range(len(form.parts))))
+            parts = F.arrays_zip(types.alias("type"), values.alias("value"))
+            return F.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), parts.alias("parts")))
 
         return F.coalesce(*map(parsed, self._forms))
 

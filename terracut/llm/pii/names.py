@@ -27,4 +27,4 @@ GIVEN_NAMES: NameLists = {
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Señora")
 
 # Endings of surnames that show gender.
-SURNAME_ENDINGS = ("dóttir", "ova", "ov", "ska", "ski", "ская", "ский", "ева", "ев", "ина", "ин", "ова", "ов", "ου", "ος")
+SURNAME_ENDINGS = "dóttir ova ov ska ski ская ский ева ев ина ин ова ов ου ος".split()

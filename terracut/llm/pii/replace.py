@@ -31,12 +31,15 @@ def _replacements(findings: DataFrame, detector: Detector, key: bytes, given_nam
     """For each text's ``digest``, the ``edits`` in order: each mention's ``replacement`` and its new ``span``."""
     mentions = findings.selectExpr("digest", "posexplode(zip_with(mentions, gaps, (m, g) -> (m, g))) AS (number, pair)")
     parsed = mentions.where("pair.m IS NOT NULL").withColumn("parsed", detector.parse(F.col("pair.m")))
-    parts = parsed.selectExpr("digest", "number", "pair.g AS gap", "parsed.kind", "posexplode(parsed.parts) AS (place, part)")
-    parts = materialize(parts.select("*", "part.*").drop("part").withColumn("entity", canonical(F.col("type"), F.col("value"))))
-
+    parts = (
+        parsed.selectExpr("*", "posexplode(parsed.parts) AS (place, part)")
+        .selectExpr("digest", "number", "pair.g AS gap", "parsed.kind", "place", "part.*")
+        .withColumn("entity", canonical(F.col("type"), F.col("value")))
+        .transform(materialize)
+    )
     surrogates = lookup_table(assign_surrogates(parts.where("type IS NOT NULL"), key, given_names))
-    replaced = parts.join(surrogates, ["type", "entity"])
-    replaced = replaced.withColumn("value", laid_out(F.col("type"), F.col("value"), F.col("surrogate"))).drop("surrogate")
+    new_value = laid_out(F.col("type"), F.col("value"), F.col("surrogate"))
+    replaced = parts.join(surrogates, ["type", "entity"]).withColumn("value", new_value).drop("surrogate")
     edits = (
         replaced.unionByName(parts.where("type IS NULL"))
         .repartition("digest")

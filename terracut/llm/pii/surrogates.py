@@ -148,7 +148,8 @@ def laid_out(entity_type: Column, value: Column, surrogate: Column) -> Column:
 
     def poured(slot: Column, char: Column) -> Column:
         old = F.right(slot, F.lit(1))
-        return F.concat_ws("", F.left(slot, F.length(slot) - 1), F.when(old != F.lower(old), F.upper(char)).otherwise(char))
+        new = F.when(old != F.lower(old), F.upper(char)).otherwise(char)
+        return F.concat_ws("", F.left(slot, F.length(slot) - 1), new)
 
     slots = F.when(entity_type.isin(*NUMBER_TYPES), F.regexp_extract_all(value, F.lit(r"\W*\w"), 0))
     return F.concat_ws("", F.zip_with(slots.otherwise(_characters(value)), _characters(surrogate), poured))

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracut.llm.arrays import binary_column, distinct_per_run, offsets_of, owners, read_binary, slices
+from terracut.functions.runs import offsets_of, run_numbers
+from terracut.llm.arrays import binary_column, distinct_per_run, read_binary, slices
 from terracut.llm.rows import column
 from terracut.llm.words import Words, ngram_hashes
 from terracut.operators.joins import lookup_table
@@ -46,7 +47,7 @@ def _feature_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, n
     def counted(kind: int, tokens: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
         hashes, counts = ngram_hashes(tokens, counts, width)
         indices, repeats, distinct = distinct_per_run((hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), counts)
-        text = owners(distinct)
+        text = run_numbers(distinct)
         return text, indices + (kind << FEATURE_BITS), np.sqrt(repeats / counts[text])
 
     words = Words.of(texts)
@@ -144,11 +145,13 @@ def _epoch(vectors: DataFrame, shards: int, ftrl: Ftrl, state: np.ndarray) -> np
         for start, end, label in zip(offsets, offsets[1:], examples["label"].to_pylist()):
             ftrl.update(own, indices[start:end], values[start:end], label)
         stripes = binary_column(own.reshape(_STRIPES, -1), np.ones(_STRIPES, np.int64))
-        return pa.table({"shard": pa.repeat(examples["shard"][0], _STRIPES), "stripe": range(_STRIPES), "state": stripes})
+        shard = pa.repeat(examples["shard"][0], _STRIPES)
+        return pa.table({"shard": shard, "stripe": range(_STRIPES), "state": stripes})
 
     def average(stripes: pa.Table) -> pa.Table:
         values, _ = read_binary(stripes.sort_by("shard")["state"], np.float32)
-        return pa.table({"stripe": stripes["stripe"][:1], "state": [values.reshape(len(stripes), -1).mean(0).tobytes()]})
+        mean = values.reshape(len(stripes), -1).mean(axis=0)
+        return pa.table({"stripe": stripes["stripe"][:1], "state": [mean.tobytes()]})
 
     dealt = vectors.withColumn("shard", F.pmod("draw", F.lit(shards)))
     reached = dealt.groupBy("shard").applyInArrow(learn, "shard long, stripe long, state binary")

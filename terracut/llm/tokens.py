@@ -10,7 +10,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from terracut.llm.arrays import binary_column, offsets_of, ranges, raw_bytes
+from terracut.functions.runs import offsets_of
+from terracut.llm.arrays import binary_column, ranges, raw_bytes
 from terracut.sources.folders import join
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"

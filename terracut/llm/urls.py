@@ -74,7 +74,8 @@ class Segmenter:
     def __init__(self, rows: DataFrame, text: Column, extra_words: Sequence[str] = UNWANTED_WORDS):
         found = rows.select(F.explode(_letter_runs(text)).alias("word"), F.lit(False).alias("is_extra"))
         extra = small_table(rows.sparkSession, [(word, True) for word in extra_words], "word string, is_extra boolean")
-        counts = found.union(extra).groupBy("word").agg(F.count("*").alias("count"), F.max("is_extra").alias("is_extra"))
+        words = found.union(extra).groupBy("word")
+        counts = words.agg(F.count("*").alias("count"), F.max("is_extra").alias("is_extra"))
         counts, measured = measuring(materialize, counts, total=F.sum("count"))
         total = measured["total"] or 1
         share = F.greatest(F.col("count") / total, F.when(F.col("is_extra"), 1e-4))
@@ -118,19 +119,22 @@ def label_by_words(tokens: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS)
 class UrlModel:
     """Multinomial naive Bayes, trained on ``tokens`` and on ``labels`` of ``host``, ``path`` and ``blocked``.
 
-    A word in a host and the same word in a path are different tokens. Null labels are ignored.
+    Each host counts once, shared among its addresses, so that no large site drowns out the others. A
+    word in a host and the same word in a path are different tokens. Null labels are ignored.
     """
 
-    def __init__(self, tokens: DataFrame, labels: DataFrame, smoothing: float = 0.1):
-        labels = labels.where("blocked IS NOT NULL").select(*_ADDRESS, "blocked")
-        classes = {"block": F.count_if("blocked"), "allow": F.count_if(~F.col("blocked"))}
-        labels, examples = measuring(materialize, labels, **classes)
-        counts = tokens.join(labels, _ADDRESS).groupBy("in_host", "word")
-        counts = counts.agg(*(count.alias(name) for name, count in classes.items()))
+    def __init__(self, tokens: DataFrame, labels: DataFrame, smoothing: float = 0.01):
+        labels = materialize(labels.where("blocked IS NOT NULL").select(*_ADDRESS, "blocked"))
+        labels = labels.join(lookup_table(labels.groupBy("host").agg((1 / F.count("*")).alias("share"))), "host")
+        members = {"block": F.col("blocked"), "allow": ~F.col("blocked")}
+        classes = {name: F.zeroifnull(F.sum(F.when(member, F.col("share")))) for name, member in members.items()}
+        sums = [total.alias(name) for name, total in classes.items()]
+        examples = labels.agg(*sums).first()
+        counts = tokens.join(labels, _ADDRESS).groupBy("in_host", "word").agg(*sums)
         counts, totals = measuring(materialize, counts, **{name: F.sum(F.col(name) + smoothing) for name in classes})
         block, allow = (F.log((F.col(name) + smoothing) / (totals[name] or 1)) for name in classes)
         # With one class missing there is nothing to tell apart, and the prior decides.
-        weight = block - allow if all(examples.values()) else F.lit(0.0)
+        weight = block - allow if all(examples) else F.lit(0.0)
         self._weights = lookup_table(counts.select("in_host", "word", weight.alias("weight")))
         self.prior = math.log((examples["block"] + smoothing) / (examples["allow"] + smoothing))
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from terracut.llm.arrays import offsets_of, ranges, raw_bytes
+from terracut.functions.runs import offsets_of
+from terracut.llm.arrays import ranges, raw_bytes
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
