@@ -1,15 +1,23 @@
 """Properties of the physical plans that matter at scale but don't show in small results."""
 
+import math
 import re
+from unittest import mock
 
 import pytest
 
 from terracut.functions.boxes import in_region
+from terracut.functions.shapes import with_shape
 from terracut.model import BUILDINGS, DEFAULT_RELEASE
+from terracut.operators.outlines import join_covering
+from terracut.operators.territory import Territory
 from terracut.plans.named import named_queries
+from terracut.session import small_table
 from terracut.sources.release import read_release
-from tests.support.compare import plan_of
+from terracut.sources.tables import read_table
+from tests.support.compare import plan_of, tuples
 from tests.support.files import lay_out_release
+from tests.support.geometry import rectangle, wkb
 
 
 @pytest.fixture
@@ -66,3 +74,23 @@ def test_geometry_is_decoded_once(plan, name):
 )
 def test_spatial_joins_are_equi_joins(plan, name):
     assert not re.search("NestedLoop|Cartesian|SinglePartition", plan(name))
+
+
+def test_points_meet_their_polygons_without_a_shuffle_of_the_pairs(spark, awkward_dir):
+    points = spark.range(9).selectExpr("id", "double(-80 - id) AS lon", "46D AS lat")
+    covering = join_covering(points, read_table(spark, awkward_dir, "admin_areas").select("area_id", "geometry"))
+    assert "hashpartitioning" not in plan_of(covering)
+
+
+def test_a_territory_decodes_into_edges_only_the_features_at_its_rim(spark):
+    circle = [(40 * math.cos(step / 100), 40 * math.sin(step / 100)) for step in range(628)]
+    territory = Territory(small_table(spark, [(1, wkb("POLYGON", [circle]))], "area_id long, geometry binary"))
+    corners = {"inside": (1.1, 1.1), "rim": (39.9, 0.1), "outside": (38.1, 38.1)}
+    squares = [(name, wkb("POLYGON", [rectangle(x, y, x + 0.2, y + 0.2)])) for name, (x, y) in corners.items()]
+    features = small_table(spark, [*squares, ("point", wkb("POINT", (39.9, 0)))], "id string, geometry binary")
+
+    with mock.patch("terracut.operators.territory.with_shape", wraps=with_shape) as decode:
+        meeting = territory.meeting(features)
+    assert [tuples(call.args[0].select("id")) for call in decode.call_args_list] == [[("rim",)]]
+    assert "Python" not in plan_of(meeting)
+    assert sorted(row.id for row in meeting.collect()) == ["inside", "point", "rim"]
