@@ -6,6 +6,7 @@ Similarity Join" (2017), laid out for a cluster:
 - ``sets`` orders each document's shingles from rare to common, by counts over the whole corpus.
 - ``index`` finds candidates in the lists of the sets' prefixes, skipping blocks of them by position.
 - ``lots`` stores highly similar sets as differences from a pivot, and derives their answers from its.
+- ``cores`` settles all pairs in a crowd of near copies from one comparison of each with its centre.
 """
 
 from terracut.llm.jaccard.join import drop_near_duplicates, jaccard_join

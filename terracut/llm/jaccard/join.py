@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terracut.llm.jaccard.cores import find_cores, links_within
 from terracut.llm.jaccard.index import candidate_families
 from terracut.llm.jaccard.lots import compare_lots, pack_lots
 from terracut.llm.jaccard.sets import SHARD_BYTES, ranked_sets
@@ -38,6 +39,7 @@ def jaccard_join(
     documents: DataFrame,
     shingle_words: int = 5,
     percent: int = 75,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     lot_size: int = 512,
@@ -49,9 +51,10 @@ def jaccard_join(
     shingle has their whole sequence as its only one. Shingles are compared by hash; no link is missed.
 
     Returns for each integer ``doc_id`` its ``n_shingles``, its ``component_id`` (the least id that it
-    reaches through links) and ``n_links`` (the other documents that it links with). Exact copies
-    cost nothing more. Counting the links of g different near copies takes (g / ``lot_size``)² small
-    comparisons spread over the cluster. ``lot_size`` and ``shard_bytes`` change only the plan.
+    reaches through links) and, with ``count_links``, ``n_links`` (the other documents that it links
+    with). Exact copies and the core of a crowd of near copies cost linear work. The sets at its
+    fringe are compared with the whole crowd, a lot at a time and spread over the cluster; without
+    counts there are far fewer of them. ``lot_size`` and ``shard_bytes`` change only the plan.
 
     A null or wordless text has an empty set and no links. Rows without an id take no part. Rows
     that share an id are one document; if their texts differ, that with the least MD5 stands for
@@ -64,8 +67,11 @@ def jaccard_join(
     )
     members, originals, text_bytes = _distinct_texts(texts.where("doc_id IS NOT NULL"))
     sets = materialize(ranked_sets(originals, text_bytes, shingle_words, percent, shard_bytes))
-    lots = materialize(pack_lots(sets, percent, lot_size))
-    found = materialize(compare_lots(lots, candidate_families(lots, lot_size), percent))
+    linkable = sets.where("family IS NOT NULL")
+    cores = find_cores(linkable, percent, lot_size, all_linked=count_links)
+    regrouped = linkable.join(lookup_table(cores.drop("copies")), "set_id", "left")
+    lots = materialize(pack_lots(regrouped.withColumn("family", F.coalesce("core", "family")), percent, lot_size))
+    found = materialize(compare_lots(lots, candidate_families(lots, lot_size), percent).union(links_within(cores)))
 
     counted = sets.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
     answers = with_component(counted, "set_id", found.select("set_id", "reaches"))
@@ -75,11 +81,12 @@ def jaccard_join(
         "doc_id",
         "size AS n_shingles",
         "IF(size > 0, component, doc_id) AS component_id",
-        "IF(size > 0, links, 0) AS n_links",
+        *(["IF(size > 0, links, 0) AS n_links"] if count_links else []),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """Keep, of each group that ``jaccard_join`` connects, the rows with the least id. Rows without an id stay."""
-    later = jaccard_join(documents, id_column=id_column, **options).where("doc_id != component_id").select("doc_id")
+    groups = jaccard_join(documents, count_links=False, id_column=id_column, **options)
+    later = groups.where("doc_id != component_id").select("doc_id")
     return unwrapped(wrapped(documents, doc_id=column(id_column)).join(lookup_table(later), "doc_id", "anti"))

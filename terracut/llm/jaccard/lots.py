@@ -34,6 +34,12 @@ def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def most_central(tokens: np.ndarray, lengths: np.ndarray) -> int:
+    """Which of some sets differs from the others in the fewest tokens."""
+    _, token, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+    return int(np.bincount(run_numbers(lengths), 2 * holders[token] - len(lengths)).argmax())
+
+
 @dataclass(frozen=True)
 class Lot:
     """Some sets of a family. Member ``changed_by[i]`` differs from the pivot in the token ``changes[i]``."""
@@ -47,18 +53,15 @@ class Lot:
 
     @classmethod
     def of(cls, ids: np.ndarray, copies: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> Lot:
-        member = run_numbers(lengths)
-        vocabulary, token, holders = np.unique(tokens.view(np.int64), return_inverse=True, return_counts=True)
-        central = np.bincount(member, 2 * holders[token] - len(ids)).argmax()
-        pivot = np.sort(token[member == central])
-        in_pivot = _contains(pivot, token)
+        member, tokens = run_numbers(lengths), tokens.view(np.int64)
+        pivot = np.sort(tokens[member == most_central(tokens, lengths)])
+        in_pivot = _contains(pivot, tokens)
         lacks = np.ones((len(ids), len(pivot)), bool)
-        lacks[member[in_pivot], np.searchsorted(pivot, token[in_pivot])] = False
+        lacks[member[in_pivot], np.searchsorted(pivot, tokens[in_pivot])] = False
         lacking, lacked = np.nonzero(lacks)
-        changes = vocabulary[np.concatenate([token[~in_pivot], pivot[lacked]])]
+        changes = np.concatenate([tokens[~in_pivot], pivot[lacked]])
         order = np.argsort(changes)
-        changed_by = np.concatenate([member[~in_pivot], lacking])
-        return cls(ids, copies, sizes, vocabulary[pivot], changes[order], changed_by[order])
+        return cls(ids, copies, sizes, pivot, changes[order], np.concatenate([member[~in_pivot], lacking])[order])
 
     @classmethod
     def load(cls, stored: dict[str, bytes]) -> Lot:
@@ -100,6 +103,18 @@ _STORED_LOT = pa.struct({field.name: pa.binary() for field in fields(Lot)})
 _PACKED = pa.schema(dict.fromkeys(("family", "number", "weight"), pa.int64()) | {"lot": _STORED_LOT} | PREFIX_COLUMNS)
 
 
+def crowded_families(sets: DataFrame, lot_size: int) -> DataFrame:
+    """Each ``family`` that doesn't fit into one lot, with its number of ``lots``."""
+    lots = F.ceil(F.greatest(F.count("*") / lot_size, F.sum("size") * 8 / LOT_BYTES))
+    return lookup_table(sets.groupBy("family").agg(lots.alias("lots")).where("lots > 1"))
+
+
+def dealt_into_lots(sets: DataFrame) -> DataFrame:
+    """The ``members`` of each ``family`` and ``number``, given the families' ``lots``, or null for one."""
+    lots = sets.groupBy("family", "lots", F.expr("pmod(xxhash64(set_id), coalesce(lots, 1)) AS number"))
+    return lots.agg(F.collect_list(F.struct("set_id", "copies", "size", "tokens")).alias("members"))
+
+
 def pack_lots(sets: DataFrame, percent: int, lot_size: int) -> DataFrame:
     """Deal each ``family`` into numbered lots: the stored ``lot``, its ``weight`` and its index entries."""
 
@@ -112,18 +127,11 @@ def pack_lots(sets: DataFrame, percent: int, lot_size: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batched(map(packed, *batch.columns), _ROWS_AT_ONCE):
+            for rows in batched(map(packed, batch["family"], batch["number"], batch["members"]), _ROWS_AT_ONCE):
                 yield pa.RecordBatch.from_pylist(list(rows), _PACKED)
 
-    sets = sets.where("family IS NOT NULL")
-    lots = F.ceil(F.greatest(F.count("*") / lot_size, F.sum("size") * 8 / LOT_BYTES))
-    crowded = lookup_table(sets.groupBy("family").agg(lots.alias("lots")).where("lots > 1"))
-    return (
-        sets.join(crowded, "family", "left")
-        .groupBy("family", F.expr("pmod(xxhash64(set_id), coalesce(lots, 1)) AS number"))
-        .agg(F.collect_list(F.struct("set_id", "copies", "size", "tokens")).alias("members"))
-        .mapInArrow(pack, from_arrow_schema(_PACKED))
-    )
+    dealt = dealt_into_lots(sets.join(crowded_families(sets, lot_size), "family", "left"))
+    return dealt.mapInArrow(pack, from_arrow_schema(_PACKED))
 
 
 def _least_reachable(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +160,7 @@ def _links(first: Lot, second: Lot, percent: int) -> np.ndarray:
 
 
 def compare_lots(lots: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Compare the lots within each family and of each candidate pair of families.
+    """Compare the lots of each candidate pair of families, and within each family that isn't a core.
 
     For each comparison in which a ``set_id`` has links, their number and a set that it ``reaches``.
     """
@@ -172,7 +180,8 @@ def compare_lots(lots: DataFrame, candidates: DataFrame, percent: int) -> DataFr
     def fetched(side: str) -> DataFrame:
         return lots.selectExpr(f"struct(weight, family, number) AS {side}_lot", f"lot AS {side}")
 
-    divided = lots.where("number > 0").selectExpr("family AS first", "family AS second").distinct()
+    uncompared = lots.where("family >= 0")
+    divided = uncompared.where("number > 0").selectExpr("family AS first", "family AS second").distinct()
     pairs = (
         candidates.union(divided)
         .join(named("first"), "first")
@@ -182,5 +191,5 @@ def compare_lots(lots: DataFrame, candidates: DataFrame, percent: int) -> DataFr
     )
     # The lighter lot of each pair travels to the heavier.
     between = fetched("light").join(lookup_table(pairs), "light_lot").join(fetched("heavy"), "heavy_lot")
-    within = lots.selectExpr("lot AS light", "NULL AS heavy")
+    within = uncompared.selectExpr("lot AS light", "NULL AS heavy")
     return between.select("light", "heavy").union(within).mapInArrow(compare, "set_id long, links long, reaches long")

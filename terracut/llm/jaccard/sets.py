@@ -71,6 +71,11 @@ def _reply(reports: pa.Table) -> pa.Table:
     return reports.select(["shard", "bank"]).append_column("commonness", binary_column(commonness[counter], lengths))
 
 
+def family_names(tokens: np.ndarray) -> np.ndarray:
+    """The name that a family would get from each token."""
+    return (tokens & _HASH_MASK).view(np.int64)
+
+
 def _families(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Name each set's family after the least hash among its tokens of typical commonness.
 
@@ -78,7 +83,7 @@ def _families(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """
     starts, commonness = offsets_of(lengths)[:-1], (tokens >> _HASH_BITS).view(np.int64)
     is_typical = np.abs(commonness - np.repeat(commonness[starts + lengths // 2], lengths)) <= 2
-    return np.minimum.reduceat(np.where(is_typical, tokens & _HASH_MASK, _HASH_MASK), starts).view(np.int64)
+    return np.minimum.reduceat(np.where(is_typical, family_names(tokens), int(_HASH_MASK)), starts)
 
 
 def _rank(shard: pa.Table, replies: pa.Table, width: int, banks: int, percent: int) -> pa.Table:

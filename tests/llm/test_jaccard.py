@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from terracut.llm.jaccard import drop_near_duplicates, jaccard_join
 from terracut.llm.jaccard.index import probe_lists
-from terracut.llm.jaccard.lots import Lot
+from terracut.llm.jaccard.lots import Lot, compare_lots
 from terracut.llm.jaccard.sets import shingle_sets
 from terracut.llm.queries import near_duplicate_groups
 from terracut.session import small_table
@@ -51,14 +52,34 @@ def tangled_texts(prose):
     ]
 
 
-@pytest.mark.parametrize(("width", "percent", "plan"), [(5, 75, {"lot_size": 9, "shard_bytes": 9000}), (2, 50, {})])
-def test_links_and_components_are_exact(spark, width, percent, plan):
+@pytest.mark.parametrize(
+    ("width", "percent", "options"),
+    [(5, 75, {"lot_size": 9, "shard_bytes": 9000}), (2, 50, {}), (4, 80, {"lot_size": 7, "count_links": False})],
+)
+def test_links_and_components_are_exact(spark, width, percent, options):
     prose = Prose(width)
     listed = tangled_texts(prose)
     texts = dict(zip(prose.sample(range(-500, 500), len(listed)), listed))
     rows = [*texts.items(), *list(texts.items())[:40], (None, listed[0])]
     documents = small_table(spark, [(*row, "extra", 1) for row in rows], SCHEMA)
-    assert_same_rows(jaccard_join(documents, width, percent, **plan), all_pairs_solution(texts, width, percent))
+    columns = 4 if options.get("count_links", True) else 3
+    expected = [row[:columns] for row in all_pairs_solution(texts, width, percent)]
+    assert_same_rows(jaccard_join(documents, width, percent, **options), expected)
+
+
+def test_a_tight_crowd_is_settled_without_comparing_its_members(spark):
+    prose = Prose(1)
+    base, compared = prose.text(200), []
+    crowd = small_table(spark, [(doc_id, prose.edited(base, 1), None, None) for doc_id in range(3000)], SCHEMA)
+
+    def recording(*arguments):
+        compared.append(compare_lots(*arguments))
+        return compared[-1]
+
+    with mock.patch("terracut.llm.jaccard.join.compare_lots", recording):
+        found = jaccard_join(crowd, lot_size=100)
+    assert found.select("component_id", "n_links").distinct().collect() == [(0, 2999)]
+    assert compared[0].isEmpty()
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
