@@ -44,7 +44,11 @@ def count_datasets(spark: SparkSession, source: str, datasets: Datasets = None,
 
 
 def run_saved_query(
-    spark: SparkSession, saved: str, database_name: str, warehouse: str | None = None, iceberg_catalog: str | None = None
+    spark: SparkSession,
+    saved: str,
+    database_name: str,
+    warehouse: str | None = None,
+    iceberg_catalog: str | None = None,
 ) -> DataFrame:
     """Run one of the standing queries on a loaded database."""
     if warehouse:

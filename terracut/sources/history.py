@@ -46,7 +46,8 @@ class State:
     def from_json(cls, text: str) -> State:
         stored = json.loads(text)
         schema, time = StructType.fromJson(stored["schema"]), datetime.fromisoformat(stored["time"])
-        return cls(**stored | {"schema": schema, "time": time, "parts": tuple(Part(**part) for part in stored["parts"])})
+        parts = tuple(Part(**part) for part in stored["parts"])
+        return cls(**stored | {"schema": schema, "time": time, "parts": parts})
 
 
 class History:

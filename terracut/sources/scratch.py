@@ -7,7 +7,10 @@ small sides of joins, and loops, in which size estimates would grow without boun
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+import time
 from collections.abc import Callable
 from typing import Any
 
@@ -17,15 +20,19 @@ from terracut.sources.folders import join, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+OBSERVATION_WAIT_S = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a single-machine session gets one made for it."""
+    """The folder that all executors share. Only a single-machine session gets one, until its process ends."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="terracut-"))
+    own_folder = tempfile.mkdtemp(prefix="terracut-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -57,4 +64,10 @@ def measuring(
     """Store rows by ``checkpoint`` or ``materialize``, taking some small aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return store(rows.observe(observation, *named)), observation.get
+    stored, deadline = store(rows.observe(observation, *named)), time.monotonic() + OBSERVATION_WAIT_S
+    # Observations arrive by Spark's event queue, which may drop them. ``get`` would then wait forever.
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return stored, observation.get
+        time.sleep(0.002)
+    return stored, stored.agg(*named).first().asDict()

@@ -25,7 +25,10 @@ def test_the_stages_one_by_one(run, awkward_dir, tmp_path):
     assert run("publish", tmp_path / "staging", tmp_path) == f"{tmp_path}/raw/places_place.parquet\n"
     assert "created" in run("crawl", tmp_path / "raw", database)
     assert "places_place" in run("load", tmp_path / "raw", tmp_path / "warehouse", database, places)
-    assert "POINT (-79.5 46.5)" in run("saved", "preview-places", database)
+    assert "POINT (-79.5 46.5)" in run("saved", "preview-places", database, "--warehouse", tmp_path / "warehouse")
+    table = (tmp_path / "warehouse", database, "places_place")
+    assert "file_bytes" in run("maintain", *table, "--keep-versions", 1)
+    run("roll-back", *table, "2020-01-01T00:00Z", status=1)
 
 
 def test_a_named_query_can_be_found_and_its_result_stored(run, awkward_dir, tmp_path):

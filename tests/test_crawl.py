@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from terracut.model import DatasetError
 from terracut.plans.release.crawl import crawl
-from terracut.sources.schemas import SchemaMerge
+from terracut.session import session_settings
+from terracut.sources.schemas import SchemaMerge, schemas_at
 from tests.support.compare import assert_same_rows
 from tests.support.files import snapshot
 
@@ -112,3 +113,14 @@ def test_only_the_outermost_new_field_is_named():
     merge = SchemaMerge(StructType.fromDDL("a int, m map<string, struct<x: int>>")).include(schemas)
     assert (merge.added, merge.conflicts) == ({"n", "m.y"}, set())
     assert merge.schema.simpleString() == "struct<a:int,m:map<string,struct<x:int,y:int>>,n:struct<p:int,q:int>>"
+
+
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+def test_interleaved_types_yield_one_schema_each(spark, prefix, put, only_spark_can_open):
+    for number in range(12):
+        put(f"mixed/{number:02}.parquet", value=[number if number % 2 else "text"])
+    mount = {"fs.viewfs.mounttable.crawled.link./data": prefix.parent.as_uri()}
+    folder = f"viewfs://crawled/data/{prefix.name}" if only_spark_can_open else prefix
+    with session_settings(spark, mount):
+        found = schemas_at(spark, f"{folder}/mixed")
+    assert [schema.simpleString() for schema in found] == ["struct<value:string>", "struct<value:bigint>"]
