@@ -5,6 +5,9 @@ differ in at most ``max_distance`` bits agree on all but that many blocks, so ev
 blocks is a join key (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007).
 Lines that share a key link if their edit similarity is high enough.
 
+In something as short as a line, one word would sway bits all over the fingerprint. So each word
+votes only on the bits of one block, and the pigeonhole argument holds for words as it does for bits.
+
 The lines under a key are not all paired. They are first compared with its most frequent line, which
 connects most of a crowd of variants, and only lines left outside that line's group meet the others.
 """
@@ -40,27 +43,35 @@ _DOCUMENT = ["doc_id", "text_hash"]
 class LineSimilarity:
     """When two different normalised lines link.
 
-    Their fingerprints must agree on ``blocks - max_distance`` whole blocks, as all within
-    ``max_distance`` bits and many further apart do, and their edit distance must leave ``percent`` of
-    the longer line. The defaults give 6 keys of 32 bits. Raise ``max_distance`` to catch more edits
-    of short lines, and ``blocks`` until there are more keys than distinct lines: 6 give 43 bits.
+    They must share a key, and their edit distance must leave ``percent`` of the longer line. A key is
+    ``blocks - max_distance`` blocks, so one survives adding or dropping ``max_distance`` words, and in
+    long lines mostly more. It counts if words of ``key_bytes`` voted on it; fewer are no evidence of
+    similarity. The defaults give 6 keys of 32 bits. Raise ``blocks`` and ``key_bytes`` for more than
+    some hundred million distinct lines, lest many meet by chance: 6 blocks give 15 keys of 43 bits.
     """
 
     percent: int = 80
     max_distance: int = 2
     blocks: int = 4
+    key_bytes: int = 24
+
+    def __post_init__(self) -> None:
+        if not (0 < self.max_distance < self.blocks <= 8 and self.key_bytes < 256):
+            raise ValueError("0 < max_distance < blocks <= 8 and key_bytes < 256 are required")
+
+    def spans(self) -> list[range]:
+        """The bits of each block."""
+        return [range(*ends) for ends in pairwise(64 * block // self.blocks for block in range(self.blocks + 1))]
 
     def keys(self) -> list[Column]:
-        """Each choice of blocks of the ``simhash``, packed behind the choice's number."""
-        if not 0 < self.max_distance < self.blocks <= 16:
-            raise ValueError("max_distance must be positive, and blocks above it and at most 16")
-        blocks = pairwise(64 * block // self.blocks for block in range(self.blocks + 1))
+        """Each choice of blocks of the ``simhash``, packed behind the choice's number; null if it doesn't count."""
         keys = []
-        for number, chosen in enumerate(combinations(blocks, self.blocks - self.max_distance)):
+        for number, chosen in enumerate(combinations(enumerate(self.spans()), self.blocks - self.max_distance)):
             key = f"{number}L"
-            for low, high in chosen:
-                key = f"shiftleft({key}, {high - low}) | (shiftright(simhash, {low}) & {2 ** (high - low) - 1})"
-            keys.append(F.expr(key))
+            for _, bits in chosen:
+                key = f"shiftleft({key}, {len(bits)}) | (shiftright(simhash, {bits.start}) & {2 ** len(bits) - 1})"
+            evidence = " + ".join(f"(shiftright(voters, {8 * block}) & 255)" for block, _ in chosen)
+            keys.append(F.expr(f"IF({evidence} >= {self.key_bytes}, {key}, NULL)"))
         return keys
 
     def holds(self, first: str, second: str) -> Column:
@@ -88,15 +99,29 @@ def line_words(line: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` that has words by their hash, ``line_key``, and their ``simhash``."""
+def fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace each ``line`` that has words by their hash, ``line_key``, and their ``simhash``.
+
+    ``voters`` has a byte for each block: the size of the words that voted on it, up to ``key_bytes``.
+    """
     keys = [*(name for name in lines.columns if name != "line"), "line_key"]
-    hashed = lines.withColumn("words", line_words("line")).withColumn("line_key", F.xxhash64("words"))
-    words = hashed.select(*keys, F.explode_outer(F.array_distinct("words")).alias("word")).where("word IS NOT NULL")
-    balances = (f"sum((shiftright(hash, {bit}) & {_LANE_ONES}) * 2 - {_LANE_ONES})" for bit in range(_LANE_BITS))
+    masks = ", ".join(f"shiftleft({2 ** len(bits) - 1}L, {bits.start})" for bits in similarity.spans())
+    votes = (
+        lines.withColumn("words", line_words("line"))
+        .withColumn("line_key", F.xxhash64("words"))
+        .select(*keys, F.explode_outer(F.array_distinct("words")).alias("word"))
+        .where("word IS NOT NULL")
+        .withColumn("hash", F.xxhash64("word"))
+        .withColumn("block", F.expr(f"int(pmod(xxhash64(hash), {similarity.blocks}))"))
+        .withColumn("mask", F.expr(f"array({masks})[block]"))
+    )
+    balance = "sum((shiftright(hash & mask, {bit}) & {ones}) * 2 - (shiftright(mask, {bit}) & {ones}))"
+    balances = (balance.format(bit=bit, ones=_LANE_ONES) for bit in range(_LANE_BITS))
     signs = (f"shiftright({balance} + {_LOWER_LANE_SIGNS}, {_LANE_BITS - 1}) & {_LANE_ONES}" for balance in balances)
     simhash = " | ".join(f"shiftleft({sign}, {bit})" for bit, sign in enumerate(signs))
-    return words.withColumn("hash", F.xxhash64("word")).groupBy(*keys).agg(F.expr(simhash).alias("simhash"))
+    sizes = (f"sum(IF(block = {block}, octet_length(word), 0))" for block in range(similarity.blocks))
+    voters = " | ".join(f"shiftleft(least({size}, {similarity.key_bytes}), {8 * n})" for n, size in enumerate(sizes))
+    return votes.groupBy(*keys).agg(F.expr(simhash).alias("simhash"), F.expr(voters).alias("voters"))
 
 
 def _key_members(lines: DataFrame, line_count: int, similarity: LineSimilarity) -> DataFrame:
@@ -104,8 +129,9 @@ def _key_members(lines: DataFrame, line_count: int, similarity: LineSimilarity)
     keys = similarity.keys()
     key = F.explode(F.array(*keys)).alias("key")
     tasks = max(math.ceil(line_count * len(keys) / _KEYS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
-    shared = lines.select("simhash").repartition(tasks).select(key).groupBy("key").count().where("count > 1")
-    return materialize(lines.select(key, "line_key", "count").join(lookup_table(shared.select("key")), "key", "semi"))
+    counted = lines.select("simhash", "voters").repartition(tasks).select(key).groupBy("key").count()
+    shared = lookup_table(counted.where("count > 1 AND key IS NOT NULL").select("key"))
+    return materialize(lines.select(key, "line_key", "count").join(shared, "key", "semi"))
 
 
 def _normalised(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -114,7 +140,7 @@ def _normalised(documents: DataFrame, lines: DataFrame) -> DataFrame:
     holders = same_keys(documents, lookup_table(wanted), _DOCUMENT)
     picked = r"explode(transform(array(split(text, '\n')), lines -> transform(numbers, n -> lines[n]))[0]) AS line"
     words = holders.selectExpr(picked).select(line_words("line").alias("words"))
-    return materialize(words.selectExpr("xxhash64(words) AS line_key", "concat_ws(' ', words) AS line").distinct())
+    return materialize(words.selectExpr("xxhash64(words) AS line_key", "concat_ws(' ', words) AS line"))
 
 
 def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
@@ -139,10 +165,14 @@ def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
 
 def _later_occurrences(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The document and ``line_no`` of every line that isn't the first of its group."""
+    # A repeated row would vote twice. Texts are shuffled to drop repeats only if the ids say there may be some.
+    if not documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        documents = documents.select(*_DOCUMENT, "text").distinct()
     split = documents.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    occurrences = materialize(fingerprints(split))
+    occurrences = materialize(fingerprints(split, similarity))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no")
-    lines = occurrences.groupBy("line_key", "simhash").agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    by_line = occurrences.groupBy("line_key", "simhash", "voters")
+    lines = by_line.agg(F.count("*").alias("count"), F.min(place).alias("first"))
     lines, measured = measuring(materialize, lines, count=F.count("*"))
 
     members = _key_members(lines, measured["count"], similarity)

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from terracut.llm.groups import connected_groups
-from terracut.llm.lines import LineSimilarity, drop_duplicate_lines
+from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
 from tests.support.compare import assert_same_rows, tuples
@@ -22,10 +22,15 @@ def normalised(line):
     return " ".join(re.findall(r"\w+", line.lower()))
 
 
-def simhash_blocks(line):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(line.split())], np.uint64)
-    ones = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).sum(axis=0)
-    return {(number, block.tobytes()) for number, block in enumerate((2 * ones >= len(hashes)).reshape(4, 16))}
+def pigeonhole_keys(line):
+    balances, sizes = np.zeros((4, 16), int), [0] * 4
+    for word in set(line.encode().split()):
+        bits = xxhash.xxh64_intdigest(word, seed=42)
+        block = xxhash.xxh64_intdigest(bits.to_bytes(8, "little"), seed=42) % 4
+        balances[block] += [1 if bits >> 16 * block + bit & 1 else -1 for bit in range(16)]
+        sizes[block] += len(word)
+    counting = (pair for pair in combinations(range(4), 2) if sizes[pair[0]] + sizes[pair[1]] >= 24)
+    return {(a, b, (balances[[a, b]] >= 0).tobytes()) for a, b in counting}
 
 
 def is_similar(first, second):
@@ -40,8 +45,8 @@ def is_similar(first, second):
 def all_pairs_solution(texts):
     """Each text with the lines that stay, for texts in order of their id."""
     lines = {normalised(line) for text in texts for line in text.split("\n")} - {""}
-    blocks = {line: simhash_blocks(line) for line in lines}
-    links = [(a, b) for a, b in combinations(lines, 2) if len(blocks[a] & blocks[b]) >= 2 and is_similar(a, b)]
+    keys = {line: pigeonhole_keys(line) for line in lines}
+    links = [(a, b) for a, b in combinations(lines, 2) if keys[a] & keys[b] and is_similar(a, b)]
     groups, kept = least_reachable(lines, links), {}
     assert len(links) > 200
     for number, text in enumerate(texts):
@@ -86,11 +91,21 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
 def test_fingerprints_within_the_distance_share_a_key(spark, max_distance, blocks):
     prose = Prose(3)
     nearby = [(-12345 ^ sum(1 << bit for bit in prose.sample(range(63), max_distance)),) for _ in range(300)]
-    fingerprints = small_table(spark, [(-12345,), *nearby], "simhash long")
-    own, *others = tuples(fingerprints.select(LineSimilarity(80, max_distance, blocks).keys()))
+    hashed = small_table(spark, [(-12345,), *nearby], "simhash long").selectExpr("*", "-1L AS voters")
+    own, *others = tuples(hashed.select(LineSimilarity(80, max_distance, blocks).keys()))
     assert len(set(own)) == len(own) and all(set(own) & set(keys) for keys in others)
 
 
+@pytest.mark.parametrize("blocks", [4, 6])
+def test_a_line_with_one_word_replaced_shares_a_key(spark, blocks):
+    prose, similarity = Prose(4), LineSimilarity(blocks=blocks)
+    rests = [prose.text(prose.randint(20, 200)) for _ in range(300)]
+    rows = [(pair, f"{prose.word()} {rest}") for pair, rest in enumerate(rests) for _ in range(2)]
+    keyed = fingerprints(small_table(spark, rows, "pair int, line string"), similarity).orderBy("pair")
+    keys = [set(row) - {None} for row in tuples(keyed.select(similarity.keys()))]
+    assert sum(bool(first & second) for first, second in zip(keys[::2], keys[1::2])) >= 297
+
+
 def test_groups_of_a_chain_and_a_star(spark):
     links = [*((node, node + 1) for node in range(60)), *((100, leaf) for leaf in range(101, 200)), (7, 7), (300, 300)]
     groups = tuples(connected_groups(small_table(spark, links, "a long, b long")))
