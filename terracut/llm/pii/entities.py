@@ -24,6 +24,8 @@ _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CAPITALISED = r"(?:Ma?c|O['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _SECRET_LABEL = r"""(?i:(?:api|access|secret)[_-]?key|secret|token|password|passwd)["']? {0,4}[:=] {0,4}["']?"""
+# Without quotes a value needs a digit, to tell it from prose and from the name of a variable.
+_SECRET = r"""(?<=["'])(?=[^\s"']*?\p{Alnum})[^\s"']{6,}+|(?=[A-Za-z_+/=-]*+\d)[\w+/=-]{8,}+"""
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def _simple(kind: str, pattern: str, lead: str = "") -> Form:
 
 _WORDY_FORMS = (
     _simple("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    _simple("secret", r"""(?<=["'])[^\s"']{6,}+|(?=[A-Za-z_+/=-]*+\d)[\w+/=-]{8,}+""", _SECRET_LABEL),
+    _simple("secret", _SECRET, _SECRET_LABEL),
     _simple("secret", r"[A-Za-z0-9]{16,}+", "AKIA|gh[pousr]_|sk-|[sr]k_live_"),
 )
 

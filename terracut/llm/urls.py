@@ -28,14 +28,18 @@ UNWANTED_WORDS = (
     "payday", "phishing", "pills", "poker", "porn", "slots", "spam", "viagra", "warez", "xxx",
 )
 
-_ADDRESS = ["host", "path"]
+_ADDRESS = ["site", "address"]
 _LETTERS = r"\p{L}+"
 
 
 def url_parts(url: Column) -> dict[str, Column]:
-    """The ``host``, with A-Z lower-cased, and the ``path``. Both are empty for a null URL or one without ``://``."""
+    """The ``host``, with A-Z lower-cased, and the ``path``. Both are empty for a null URL or one without ``://``.
+
+    ``site`` and ``address`` are hashes of the host and of both, which travel in their place.
+    """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
+    return {"host": host, "path": path, "site": F.xxhash64(host), "address": F.xxhash64(host, path)}
 
 
 def _letter_runs(text: Column | str) -> Column:
@@ -91,11 +95,11 @@ class Segmenter:
             return viterbi_split(name, list(zip(starts, lengths, costs)), unknown_cost)
 
         names = materialize(names.select("name", F.xxhash64("name").alias("name_key")).distinct())
-        lengths = f"sequence(1, least({MAX_WORD_LENGTH}, length(name) - start))"
+        windows = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))."), 1)
         parts = (
-            names.withColumn("start", F.expr("explode(sequence(0, length(name) - 1))"))
-            .withColumn("length", F.expr(f"explode({lengths})"))
-            .selectExpr("name_key", "start", "length", "substr(name, start + 1, length) AS word")
+            names.select("name_key", F.posexplode(windows).alias("start", "ahead"))
+            .withColumn("length", F.expr("explode(sequence(1, length(ahead)))"))
+            .selectExpr("name_key", "start", "length", "left(ahead, length) AS word")
         )
         known = self._costs.join(lookup_table(parts), "word").groupBy("name_key")
         known = known.agg(F.collect_list(F.struct("start", "length", "cost")).alias("known"))
@@ -103,9 +107,9 @@ class Segmenter:
         return names.join(known, "name_key", "left").select("name", likeliest("name", *fields).alias("words"))
 
     def tokens(self, addresses: DataFrame) -> DataFrame:
-        """A row for each ``word`` of each distinct ``host`` and ``path``, and whether it is ``in_host``."""
-        addresses = materialize(addresses.select(*_ADDRESS).distinct())
-        names = addresses.withColumn("name", F.explode(_letter_runs("host")))
+        """A row for each ``word`` of each distinct address among some ``url_parts``, and whether it is ``in_host``."""
+        addresses = materialize(addresses.select(*_ADDRESS, "host", "path").distinct())
+        names = addresses.select(*_ADDRESS, F.explode(_letter_runs("host")).alias("name"))
         split = names.join(lookup_table(self.split(names)), "name")
         in_host = split.selectExpr(*_ADDRESS, "true AS in_host", "explode(words) AS word")
         return in_host.union(addresses.select(*_ADDRESS, F.lit(False), F.explode(_letter_runs("path"))))
@@ -117,7 +121,7 @@ def label_by_words(tokens: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS)
 
 
 class UrlModel:
-    """Multinomial naive Bayes, trained on ``tokens`` and on ``labels`` of ``host``, ``path`` and ``blocked``.
+    """Multinomial naive Bayes, trained on ``tokens`` and on ``labels``: ``url_parts`` and whether each is ``blocked``.
 
     Each host counts once, shared among its addresses, so that no large site drowns out the others. A
     word in a host and the same word in a path are different tokens. Null labels are ignored.
@@ -125,7 +129,7 @@ class UrlModel:
 
     def __init__(self, tokens: DataFrame, labels: DataFrame, smoothing: float = 0.01):
         labels = materialize(labels.where("blocked IS NOT NULL").select(*_ADDRESS, "blocked"))
-        labels = labels.join(lookup_table(labels.groupBy("host").agg((1 / F.count("*")).alias("share"))), "host")
+        labels = labels.join(lookup_table(labels.groupBy("site").agg((1 / F.count("*")).alias("share"))), "site")
         members = {"block": F.col("blocked"), "allow": ~F.col("blocked")}
         classes = {name: F.zeroifnull(F.sum(F.when(member, F.col("share")))) for name, member in members.items()}
         sums = [total.alias(name) for name, total in classes.items()]
@@ -153,10 +157,10 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.selectExpr("lower(host) AS domain", "coalesce(path, '') AS prefix", "verdict AS rule_verdict")
     lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    labels = addresses.select(*_ADDRESS).distinct().withColumn("labels", F.split("host", r"\."))
+    labels = addresses.select(*_ADDRESS, "host", "path").distinct().withColumn("labels", F.split("host", r"\."))
     domains = f"transform(sequence(1, least(size(labels), {most_labels})), n -> array_join(slice(labels, -n, n), '.'))"
     fitting = (
-        labels.selectExpr(*_ADDRESS, f"explode({domains}) AS domain")
+        labels.selectExpr(*_ADDRESS, "path", f"explode({domains}) AS domain")
         .join(lookup_table(lengths), "domain")
         .withColumn("prefix", F.left("path", "length"))
         .join(lookup_table(rules), ["domain", "prefix"])
@@ -183,7 +187,7 @@ def judge_urls(
     findings = model.log_odds(tokens).join(fitting_rules(rows, rules), _ADDRESS, "full")
     log_odds = F.coalesce("log_odds", F.lit(model.prior))
     results = {
-        **{name: F.col(name) for name in (*_ADDRESS, "rule")},
+        **{name: F.col(name) for name in ("host", "path", "rule")},
         "block_probability": 1 / (1 + F.exp(-log_odds)),
         "verdict": F.coalesce("rule_verdict", F.when(log_odds > 0, "block").otherwise("allow")),
     }

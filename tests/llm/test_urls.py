@@ -13,6 +13,7 @@ from terracut.llm.urls import (
     UrlModel,
     judge_urls,
     label_by_words,
+    url_parts,
     visible_text,
     viterbi_split,
 )
@@ -50,9 +51,9 @@ def test_names_split_into_the_words_of_the_corpus(spark, segmenter):
 
 def test_naive_bayes_follows_its_formula(spark):
     rows = [(host, "", in_host, "x") for host, in_host in zip("aabbc", [True, True, True, False, False])]
-    tokens = small_table(spark, rows, "host string, path string, in_host boolean, word string")
+    tokens = small_table(spark, rows, "site string, address string, in_host boolean, word string")
     verdicts = [("a", "", True), ("b", "", False), ("c", "", None)]
-    labels = small_table(spark, verdicts, "host string, path string, blocked boolean")
+    labels = small_table(spark, verdicts, "site string, address string, blocked boolean")
     in_host, in_path = math.log((3 / 4) / (2 / 4)), math.log((1 / 4) / (2 / 4))
     expected = [("a", "", 2 * in_host), ("b", "", in_host + in_path), ("c", "", in_path)]
     assert_same_rows(UrlModel(tokens, labels, smoothing=1).log_odds(tokens), expected)
@@ -63,11 +64,11 @@ def test_rules_come_first_and_the_model_judges_the_rest(spark, segmenter):
     ruled = ["http://casino.org/", "x://A.Example.ORG/en/17?u=a://b", "http://example.org/en/2#/es/", "http://com/de/"]
     odd = [None, None, "", "example.org/es/", "http://example.org", "http://Énotorg/", "http://a.org:80/", "://?#"]
     allowed = [f"https://{name}.test/news" for name in ("garden", "roads", "thenews", "bestgarden")]
-    examples = small_table(spark, [ruling(url)[:2] for url in blocked + allowed], "host string, path string")
+    examples = small_table(spark, zip(blocked + allowed), "url string").withColumns(url_parts(F.col("url")))
     tokens = segmenter.tokens(examples)
     # No unwanted word is in this name, but its words have only been seen beside one.
     blocked.append("https://onlinelucky.test/")
-    urls = [*blocked, *allowed, *ruled, *odd, "http://" + "roads" * 400]
+    urls = [*blocked, *allowed, *ruled, *odd, "http://𝒜" + "roads" * 4000 + "/news" * 100_000]
     pages, rules = small_table(spark, [(url, 1, "x") for url in urls], PAGES), small_table(spark, URL_RULES * 2, RULES)
 
     judged = judge_urls(pages, rules, segmenter, UrlModel(tokens, label_by_words(tokens)))
