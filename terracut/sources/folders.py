@@ -33,7 +33,7 @@ def unique_name(label: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: Location):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 

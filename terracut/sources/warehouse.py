@@ -216,8 +216,13 @@ class Warehouse:
         for version in reversed(history.versions()[keep:]):
             if not NewPath.remove_if_own(history.location(version)):
                 break
-        unneeded = (join(folder, part) for part in list_names(self.spark, folder) if part not in needed)
-        return [location for location in unneeded if not NewPath.remove_if_own(location)]
+        left = []
+        for part in sorted(set(list_names(self.spark, folder)) - needed):
+            if NewPath.remove_if_own(join(folder, part)):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._versions.identifier(part)}")
+            else:
+                left.append(join(folder, part))
+        return left
 
 
 class IcebergWarehouse:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from terracut.plans.models.buildings import fit_classes, fit_heights
-from terracut.plans.models.places import fit_categories, place_hubs
+from terracut.plans.models.buildings import fit_classes, fit_heights, predict_building_class, predict_building_height
+from terracut.plans.models.places import fit_categories, place_hubs, predict_place_category
 from terracut.plans.reports.buildings import approx_height_quantiles
 from terracut.plans.reports.places import approx_distinct_names, find_word
 from terracut.sources.tables import read_table
@@ -124,3 +124,16 @@ def test_hubs_are_nearest_and_explain_most_of_the_spread(spark, data_dir):
         squared = ((points - [row[2:] for row in assigned]) ** 2).sum(axis=1)
         assert squared == pytest.approx(((points[:, None] - hubs[:, 1:]) ** 2).sum(axis=2).min(axis=1))
         assert squared.sum() <= 0.06 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(predict_building_height, "buildings"), (predict_building_class, "buildings"), (predict_place_category, "places")],
+)
+def test_every_building_and_every_named_place_gets_one_prediction(spark, sample_dir, query, table):
+    predictions = query(spark, sample_dir).collect()
+    rows = brute_force.once(sample_dir, table)
+    rows = [row for row in rows if table == "buildings" or brute_force.primary(row, "names") is not None]
+    assert sorted(row.id for row in predictions) == sorted(row["id"] for row in rows)
+    assert {row.split for row in predictions} == {"train", "test", "unlabelled"}
+    assert all(predicted is not None for _, _, predicted in predictions)

@@ -10,14 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from terracut.functions.geometry_text import as_wkt
 from terracut.functions.rings import cut_batch
 from terracut.functions.shapes import EDGE_FIELDS
 from terracut.operators.piles import fuse_piles
-from terracut.plans.quality.footprints import ring_faults, with_valid_footprints
-from terracut.plans.spatial.blocks import fuse_blocks
+from terracut.plans.quality.footprints import repair_footprints, ring_faults, with_valid_footprints
+from terracut.plans.spatial.blocks import dissolve_footprints, fuse_blocks
 from terracut.session import small_table
 from terracut.sources.tables import read_table
 from tests.support import brute_force
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.geometry import Edges, box_of, parse, planar_area, rectangle, ring_edges, wkb
 
 
@@ -86,8 +88,11 @@ def test_shared_walls_vanish_and_enclosed_yards_become_holes(spark):
     assert blocks == {"a": (6, [[1], [9, -1]]), "in_yard": (1, [[0.25]])}
 
 
-def test_repaired_footprints_cover_the_same_ground(spark, data_dir):
-    repaired = {row.id: row for row in with_valid_footprints(read_table(spark, data_dir, "buildings")).collect()}
+def test_repaired_footprints_cover_the_same_ground(spark, data_dir, tmp_path):
+    listed = repair_footprints(spark, data_dir, output=tmp_path)
+    stored = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert_same_rows(listed, tuples(stored.select("id", "repair", as_wkt("geometry", null_if_unreadable=True))))
+    repaired = {row.id: row for row in stored.collect()}
     faulty = {row[0] for row in brute_force.check_footprints(data_dir)}
     for building in brute_force.once(data_dir, "buildings"):
         row = repaired.pop(building["id"])
@@ -117,9 +122,12 @@ def assert_blocks_of(folder, rows):
 
 
 def test_blocks_cover_the_same_ground(spark, data_dir):
-    rows = fuse_blocks(read_table(spark, data_dir, "buildings")).collect()
+    blocks = fuse_blocks(read_table(spark, data_dir, "buildings"))
+    rows = blocks.withColumn("text", as_wkt("geometry")).collect()
     assert len({row.block_id for row in rows}) == len(rows)
     assert_blocks_of(data_dir, rows)
+    as_text = [(row.block_id, row.building_count, row.text) for row in rows]
+    assert_same_rows(dissolve_footprints(spark, data_dir), as_text)
 
 
 def test_a_block_of_any_size_is_one_outline(spark):
