@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracut.llm.groups import connected_groups, renamed
-from terracut.llm.rows import column, unwrapped, wrapped
+from terracut.llm.rows import column, original, unwrapped, wrapped
 from terracut.operators.joins import lookup_table, salted_join, same_keys
 from terracut.sources.scratch import materialize, measuring
 
@@ -192,20 +192,22 @@ def drop_duplicate_lines(
     similarity: LineSimilarity = LineSimilarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_column: str = "lines_removed",
 ) -> DataFrame:
     """Keep one occurrence of each connected group of lines: the earliest in the document with the least id.
 
     Lines end at line feeds, and are compared as their lower-cased words, by a 64-bit hash. Returns
-    every input row, with the other lines cut out of its text and their number as ``lines_removed``.
+    every input row, with the other lines cut out of its text and their number in ``count_column``.
 
     Lines without words always stay. A null text stays null, and a text that loses all its lines is
     empty. A null id comes last. Rows that are equal in id and text are one document and come out
-    alike. Other columns pass through, except one called ``lines_removed``; no rows give no rows.
+    alike. Other columns pass through, except one of that name; no rows give no rows.
     """
-    text = column(text_column).cast("string")
-    rows = wrapped(documents, doc_id=column(id_column), text_hash=F.xxhash64(text), text=text)
-    later = _later_occurrences(rows, similarity).groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
+    rows = wrapped(documents, doc_id=column(id_column), text_hash=F.xxhash64(column(text_column)))
+    text = original(text_column).cast("string")
+    later = _later_occurrences(rows.withColumn("text", text), similarity)
+    later = lookup_table(later.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     rebuilt = rf"IF(removed IS NULL, text, concat_ws('\n', transform(array(split(text, '\n')), lines -> {kept})[0]))"
-    results = {text_column: F.expr(rebuilt), "lines_removed": F.zeroifnull(F.array_size("removed"))}
-    return unwrapped(same_keys(rows, lookup_table(later), _DOCUMENT, "left"), results)
+    results = {text_column: F.expr(rebuilt), count_column: F.zeroifnull(F.array_size("removed"))}
+    return unwrapped(same_keys(rows, later, _DOCUMENT, "left").withColumn("text", text), results)

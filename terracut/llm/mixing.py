@@ -120,7 +120,8 @@ class Mix:
         """Each document's ``size`` and number of ``copies``, with its source's size, weight, target and rate."""
         return self._drawn(self._sizes).drop("seed")
 
-    def documents(self) -> DataFrame:
-        """The mixed corpus: each input row as often as it is taken, with the number of the ``copy`` from 0."""
+    def documents(self, copy_column: str | None = "copy") -> DataFrame:
+        """The mixed corpus: each input row as often as it is taken, numbered from 0 in ``copy_column``, if any."""
         taken = self._drawn(self._documents).where("copies > 0")
-        return unwrapped(taken.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")), {"copy": F.col("copy")})
+        copies = taken.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+        return unwrapped(copies, {copy_column: F.col("copy")} if copy_column else None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terracut.llm.pii.entities import Detector, canonical
 from terracut.llm.pii.names import GIVEN_NAMES, NameLists
 from terracut.llm.pii.surrogates import assign_surrogates, laid_out
-from terracut.llm.rows import column, unwrapped, wrapped
+from terracut.llm.rows import original, unwrapped, wrapped
 from terracut.operators.joins import lookup_table
 from terracut.sources.scratch import materialize
 
@@ -68,16 +68,16 @@ def replace_personal_data(
     """
     if not key:
         raise ValueError("the key must not be empty")
-    text, detector = column(text_column).cast("string"), Detector(given_names)
-    rows = wrapped(documents, text=text, digest=F.unhex(F.sha2(text, 256)))
-    findings = _findings(rows, detector)
+    text, detector = original(text_column).cast("string"), Detector(given_names)
+    rows = wrapped(documents).withColumn("digest", F.unhex(F.sha2(text, 256)))
+    findings = _findings(rows.withColumn("text", text), detector)
     edits = _replacements(findings, detector, key.encode() if isinstance(key, str) else key, given_names)
     edited = rows.join(lookup_table(edits.join(findings.select("digest", "names"), "digest")), "digest", "left")
 
-    gaps = F.split("text", detector.pattern(F.col("names")))
+    gaps = F.split(text, detector.pattern(F.col("names")))
     pieces = F.zip_with(gaps, "edits.replacement", lambda gap, replacement: F.concat_ws("", gap, replacement))
     results = {
-        text_column: F.when(F.isnull("edits"), F.col("text")).otherwise(F.concat_ws("", pieces)),
+        text_column: F.when(F.isnull("edits"), text).otherwise(F.concat_ws("", pieces)),
         "surrogates": F.coalesce("edits.span", F.array().cast(_SPANS)),
     }
     return unwrapped(edited, results)

@@ -17,6 +17,18 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name like the given one that the rows don't have."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
+def original(name: str) -> Column:
+    """One of the caller's columns in ``wrapped`` rows. Unlike a working copy, it adds nothing to a shuffle."""
+    return F.col(ORIGINAL)[name]
+
+
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     """Put each row into the struct ``original``, where no working column can clash with it."""
     whole = F.struct(*map(column, rows.columns)).alias(ORIGINAL)
@@ -25,5 +37,5 @@ def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrapped(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The original columns again, and the results, which replace any columns of their names."""
-    originals = {name: F.col(ORIGINAL)[name] for name in rows.schema[ORIGINAL].dataType.names}
+    originals = {name: original(name) for name in rows.schema[ORIGINAL].dataType.names}
     return rows.select(*(value.alias(name) for name, value in {**originals, **(results or {})}.items()))

@@ -2,9 +2,12 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from terracut.llm.queries import deduplicated_lines
+from terracut.operators.joins import MAX_BROADCAST_SETTING
+from terracut.session import session_settings
 from terracut.sources.scratch import materialize
 from terracut.sources.tables import read_table
 from tests.llm.support import Prose
@@ -29,7 +32,14 @@ def write_corpus(folder, texts, labels):
     return str(folder)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.fixture
+def as_at_scale(spark):
+    """Joins are shuffled, as they are once lookup tables have outgrown the broadcast limit."""
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, as_at_scale):
     prose = Prose(1)
     clean = {doc_id: prose.text(200) + "\nall rights reserved" for doc_id in range(90)}
     # Deliberately corrupted texts.
