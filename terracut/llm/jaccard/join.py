@@ -77,7 +77,7 @@ def jaccard_join(
     answers = with_component(counted, "set_id", found.select("set_id", "reaches"))
     answers = answers.selectExpr("set_id", "size", "component", "coalesce(links, 0) + copies - 1 AS links")
     # Empty sets link with nothing, not even with their copies.
-    return members.join(lookup_table(answers), "set_id").selectExpr(
+    return members.join(materialize(answers), "set_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "IF(size > 0, component, doc_id) AS component_id",
