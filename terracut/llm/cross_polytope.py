@@ -48,10 +48,14 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """A family of ``tables`` hash tables, each keyed by the nearest axes of ``hashes`` rotations."""
+    """A family of ``tables`` hash tables, each keyed by the nearest axes of ``hashes`` rotations.
+
+    Only the first ``axes`` rotated coordinates count, which bounds the buckets at any dimension.
+    """
 
     tables: int = 32
     hashes: int = 2
+    axes: int = 64
     seed: int = 0
 
     def affinities(self, units: np.ndarray) -> Iterator[np.ndarray]:
@@ -65,7 +69,7 @@ class CrossPolytopes:
             rotated = rotated[:, :, None, None]
             for signs in flips:
                 rotated = hadamard_transform(rotated * signs)
-            rotated = np.ascontiguousarray(np.moveaxis(rotated, 0, -1))
+            rotated = np.ascontiguousarray(np.moveaxis(rotated[: self.axes], 0, -1))
             yield np.concatenate([rotated, -rotated], axis=-1)
 
     def _key_shape(self, axes: int) -> tuple[int, ...]:
@@ -180,19 +184,21 @@ class CrossPolytopeIndex:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
         Ties go to the smaller id. ``least_nearness`` is calibrated on the queries unless it is given.
-        A query whose buckets hold fewer than ``k`` rows probes further, so it gets all if there are fewer.
+        A query whose buckets hold fewer than ``k`` rows takes those of the next nearest ones.
         """
         family, skip_own_id = self._family, self._skip_own_id
         if least_nearness is None:
             least_nearness = self.calibrate(queries, k)
 
         def probe(block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-            ids, units, buckets = shard["id"].to_numpy(), _unit_vectors(shard), _Buckets(_stored_keys(shard))
+            ids, units, keys = shard["id"].to_numpy(), _unit_vectors(shard), _stored_keys(shard)
+            buckets = _Buckets(keys)
             for query_id, query, affinity in _each_query(family, block):
-                allowed, nearness = ~((ids == query_id) & skip_own_id), least_nearness
-                wanted = min(k, np.count_nonzero(allowed))
-                while np.count_nonzero(found := buckets.members(family.probes(affinity, nearness)) & allowed) < wanted:
-                    nearness -= affinity.max() / 4
+                allowed = ~((ids == query_id) & skip_own_id)
+                found = buckets.members(family.probes(affinity, least_nearness)) & allowed
+                if np.count_nonzero(found) < k:
+                    rows = np.flatnonzero(allowed)
+                    found[best(rows, family.nearness(affinity, keys[rows]).max(axis=1), k)[0]] = True
                 yield _rerank(units, found, query, k)
 
         asking = VectorTable.store(self._directions(queries))

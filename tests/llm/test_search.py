@@ -80,7 +80,8 @@ def test_probes_are_the_own_buckets_and_all_near_ones():
 
 
 def test_neighbours_are_found_across_shards(spark):
-    vectors = crowded_vectors()
+    wide = np.random.default_rng(4).normal(size=(4, 3000)).astype(np.float32)
+    vectors = crowded_vectors() | dict(enumerate(wide.tolist(), 760))
     table = vector_table(spark, [*vectors.items(), (3, vectors[3]), (800, [0.0] * 20), *UNUSABLE_VECTORS])
     index, queries = CrossPolytopeIndex(table, block_components=4000), table.where("vec_id % 2 = 0")
     found = tuples(index.search(queries, least_nearness=index.calibrate(queries, sample_size=60)))
