@@ -79,7 +79,7 @@ def _cuts(edge: list[int], others: Iterable[list[int]]) -> Iterator[tuple]:
     yield 1.0, edge[2] / _SCALE, edge[3] / _SCALE, 0, 0
 
 
-def _survey(edges: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+def _screen(edges: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
     """What doubles can tell about pairs of an edge and another, with the coordinates of ``_seen_from``.
 
     Returns whether the other may be abreast, whether it may meet the edge anywhere but at a common
@@ -114,7 +114,7 @@ def _cut_edges(edges: np.ndarray, rings: np.ndarray, first: np.ndarray, counts:
     """
     edge, other = run_numbers(counts), np.repeat(first, counts) + steps_within(counts)
     with np.errstate(over="ignore", invalid="ignore"):
-        abreast, *findings = _survey(edges[edge], rings[other])
+        abreast, *findings = _screen(edges[edge], rings[other])
     doubtful, left, right = (np.bincount(edge[found], minlength=len(edges)) for found in findings)
     index, zero, bounds = np.arange(len(edges)), np.zeros(len(edges)), offsets_of(counts)
     starts = np.column_stack([index, zero, edges[:, :2], left % 2, right % 2])

@@ -11,8 +11,8 @@ from terracut.functions.boxes import in_region
 from terracut.functions.columns import with_fields
 from terracut.functions.geometry_text import as_geojson
 from terracut.model import BUILDINGS, DEFAULT_REGION, Region
-from terracut.sources.folders import Location, child
-from terracut.sources.parquet import Output
+from terracut.sources.folders import Location
+from terracut.sources.parquet import Draft, Output
 from terracut.sources.scratch import scratch_folder
 from terracut.sources.tables import read_table
 
@@ -32,9 +32,7 @@ def write_geojson(features: DataFrame, properties: Sequence[str], folder: Locati
     members = F.struct(F.lit("Feature").alias("type"), "id", _json_properties(features, properties).alias("properties"))
     without_brace = F.substr(F.to_json(members, {"ignoreNullFields": "false"}), F.lit(2))
     line = F.concat(F.lit('{"geometry":'), F.coalesce(as_geojson("geometry"), F.lit("null")), F.lit(","), without_brace)
-    location = child(folder, name)
-    features.select(line).write.mode("overwrite").text(location)
-    return Output(name, location, lambda: features.sparkSession.read.text(location).toDF("feature"))
+    return Draft(features.select(line.alias("feature")), folder, name, as_text=True).swap_in()
 
 
 def export_geojson(

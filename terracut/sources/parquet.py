@@ -39,17 +39,26 @@ def write_files(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
 
 
 class Draft:
-    """Rows for ``<folder>/<name>``, written beside it under a name that readers and crawls pass over."""
+    """Rows for ``<folder>/<name>``, written beside it under a name that readers and crawls pass over.
 
-    def __init__(self, rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = ()):
+    With ``as_text``, their one column is written as lines of text instead of Parquet.
+    """
+
+    def __init__(
+        self, rows: DataFrame, folder: Location, name: str, partition_by: Sequence[str] = (), as_text: bool = False
+    ):
         spark, location = rows.sparkSession, child(folder, name)
         if exists(spark, location) and any_within(spark, rows.inputFiles(), location):
             raise ValueError(f"{location} can't be replaced, because the new rows are read from it")
         self._spark, self._folder = spark, folder
-        self._output = Output(name, location, lambda: spark.read.schema(rows.schema).parquet(location))
+        data_format = "text" if as_text else "parquet"
+        self._output = Output(name, location, lambda: spark.read.load(location, data_format, rows.schema))
         self._hidden = NewPath(spark, folder, ".draft")
         try:
-            write_files(rows, self._hidden.location, partition_by)
+            if as_text:
+                rows.write.text(self._hidden.location)
+            else:
+                write_files(rows, self._hidden.location, partition_by)
         except Exception:
             self.discard()
             raise

@@ -37,6 +37,9 @@ KEPT_VERSIONS = 10
 # Appended parts are merged once this many of the newest are of a similar size.
 PARTS_TO_MERGE = 4
 
+# A table that a stream appends files to has, in place of a history, Spark's own log in this folder.
+_SINK_LOG = "_spark_metadata"
+
 
 def stamped(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Set ``_ingested_at`` in every row to one value: the given time, or that of the write."""
@@ -90,6 +93,8 @@ class Warehouse:
 
     def read(self, name: str, state: State) -> DataFrame:
         """The rows of one of a table's stored states."""
+        if state.query:
+            raise ValueError(f"{name} is a view of other tables and has no stored states")
         return self.spark.read.schema(state.schema).parquet(*(self._location(name, part) for part in state.parts))
 
     def _register(self, name: str, state: State) -> DataFrame:
@@ -114,9 +119,12 @@ class Warehouse:
         for folder in folders:
             if folder.startswith(prefix):
                 self.companion(folder.removeprefix(prefix)).reopen()
+        self.database.ensure(self.location)
         for name in list_names(self.spark, join(self.location, self.database.name)):
-            self.reopen_table(name)
-        return self.database.ensure(self.location)
+            is_streamed = not self.reopen_table(name) and exists(self.spark, join(self.folder(name), _SINK_LOG))
+            if is_streamed and not self.database.has_table(name):
+                self.spark.catalog.createTable(self.database.identifier(name), self.folder(name), "parquet")
+        return self.database
 
     def reopen_table(self, name: str) -> State | None:
         """Bring the catalog up to date with one table's history, and return its state if it has one."""

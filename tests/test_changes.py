@@ -107,7 +107,7 @@ def test_a_streamed_extract_takes_each_file_once(spark, awkward_dir, warehouse,
     deliveries.run(start)
     deliveries.replay(start)
 
-    table = warehouse.table(BUILDINGS.name)
+    table = restart(warehouse).reopen().table(BUILDINGS.name)
     assert table.columns == [*buildings.columns, "theme", "type", "_ingested_at"]
     assert_same_rows(table.select(buildings.columns), tuples(in_region(buildings)))
     assert codecs(tmp_path / "warehouse") == {"ZSTD"}

@@ -151,7 +151,7 @@ def test_cutting_in_doubles_agrees_with_exact_arithmetic(pairs, placement):
 
     edge_lists = pa.list_(pa.struct(dict.fromkeys(EDGE_FIELDS, pa.float64())))
     sides = [pa.array(map(edges, side), edge_lists) for side in zip(*pairs, (pairs[0][0],) * 2)]
-    with mock.patch("terracut.functions.rings._survey", everything_doubtful):
+    with mock.patch("terracut.functions.rings._screen", everything_doubtful):
         exact = cut_batch(*sides)
     assert cut_batch(*sides).to_pylist() == exact.to_pylist()
 
