@@ -21,6 +21,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups, renamed
 from terracut.llm.rows import column, original, unwrapped, wrapped
 from terracut.operators.joins import lookup_table, salted_join, same_keys
@@ -74,25 +75,6 @@ class LineSimilarity:
             keys.append(F.expr(f"IF({evidence} >= {self.key_bytes}, {key}, NULL)"))
         return keys
 
-    def holds(self, first: str, second: str) -> Column:
-        """Whether two columns of normalised lines are within the edit distance.
-
-        Replacing the words that differ in place bounds the distance. Only where that doesn't settle
-        it is the distance computed, for the stretch between the common beginning and the common end.
-        """
-        allowed = f"int(greatest(length({first}), length({second})) * {100 - self.percent}L div 100)"
-        in_place = "IF(x <=> y, 0, greatest(length(x), length(y)) + int(x IS NULL OR y IS NULL))"
-        head = "array_position(zip_with(p.a, p.b, (x, y) -> x <=> y), false) - 1"
-        tail = "array_position(zip_with(reverse(p.a), reverse(p.b), (x, y) -> x <=> y), false) - 1"
-        common = "least(c.head + c.tail, size(p.a), size(p.b))"
-        a, b = (f"concat_ws(' ', slice({words}, c.head + 1, size({words}) - {common}), '')" for words in ("p.a", "p.b"))
-        # The arrays of one element only give names to values, so that each is computed once.
-        return F.expr(f"""
-            exists(array(struct(split({first}, ' ') AS a, split({second}, ' ') AS b, {allowed} AS allowed)), p ->
-                aggregate(zip_with(p.a, p.b, (x, y) -> {in_place}), 0L, (total, edits) -> total + edits) <= p.allowed
-                OR exists(array(struct({head} AS head, {tail} AS tail)), c -> levenshtein({a}, {b}, p.allowed) >= 0))
-        """)
-
 
 def line_words(line: Column | str) -> Column:
     """A line's words in lower case. Joined by spaces, they are the normalised line."""
@@ -148,7 +130,7 @@ def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct().join(texts, "line_key").join(texts.toDF("other", "other_line"), "other")
-        return pairs.where(similarity.holds("line", "other_line"))
+        return pairs.where(are_similar("line", "other_line", similarity.percent))
 
     most_frequent = F.max(F.struct("count", "line_key"))["line_key"]
     leaders = members.groupBy("key").agg(most_frequent.alias("other"), (F.count("*") > 2).alias("has_more"))

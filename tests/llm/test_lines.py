@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups
 from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
 from terracut.session import small_table
@@ -83,10 +84,17 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     lines = [" ".join(prose.choices(["a", "ab", "é", "abcd"], k=prose.randint(4, 25))) for _ in range(600)]
     variants = ([prose.edited(line, prose.randint(1, 3)), f"{line} a", f"a {line}"] for line in lines)
     pairs = list(zip(lines, map(prose.choice, variants)))
-    held = small_table(spark, pairs, "a string, b string").withColumn("holds", LineSimilarity().holds("a", "b"))
+    held = small_table(spark, pairs, "a string, b string").withColumn("holds", are_similar("a", "b", 80))
     assert_same_rows(held, [(*pair, is_similar(*pair)) for pair in pairs])
 
 
+def test_scattered_edits_in_a_very_long_line_need_no_edit_matrix(spark):
+    prose = Prose(5)
+    line = prose.text(200_000)
+    pair = small_table(spark, [(line, prose.edited(line, 2000))], "a string, b string")
+    assert pair.select(are_similar("a", "b", 80)).first()[0]
+
+
 @pytest.mark.parametrize(("max_distance", "blocks"), [(2, 4), (3, 6)])
 def test_fingerprints_within_the_distance_share_a_key(spark, max_distance, blocks):
     prose = Prose(3)
