@@ -24,6 +24,9 @@ from terracut.sources.scratch import materialize, measuring
 # The components of the vectors in one shard or block: 32 MiB as doubles.
 BLOCK_COMPONENTS = 4 * 1024 * 1024
 
+# Even a small corpus is searched by this many tasks. More shards copy only the queries, more blocks the corpus.
+_LEAST_SHARDS = 8
+
 # Takes a block of queries and a shard in order of id, and yields the columns of each query's answers.
 ShardSearch = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]
 
@@ -87,9 +90,8 @@ def search_in_blocks(
         columns = [query_ids, shard["id"].take(np.concatenate(rows)), *map(np.concatenate, values)]
         return pa.table(columns, schema=arrow_schema)
 
-    shards = max(math.ceil(corpus.components / block_components), 1)
-    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.components / block_components, cores / shards))
+    shards = max(math.ceil(corpus.components / block_components), _LEAST_SHARDS)
+    blocks = max(math.ceil(queries.components / block_components), 1)
 
     def cells(rows: DataFrame, dealt: str, dealt_count: int, visited: str, visited_count: int):
         rows = rows.withColumn(dealt, F.pmod(F.xxhash64("id"), F.lit(dealt_count)))
