@@ -30,6 +30,7 @@ def _walk_within(a: str, b: str, allowed: str) -> str:
         sequence(0, greatest(size({a}), size({b})) * 5L div 4),
         struct(0 AS i, 0 AS j, 0L AS edits),
         (w, _) -> CASE
+            WHEN w.edits > {allowed} THEN w
             WHEN {x} <=> {y} THEN {step(1, 1, "0")}
             WHEN get({a}, w.i + 1) <=> get({b}, w.j + 1) OR {to_y} = {to_x}
                 THEN {step(1, 1, f"greatest(length({x}), length({y})) + 1")}
@@ -56,4 +57,4 @@ def are_similar(first: str, second: str, percent: int) -> Column:
     pair = f"struct(split({first}, ' ') AS a, split({second}, ' ') AS b, {allowed} AS allowed)"
     tests = " OR ".join(test("p.a", "p.b", "p.allowed") for test in (_walk_within, _distance_within))
     # An array of one element only gives names to values, so that each is computed once.
-    return F.expr(f"exists(array({pair}), p -> {tests})")
+    return F.expr(f"abs(length({first}) - length({second})) <= {allowed} AND exists(array({pair}), p -> {tests})")

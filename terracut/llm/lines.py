@@ -96,12 +96,13 @@ def fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("hash", F.xxhash64("word"))
         .withColumn("block", F.expr(f"int(pmod(xxhash64(hash), {similarity.blocks}))"))
         .withColumn("mask", F.expr(f"array({masks})[block]"))
+        .selectExpr(*keys, "block", "octet_length(word) AS size", "mask & hash AS ayes", "mask & ~hash AS noes")
     )
-    balance = "sum((shiftright(hash & mask, {bit}) & {ones}) * 2 - (shiftright(mask, {bit}) & {ones}))"
+    balance = "sum((shiftright(ayes, {bit}) & {ones}) - (shiftright(noes, {bit}) & {ones}))"
     balances = (balance.format(bit=bit, ones=_LANE_ONES) for bit in range(_LANE_BITS))
     signs = (f"shiftright({balance} + {_LOWER_LANE_SIGNS}, {_LANE_BITS - 1}) & {_LANE_ONES}" for balance in balances)
     simhash = " | ".join(f"shiftleft({sign}, {bit})" for bit, sign in enumerate(signs))
-    sizes = (f"sum(IF(block = {block}, octet_length(word), 0))" for block in range(similarity.blocks))
+    sizes = (f"sum(IF(block = {block}, size, 0))" for block in range(similarity.blocks))
     voters = " | ".join(f"shiftleft(least({size}, {similarity.key_bytes}), {8 * n})" for n, size in enumerate(sizes))
     return votes.groupBy(*keys).agg(F.expr(simhash).alias("simhash"), F.expr(voters).alias("voters"))
 
@@ -116,9 +117,10 @@ def _key_members(lines: DataFrame, line_count: int, similarity: LineSimilarity)
     return materialize(lines.select(key, "line_key", "count").join(shared, "key", "semi"))
 
 
-def _normalised(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The normalised ``line`` of some distinct lines, read from their first occurrences."""
-    wanted = lines.select("first.*").groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("numbers"))
+def _normalised(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The normalised ``line`` of each ``line_key`` among some occurrences, read from the first."""
+    firsts = occurrences.groupBy("line_key").agg(F.min("place").alias("place"))
+    wanted = firsts.select("place.*").groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("numbers"))
     holders = same_keys(documents, lookup_table(wanted), _DOCUMENT)
     picked = r"explode(transform(array(split(text, '\n')), lines -> transform(numbers, n -> lines[n]))[0]) AS line"
     words = holders.selectExpr(picked).select(line_words("line").alias("words"))
@@ -152,21 +154,21 @@ def _later_occurrences(documents: DataFrame, similarity: LineSimilarity) -> Data
         documents = documents.select(*_DOCUMENT, "text").distinct()
     split = documents.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     occurrences = materialize(fingerprints(split, similarity))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no")
-    by_line = occurrences.groupBy("line_key", "simhash", "voters")
-    lines = by_line.agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    lines = occurrences.groupBy("line_key", "simhash", "voters").count()
     lines, measured = measuring(materialize, lines, count=F.count("*"))
-
     members = _key_members(lines, measured["count"], similarity)
-    suspects = lookup_table(members.select("line_key", F.lit(True).alias("is_suspect")).distinct())
-    contested = lines.join(suspects, "line_key", "left").where("count > 1 OR is_suspect")
-    grouped = contested.selectExpr("line_key", "line_key AS group", "first")
+
+    repeated = lines.where("count > 1").selectExpr("line_key", "false AS is_suspect")
+    contested = repeated.union(members.selectExpr("line_key", "true")).groupBy("line_key")
+    contested = occurrences.join(lookup_table(contested.agg(F.max("is_suspect").alias("is_suspect"))), "line_key")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no").alias("place")
+    contested = materialize(contested.select("line_key", "is_suspect", place))
+
+    grouped = contested.selectExpr("line_key AS group", "place")
     for groups in _line_groups(members, _normalised(documents, contested.where("is_suspect")), similarity):
         grouped = renamed(grouped, "group", groups)
-    grouped = materialize(grouped)
-    firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    found = occurrences.join(lookup_table(grouped.drop("first")), "line_key").join(lookup_table(firsts), "group")
-    return found.where(place != F.col("first"))
+    firsts = lookup_table(grouped.groupBy("group").agg(F.min("place").alias("first")))
+    return grouped.join(firsts, "group").where("place != first").select("place.*")
 
 
 def drop_duplicate_lines(
