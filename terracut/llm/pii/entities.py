@@ -1,7 +1,7 @@
 """Finding personal data in texts by its form.
 
 A *mention* is a match of one of the forms below. Its groups are its *parts*: each is either an
-entity of some type, or context that stays, such as a title or a country code.
+entity of some type, or context that stays, such as a title, an initial or a country code.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terracut.llm.pii.names import TITLES, NameLists
+from terracut.llm.pii.names import PARTICLES, TITLES, NameLists
 
 NAME_TYPES = ("given_name", "surname")
 
@@ -23,6 +23,11 @@ NUMBER_TYPES = ("phone", "card", "national_id", "iban")
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CAPITALISED = r"(?:Ma?c|O['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_BEFORE_NAME = rf" (?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_FURTHER_NAME = ((None, f"(?:{_BEFORE_NAME}(?={_CAPITALISED}))?"), ("name", f"(?:(?<=[ .]){_CAPITALISED})?"))
+_HEXTET = r"\p{XDigit}{1,4}+"
+# Without a digit it is more likely a qualified name in source code.
+_IPV6 = rf"(?<!:)(?=[a-fA-F:]{{0,38}}+\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
 _SECRET_LABEL = r"""(?i:(?:api|access|secret)[_-]?key|secret|token|password|passwd)["']? {0,4}[:=] {0,4}["']?"""
 # Without quotes a value needs a digit, to tell it from prose and from the name of a variable.
 _SECRET = r"""(?<=["'])(?=[^\s"']*?\p{Alnum})[^\s"']{6,}+|(?=[A-Za-z_+/=-]*+\d)[\w+/=-]{8,}+"""
@@ -47,6 +52,9 @@ _WORDY_FORMS = (
     _simple("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     _simple("secret", _SECRET, _SECRET_LABEL),
     _simple("secret", r"[A-Za-z0-9]{16,}+", "AKIA|gh[pousr]_|sk-|[sr]k_live_"),
+    _simple("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", "eyJ"),
+    _simple("secret", r"[A-Za-z0-9][A-Za-z0-9+/=\s]{31,}+", r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s{1,8}"),
+    _simple("ipv6_address", _IPV6),
 )
 
 _NUMERIC_FORMS = (
@@ -64,11 +72,12 @@ class Detector:
 
     def __init__(self, given_names: NameLists):
         given = "|".join(map(re.escape, chain.from_iterable(given_names.values()))) or "(?!)"
-        full_name = (("given_name", given), (None, " "), ("surname", _CAPITALISED))
-        title = (None, rf"(?:{'|'.join(TITLES)})\.? ")
-        people = tuple(Form("person", parts) for parts in ((title, *full_name), full_name, (title, full_name[2])))
-        lone_names = (Form("person", full_name[:1]), Form("person", full_name[2:]))
-        self._forms = (*_WORDY_FORMS, *_NUMERIC_FORMS, *people, *lone_names)
+        title, any_name = rf"(?:{'|'.join(TITLES)})\.?", ("name", _CAPITALISED)
+        with_given_name = (None, f"(?:{title} ){{0,3}}"), ("name", given), (None, _BEFORE_NAME), any_name
+        with_title = (None, f"(?:{title} ){{0,2}}{title}{_BEFORE_NAME}"), any_name, *_FURTHER_NAME
+        people = tuple(Form("person", (*parts, *_FURTHER_NAME)) for parts in (with_given_name, with_title))
+        self._forms = (*_WORDY_FORMS, *_NUMERIC_FORMS, *people, Form("person", (("name", ".+"),)))
+        self._given_name = rf"\A(?:{given})\z"
 
         def either(forms: tuple[Form, ...]) -> str:
             return "|".join(form.pattern() for form in forms)
@@ -76,7 +85,7 @@ class Detector:
         # The look-aheads let an ordinary word skip whole families of forms.
         self._alternatives = (
             rf"{either(_WORDY_FORMS)}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{either(_NUMERIC_FORMS)})"
-            rf"|(?=\p{{Lu}}\S{{1,30}}+ \p{{Lu}})(?:{either(people)})"
+            rf"|(?=\p{{Lu}}\S{{1,30}}+{_BEFORE_NAME}\p{{Lu}})(?:{either(people)})"
         )
 
     def pattern(self, lone_names: Column | None = None) -> Column:
@@ -84,14 +93,20 @@ class Detector:
         alternatives = F.concat_ws("|", F.lit(self._alternatives), *([] if lone_names is None else [lone_names]))
         return F.concat(F.lit(f"(?<!{_ALPHANUMERIC})(?:"), alternatives, F.lit(f")(?!{_ALPHANUMERIC})"))
 
+    def _type(self, stated: str | None, value: Column) -> Column:
+        """A name's type follows from the lists and not from its place, so that it is the same in every mention."""
+        if stated != "name":
+            return F.lit(stated).cast("string")
+        return F.when(value.rlike(self._given_name), "given_name").when(value != "", "surname")
+
     def parse(self, mention: Column) -> Column:
         """A mention's ``kind``, and the ``type`` and ``value`` of its ``parts``."""
 
         def parsed(form: Form) -> Column:
             whole = rf"\A{form.pattern(capturing=True)}\z"
-            types = F.array(*(F.lit(name).cast("string") for name, _ in form.parts))
-            values = F.array(*(F.regexp_extract(mention, whole, group + 1) for group in range(len(form.parts))))
-            parts = F.arrays_zip(types.alias("type"), values.alias("value"))
+            values = [F.regexp_extract(mention, whole, group + 1) for group in range(len(form.parts))]
+            types = [self._type(stated, value) for (stated, _), value in zip(form.parts, values)]
+            parts = F.arrays_zip(F.array(types).alias("type"), F.array(values).alias("value"))
             return F.when(mention.rlike(whole), F.struct(F.lit(form.kind).alias("kind"), parts.alias("parts")))
 
         return F.coalesce(*map(parsed, self._forms))

@@ -23,8 +23,11 @@ GIVEN_NAMES: NameLists = {
     "Greek, male": "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
 
-# Forms of address that announce a surname.
+# Forms of address that announce a name.
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Señor", "Señora")
 
+# Small words that stand before a surname.
+PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "dos", "du", "la", "le", "van", "von")
+
 # Endings of surnames that show gender.
 SURNAME_ENDINGS = "dóttir ova ov ska ski ская ский ева ев ина ин ова ов ου ος".split()

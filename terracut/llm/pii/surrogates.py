@@ -23,6 +23,21 @@ from terracut.sources.scratch import materialize, measuring
 _ALPHABETS = (digits, "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуя", "бвгдзклмнпрстфхчш", "αεηιουω", "βγδζθκλμνπρτφχ")
 _SECRET_ALPHABETS = (digits, "abcdef", "ghijklmnopqrstuvwxyz")
 
+# Common letters of each script, which stand in for those that are in no alphabet above.
+_SCRIPT_LETTERS = {
+    "Arabic": "بتجحدرسشعفقكلمنهوي",
+    "Armenian": "աբգդեիլկհմնոսվտր",
+    "Cyrillic": _ALPHABETS[4],
+    "Devanagari": "कगचजतदनपबमयरलवसह",
+    "Greek": _ALPHABETS[6],
+    "Han": "王李张刘陈杨黄赵周吴徐孙林高山田",
+    "Hangul": "강김민박서수영윤이정조지최현",
+    "Hebrew": "אבגדהוזחטילמנסעפקרשת",
+    "Hiragana": "あいうえおかきくさしたなまみらり",
+    "Katakana": "アイウエオカキクサシタナマミラリ",
+    "Thai": "กขคงจชดตทนบปพมยรลวส",
+}
+
 # An entity that has been rejected this often gets a longer surrogate, since its format is nearly used up.
 _ATTEMPTS_PER_LENGTH = 8
 _MAX_ATTEMPTS = 64
@@ -40,15 +55,14 @@ def _draw(place: Column, choices: Column) -> Column:
 
 
 def _scrambled(text: Column, alphabets: tuple[str, ...] = _ALPHABETS) -> Column:
-    """Each letter and digit drawn anew from its alphabet. Other letters become consonants of their script."""
+    """Each letter and digit drawn anew from its alphabet. Other letters keep at least their script."""
 
     def replaced(char: Column, place: Column) -> Column:
         alphabet = F.coalesce(
             *(F.when(F.lit(listed).contains(char), listed) for listed in alphabets),
-            F.when(char.rlike(r"\p{IsCyrillic}"), _ALPHABETS[4]),
-            F.when(char.rlike(r"\p{IsGreek}"), _ALPHABETS[6]),
-            F.when(char.rlike(r"[\p{L}\p{N}]"), _ALPHABETS[2]),
-            char,
+            F.when(~char.rlike(r"[\p{L}\p{N}]"), char),
+            *(F.when(char.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in _SCRIPT_LETTERS.items()),
+            F.lit(_ALPHABETS[2]),
         )
         return F.substr(alphabet, _draw(place, F.length(alphabet)) + 1, F.lit(1))
 
