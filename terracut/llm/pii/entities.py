@@ -21,6 +21,8 @@ NAME_TYPES = ("given_name", "surname")
 NUMBER_TYPES = ("phone", "card", "national_id", "iban")
 
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
+# A word in lower case that is neither part of something longer nor a label. No mention begins with one.
+_PLAIN_WORD = r"\p{Ll}++(?:,|\.?\s(?! {0,3}[:=]))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CAPITALISED = r"(?:Ma?c|O['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _BEFORE_NAME = rf" (?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
@@ -84,8 +86,8 @@ class Detector:
 
         # The look-aheads let an ordinary word skip whole families of forms.
         self._alternatives = (
-            rf"{either(_WORDY_FORMS)}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{either(_NUMERIC_FORMS)})"
-            rf"|(?=\p{{Lu}}\S{{1,30}}+{_BEFORE_NAME}\p{{Lu}})(?:{either(people)})"
+            rf"(?!{_PLAIN_WORD})(?:{either(_WORDY_FORMS)}|(?=[\d+(]|[A-Z]{{2}}\d)(?:{either(_NUMERIC_FORMS)})"
+            rf"|(?=\p{{Lu}}\S{{1,30}}+{_BEFORE_NAME}\p{{Lu}})(?:{either(people)}))"
         )
 
     def pattern(self, lone_names: Column | None = None) -> Column:
