@@ -16,7 +16,7 @@ from terracut.operators.joins import join_side, row_bytes
 from terracut.sources.scratch import materialize, measuring
 
 
-def _stored_lookup(rows: DataFrame) -> DataFrame:
+def stored_lookup(rows: DataFrame) -> DataFrame:
     """Like ``lookup_table``, but as a written table, whose size estimate doesn't grow from phase to phase."""
     stored, measured = measuring(materialize, rows, size=F.sum(row_bytes(rows)))
     return join_side(stored, measured["size"])
@@ -39,12 +39,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
         if phase % 3 == 2:
             ranked = ends.withColumn("rank", F.xxhash64("other", F.lit(phase)))
         else:
-            ranked = ends.join(_stored_lookup(ends.groupBy("other").agg(F.count("*").alias("rank"))), "other")
-        names = _stored_lookup(ranked.groupBy("node").agg(F.max(F.struct("rank", "other"))["other"].alias("group")))
+            ranked = ends.join(stored_lookup(ends.groupBy("other").agg(F.count("*").alias("rank"))), "other")
+        names = stored_lookup(ranked.groupBy("node").agg(F.max(F.struct("rank", "other"))["other"].alias("group")))
         phases.append(names)
         links = renamed(renamed(links, "a", names), "b", names).where("a != b").distinct()
 
     groups = phases.pop() if phases else links.toDF("node", "group")
     for names in reversed(phases):
         groups = renamed(names, "group", groups)
-    return _stored_lookup(groups) if phases else groups
+    return stored_lookup(groups) if phases else groups

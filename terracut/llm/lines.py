@@ -7,6 +7,8 @@ Lines that share a key link if their edit similarity is high enough.
 
 In something as short as a line, one word would sway bits all over the fingerprint. So each word
 votes only on the bits of one block, and the pigeonhole argument holds for words as it does for bits.
+That covers a fixed number of edits, while a long line may have many and still be similar. So every
+line also has keys from its character n-grams, see ``ngram_keys``.
 
 The lines under a key are not all paired. They are first compared with its most frequent line, which
 connects most of a crowd of variants, and only lines left outside that line's group meet the others.
@@ -14,18 +16,19 @@ connects most of a crowd of variants, and only lines left outside that line's gr
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from functools import reduce
+from itertools import batched, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracut.llm.edit_distance import are_similar
-from terracut.llm.groups import connected_groups, renamed
+from terracut.llm.groups import connected_groups, renamed, stored_lookup
+from terracut.llm.ngram_keys import sketch_keys, with_sketch
 from terracut.llm.rows import column, original, unwrapped, wrapped
 from terracut.operators.joins import lookup_table, salted_join, same_keys
-from terracut.sources.scratch import materialize, measuring
+from terracut.sources.scratch import materialize
 
 # Anything that can't be part of an identifier, as letters, marks, digits and the underscore can.
 _BETWEEN_WORDS = r"\P{javaUnicodeIdentifierPart}+"
@@ -36,7 +39,8 @@ _LANE_BITS = 16
 _LANE_ONES = 0x0001_0001_0001_0001
 _LOWER_LANE_SIGNS = 0x0000_8000_8000_8000
 
-_KEYS_PER_TASK = 1_000_000
+# Few keys are shared. Seeking them in several passes keeps each shuffle and each list of shared keys small.
+_KEYS_PER_PASS = 6
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -49,6 +53,9 @@ class LineSimilarity:
     long lines mostly more. It counts if words of ``key_bytes`` voted on it; fewer are no evidence of
     similarity. The defaults give 6 keys of 32 bits. Raise ``blocks`` and ``key_bytes`` for more than
     some hundred million distinct lines, lest many meet by chance: 6 blocks give 15 keys of 43 bits.
+
+    A key from character n-grams will do as well. Lines share one of those 98% of the time if half of all
+    their 8-grams are common, and 58% at three tenths, as when typing errors hit every tenth character.
     """
 
     percent: int = 80
@@ -107,14 +114,23 @@ def fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return votes.groupBy(*keys).agg(F.expr(simhash).alias("simhash"), F.expr(voters).alias("voters"))
 
 
-def _key_members(lines: DataFrame, line_count: int, similarity: LineSimilarity) -> DataFrame:
-    """Each ``key`` that several lines have, with each such ``line_key`` and its ``count``."""
-    keys = similarity.keys()
-    key = F.explode(F.array(*keys)).alias("key")
-    tasks = max(math.ceil(line_count * len(keys) / _KEYS_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
-    counted = lines.select("simhash", "voters").repartition(tasks).select(key).groupBy("key").count()
-    shared = lookup_table(counted.where("count > 1 AND key IS NOT NULL").select("key"))
-    return materialize(lines.select(key, "line_key", "count").join(shared, "key", "semi"))
+def _distinct_lines(split: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``line_key`` with its ``count``, its normalised ``length`` and all that its keys are made of."""
+    words = split.select(line_words("line").alias("words"))
+    sketches = with_sketch(words.selectExpr("xxhash64(words) AS line_key", "concat_ws(' ', words) AS line"))
+    sketches = sketches.selectExpr("line_key", "sketch", "length(line) AS length")
+    counts = occurrences.groupBy("line_key", "simhash", "voters").count()
+    return materialize(counts.join(sketches.dropDuplicates(["line_key"]).hint("merge"), "line_key"))
+
+
+def _key_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``key`` that several lines have, with each such ``line_key``, its ``count`` and its ``length``."""
+    passes = []
+    for keys in batched([*similarity.keys(), *sketch_keys()], _KEYS_PER_PASS):
+        keyed = lines.select(F.explode(F.array(*keys)).alias("key"), "line_key", "count", "length")
+        shared = keyed.where("key IS NOT NULL").groupBy("key").count().where("count > 1").select("key")
+        passes.append(materialize(keyed.join(stored_lookup(shared), "key", "semi")))
+    return reduce(DataFrame.union, passes)
 
 
 def _normalised(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -131,18 +147,23 @@ def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
     """Two renamings that, applied in turn, give all lines of a connected group one name."""
 
     def verified(pairs: DataFrame) -> DataFrame:
+        close = f"100L * least(length, other_length) >= {similarity.percent}L * greatest(length, other_length)"
+        pairs = pairs.where(close).drop("length", "other_length")
         pairs = pairs.distinct().join(texts, "line_key").join(texts.toDF("other", "other_line"), "other")
         return pairs.where(are_similar("line", "other_line", similarity.percent))
 
-    most_frequent = F.max(F.struct("count", "line_key"))["line_key"]
-    leaders = members.groupBy("key").agg(most_frequent.alias("other"), (F.count("*") > 2).alias("has_more"))
-    followers = members.drop("count").join(lookup_table(leaders), "key").where("line_key != other")
-    crowds = connected_groups(verified(followers.select("line_key", "other")).select("line_key", "other"))
+    leader = F.max(F.struct("count", "line_key", "length")).alias("leader")
+    leaders = members.groupBy("key").agg(leader, (F.count("*") > 2).alias("has_more"))
+    leaders = leaders.selectExpr("key", "leader.line_key AS other", "leader.length AS other_length", "has_more")
+    followers = materialize(members.drop("count").join(stored_lookup(leaders), "key").where("line_key != other"))
+    crowds = connected_groups(verified(followers.drop("key", "has_more")).select("line_key", "other"))
 
-    rest = followers.where("has_more").withColumn("crowd", F.col("line_key"))
+    rest = followers.where("has_more").selectExpr("key", "line_key", "length", "other", "line_key AS crowd")
     rest = materialize(renamed(renamed(rest, "crowd", crowds), "other", crowds))
-    outsiders = rest.where("crowd != other").select("key", "line_key", "crowd")
-    others = rest.selectExpr("key", "line_key AS other", "crowd AS other_crowd", "crowd = other AS is_inside")
+    outsiders = rest.where("crowd != other").drop("other")
+    others = rest.selectExpr(
+        "key", "line_key AS other", "length AS other_length", "crowd AS other_crowd", "crowd = other AS is_inside"
+    )
     pairs = salted_join(outsiders, others, ["key"]).where("is_inside OR crowd < other_crowd").drop("key", "is_inside")
     return [crowds, connected_groups(verified(pairs).select("crowd", "other_crowd"))]
 
@@ -154,9 +175,8 @@ def _later_occurrences(documents: DataFrame, similarity: LineSimilarity) -> Data
         documents = documents.select(*_DOCUMENT, "text").distinct()
     split = documents.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     occurrences = materialize(fingerprints(split, similarity))
-    lines = occurrences.groupBy("line_key", "simhash", "voters").count()
-    lines, measured = measuring(materialize, lines, count=F.count("*"))
-    members = _key_members(lines, measured["count"], similarity)
+    lines = _distinct_lines(split, occurrences)
+    members = _key_members(lines, similarity)
 
     repeated = lines.where("count > 1").selectExpr("line_key", "false AS is_suspect")
     contested = repeated.union(members.selectExpr("line_key", "true")).groupBy("line_key")

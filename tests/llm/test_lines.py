@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against a comparison of all pairs."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -35,19 +36,30 @@ def pigeonhole_keys(line):
 
 
 def is_similar(first, second):
-    codes, places = np.array(list(map(ord, second))), np.arange(len(second) + 1)
-    distances = places
+    """By the full edit matrix, each column held as the bits where it rises and falls (Myers, 1999)."""
+    every, places = (1 << len(second)) - 1, Counter()
+    for place, char in enumerate(second):
+        places[char] |= 1 << place
+    rises, falls = every, 0
     for char in first:
-        reached = np.append(distances[0] + 1, np.minimum(distances[1:] + 1, distances[:-1] + (codes != ord(char))))
-        distances = np.minimum.accumulate(reached - places) + places
-    return bool(5 * distances[-1] <= max(len(first), len(second)))
+        level = (((places[char] & rises) + rises) ^ rises) | places[char] | falls
+        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (down | ~(level | up)) & every, up & level & every
+    return 5 * (len(first) + rises.bit_count() - falls.bit_count()) <= max(len(first), len(second))
+
+
+def similar_pairs(lines):
+    """All pairs by edit similarity alone. An edit spoils at most three trigrams, which rules most of them out."""
+    trigrams = {line: Counter(zip(line, line[1:], line[2:])) for line in lines}
+    pairs = ((a, b) for a, b in combinations(sorted(lines, key=len), 2) if len(b) - len(a) <= len(b) // 5)
+    pairs = ((a, b) for a, b in pairs if (trigrams[b] - trigrams[a]).total() <= 3 * (len(b) // 5))
+    return [pair for pair in pairs if is_similar(*pair)]
 
 
 def all_pairs_solution(texts):
     """Each text with the lines that stay, for texts in order of their id."""
     lines = {normalised(line) for text in texts for line in text.split("\n")} - {""}
-    keys = {line: pigeonhole_keys(line) for line in lines}
-    links = [(a, b) for a, b in combinations(lines, 2) if keys[a] & keys[b] and is_similar(a, b)]
+    links = similar_pairs(lines)
     groups, kept = least_reachable(lines, links), {}
     assert len(links) > 200
     for number, text in enumerate(texts):
@@ -79,6 +91,23 @@ def test_one_occurrence_of_each_connected_group_stays(spark):
     assert_same_rows(drop_duplicate_lines(small_table(spark, [(*row, 1, "x", "y") for row in rows], SCHEMA)), expected)
 
 
+def test_long_lines_with_many_words_edited_are_removed(spark):
+    prose = Prose(6)
+    lines = [prose.text(prose.randint(50, 150)) for _ in range(100)]
+    copies = [prose.edited(line, prose.randint(2, len(line.split()) // 10)) for line in lines]
+    assert all(map(is_similar, lines, copies))
+    documents = small_table(spark, enumerate(map("\n".join, [lines, copies])), "doc_id long, text string")
+    assert_same_rows(drop_duplicate_lines(documents), [(0, "\n".join(lines), 0), (1, "", 100)])
+
+
+def test_lines_share_the_keys_that_a_plain_simhash_gives(spark):
+    prose, similarity = Prose(7), LineSimilarity()
+    lines = [prose.edited(line, edits) for line in map(prose.text, range(4, 40)) for edits in range(3)]
+    keyed = fingerprints(small_table(spark, enumerate(lines), "n int, line string"), similarity).orderBy("n")
+    actual = combinations((set(row) - {None} for row in tuples(keyed.select(similarity.keys()))), 2)
+    assert [len(a & b) for a, b in actual] == [len(a & b) for a, b in combinations(map(pigeonhole_keys, lines), 2)]
+
+
 def test_the_shortcuts_agree_with_the_edit_distance(spark):
     prose = Prose(2)
     lines = [" ".join(prose.choices(["a", "ab", "é", "abcd"], k=prose.randint(4, 25))) for _ in range(600)]
