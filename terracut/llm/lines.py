@@ -8,7 +8,8 @@ Lines that share a key link if their edit similarity is high enough.
 In something as short as a line, one word would sway bits all over the fingerprint. So each word
 votes only on the bits of one block, and the pigeonhole argument holds for words as it does for bits.
 That covers a fixed number of edits, while a long line may have many and still be similar. So every
-line also has keys from its character n-grams, see ``ngram_keys``.
+line also has keys from its character n-grams, see ``ngram_keys``. Short lines have too few words
+and n-grams to rely on either, and are joined exactly, see ``short_lines``.
 
 The lines under a key are not all paired. They are first compared with its most frequent line, which
 connects most of a crowd of variants, and only lines left outside that line's group meet the others.
@@ -27,6 +28,7 @@ from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups, renamed, stored_lookup
 from terracut.llm.ngram_keys import sketch_keys, with_sketch
 from terracut.llm.rows import column, original, unwrapped, wrapped
+from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
 from terracut.operators.joins import lookup_table, salted_join, same_keys
 from terracut.sources.scratch import materialize
 
@@ -54,8 +56,9 @@ class LineSimilarity:
     similarity. The defaults give 6 keys of 32 bits. Raise ``blocks`` and ``key_bytes`` for more than
     some hundred million distinct lines, lest many meet by chance: 6 blocks give 15 keys of 43 bits.
 
-    A key from character n-grams will do as well. Lines share one of those 98% of the time if half of all
-    their 8-grams are common, and 58% at three tenths, as when typing errors hit every tenth character.
+    A key from character n-grams will do as well. Lines share one of those 96% of the time if half of all
+    their 8-grams are common, and 53% at three tenths, as when typing errors hit every tenth character.
+    Two lines of at most ``SHORT_LINE_CHARS`` need no key: they link whenever they are similar enough.
     """
 
     percent: int = 80
@@ -115,10 +118,11 @@ def fingerprints(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _distinct_lines(split: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Each ``line_key`` with its ``count``, its normalised ``length`` and all that its keys are made of."""
+    """Each ``line_key`` with its ``count``, its ``length``, all that its keys are made of, and its ``line`` if short."""
     words = split.select(line_words("line").alias("words"))
     sketches = with_sketch(words.selectExpr("xxhash64(words) AS line_key", "concat_ws(' ', words) AS line"))
-    sketches = sketches.selectExpr("line_key", "sketch", "length(line) AS length")
+    short = f"IF(length(line) <= {SHORT_LINE_CHARS}, line, NULL) AS line"
+    sketches = sketches.selectExpr("line_key", "sketch", "length(line) AS length", short)
     counts = occurrences.groupBy("line_key", "simhash", "voters").count()
     return materialize(counts.join(sketches.dropDuplicates(["line_key"]).hint("merge"), "line_key"))
 
@@ -143,8 +147,8 @@ def _normalised(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     return materialize(words.selectExpr("xxhash64(words) AS line_key", "concat_ws(' ', words) AS line"))
 
 
-def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
-    """Two renamings that, applied in turn, give all lines of a connected group one name."""
+def _line_groups(members: DataFrame, texts: DataFrame, links: DataFrame, similarity: LineSimilarity) -> list[DataFrame]:
+    """Two renamings that, applied in turn, give all lines of a connected group one name. ``links`` are known already."""
 
     def verified(pairs: DataFrame) -> DataFrame:
         close = f"100L * least(length, other_length) >= {similarity.percent}L * greatest(length, other_length)"
@@ -156,7 +160,7 @@ def _line_groups(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
     leaders = members.groupBy("key").agg(leader, (F.count("*") > 2).alias("has_more"))
     leaders = leaders.selectExpr("key", "leader.line_key AS other", "leader.length AS other_length", "has_more")
     followers = materialize(members.drop("count").join(stored_lookup(leaders), "key").where("line_key != other"))
-    crowds = connected_groups(verified(followers.drop("key", "has_more")).select("line_key", "other"))
+    crowds = connected_groups(verified(followers.drop("key", "has_more")).select("line_key", "other").union(links))
 
     rest = followers.where("has_more").selectExpr("key", "line_key", "length", "other", "line_key AS crowd")
     rest = materialize(renamed(renamed(rest, "crowd", crowds), "other", crowds))
@@ -177,15 +181,17 @@ def _later_occurrences(documents: DataFrame, similarity: LineSimilarity) -> Data
     occurrences = materialize(fingerprints(split, similarity))
     lines = _distinct_lines(split, occurrences)
     members = _key_members(lines, similarity)
+    links = materialize(short_line_links(lines, similarity.percent))
 
     repeated = lines.where("count > 1").selectExpr("line_key", "false AS is_suspect")
-    contested = repeated.union(members.selectExpr("line_key", "true")).groupBy("line_key")
+    linked = links.selectExpr("explode(array(line_key, other))", "false")
+    contested = repeated.union(linked).union(members.selectExpr("line_key", "true")).groupBy("line_key")
     contested = occurrences.join(lookup_table(contested.agg(F.max("is_suspect").alias("is_suspect"))), "line_key")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "line_no").alias("place")
     contested = materialize(contested.select("line_key", "is_suspect", place))
 
     grouped = contested.selectExpr("line_key AS group", "place")
-    for groups in _line_groups(members, _normalised(documents, contested.where("is_suspect")), similarity):
+    for groups in _line_groups(members, _normalised(documents, contested.where("is_suspect")), links, similarity):
         grouped = renamed(grouped, "group", groups)
     firsts = lookup_table(grouped.groupBy("group").agg(F.min("place").alias("first")))
     return grouped.join(firsts, "group").where("place != first").select("place.*")

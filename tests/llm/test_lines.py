@@ -11,6 +11,7 @@ import xxhash
 from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups
 from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
+from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
 from tests.support.compare import assert_same_rows, tuples
@@ -100,6 +101,27 @@ def test_long_lines_with_many_words_edited_are_removed(spark):
     assert_same_rows(drop_duplicate_lines(documents), [(0, "\n".join(lines), 0), (1, "", 100)])
 
 
+def test_short_lines_with_typing_errors_are_removed(spark):
+    # Boilerplate and typing errors made up for this test.
+    lines = ["login", "sign in", "read more", "back to top", "all rights reserved", "we use cookies on this site"]
+    copies = ["logon", "sign it", "red more", "bak to tip", "al rigts reservd", "we usd cookis on thes sitte"]
+    documents = small_table(spark, enumerate(map("\n".join, [lines, [*copies, "logout"]])), "doc_id long, text string")
+    assert_same_rows(drop_duplicate_lines(documents), [(0, "\n".join(lines), 0), (1, "logout", 6)])
+
+
+def test_no_similar_pair_of_short_lines_is_missed(spark):
+    prose, lines = Prose(8), set()
+    for length in [*range(1, SHORT_LINE_CHARS + 1)] * 2:
+        line = "".join(prose.choices("abcdeé字𠀀", k=length))
+        for _ in range(length // 4 + 3):
+            lines.add(line)
+            place, (dropped, added) = prose.randint(0, len(line)), prose.choice([(1, "x"), (0, "y"), (1, "")])
+            line = (line[:place] + added + line[place + dropped :])[:SHORT_LINE_CHARS]
+    rows = small_table(spark, [(line, line, len(line)) for line in lines], "line_key string, line string, length int")
+    expected = set(map(frozenset, similar_pairs(lines)))
+    assert len(expected) > 1000 and set(map(frozenset, tuples(short_line_links(rows, 80)))) == expected
+
+
 def test_lines_share_the_keys_that_a_plain_simhash_gives(spark):
     prose, similarity = Prose(7), LineSimilarity()
     lines = [prose.edited(line, edits) for line in map(prose.text, range(4, 40)) for edits in range(3)]
