@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.metrics import metric_values
 
 pytestmark = pytest.mark.usefixtures("no_python_on_executors")
 
@@ -101,6 +103,17 @@ def test_long_lines_with_many_words_edited_are_removed(spark):
     assert_same_rows(drop_duplicate_lines(documents), [(0, "\n".join(lines), 0), (1, "", 100)])
 
 
+def test_pairs_of_lines_that_quote_one_passage_are_not_shuffled(spark):
+    prose = Prose(9)
+    passage = prose.text(10)
+    lines = [f"{prose.text(4)} {passage} {prose.text(4)}" for _ in range(300)]
+    documents = small_table(spark, enumerate(lines), "doc_id long, text string")
+    with mock.patch("terracut.llm.lines.connected_groups", wraps=connected_groups) as connect:
+        staying = drop_duplicate_lines(documents).where("lines_removed = 0").count()
+    assert staying == len(set(least_reachable(lines, similar_pairs(lines)).values()))
+    assert max(metric_values(connect.call_args.args[0], "SortMergeJoin", "numOutputRows")) < len(lines)
+
+
 def test_short_lines_with_typing_errors_are_removed(spark):
     # Boilerplate and typing errors made up for this test.
     lines = ["login", "sign in", "read more", "back to top", "all rights reserved", "we use cookies on this site"]
