@@ -15,7 +15,7 @@ from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprint
 from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, plan_of, tuples
 from tests.support.metrics import metric_values
 
 pytestmark = pytest.mark.usefixtures("no_python_on_executors")
@@ -135,6 +135,13 @@ def test_no_similar_pair_of_short_lines_is_missed(spark):
     assert len(expected) > 1000 and set(map(frozenset, tuples(short_line_links(rows, 80)))) == expected
 
 
+def test_short_lines_are_compared_by_their_bigrams_before_any_edit_distance(spark):
+    lines = ["back to the top", "back to the tip", "back of my hand"]
+    rows = small_table(spark, [(n, line, 15) for n, line in enumerate(lines)], "line_key int, line string, length int")
+    links = short_line_links(rows, 80)
+    assert tuples(links) == [(0, 1)] and re.search("bit_count.* AND .*levenshtein", plan_of(links))
+
+
 def test_lines_share_the_keys_that_a_plain_simhash_gives(spark):
     prose, similarity = Prose(7), LineSimilarity()
     lines = [prose.edited(line, edits) for line in map(prose.text, range(4, 40)) for edits in range(3)]
