@@ -4,7 +4,8 @@ The targets are numbered along a Hilbert curve. Every 16 consecutive targets for
 bounding ball, every 16 nodes a larger node, and so on; each level is a table. A search is one
 equi-join for each level, which opens only the nodes that can still matter. Nodes are equally full
 in a city and in the tundra, so there is no hot cell and no need to cap candidates. The small upper
-levels are broadcast as far as their measured size allows; large lower ones are shuffled.
+levels are broadcast as far as their measured size allows. The large lower ones are nested in the
+rows of their ancestors, so that a point is shuffled to them once and not for each node it opens.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from terracut.sources.scratch import checkpoint, measuring
 
 FANOUT_BITS = 4
 
+# A node of this level is a page: one row that holds all nodes and targets below it.
+PAGE_LEVEL = 3
+
 
 def _to_centre(ball: str) -> str:
     return straight_m(AXES, [f"{ball}_{axis}" for axis in AXES])
@@ -35,25 +39,30 @@ def _ball(name: str, low: str = "min({})", high: str = "max({})") -> list[Column
     return [*centre, F.expr(f"{straight_m(lows, highs)} / 2 AS {name}_radius")]
 
 
-def _memberships(targets: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """One row for each target and ``level``, with its ``node`` there; and the number of levels.
-
-    At level 0 each target is a node of its own.
-    """
+def _ranked(targets: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, range]:
+    """The targets with their ``rank`` along the curve, and the levels of nodes above them."""
     ranked, count = number_rows(with_curve_position(targets, "curve"), [*keys, "curve"], "rank")
-    depth = math.ceil(max(count - 1, 1).bit_length() / FANOUT_BITS)
-    members = with_xyz(ranked).withColumn("level", F.expr(f"explode(sequence(0, {depth - 1}))"))
-    return members.withColumn("node", F.expr(f"shiftright(rank, {FANOUT_BITS} * level)")), depth
+    return with_xyz(ranked), range(1, max(math.ceil((count - 1).bit_length() / FANOUT_BITS), 2))
+
+
+def _memberships(ranked: DataFrame, levels: range) -> DataFrame:
+    """One row for each target and ``level``, with its ``node`` there."""
+    members = ranked.withColumn("level", F.expr(f"explode(sequence({levels[0]}, {levels[-1]}))"))
+    return members.withColumn("node", F.expr(f"shiftright(rank, {FANOUT_BITS} * level)"))
+
+
+def _families(rows: DataFrame, number: str, fields: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` above the numbered rows, with their fields as its ``children``."""
+    family = rows.groupBy(*keys, F.shiftright(number, FANOUT_BITS).alias("node"))
+    return family.agg(F.expr(f"collect_list(struct({fields})) AS children"))
 
 
-def _levels(nodes: DataFrame, depth: int) -> list[DataFrame]:
+def _levels(nodes: DataFrame, levels: range) -> list[DataFrame]:
     """The nodes of each level, from the top down, with their ``parent`` and ready to be joined."""
     node_bytes = row_bytes(nodes)
-    sizes = {f"level_{n}": F.sum(F.when(F.col("level") == n, node_bytes)) for n in range(depth)}
+    sizes = {f"level_{n}": F.sum(F.when(F.col("level") == n, node_bytes)) for n in levels}
     stored, measured = measuring(checkpoint, nodes.withColumn("parent", F.shiftright("node", FANOUT_BITS)), **sizes)
-    return [
-        join_side(stored.where(f"level = {n}").drop("level"), measured[f"level_{n}"]) for n in reversed(range(depth))
-    ]
+    return [join_side(stored.where(f"level = {n}").drop("level"), measured[f"level_{n}"]) for n in reversed(levels)]
 
 
 def _at_root(points: DataFrame, name: str) -> DataFrame:
@@ -71,7 +80,8 @@ def nearest(
     """
     # Of the targets that share a position, no more than the first few can ever be chosen.
     contenders = first_rows(targets.select(*keys, "id", "lon", "lat"), [*keys, "lon", "lat"], ["id"], count)
-    members, depth = _memberships(contenders, keys)
+    ranked, levels = _ranked(contenders, keys)
+    members = _memberships(ranked, range(levels.stop))
     # A node's witnesses are ``count`` targets from its middle. Nothing farther away than they are is needed.
     middle = f"shiftleft(2 * node + 1, {FANOUT_BITS} * level) div 2"
     at_leaves = [F.expr(f"IF(level = 0, {name}, NULL) AS target_{name}") for name in ("id", "lon", "lat")]
@@ -84,7 +94,7 @@ def nearest(
             F.expr(f"count_if(is_witness) = {count} AS witnessed"),
         )
     )
-    *branches, leaves = _levels(nodes, depth)
+    *branches, leaves = _levels(nodes, range(levels.stop))
 
     gap = f"{_to_centre('node')} - node_radius - {MARGIN_M}D"
     proven = F.min(F.expr(f"IF(witnessed, {_to_centre('witness')} + witness_radius, NULL)"))
@@ -119,6 +129,20 @@ def _descend(search: DataFrame, level: DataFrame, wanted: str, counted: str) ->
     )
 
 
+def _descend_in_page(search: DataFrame, wanted: str, counted: str) -> DataFrame:
+    """Like ``_descend``, for open nodes that hold their ``children`` and so need no join."""
+    point = ["id", "lon", "lat", *AXES]
+    return (
+        search.withColumn("child", F.explode_outer("children"))
+        .where(f"tallies IS NOT NULL OR {wanted}")
+        .selectExpr(
+            *point,
+            f"IF({counted}, child.node_tallies, tallies) AS tallies",
+            f"IF({counted}, NULL, child.children) AS children",
+        )
+    )
+
+
 def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: str) -> DataFrame:
     """For each point's ``id``: ``target_count`` within the distance, and their ``label_count``.
 
@@ -133,33 +157,50 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
         .groupBy("lon", "lat", F.expr("coalesce(number div 64, 0) AS word"))
         .agg(F.expr("sum(count) AS count"), F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
     )
-    members, depth = _memberships(sites, [])
+    ranked, levels = _ranked(sites, [])
+    levels = range(1, max(levels.stop, PAGE_LEVEL + 1))
     totals = [F.expr("sum(count) AS count"), F.expr("bit_or(bits) AS bits")]
-    extremes = [F.expr(f"{pick}({axis}) AS {pick}_{axis}") for pick in ("min", "max") for axis in (*AXES, "lon", "lat")]
+    extremes = [F.expr(f"{pick}({axis}) AS {pick}_{axis}") for pick in ("min", "max") for axis in AXES]
     nodes = (
-        members.groupBy("level", "node", "word")
+        _memberships(ranked, levels)
+        .groupBy("level", "node", "word")
         .agg(*extremes, *totals)
         .groupBy("level", "node")
         .agg(
             *_ball("node", "min(min_{})", "max(max_{})"),
             F.expr("collect_list(struct(word, count, bits)) AS node_tallies"),
-            F.expr("min(min_lon) AS target_lon"),
-            F.expr("min(min_lat) AS target_lat"),
         )
     )
-    *branches, leaves = _levels(nodes, depth)
-
-    touched = f"{_to_centre('node')} - node_radius <= {chord_m(metres) + MARGIN_M}D"
-    enclosed = f"{_to_centre('node')} + node_radius <= {chord_m(metres) - MARGIN_M}D"
-    in_range = f"{distance_m('lon', 'lat', 'target_lon', 'target_lat')} <= {metres}D"
+    tables = _levels(nodes, levels)
+    branches, nested = tables[: 1 - PAGE_LEVEL], tables[1 - PAGE_LEVEL :]
+    pages = _families(ranked, "rank", "lon, lat, x, y, z, word, count, bits")
+    for level in reversed(nested):
+        held = pages.join(level, "node")
+        pages = _families(held, "node", "node_x, node_y, node_z, node_radius, node_tallies, children")
+
+    outer, inner = f"{chord_m(metres) + MARGIN_M}D", f"{chord_m(metres) - MARGIN_M}D"
+    touched, child_touched = (f"{_to_centre(ball)} - {ball}_radius <= {outer}" for ball in ("node", "child.node"))
+    enclosed, child_enclosed = (f"{_to_centre(ball)} + {ball}_radius <= {inner}" for ball in ("node", "child.node"))
     search = _at_root(points, "open").withColumn("tallies", F.lit(None).cast(nodes.schema["node_tallies"].dataType))
     for level in branches:
         search = _descend(search, level, touched, enclosed)
+    # The balls of pages overlap widely. Those of their children send a point to far fewer pages.
+    is_due = nested[0].where((F.col("parent") == F.col("open").outer()) & F.expr(touched)).exists()
+    search = search.where(F.col("tallies").isNotNull() | is_due)
+    search = search.join(lookup_table(pages), F.expr("open = node"), "left")
+    for _ in nested:
+        search = _descend_in_page(search, child_touched, child_enclosed)
+
+    straight = straight_m(AXES, [f"site.{axis}" for axis in AXES])
+    exactly = f"{distance_m('lon', 'lat', 'site.lon', 'site.lat')} <= {metres}D"
+    in_range = f"{straight} <= {outer} AND ({straight} <= {inner} OR {exactly})"
     return (
-        _descend(search, leaves, f"{touched} AND ({enclosed} OR {in_range})", "true")
-        .select("id", F.inline_outer("tallies"))
+        search.withColumn("site", F.explode_outer("children"))
+        .where(f"tallies IS NOT NULL OR {in_range}")
+        .selectExpr("id", "inline_outer(coalesce(tallies, array(struct(site.word, site.count, site.bits))))")
         .groupBy("id", "word")
         .agg(*totals)
+        .unionByName(points.select("id"), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.expr("coalesce(sum(count), 0) AS target_count"),
