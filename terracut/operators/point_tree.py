@@ -81,36 +81,47 @@ def nearest(
     # Of the targets that share a position, no more than the first few can ever be chosen.
     contenders = first_rows(targets.select(*keys, "id", "lon", "lat"), [*keys, "lon", "lat"], ["id"], count)
     ranked, levels = _ranked(contenders, keys)
-    members = _memberships(ranked, range(levels.stop))
     # A node's witnesses are ``count`` targets from its middle. Nothing farther away than they are is needed.
     middle = f"shiftleft(2 * node + 1, {FANOUT_BITS} * level) div 2"
-    at_leaves = [F.expr(f"IF(level = 0, {name}, NULL) AS target_{name}") for name in ("id", "lon", "lat")]
     nodes = (
-        members.withColumn("is_witness", F.expr(f"rank >= {middle} AND rank < {middle} + {count}"))
-        .groupBy(*keys, "level", "node", *at_leaves)
+        _memberships(ranked, levels)
+        .withColumn("is_witness", F.expr(f"rank >= {middle} AND rank < {middle} + {count}"))
+        .groupBy(*keys, "level", "node")
         .agg(
             *_ball("node"),
             *_ball("witness", "min(IF(is_witness, {}, NULL))", "max(IF(is_witness, {}, NULL))"),
             F.expr(f"count_if(is_witness) = {count} AS witnessed"),
         )
     )
-    *branches, leaves = _levels(nodes, range(levels.stop))
+    leaves = lookup_table(_families(ranked, "rank", "id, lon, lat, x, y, z", keys).withColumnRenamed("node", "parent"))
 
     gap = f"{_to_centre('node')} - node_radius - {MARGIN_M}D"
+    each_point = Window.partitionBy("id")
     proven = F.min(F.expr(f"IF(witnessed, {_to_centre('witness')} + witness_radius, NULL)"))
-    search = _at_root(points, "parent").withColumn("reach", F.lit(chord_m(within_m)))
-    for level in branches:
+    # This first window sorts the points. Broadcast joins keep their order, so the opened nodes needn't be sorted.
+    # If the reach could be null, the leaves' bounds would be computed a second time just to rule that out.
+    limit = F.lit(chord_m(within_m))
+    search = _at_root(points, "parent").withColumn("reach", F.coalesce(F.min(limit).over(each_point), limit))
+    for level in _levels(nodes, levels):
         opened = search.join(level, [*keys, "parent"]).where(f"{gap} <= reach")
         search = opened.select(
             *points.columns,
             *AXES,
             F.col("node").alias("parent"),
             F.expr(gap).alias("gap"),
-            F.least("reach", proven.over(Window.partitionBy("id"))).alias("reach"),
+            F.least("reach", proven.over(each_point)).alias("reach"),
         ).where("gap <= reach")
-    found = search.join(leaves, [*keys, "parent"]).where(f"{gap} <= reach")
-    distance = F.expr(distance_m("lon", "lat", "target_lon", "target_lat")).alias("distance_m")
-    found = found.select(*points.columns, "target_id", distance)
+    # Every other target of a node is a witness too, which leaves only a few rows for each point to be sorted.
+    children = ([f"get(children, {n}).{axis}" for axis in AXES] for n in range(0, 2**FANOUT_BITS, 2))
+    ways = ", ".join(f"coalesce({straight_m(AXES, child)}, double('Infinity'))" for child in children)
+    distance = F.expr(distance_m("lon", "lat", "target.lon", "target.lat")).alias("distance_m")
+    found = (
+        search.join(leaves, [*keys, "parent"])
+        .withColumn("reach", F.expr(f"least(reach, get(sort_array(array({ways})), {count - 1}))"))
+        .withColumn("target", F.explode("children"))
+        .where(f"{straight_m(AXES, [f'target.{axis}' for axis in AXES])} - {MARGIN_M}D <= reach")
+        .select(*points.columns, F.col("target.id").alias("target_id"), distance)
+    )
     return first_rows(found, ["id"], ["distance_m", "target_id"], count).where(F.col("distance_m") <= within_m)
 
 
