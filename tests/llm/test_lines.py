@@ -12,6 +12,7 @@ import xxhash
 from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups
 from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
+from terracut.llm.ngram_keys import sketches
 from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
@@ -159,6 +160,40 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert_same_rows(held, [(*pair, is_similar(*pair)) for pair in pairs])
 
 
+@pytest.mark.parametrize("likely", [True, False])
+def test_edits_crowded_at_one_end_count_up_to_the_very_limit(spark, likely):
+    prose, pairs = Prose(10), []
+    for line in map(prose.text, [*range(2, 40), 400]):
+        for edits in range(len(line) // 5, len(line) // 5 + 2):
+            half = edits // 2
+            pairs += [(line, "字" * added + line[dropped:]) for added, dropped in [(edits, edits), (0, edits)]]
+            pairs += [(line, "𠀀" * (edits - half) + line[: len(line) - half])]
+    pairs = [(a[::way], b.strip()[::way]) for a, b in pairs if a != b for way in (1, -1)]
+    held = small_table(spark, pairs, "a string, b string").withColumn("holds", are_similar("a", "b", 80, likely))
+    assert_same_rows(held, [(*pair, is_similar(*pair)) for pair in pairs])
+
+
+def test_lines_that_are_unlike_at_one_end_need_no_full_distance(spark):
+    prose = Prose(11)
+    passage = prose.text(60)
+    quoting = [f"{passage} {prose.text(100)[:400]}x" for _ in range(6)]
+    pairs = [(a[::way], b[::way]) for a, b in combinations(quoting, 2) for way in (1, -1)]
+    with mock.patch("terracut.llm.edit_distance._distance_within", return_value="true"):
+        assert small_table(spark, pairs, "a string, b string").where(are_similar("a", "b", 80)).isEmpty()
+
+
+def test_sketches_hold_the_first_hash_after_each_mark_without_sorting(spark):
+    def sketch(line):
+        ngrams = (line[start : start + 8].encode("utf-16-be") for start in range(max(len(line) - 7, 1)))
+        hashes = [xxhash.xxh64_intdigest(ngram, seed=42) for ngram in ngrams]
+        firsts = (min(hashes, key=lambda one: (one + 2**63 - mark * 2**59) % 2**64) for mark in range(32))
+        return np.array([first >> 1 & 65535 for first in firsts], "<u2").view("<i8").tolist()
+
+    lines = ["a", *map(Prose(12).text, range(1, 60))]
+    sketched = sketches(small_table(spark, enumerate(lines), "number int, line string"))
+    assert dict(sketched.collect()) == dict(enumerate(map(sketch, lines))) and "sort_array" not in plan_of(sketched)
+
+
 def test_scattered_edits_in_a_very_long_line_need_no_edit_matrix(spark):
     prose = Prose(5)
     line = prose.text(200_000)
