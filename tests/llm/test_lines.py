@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 from unittest import mock
 
 import numpy as np
@@ -14,6 +14,7 @@ from terracut.llm.groups import connected_groups
 from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
 from terracut.llm.ngram_keys import sketches
 from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
+from terracut.operators.joins import tiled_join
 from terracut.session import small_table
 from tests.llm.support import Prose, least_reachable
 from tests.support.compare import assert_same_rows, plan_of, tuples
@@ -115,6 +116,18 @@ def test_pairs_of_lines_that_quote_one_passage_are_not_shuffled(spark):
     assert max(metric_values(connect.call_args.args[0], "SortMergeJoin", "numOutputRows")) < len(lines)
 
 
+def test_a_line_is_not_shuffled_again_for_every_key_that_it_shares(spark):
+    prose = Prose(13)
+    passages = [prose.text(40) for _ in range(4)]
+    # In any order, the passages give nearly the same keys. Only a line and its edited copy are similar.
+    lines = [prose.edited(" ".join(order), edits) for order in permutations(passages) for edits in (0, 1)]
+    documents = small_table(spark, enumerate(lines), "doc_id long, text string")
+    with mock.patch("terracut.llm.lines.tiled_join", wraps=tiled_join) as join:
+        staying = drop_duplicate_lines(documents).where("lines_removed = 0").select("text")
+    assert_same_rows(staying, [(line,) for line in lines[::2]])
+    assert max(side.count() for side in join.call_args.args[:2]) < 8 * len(lines)
+
+
 def test_short_lines_with_typing_errors_are_removed(spark):
     # Boilerplate and typing errors made up for this test.
     lines = ["login", "sign in", "read more", "back to top", "all rights reserved", "we use cookies on this site"]
