@@ -195,6 +195,19 @@ def test_lines_that_are_unlike_at_one_end_need_no_full_distance(spark):
         assert small_table(spark, pairs, "a string, b string").where(are_similar("a", "b", 80)).isEmpty()
 
 
+@pytest.mark.parametrize("likely", [True, False])
+def test_misspelt_words_and_an_added_opening_need_no_full_distance(spark, likely):
+    prose, pairs = Prose(14), []
+    for words in map(prose.words, range(100, 110)):
+        # Typing errors made up for this test, in every third word.
+        misspelt = [f"{word}字" if place % 3 == 0 else word for place, word in enumerate(words)]
+        pairs += [(" ".join(words), " ".join(copy)) for copy in (misspelt, prose.words(15) + words)]
+    assert all(is_similar(*pair) for pair in pairs)
+    with mock.patch("terracut.llm.edit_distance._distance_within", return_value="false"):
+        similar = are_similar("a", "b", 80, likely)
+    assert_same_rows(small_table(spark, pairs, "a string, b string").where(similar), pairs)
+
+
 def test_sketches_hold_the_first_hash_after_each_mark_without_sorting(spark):
     def sketch(line):
         ngrams = (line[start : start + 8].encode("utf-16-be") for start in range(max(len(line) - 7, 1)))
