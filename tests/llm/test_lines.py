@@ -11,11 +11,12 @@ import xxhash
 
 from terracut.llm.edit_distance import are_similar
 from terracut.llm.groups import connected_groups
-from terracut.llm.lines import LineSimilarity, drop_duplicate_lines, fingerprints
+from terracut.llm.lines import LineSimilarity, _texts, drop_duplicate_lines, fingerprints
 from terracut.llm.ngram_keys import sketches
 from terracut.llm.short_lines import SHORT_LINE_CHARS, short_line_links
-from terracut.operators.joins import tiled_join
-from terracut.session import small_table
+from terracut.operators.joins import MAX_BROADCAST_SETTING, tiled_join
+from terracut.session import session_settings, small_table
+from terracut.sources.scratch import materialize
 from tests.llm.support import Prose, least_reachable
 from tests.support.compare import assert_same_rows, plan_of, tuples
 from tests.support.metrics import metric_values
@@ -128,6 +129,36 @@ def test_a_line_is_not_shuffled_again_for_every_key_that_it_shares(spark):
     assert max(side.count() for side in join.call_args.args[:2]) < 8 * len(lines)
 
 
+def test_texts_are_shuffled_once_though_the_repeated_lines_are_too_many_to_broadcast(spark):
+    prose = Prose(15)
+    kept = [f"{prose.text(1000)}\n{prose.text(12)}" for _ in range(300)]
+    texts = [f"{text}\n{text.splitlines()[-1]}" for text in kept]
+    documents = small_table(spark, enumerate(texts), "doc_id long, text string").coalesce(2)
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch("terracut.llm.lines.materialize", wraps=materialize) as store:
+            assert_same_rows(drop_duplicate_lines(documents), [(*row, 1) for row in enumerate(kept)])
+        shuffled = sum(sum(metric_values(call.args[0], "Exchange", "dataSize")) for call in store.call_args_list)
+    assert shuffled < 1.5 * sum(len(text.encode()) for text in texts)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_texts_are_picked_at_the_edges_of_bytes_buckets_and_partitions(spark, broadcast_bytes):
+    numbers = spark.range(70_000).union(spark.range(2**33, 2**33 + 10))
+    wanted = [0, 1, 8, 9, 9, 32_767, 32_768, 32_769, 65_537, 2**33, 2**33 + 2]
+    line_keys = small_table(spark, zip(wanted), "line_key long")
+    with session_settings(spark, {MAX_BROADCAST_SETTING: broadcast_bytes}):
+        texts = _texts(numbers.selectExpr("id AS number", "string(id) AS line"), line_keys)
+    assert_same_rows(texts, [(number, str(number)) for number in set(wanted)])
+
+
+def test_any_gap_between_words_counts_as_one_space(spark):
+    alike = ["é_1 b", "É_1  B", "é_1\tb", "é_1 ,b", "é_1, b", "é_1\u00a0b", "é_1😀b", " é_1 b ", "- é_1-b!\r"]
+    lines = [*alike, "é_1b", "é 1 b", "", " ", "* *", None]
+    keyed = fingerprints(small_table(spark, enumerate(lines), "n int, line string"), LineSimilarity())
+    keys = [key for (key,) in tuples(keyed.orderBy("n").select("line_key"))]
+    assert list(Counter(keys).values()) == [len(alike), 1, 1]
+
+
 def test_short_lines_with_typing_errors_are_removed(spark):
     # Boilerplate and typing errors made up for this test.
     lines = ["login", "sign in", "read more", "back to top", "all rights reserved", "we use cookies on this site"]
