overlapping_footprints: shuffle a footprint once to find its neighbours

Symptom: overlapping_footprints wrote and read 350 MB of shuffle for 58 MB of buildings.
Evidence: The grid self-join shuffled each footprint's edges for every cell, level and join side: 1,544,811 rows and 276 MB for 556,600 input rows.
Fix: Send a footprint once to its district, a coarse cell, and copy it into cells and pair it there; crowded districts and very large shapes keep the salted join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 410 s, shuffle 4.69 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 214 -> 738 MB; at 6 GB of input CPU 1748 -> 1494 s, shuffle 29.04 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 394 -> 705 MB; with hot keys, at 1 GB of input CPU 474 -> 437 s, shuffle 4.69 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 214 -> 738 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from terracut.functions import planar
 from terracut.functions.boxes import BOX_FIELDS
-from terracut.operators.grid import CellIndex, at_level, box_level, cell_of, in_cells
+from terracut.operators.districts import DistrictIndex
+from terracut.operators.grid import at_level, box_level, cell_of, in_cells
 from terracut.operators.outlines import outlines
 
 
@@ -26,10 +27,9 @@ def meeting_pairs(polygons: DataFrame) -> DataFrame:
     starts = F.expr("array_compact(transform(paths, path -> get(path.edges, 0)))").alias("starts")
     shapes = outlines(polygons).select(F.struct(*carried, *BOX_FIELDS, "edges", starts).alias("b"))
     box_a, box_b = ([f"{name}.{side}" for side in BOX_FIELDS] for name in "ab")
-    index = CellIndex(in_cells(at_level(shapes, box_level(box_b)), box_b))
+    index = DistrictIndex(in_cells(at_level(shapes, box_level(box_b)), box_b), box_b)
 
-    once = index.entries.where(f"cell_x = {cell_of('b.xmin')} AND cell_y = {cell_of('b.ymin')}")
-    pairs = index.join(once.selectExpr("b AS a", "level AS own_level"), box_a, levels="level >= own_level")
+    pairs = index.self_join().withColumn("a", F.col("probe.b"))
     outlines_meet = (
         f"exists(a.edges, edge_a -> {planar.boxes_meet(planar.edge_box('edge_a'), box_b)} "
         f"AND exists(b.edges, edge_b -> {planar.edges_meet('edge_a', 'edge_b')}))"
