@@ -15,8 +15,9 @@ from terracut.functions import planar
 from terracut.functions.boxes import BOX_FIELDS
 from terracut.functions.columns import with_fields
 from terracut.operators.features import stack
-from terracut.operators.grid import CELL, CellIndex, at_level, cell_of, visits
+from terracut.operators.grid import CELL, FINEST_LEVEL, CellIndex, at_level, cell_of, point_box, visits
 from terracut.operators.joins import SALT_LOT_ROWS, lookup_table, row_bytes, salted_join
+from terracut.sources.scratch import checkpoint
 
 # Districts are 1.7 km from south to north: many times a building, and a small part of a city.
 DISTRICT_LEVEL = -2
@@ -62,8 +63,8 @@ class DistrictIndex(CellIndex):
     Its joins give candidates: all pairs of a cell whose boxes meet, and some whose boxes don't.
     """
 
-    def __init__(self, entries: DataFrame, box: Sequence[str]):
-        super().__init__(entries)
+    def __init__(self, entries: DataFrame, box: Sequence[str], stored: bool = False):
+        super().__init__(entries, stored)
         self._box = box
         self._district_levels = [n for n in self._shuffled_levels if n <= DISTRICT_LEVEL]
         self._shuffled_levels = [n for n in self._shuffled_levels if n > DISTRICT_LEVEL]
@@ -72,14 +73,23 @@ class DistrictIndex(CellIndex):
         self._rows = once.withColumn("entry", entry).selectExpr("entry", "level AS own_level", *_reach(box))
 
     def self_join(self) -> DataFrame:
-        """Pair each row, as the struct ``probe``, with the entries of its cells at its ``own_level`` and above."""
-        boxes = ([f"{row}.{side}" for side in self._box] for row in ("probe", "entry"))
-        return self._pairs(self._rows, "entry", planar.boxes_meet(*boxes))
+        """Pair each row, as the struct ``visitor``, with the entries of its cells at its ``own_level`` and above."""
+        boxes = ([f"{row}.{side}" for side in self._box] for row in ("probe.visitor", "entry"))
+        return self._pairs(self._rows, "struct(entry AS visitor)", planar.boxes_meet(*boxes))
+
+    def join_points(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        """Pair each point with the entries of its cell at every level. Entries need their extent in ``BOX_FIELDS``."""
+        if self._district_levels:
+            # They are counted by district before they are sent there.
+            points = checkpoint(points)
+        probes = points.selectExpr("struct(*) AS probe", f"{FINEST_LEVEL} AS own_level", *_reach(point_box(x, y)))
+        near = planar.boxes_meet([f"entry.{side}" for side in BOX_FIELDS], point_box(f"probe.{x}", f"probe.{y}"))
+        return self._pairs(stack([self._rows, probes]), "probe", near).drop("own_level")
 
     def _pairs(self, rows: DataFrame, probe: str, near: str) -> DataFrame:
-        """Pair the column ``probe``, where it isn't null, with the entries. The rows include those of the index."""
+        """Pair the fields of ``probe``, a struct in SQL, with the entries. The rows include those of the index."""
         is_probe, looks = f"{probe} IS NOT NULL", "level >= own_level"
-        probes = rows.where(is_probe).selectExpr(f"{probe} AS probe", "own_level", *_REACH)
+        probes = rows.where(is_probe).withColumn("probe", F.expr(probe)).select("own_level", *_REACH, "probe.*")
         joined = [self.join(probes, _REACH, looks)] if self._broadcast_levels or self._shuffled_levels else []
         if levels := self._district_levels:
             takes_part = F.col("own_level").isin(levels) | F.expr(f"{is_probe} AND own_level < {max(levels)}")
@@ -105,7 +115,9 @@ def _pairs_by_district(rows: DataFrame, probe: str, levels: Sequence[int], near:
     wanted = f"level = own_level OR level > own_level AND {probe} IS NOT NULL"
     cells = visits(rows.repartition("district"), _REACH, levels, wanted).where(f"district = {_DISTRICT_OF_CELL}")
     entries = F.expr("collect_list(IF(level = own_level, entry, NULL))").over(Window.partitionBy("district", *CELL))
-    met = cells.select(*CELL, "own_level", F.col(probe).alias("probe"), entries.alias("entries"))
+    met = cells.select(*CELL, "own_level", F.expr(probe).alias("probe"), entries.alias("entries"))
     # Most pairs are ruled out here, before their wide rows are put together.
     met = met.where("probe IS NOT NULL").withColumn("entry", F.explode("entries")).where(near)
-    return at_level(with_fields(met, F.col("entry")), "level").drop("entries", "entry")
+    # Both structs pass whole, since Catalyst loses columns if it prunes their fields across generators.
+    pairs = with_fields(met, F.expr("struct(probe AS left, entry AS right)"))
+    return at_level(pairs.select(*CELL, "own_level", "left.*", "right.*"), "level")

@@ -29,7 +29,7 @@ def meeting_pairs(polygons: DataFrame) -> DataFrame:
     box_a, box_b = ([f"{name}.{side}" for side in BOX_FIELDS] for name in "ab")
     index = DistrictIndex(in_cells(at_level(shapes, box_level(box_b)), box_b), box_b)
 
-    pairs = index.self_join().withColumn("a", F.col("probe.b"))
+    pairs = index.self_join().withColumn("a", F.col("visitor.b"))
     outlines_meet = (
         f"exists(a.edges, edge_a -> {planar.boxes_meet(planar.edge_box('edge_a'), box_b)} "
         f"AND exists(b.edges, edge_b -> {planar.edges_meet('edge_a', 'edge_b')}))"

@@ -1,11 +1,16 @@
 """Grid joins whose rows are too many to broadcast, and so are shuffled by district."""
 
+import math
 from itertools import combinations, product
+from unittest import mock
 
 import pytest
 
+from terracut.functions.shapes import with_shape
 from terracut.operators.joins import MAX_BROADCAST_SETTING
-from terracut.plans.spatial.blocks import double_tracings
+from terracut.operators.outlines import join_covering
+from terracut.plans.spatial.blocks import double_tracings, fuse_blocks
+from terracut.plans.spatial.containment import link_to_buildings
 from terracut.session import session_settings, small_table
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.geometry import rectangle, wkb
@@ -74,3 +79,47 @@ def test_a_crowded_district_is_joined_cell_by_cell(spark, monkeypatch, limit, va
     assert metric_values(pairs, "SortMergeJoin", "numOutputRows").count(len(in_crowd)) == 1
     assert "_salt" in plan_of(pairs).split("Initial Plan")[0]
     assert sorted(map(tuple, pairs.collect())) == sorted((*pair, False) for pair in [*in_crowd, ("bridge", "quiet")])
+
+
+def test_blocks_are_fused_across_districts(spark):
+    blocks = fuse_blocks(small_table(spark, odd_buildings()[:3], BUILDINGS))
+    assert_same_rows(blocks.select("block_id", "building_count"), [("annex", 2)])
+
+
+def test_polygons_are_read_once_and_shuffled_once_to_meet_their_points(spark):
+    rows = [*houses(), ("hall", "city", square(2.5 * CELL, 2.5 * CELL, CELL))]
+    points = small_table(spark, [(2 * CELL, 2 * CELL), (5.5 * CELL, 5.5 * CELL)], "lon double, lat double")
+    with mock.patch("terracut.operators.outlines.with_shape", wraps=with_shape) as decode:
+        covering = join_covering(points, small_table(spark, rows, BUILDINGS))
+    assert decode.call_count == 1
+    assert sum(metric_values(covering, "Exchange", "shuffleRecordsWritten")) == len(rows) + 2
+    assert_same_rows(covering.select("id", "lat"), [("22", 2 * CELL), ("hall", 2 * CELL)])
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_odd_places_are_linked_once_across_districts(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr("terracut.operators.districts.MAX_DISTRICT_BYTES", 2000)
+    circle = [(5 + CELL * math.cos(step / 10), 5 + CELL * math.sin(step / 10)) for step in range(63)]
+    arena = wkb("POLYGON", [circle, rectangle(5, 5, 5 + CELL / 2, 5 + CELL / 2)])
+    buildings = [*odd_buildings(), (None, "city", square(3, 3, CELL / 8)), ("arena", None, arena)]
+    positions = {"middle": (0, 0), "wall": (-CELL / 8, -CELL / 8), "open air": (9, 9), "off the globe": (200, 0)}
+    positions |= {"stand": (5 - CELL / 2, 5), "pitch": (5 + CELL / 4, 5 + CELL / 4), None: (3, 3)}
+    places = [(name, None, wkb("POINT", position)) for name, position in positions.items()]
+    places += [places[0], ("next door", {"primary": "cafe"}, wkb("POINT", (3, 3))), ("nowhere", None, None)]
+
+    links = link_to_buildings(
+        small_table(spark, places, "id string, categories struct<primary: string>, geometry binary"),
+        small_table(spark, buildings, BUILDINGS).withColumnRenamed("provider", "class"),
+    )
+    classes = {name: kind for name, kind, _ in buildings}
+    covered = {"middle": ["house", "dot", "estate"], "wall": ["house", "annex", "estate"], "stand": ["arena"]}
+    expected = [(place, name, None, classes[name]) for place, names in covered.items() for name in names]
+    expected += [(None, None, None, "city"), ("next door", None, "cafe", "city")]
+    assert_same_rows(links, [*expected, ("open air", None, None, None), ("pitch", None, None, None)])
+
+
+def test_no_point_is_covered_if_there_are_no_polygons_or_no_points(spark):
+    points = small_table(spark, [(CELL, CELL), (None, None)], "lon double, lat double")
+    assert_same_rows(join_covering(points, small_table(spark, [], BUILDINGS)), [])
+    assert_same_rows(join_covering(points.where("lon IS NULL"), small_table(spark, houses(), BUILDINGS)), [])
