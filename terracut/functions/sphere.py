@@ -35,12 +35,15 @@ def straight_m(a: Sequence[str], b: Sequence[str]) -> str:
     return "sqrt(" + " + ".join(f"pow({first} - {second}, 2)" for first, second in zip(a, b)) + ")"
 
 
+def xyz(lon: str, lat: str) -> dict[str, str]:
+    """A position's ``x``, ``y`` and ``z`` in metres from the globe's centre, where no meridian or pole is special."""
+    return {
+        "x": f"{EARTH_RADIUS_M}D * cos(radians({lat})) * cos(radians({lon}))",
+        "y": f"{EARTH_RADIUS_M}D * cos(radians({lat})) * sin(radians({lon}))",
+        "z": f"{EARTH_RADIUS_M}D * sin(radians({lat}))",
+    }
+
+
 def with_xyz(points: DataFrame) -> DataFrame:
-    """Add ``x``, ``y`` and ``z`` in metres from the globe's centre, where no meridian or pole is special."""
-    return points.withColumns(
-        {
-            "x": F.expr(f"{EARTH_RADIUS_M}D * cos(radians(lat)) * cos(radians(lon))"),
-            "y": F.expr(f"{EARTH_RADIUS_M}D * cos(radians(lat)) * sin(radians(lon))"),
-            "z": F.expr(f"{EARTH_RADIUS_M}D * sin(radians(lat))"),
-        }
-    )
+    """Add the ``x``, ``y`` and ``z`` of ``lon`` and ``lat``."""
+    return points.withColumns({axis: F.expr(metres) for axis, metres in xyz("lon", "lat").items()})

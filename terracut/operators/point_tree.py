@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz
+from terracut.functions.sphere import AXES, MARGIN_M, chord_m, distance_m, straight_m, with_xyz, xyz
 from terracut.functions.tiles import with_curve_position
 from terracut.operators.joins import join_side, lookup_table, row_bytes
 from terracut.operators.ordering import first_rows, number_rows
@@ -51,9 +51,9 @@ def _memberships(ranked: DataFrame, levels: range) -> DataFrame:
     return members.withColumn("node", F.expr(f"shiftright(rank, {FANOUT_BITS} * level)"))
 
 
-def _families(rows: DataFrame, number: str, fields: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Each ``node`` above the numbered rows, with their fields as its ``children``."""
-    family = rows.groupBy(*keys, F.shiftright(number, FANOUT_BITS).alias("node"))
+def _families(rows: DataFrame, number: str, fields: str, keys: Sequence[str] = (), levels: int = 1) -> DataFrame:
+    """Each ``node`` so many levels above the numbered rows, with their fields as its ``children``."""
+    family = rows.groupBy(*keys, F.shiftright(number, FANOUT_BITS * levels).alias("node"))
     return family.agg(F.expr(f"collect_list(struct({fields})) AS children"))
 
 
@@ -154,6 +154,25 @@ def _descend_in_page(search: DataFrame, wanted: str, counted: str) -> DataFrame:
     )
 
 
+def _pages(ranked: DataFrame, nested: Sequence[DataFrame]) -> DataFrame:
+    """Each page's ``node``, with the ``nested`` levels of nodes and the sites below them as its ``children``.
+
+    Sites and nodes are shuffled straight to their page and nested there. They are numbered without
+    gaps, so the children of a page's n-th node are the n-th slice of the level below.
+    """
+    place = ", ".join(f"{metres} AS {axis}" for axis, metres in xyz("site.lon", "site.lat").items())
+    site = f"struct(site.lon, site.lat, {place}, site.word, site.count, site.bits)"
+    pages = _families(ranked, "rank", "rank, lon, lat, word, count, bits", levels=PAGE_LEVEL)
+    pages = pages.selectExpr("node", f"transform(sort_array(children), site -> {site}) AS below")
+
+    fanout, fields = 2**FANOUT_BITS, ["node_x", "node_y", "node_z", "node_radius", "node_tallies"]
+    child = f"struct(own.{', own.'.join(fields)}, slice(below, {fanout} * n + 1, {fanout}) AS children)"
+    for level, nodes in enumerate(reversed(nested), 1):
+        held = pages.join(_families(nodes, "node", f"node, {', '.join(fields)}", levels=PAGE_LEVEL - level), "node")
+        pages = held.selectExpr("node", f"transform(sort_array(children), (own, n) -> {child}) AS below")
+    return pages.withColumnRenamed("below", "children")
+
+
 def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: str) -> DataFrame:
     """For each point's ``id``: ``target_count`` within the distance, and their ``label_count``.
 
@@ -161,12 +180,12 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
     the circle is counted from its totals, so only the targets near the circle's rim are visited.
     Labels are numbered and kept as bits, 64 to a word, which makes their union a plain aggregate.
     """
-    labelled_sites = checkpoint(targets.groupBy("lon", "lat", label).count())
-    labels, _ = number_rows(labelled_sites.select(label).dropna().distinct(), [label], "number")
+    labelled = checkpoint(targets.select("lon", "lat", label))
+    labels, _ = number_rows(labelled.select(label).dropna().distinct(), [label], "number")
     sites = (
-        labelled_sites.join(lookup_table(labels), label, "left")
+        labelled.join(lookup_table(labels), label, "left")
         .groupBy("lon", "lat", F.expr("coalesce(number div 64, 0) AS word"))
-        .agg(F.expr("sum(count) AS count"), F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
+        .agg(F.expr("count(*) AS count"), F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
     )
     ranked, levels = _ranked(sites, [])
     levels = range(1, max(levels.stop, PAGE_LEVEL + 1))
@@ -179,15 +198,12 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
         .groupBy("level", "node")
         .agg(
             *_ball("node", "min(min_{})", "max(max_{})"),
+            *(F.expr(f"(max(max_{axis}) - min(min_{axis})) / 2 AS half_{axis}") for axis in AXES),
             F.expr("collect_list(struct(word, count, bits)) AS node_tallies"),
         )
     )
     tables = _levels(nodes, levels)
     branches, nested = tables[: 1 - PAGE_LEVEL], tables[1 - PAGE_LEVEL :]
-    pages = _families(ranked, "rank", "lon, lat, x, y, z, word, count, bits")
-    for level in reversed(nested):
-        held = pages.join(level, "node")
-        pages = _families(held, "node", "node_x, node_y, node_z, node_radius, node_tallies, children")
 
     outer, inner = f"{chord_m(metres) + MARGIN_M}D", f"{chord_m(metres) - MARGIN_M}D"
     touched, child_touched = (f"{_to_centre(ball)} - {ball}_radius <= {outer}" for ball in ("node", "child.node"))
@@ -195,10 +211,13 @@ def tally_within(points: DataFrame, targets: DataFrame, metres: float, label: st
     search = _at_root(points, "open").withColumn("tallies", F.lit(None).cast(nodes.schema["node_tallies"].dataType))
     for level in branches:
         search = _descend(search, level, touched, enclosed)
-    # The balls of pages overlap widely. Those of their children send a point to far fewer pages.
-    is_due = nested[0].where((F.col("parent") == F.col("open").outer()) & F.expr(touched)).exists()
-    search = search.where(F.col("tallies").isNotNull() | is_due)
-    search = search.join(lookup_table(pages), F.expr("open = node"), "left")
+    # The balls of pages overlap widely. The balls and boxes of their children send a point to far fewer pages.
+    near_box = " AND ".join(f"abs({axis} - node_{axis}) - half_{axis} <= {outer}" for axis in AXES)
+    is_due = nested[0].where((F.col("parent") == F.col("open").outer()) & F.expr(f"{near_box} AND {touched}")).exists()
+    # Only rows that open a page take their position there, and only in degrees.
+    position = (f"IF(tallies IS NULL, {axis}, NULL) AS {axis}" for axis in ("lon", "lat"))
+    search = search.where(F.col("tallies").isNotNull() | is_due).selectExpr("id", *position, "open", "tallies")
+    search = with_xyz(search.join(lookup_table(_pages(ranked, nested)), F.expr("open = node"), "left"))
     for _ in nested:
         search = _descend_in_page(search, child_touched, child_enclosed)
 
